@@ -1,0 +1,99 @@
+"""Connected components by randomised contraction.
+
+In each pass every node joins the node with the lowest random priority among those it is seen to
+be connected with, and the links are rewritten between the resulting groups. The number of linked
+nodes shrinks by a constant factor per pass, so even long chains need only a logarithmic number of
+passes (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). No step
+gathers a node's neighbours, so a hub with a third of all links is no bottleneck.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from itertools import count
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shelfscout.operators.skew import lookup
+from shelfscout.sources.scratch import written
+
+# The links that a task holds in memory at a time.
+LINKS_PER_CHUNK = 1_000_000
+
+
+def _leaders(links: DataFrame, seed: int, chunk_size: int) -> DataFrame:
+    """For every ``node``, a ``leader`` that it is connected with.
+
+    Within a chunk of links, chains are followed to their end, which contracts much more per pass
+    than looking at direct neighbours only.
+    """
+
+    def chunk_leaders(chunk: pa.Table) -> pa.RecordBatch:
+        ends = np.concatenate([chunk["one"], chunk["other"]])
+        priorities = np.concatenate([chunk["one_priority"], chunk["other_priority"]])
+        nodes, first_seen, slots = np.unique(ends, return_index=True, return_inverse=True)
+        by_priority = np.argsort(priorities[first_seen], kind="stable")
+        nodes, priorities = nodes[by_priority], priorities[first_seen][by_priority]
+        one, other = np.argsort(by_priority)[slots].reshape(2, -1)
+        leader = np.arange(len(nodes))
+        while not np.array_equal(one := leader[one], other := leader[other]):
+            np.minimum.at(leader, np.maximum(one, other), np.minimum(one, other))
+            while not np.array_equal(leader, further := leader[leader]):
+                leader = further
+        columns = {"node": nodes, "leader": nodes[leader], "priority": priorities[leader]}
+        return pa.record_batch(columns)
+
+    def partition_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = None
+        for batch in batches:
+            arrived = pa.Table.from_batches([batch])
+            waiting = arrived if waiting is None else pa.concat_tables([waiting, arrived])
+            while len(waiting) >= chunk_size:
+                yield chunk_leaders(waiting[:chunk_size])
+                waiting = waiting[chunk_size:]
+        if waiting:
+            yield chunk_leaders(waiting)
+
+    return (
+        links.withColumns({f"{end}_priority": F.xxhash64(F.lit(seed), end) for end in links.columns})
+        .mapInArrow(partition_leaders, "node BIGINT, leader BIGINT, priority BIGINT")
+        .groupBy("node")
+        .agg(F.min_by("leader", "priority").alias("leader"))
+    )
+
+
+def _stored_links(links: DataFrame) -> DataFrame:
+    """Write each link between two different nodes once."""
+    return written(
+        links.where("one != other")
+        .selectExpr("least(one, other) AS one", "greatest(one, other) AS other")
+        .distinct()
+    )
+
+
+def connected_components(links: DataFrame, chunk_size: int = LINKS_PER_CHUNK) -> DataFrame:
+    """For every ``node`` with a link to another, a ``component``: the id of one of its members.
+
+    ``links`` has the bigint columns ``one`` and ``other``; direction does not matter.
+    """
+    passes = []
+    for seed in count():
+        links = _stored_links(links)
+        if links.isEmpty():
+            break
+        leaders = written(_leaders(links, seed, chunk_size))
+        passes.append(leaders)
+        for end in ("one", "other"):
+            joined = lookup(links, leaders.withColumnRenamed("node", end), [end], "inner")
+            links = joined.withColumn(end, F.col("leader")).drop("leader")
+
+    components = links.selectExpr("one AS node", "other AS component").limit(0)
+    for leaders in reversed(passes):
+        later = components.withColumnRenamed("node", "leader")
+        components = lookup(leaders, later, ["leader"]).selectExpr(
+            "node", "nvl(component, leader) AS component"
+        )
+    return components

@@ -1,0 +1,191 @@
+"""Row numbers, neighbours and running totals over groups that may be too large for one task.
+
+A plain window sends each group to a single task. Here a group that holds more than a fair share
+of the rows is cut into slices of consecutive rows. Windows run per slice, and one summary row per
+slice carries what the slices need to know about each other.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from shelfscout.operators.skew import lookup, top_per_group
+from shelfscout.session import shuffle_partitions
+from shelfscout.sources.scratch import checkpointed
+
+# Sampled rows per slice; more of them make the slices more even.
+SAMPLES_PER_SLICE = 20
+
+# ``monotonically_increasing_id`` counts the rows of a partition in its lower 33 bits.
+_ROW_BITS = 33
+
+
+def top(rows: DataFrame, order: Sequence[Column | str], size: int) -> DataFrame:
+    """The first ``size`` rows, numbered from 1 in ``place``."""
+    first = rows.orderBy(*order).limit(size)
+    return first.select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")
+
+
+def numbered(
+    rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1
+) -> DataFrame:
+    """Sort rows across the cluster and number them consecutively in the bigint column ``name``.
+
+    Only one count per partition is collected.
+    """
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    placed = checkpointed(in_order.withColumn(name, F.monotonically_increasing_id()))
+    partition = F.shiftright(name, _ROW_BITS).cast("int")
+    sizes = dict(placed.groupBy(partition).count().collect())
+    firsts = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=start)
+    first = F.expr(f"array({', '.join(f'{number}L' for number in firsts)})")[partition]
+    return placed.withColumn(name, first + F.col(name) % (1 << _ROW_BITS))
+
+
+def nulls_last(column: str) -> Column:
+    """A value that sorts like the column but with nulls at the end, for ``slice_groups``."""
+    return F.struct(F.isnull(column).alias("missing"), column)
+
+
+def slice_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Prepare rows for ``scan_groups`` by adding ``_order`` and, in hot groups, ``_slice``.
+
+    ``order`` is ascending with nulls first and must be unique within a group; without ``keys`` all
+    rows are one group. The rows are read several times, so pass a scan or a checkpoint. Slices are
+    bounded by fences drawn from a sample: about one per shuffle partition in all, whatever the
+    size of the input. The sample decides only how work is divided, never a result.
+    """
+    spark = rows.sparkSession
+    ordered = rows.withColumn("_order", F.struct(*order))
+    fraction = min(1.0, SAMPLES_PER_SLICE * shuffle_partitions(spark) / max(rows.count(), 1))
+    fences = (
+        ordered.select(*keys, "_order")
+        .sample(fraction, seed=0)
+        .withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy("_order")))
+        .where(F.col("_rank") % SAMPLES_PER_SLICE == 0)
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list("_order")).alias("_fences"))
+        .toArrow()
+    )
+    if fences.num_rows == 0:
+        return ordered.withColumn("_slice", F.lit(None).cast("int"))
+
+    if keys:
+        fenced = lookup(ordered, F.broadcast(spark.createDataFrame(fences)), keys)
+    else:
+        fenced = ordered.withColumn("_fences", spark.createDataFrame(fences).scalar())
+    sliced = fenced.withColumn("_slice", F.when(F.col("_fences").isNotNull(), 0))
+    # A binary search for the number of fences below the row, one bit of it per step.
+    for bit in reversed(range(max(map(len, fences["_fences"])).bit_length())):
+        further = F.col("_slice") + (1 << bit)
+        is_beyond = F.try_element_at("_fences", further) < F.col("_order")
+        sliced = sliced.withColumn("_slice", F.when(is_beyond, further).otherwise(F.col("_slice")))
+    return sliced.drop("_fences")
+
+
+def scan_groups(
+    sliced: DataFrame,
+    keys: Sequence[str],
+    neighbours: Sequence[str] = (),
+    totals: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """Add what a window over each whole group would give to the result of ``slice_groups``.
+
+    The new columns are ``position`` (from 1) and ``group_size``; the structs ``previous`` and
+    ``following``, which hold the ``neighbours`` columns of the adjacent rows and are null at the
+    group's ends; and one running sum, including the row itself, per entry of ``totals``. Spark
+    computes only those that are used.
+    """
+    summed = {"position": F.lit(1), **(totals or {})}
+    seen = F.struct(*neighbours or ["_order"])
+
+    summaries = (
+        sliced.where("_slice IS NOT NULL")
+        .groupBy(*keys, "_slice")
+        .agg(
+            F.min_by(seen, "_order").alias("_first"),
+            F.max_by(seen, "_order").alias("_last"),
+            *(F.sum(value).alias(name) for name, value in summed.items()),
+        )
+    )
+    group = Window.partitionBy(*keys)
+    slices = group.orderBy("_slice")
+    earlier_slices = slices.rowsBetween(Window.unboundedPreceding, -1)
+    carried = F.struct(
+        F.lag("_last").over(slices).alias("previous"),
+        F.lead("_first").over(slices).alias("following"),
+        F.sum("position").over(group).alias("group_size"),
+        *(F.sum(name).over(earlier_slices).alias(name) for name in summed),
+    )
+    carries = summaries.select(*keys, "_slice", carried.alias("_carry"))
+
+    whole_slice = Window.partitionBy(*keys, "_slice")
+    in_slice = whole_slice.orderBy("_order")
+    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = sliced.withColumns(
+        {
+            "previous": F.lag(seen).over(in_slice),
+            "following": F.lead(seen).over(in_slice),
+            "group_size": F.count("*").over(whole_slice),
+            **{name: F.sum(value).over(so_far) for name, value in summed.items()},
+        }
+    )
+    return (
+        lookup(local, F.broadcast(carries), [*keys, "_slice"])
+        .withColumns(
+            {
+                "previous": F.expr("coalesce(previous, _carry.previous)"),
+                "following": F.expr("coalesce(following, _carry.following)"),
+                "group_size": F.expr("coalesce(_carry.group_size, group_size)"),
+                **{name: F.expr(f"nvl({name}, 0) + nvl(_carry.{name}, 0)") for name in summed},
+            }
+        )
+        .drop("_carry")
+    )
+
+
+def _with_least_so_far(rows: DataFrame, window: Window, item: str, size: int) -> DataFrame:
+    """Add ``least``, the ascending array of the ``size`` least items up to each row.
+
+    Each pass keeps a running minimum and hands the item that lost to it on to the next pass.
+    """
+    before = window.rowsBetween(Window.unboundedPreceding, -1)
+    places = [f"_place_{place}" for place in range(size)]
+    rows = rows.withColumn("_contender", F.col(item))
+    for place in places:
+        rows = rows.withColumn("_holder", F.min("_contender").over(before)).withColumns(
+            {
+                place: F.expr("least(_holder, _contender)"),
+                "_contender": F.expr(
+                    "CASE WHEN _holder > _contender THEN _holder"
+                    " WHEN _holder < _contender THEN _contender END"
+                ),
+            }
+        )
+    least = F.array_compact(F.array(*places))
+    return rows.withColumn("least", least).drop("_holder", "_contender", *places)
+
+
+def running_least(sliced: DataFrame, keys: Sequence[str], item: str, size: int) -> DataFrame:
+    """Add ``least`` to the result of ``slice_groups``: the ``size`` least items up to each row.
+
+    Items must be distinct within a group. Rows with a null item only look on.
+    """
+    slice_key = [*keys, "_slice"]
+    in_hot_groups = sliced.where("_slice IS NOT NULL").select(*slice_key, item)
+    leaders = top_per_group(in_hot_groups, slice_key, [F.asc_nulls_last(item)], size)
+    across = Window.partitionBy(*keys).orderBy("_slice", "place")
+    inherited = (
+        _with_least_so_far(leaders, across, item, size)
+        .withColumn("_inherited", F.lag("least").over(across))
+        .where("place = 1")
+        .select(*slice_key, F.explode("_inherited").alias(item))
+    )
+    # Inherited items have no ``_order``, so they sort before the slice's own rows.
+    primed = sliced.unionByName(inherited, allowMissingColumns=True)
+    within = Window.partitionBy(*slice_key).orderBy("_order")
+    return _with_least_so_far(primed, within, item, size).where("_order IS NOT NULL")

@@ -1,0 +1,48 @@
+"""Building blocks that keep work evenly spread when one key holds a large share of the rows."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join ``rows``, whose keys may be hot, to a ``table`` with few rows per key.
+
+    Null keys match each other. Adaptive execution splits a hot join partition only if both sides
+    come straight from a shuffle, and a table just aggregated by the same keys would skip its
+    shuffle. Null-safe keys are partitioned differently from plain ones, so both sides get one.
+    """
+    renamed = {key: f"_lookup_{key}" for key in keys}
+    condition = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
+    return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+
+
+def top_per_group(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], size: int
+) -> DataFrame:
+    """The first ``size`` rows of every group, numbered from 1 in ``place``.
+
+    Spark applies a limit below 1000 on the map side too, so a hot group sends only ``size`` rows
+    per task through the shuffle.
+    """
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("place", place).where(F.col("place") <= size)
+
+
+def first_per_group(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
+) -> DataFrame:
+    """The first row of every group."""
+    return top_per_group(rows, keys, order, 1).drop("place")
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Give every core a share of a scan that is about to do heavy work per row.
+
+    A large table has enough splits already and is left as it is.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan

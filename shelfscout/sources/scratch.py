@@ -1,0 +1,48 @@
+"""Intermediate results on shared storage, where they survive the loss of any executor."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from shelfscout.session import is_local
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def scratch_root(spark: SparkSession) -> str:
+    """This application's folder below ``spark.checkpoint.dir``.
+
+    Only a local session may leave the setting out; it then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        configured = spark.conf.get(CHECKPOINT_SETTING, None)
+        if configured is None and not is_local(spark):
+            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="shelfscout-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """The path of a folder that nothing has used yet."""
+    return f"{scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute rows once, so that several later steps read the same result."""
+    scratch_root(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def written(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Write rows to a scratch table and read them back, optionally in another session.
+
+    Unlike a checkpoint, a table gives the planner its true size, which loops need: estimated
+    sizes multiply at every join and would grow without bound.
+    """
+    path = scratch_folder(rows.sparkSession, "table")
+    rows.write.parquet(path)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
