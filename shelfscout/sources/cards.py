@@ -7,6 +7,7 @@ HTML. It returns texts as displayed; Spark turns them into numbers.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from html import unescape
 from urllib.parse import urljoin
@@ -25,7 +26,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 
-# The parts of an eBay result by tag and class, and of an Etsy result by its test id.
+# The parts of an eBay result by tag and class, and of an Etsy result by tag and test id.
 EBAY_PARTS = {
     ("div", "s-item__wrapper"): "card",
     ("h3", "s-item__title"): "title",
@@ -34,29 +35,39 @@ EBAY_PARTS = {
     ("span", "s-item__quantity-sold"): "sold",
 }
 ETSY_PARTS = {
-    "listing-card": "card",
-    "listing-card-title": "heading",
-    "listing-card-price": "price",
-    "listing-card-rating": "rating",
+    ("*", "listing-card"): "card",
+    ("h3", "listing-card-title"): "heading",
+    ("*", "listing-card-price"): "price",
+    ("*", "listing-card-rating"): "rating",
 }
 
+# Gives an element's roles from its tag, its attributes and the roles of the nearest one around it.
+RoleFinder = Callable[[str, str, list[str]], list[str]]
+
 # card_position, title, price text, sales text, rating text, product URL
 Card = tuple[int, str, str, str | None, str | None, str | None]
 
 
 class _Element:
-    """An element of interest, with the span of the page that its content covers."""
+    """An element of interest, the span of the page inside it and the first of each role there."""
 
-    __slots__ = ("attributes", "end", "parts", "roles", "start", "tag")
+    __slots__ = ("attributes", "depth", "end", "parts", "roles", "start")
 
-    def __init__(self, tag: str, attributes: str, roles: list[str], start: int, end: int) -> None:
-        self.tag, self.attributes, self.roles = tag, attributes, roles
-        self.start, self.end = start, end
+    def __init__(self, attributes: str, roles: list[str], depth: int, start: int) -> None:
+        self.attributes, self.roles, self.depth, self.start = attributes, roles, depth, start
+        self.end: int | None = None
         self.parts: dict[str, _Element] = {}
 
     def text(self, body: str) -> str:
         return unescape(_MARKUP.sub("", body[self.start : self.end]))
 
+    def introduce_to(self, ancestors: list[_Element]) -> None:
+        """Become a part of every ancestor that has none of this role yet."""
+        for role in self.roles:
+            for ancestor in reversed(ancestors):
+                if ancestor.parts.setdefault(role, self) is not self:
+                    break
+
 
 def _attribute(attributes: str, wanted: str) -> str | None:
     for name, *value in _ATTRIBUTE.findall(attributes):
@@ -65,55 +76,51 @@ def _attribute(attributes: str, wanted: str) -> str | None:
     return None
 
 
-def _find_cards(
-    body: str, roles_of: Callable[[str, str, list[_Element]], list[str]], limit: int | None
-) -> list[_Element]:
-    """The first ``limit`` cards, each with the first element of every role inside it."""
+def _find_cards(body: str, roles_of: RoleFinder, limit: int | None) -> list[_Element]:
+    """The first ``limit`` cards of a page, in time linear in its length however broken it is."""
     cards: list[_Element] = []
     open_tags: list[str] = []
-    open_elements: list[_Element] = []
-    depths: list[int] = []
+    open_count: dict[str, int] = defaultdict(int)
+    ancestors = [_Element("", [], depth=-1, start=0)]
     for markup in _MARKUP.finditer(body):
         _, closing, tag, attributes, complete = markup.groups()
         if not complete:
             continue
         tag = tag.lower()
         if not closing:
-            if roles := roles_of(tag, attributes, open_elements):
-                element = _Element(tag, attributes, roles, markup.end(), len(body))
-                for ancestor in open_elements:
-                    for role in roles:
-                        ancestor.parts.setdefault(role, element)
+            if roles := roles_of(tag, attributes, ancestors[-1].roles):
+                element = _Element(attributes, roles, len(open_tags), markup.end())
+                element.introduce_to(ancestors)
+                ancestors.append(element)
                 if "card" in roles:
                     cards.append(element)
-                open_elements.append(element)
-                depths.append(len(open_tags))
             open_tags.append(tag)
+            open_count[tag] += 1
             closing = tag in VOID_TAGS or attributes[-2:] in ("/", " /", '"/', "'/")
-        if closing and tag in open_tags:
+        if closing and open_count[tag]:
             # An end tag also ends every element left open inside it.
-            while open_tags.pop() != tag:
-                pass
-            while depths and depths[-1] >= len(open_tags):
-                depths.pop()
-                open_elements.pop().end = markup.start()
-            if limit is not None and len(cards) >= limit and not open_elements:
+            while (ended := open_tags.pop()) != tag:
+                open_count[ended] -= 1
+            open_count[tag] -= 1
+            while ancestors[-1].depth >= len(open_tags):
+                ancestors.pop().end = markup.start()
+            if limit is not None and len(cards) >= limit and len(ancestors) == 1:
                 break
     return cards[:limit]
 
 
-def _ebay_roles(tag: str, attributes: str, ancestors: list[_Element]) -> list[str]:
+def _ebay_roles(tag: str, attributes: str, outer_roles: list[str]) -> list[str]:
     if "s-item" not in attributes:
         return []
     classes = (_attribute(attributes, "class") or "").split()
     return [EBAY_PARTS[tag, name] for name in classes if (tag, name) in EBAY_PARTS]
 
 
-def _etsy_roles(tag: str, attributes: str, ancestors: list[_Element]) -> list[str]:
+def _etsy_roles(tag: str, attributes: str, outer_roles: list[str]) -> list[str]:
     test_id = _attribute(attributes, "data-test-id") if "listing-card" in attributes else None
-    roles = [ETSY_PARTS[test_id]] if test_id in ETSY_PARTS else []
-    if tag == "a" and any(outer.tag == "h3" and "heading" in outer.roles for outer in ancestors):
-        roles.append("link")
+    roles = [ETSY_PARTS[key] for key in ((tag, test_id), ("*", test_id)) if key in ETSY_PARTS]
+    if "heading" in outer_roles:
+        roles += ["heading", "link"] if tag == "a" else ["heading"]
     return roles
 
 
