@@ -17,11 +17,11 @@ STOP_WORDS = ("the", "and", "but", "for", "with", "new", "used")
 MIN_TERM_LENGTH = 3
 MAX_KEY_TERMS = 5
 
-_WORD_CHARACTER = r"[\p{L}\p{N}_]"
+_WORD_CHARACTER = r"[\w\p{L}\p{N}]"
 _LETTER_RUN = f"[a-z]{{{MIN_TERM_LENGTH},}}+"
 # Consumes a title word by word; group 1 is filled only for a word that is a key term.
 _TERM_OR_OTHER_WORD = (
-    f"(?:{'|'.join(STOP_WORDS)}|({_LETTER_RUN}))(?!{_WORD_CHARACTER})|{_WORD_CHARACTER}+"
+    f"(?:{'|'.join(STOP_WORDS)}|({_LETTER_RUN}))(?!{_WORD_CHARACTER})|{_WORD_CHARACTER}++"
 )
 
 

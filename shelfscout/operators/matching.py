@@ -27,6 +27,9 @@ SEARCH_KEY = ["pattern", "scope"]
 # Terms are looked up by this many leading letters, which keeps long words linear in their length.
 _STEM_LENGTH = 12
 
+# A term's place in a 64-bit summary of a set of terms.
+_TERM_BIT = "shiftleft(1L, hash(term) & 63)"
+
 
 def with_search(products: DataFrame) -> DataFrame:
     """Add what each product asks for as a probe: ``terms``, ``pattern``, ``scope`` and ``market``.
@@ -37,7 +40,7 @@ def with_search(products: DataFrame) -> DataFrame:
     """
     termed = products.withColumns({"terms": key_terms("title"), "market": F.lower("platform")})
     padding = F.array_repeat(F.lit(""), MAX_KEY_TERMS + 1 - F.size("terms"))
-    has_condition = F.expr("size(terms) > 0 OR category != '' OR platform != ''")
+    has_condition = F.expr("platform != '' OR category != '' OR size(terms) > 0")
     return termed.withColumns(
         {
             "pattern": F.array_join(F.concat("terms", padding), " "),
@@ -91,10 +94,6 @@ def _terms_in_words(words: DataFrame, patterns: DataFrame) -> DataFrame:
     )
 
 
-def _term_bit() -> Column:
-    return F.expr("shiftleft(1L, hash(term) & 63)")
-
-
 def _beginnings(patterns: DataFrame) -> DataFrame:
     """The hash of every pattern's first one to four terms, with one bit per term that may follow.
 
@@ -105,7 +104,7 @@ def _beginnings(patterns: DataFrame) -> DataFrame:
         patterns.selectExpr("terms", "posexplode(terms) AS (known, term)")
         .where(f"known BETWEEN 1 AND {MAX_KEY_TERMS - 1}")
         .groupBy(F.expr("xxhash64(array_join(slice(terms, 1, known), ' ') || ' ') AS beginning"))
-        .agg(F.bit_or(_term_bit()).alias("followers"))
+        .agg(F.expr(f"bit_or({_TERM_BIT}) AS followers"))
     )
 
 
@@ -114,16 +113,15 @@ def _extend(walks: DataFrame) -> DataFrame:
 
     Taking a term's leftmost occurrence leaves the longest rest, so no match is missed.
     """
+    found_at = "locate(term, letters, resume_at)"
     return (
-        walks.withColumn("term", F.explode(F.split("held_terms", " ")))
-        .where(F.col("followers").bitwiseAND(_term_bit()) != 0)
-        .withColumn("found_at", F.expr("locate(term, letters, resume_at)"))
-        .where("found_at > 0")
+        walks.selectExpr("*", "explode(split(held_terms, ' ')) AS term")
+        .where(f"followers & {_TERM_BIT} != 0 AND {found_at} > 0")
         .selectExpr(
             "letters",
             "IF(term = '', '', held_terms) AS held_terms",
             "pattern || term || ' ' AS pattern",
-            "found_at + length(term) AS resume_at",
+            f"{found_at} + length(term) AS resume_at",
         )
     )
 

@@ -16,23 +16,30 @@ from pyspark.sql import functions as F
 
 from shelfscout.functions.text import distinct_words
 from shelfscout.operators.skew import lookup
-from shelfscout.session import shuffle_partitions
 from shelfscout.sources.scratch import checkpointed
 
 MIN_SIMILARITY = Decimal("0.7")
 
+# The most partners that one row meets under one join key.
+BLOCK_SIZE = 1000
+
+_SET_PAIR = ("word_set", "market", "other_word_set", "other_market")
+
 
 def _rarest_first(titled: DataFrame) -> DataFrame:
-    """Every distinct ``word_set`` with its ``words`` ordered from rare to common."""
-    occurrences = (
-        titled.select("word_set").distinct().withColumn("word", F.explode(F.split("word_set", " ")))
-    )
+    """Every distinct ``word_set`` and ``market``, with its ``words`` ordered from rare to common.
+
+    ``mask`` has one of 64 bits set per word. Two sets differ in at least as many words as their
+    masks differ in bits, which rules out most candidates without looking at the words.
+    """
+    occurrences = titled.drop("id").distinct().withColumn("word", F.explode(F.split("word_set", " ")))
     frequencies = occurrences.groupBy("word").agg(F.count("*").alias("frequency"))
     ranked = F.sort_array(F.collect_list(F.struct("frequency", "word")))
     return (
         lookup(occurrences, frequencies, ["word"], "inner")
-        .groupBy("word_set")
-        .agg(ranked["word"].alias("words"))
+        .groupBy("word_set", "market")
+        .agg(ranked["word"].alias("words"), F.expr("bit_or(shiftleft(1L, hash(word) & 63)) AS mask"))
+        .withColumn("size", F.size("words"))
     )
 
 
@@ -43,43 +50,60 @@ def _signatures(word_sets: DataFrame, overlap: Column) -> DataFrame:
     them come no earlier than the pair's ``second`` word.
     """
     return (
-        word_sets.withColumn("size", F.size("words"))
-        .withColumn("prefix", F.slice("words", 1, (F.col("size") - overlap + 2).cast("int")))
+        word_sets.withColumn("prefix", F.slice("words", 1, (F.col("size") - overlap + 2).cast("int")))
         .selectExpr("*", "posexplode(prefix) AS (second, second_word)")
         .selectExpr("*", "explode(slice(prefix, 1, second)) AS first_word")
-        .selectExpr("xxhash64(first_word, second_word) AS signature", "word_set", "size", "second")
+        .withColumn("signature", F.xxhash64("first_word", "second_word"))
+        .select("signature", "word_set", "market", "size", "mask")
     )
 
 
 def _similar_sets(word_sets: DataFrame, threshold: Decimal) -> DataFrame:
-    """Each pair of different word sets that reach the threshold, once."""
-    size = F.col("size")
-    width = shuffle_partitions(word_sets.sparkSession)
-    as_larger = _signatures(word_sets, F.ceil(size * threshold))
-    as_smaller = _signatures(word_sets, F.ceil(size * (2 * threshold) / (1 + threshold))).toDF(
-        "signature", "other_set", "other_size", "other_second"
-    )
+    """Each pair of different word sets on different markets that reach the threshold, once."""
+    top, bottom = threshold.as_integer_ratio()
+    size, shared = F.col("size"), F.col("shared")
     both_sizes = size + F.col("other_size")
 
-    def suffices(shared: Column) -> Column:
-        numerator, denominator = threshold.as_integer_ratio()
-        return shared.cast("bigint") * denominator >= (both_sizes - shared) * numerator
+    def suffices(overlap: Column) -> Column:
+        return overlap * (top + bottom) >= both_sizes * top
 
-    shared = F.col("shared")
+    as_larger = _signatures(word_sets, F.ceil(size * top / bottom))
+    as_smaller = _signatures(word_sets, F.ceil(size * 2 * top / (top + bottom)))
+    words, other_words = F.split("word_set", " "), F.split("other_word_set", " ")
     return (
-        as_larger.repartition(width)
-        .join(as_smaller, "signature")
-        .where("size > other_size OR (size = other_size AND word_set > other_set)")
-        .where(suffices(F.expr("1 + least(size - second, other_size - other_second)")))
-        .withColumn(
-            "shared", F.expr("size(array_intersect(split(word_set, ' '), split(other_set, ' ')))")
-        )
+        _join_blocked(as_larger, _as_other(as_smaller, "signature"), ["signature"])
+        .where(suffices((both_sizes - F.expr("bit_count(mask ^ other_mask)")) / 2))
+        .where("size > other_size OR (size = other_size AND word_set > other_word_set)")
+        .withColumn("shared", F.size(F.array_intersect(words, other_words)))
         .where(suffices(shared))
-        .select("word_set", "other_set", (shared / (both_sizes - shared)).alias("similarity"))
+        .select(*_SET_PAIR, (shared / (both_sizes - shared)).alias("similarity"))
         .distinct()
     )
 
 
+def _as_other(rows: DataFrame, *kept: str) -> DataFrame:
+    return rows.toDF(*(name if name in kept else f"other_{name}" for name in rows.columns))
+
+
+def _join_blocked(rows: DataFrame, others: DataFrame, key: list[str]) -> DataFrame:
+    """Join rows to the ``others`` with their key on another market, where both sides may be many.
+
+    Markets are settled before rows, so a flood of look-alikes on one platform is never paired with
+    itself. Many others of one key are cut into blocks, so their matches spread over many tasks.
+    """
+    group = key if "other_market" in key else [*key, "other_market"]
+    sizes = others.groupBy(*group).agg(F.ceil(F.count("*") / BLOCK_SIZE).alias("blocks"))
+    asking = (
+        lookup(rows, sizes, key, "inner")
+        .where("market != other_market")
+        .withColumn("block", F.explode(F.expr("sequence(0, blocks - 1)")))
+    )
+    blocked = lookup(others, sizes.where("blocks > 1"), group).withColumn(
+        "block", F.pmod(F.xxhash64(*others.columns), F.expr("nvl(blocks, 1)"))
+    )
+    return lookup(asking.drop("blocks"), blocked.drop("blocks"), [*group, "block"], "inner")
+
+
 def near_title_matches(products: DataFrame, threshold: Decimal = MIN_SIMILARITY) -> DataFrame:
     """All pairs of products on different platforms whose title words are similar enough.
 
@@ -90,24 +114,17 @@ def near_title_matches(products: DataFrame, threshold: Decimal = MIN_SIMILARITY)
         raise ValueError(f"threshold must be above 0.5 and at most 1, not {threshold}")
     word_set = F.array_join(F.sort_array(distinct_words("title")), " ")
     titled = checkpointed(
-        products.select("id", F.lower("platform").alias("market"), word_set.alias("word_set"))
+        products.select("id", word_set.alias("word_set"), F.lower("platform").alias("market"))
     ).where("word_set != ''")
     word_sets = checkpointed(_rarest_first(titled))
-    set_pairs = _similar_sets(word_sets, threshold).union(
-        word_sets.selectExpr("word_set", "word_set AS other_set", "1D AS similarity")
-    )
-
-    # Platforms are settled before products, so copies on one platform are never paired.
-    others = titled.toDF("other_id", "other_market", "other_set")
-    market_pairs = (
-        set_pairs.transform(lookup, titled.drop("id").distinct(), ["word_set"], "inner")
-        .transform(lookup, others.drop("other_id").distinct(), ["other_set"], "inner")
-        .where("market < other_market OR (market > other_market AND word_set != other_set)")
+    equal_sets = (
+        word_sets.withColumn("other_word_set", F.col("word_set"))
+        .join(_as_other(word_sets), "other_word_set")
+        .where("market < other_market")
+        .select(*_SET_PAIR, F.lit(1.0))
     )
-    return (
-        titled.transform(lookup, market_pairs, ["word_set", "market"], "inner")
-        .transform(lookup, others, ["other_set", "other_market"], "inner")
-        .selectExpr(
-            "least(id, other_id) AS product_id", "greatest(id, other_id) AS other_id", "similarity"
-        )
+    set_pairs = _similar_sets(word_sets, threshold).union(equal_sets)
+    asking = lookup(titled, set_pairs, ["word_set", "market"], "inner")
+    return _join_blocked(asking, _as_other(titled), ["other_word_set", "other_market"]).selectExpr(
+        "least(id, other_id) AS product_id", "greatest(id, other_id) AS other_id", "similarity"
     )

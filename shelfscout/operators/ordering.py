@@ -17,8 +17,11 @@ from shelfscout.operators.skew import lookup, top_per_group
 from shelfscout.session import shuffle_partitions
 from shelfscout.sources.scratch import checkpointed
 
+# Slices are hashed to shuffle partitions, so they must be smaller than one to even out.
+SLICES_PER_PARTITION = 8
+
 # Sampled rows per slice; more of them make the slices more even.
-SAMPLES_PER_SLICE = 20
+SAMPLES_PER_SLICE = 10
 
 # ``monotonically_increasing_id`` counts the rows of a partition in its lower 33 bits.
 _ROW_BITS = 33
@@ -56,12 +59,13 @@ def slice_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
 
     ``order`` is ascending with nulls first and must be unique within a group; without ``keys`` all
     rows are one group. The rows are read several times, so pass a scan or a checkpoint. Slices are
-    bounded by fences drawn from a sample: about one per shuffle partition in all, whatever the
+    bounded by fences drawn from a sample: a few per shuffle partition in all, whatever the
     size of the input. The sample decides only how work is divided, never a result.
     """
     spark = rows.sparkSession
     ordered = rows.withColumn("_order", F.struct(*order))
-    fraction = min(1.0, SAMPLES_PER_SLICE * shuffle_partitions(spark) / max(rows.count(), 1))
+    samples = SAMPLES_PER_SLICE * SLICES_PER_PARTITION * shuffle_partitions(spark)
+    fraction = min(1.0, samples / max(rows.count(), 1))
     fences = (
         ordered.select(*keys, "_order")
         .sample(fraction, seed=0)

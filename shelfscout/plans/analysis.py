@@ -15,32 +15,27 @@ from shelfscout.operators.opinions import OPINION_TASKS
 from shelfscout.plans.setup import next_id
 from shelfscout.rules import DEFAULT_RULES, ScoringRules
 from shelfscout.sources.scratch import checkpointed
-from shelfscout.sources.tables import single_row
-from shelfscout.sources.warehouse import Change, Replace, Warehouse
+from shelfscout.sources.tables import single_row, spans
+from shelfscout.sources.warehouse import Append, Change, Replace, Warehouse
 
 logger = logging.getLogger(__name__)
 
 
-def history_changes(
+def history_change(
     warehouse: Warehouse, results: DataFrame, first_id: int, redate_from_id: int | None = None
-) -> list[Change]:
+) -> Change:
     """The change that upserts results into the score history; only their days are rewritten."""
-    first_day, last_day = results.selectExpr(
-        "CAST(min(date_analyzed) AS STRING)", "CAST(max(date_analyzed) AS STRING)"
-    ).first()
-    if first_day is None:
-        return []
-    days = f"date_analyzed BETWEEN DATE '{first_day}' AND DATE '{last_day}'"
+    (days,) = spans(results, "date_analyzed")
     stored = warehouse.table("product_metrics").where(days)
     merged = history.upsert_metrics(stored, results, first_id, redate_from_id)
-    return [Replace("product_metrics", merged, where=days)]
+    return Replace("product_metrics", merged, where=days)
 
 
 def merge_metric_updates(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
     """Merge a log of finished analyses into the history; return it with each row's outcome."""
     results = checkpointed(history.winning_updates(updates))
     first_id = next_id(warehouse, "product_metrics")
-    warehouse.commit(*history_changes(warehouse, results, first_id))
+    warehouse.commit(history_change(warehouse, results, first_id))
     return history.merge_outcomes(warehouse.table("product_metrics"), results, first_id)
 
 
@@ -76,21 +71,27 @@ def analysis_changes(
     advised = checkpointed(scoring.with_advice(scored, replies(scored, ["recommendation"])))
 
     tiers = scoring.batch_summary(scored).first().asDict()
-    counts = {name: F.lit(count).cast("bigint") for name, count in tiers.items()}
-    records = {
-        "analysis_summaries": single_row(warehouse.spark, **counts),
-        "analysis_log": scored.selectExpr("id AS product_id", "platform", "match_count", "tier"),
-        "high_tier_recommendations": scoring.high_tier_recommendations(advised),
-    }
-    this_run = f"analyzed_at = TIMESTAMP_NTZ '{as_of}'"
-    changes = history_changes(
-        warehouse, history.as_results(advised, as_of), next_id(warehouse, "product_metrics")
-    )
-    for table, rows in records.items():
-        changes.append(Replace(table, rows.withColumn("analyzed_at", moment(as_of)), this_run))
+    results = history.as_results(advised, as_of)
+    changes = [history_change(warehouse, results, next_id(warehouse, "product_metrics"))]
+    if not _is_recorded(warehouse, as_of):
+        counts = {name: F.lit(count).cast("bigint") for name, count in tiers.items()}
+        records = {
+            "analysis_summaries": single_row(warehouse.spark, **counts),
+            "analysis_log": scored.selectExpr("id AS product_id", "platform", "tier"),
+            "high_tier_recommendations": scoring.high_tier_recommendations(advised),
+        }
+        for table, rows in records.items():
+            changes.append(Append(table, rows.withColumn("analyzed_at", moment(as_of))))
     return changes, tiers
 
 
+def _is_recorded(warehouse: Warehouse, as_of: datetime) -> bool:
+    if not warehouse.has("analysis_summaries"):
+        return False
+    summaries = warehouse.table("analysis_summaries")
+    return not summaries.where(F.col("analyzed_at") == moment(as_of)).isEmpty()
+
+
 def analyze_due_products(
     warehouse: Warehouse,
     as_of: datetime,
@@ -101,7 +102,8 @@ def analyze_due_products(
     """Score and advise on every due product and upsert the results, all or nothing.
 
     Besides ``product_metrics``, it writes the tier counts to ``analysis_summaries``, the products
-    it covered to ``analysis_log`` and the best of them to ``high_tier_recommendations``.
+    it covered to ``analysis_log`` and the best of them to ``high_tier_recommendations``. Those
+    three are written once per ``as_of``.
     """
     changes, tiers = analysis_changes(warehouse, as_of, replies, limit, rules)
     warehouse.commit(*changes)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfscout.functions import json_values, numbers
 from shelfscout.operators.listings import validate_listings
+from shelfscout.operators.skew import spread
 from shelfscout.sources.schemas import LISTING_DEFAULTS, LISTING_FIELDS
 
 _DISPLAYED_NUMBERS = {
@@ -18,7 +19,7 @@ _DISPLAYED_NUMBERS = {
 
 def _with_record(exports: DataFrame, keys: list[str]) -> DataFrame:
     fields = ", ".join(f"{key} VARIANT" for key in keys)
-    return json_values.with_json_object(exports, "record_text", fields, "record")
+    return json_values.with_json_object(spread(exports), "record_text", fields, "record")
 
 
 def _record_field(name: str, data_type: str) -> Column:

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# A rename on a local disk overwrites, so the jobs of one application take turns.
+_RENAMING = threading.Lock()
+
 
 class Folder:
     """A folder of small text files that appear whole and are never changed."""
@@ -14,6 +19,7 @@ class Folder:
         self._path_type = spark._jvm.org.apache.hadoop.fs.Path
         self._path = self._path_type(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.uri: str = self._files.makeQualified(self._path).toString()
 
     def exists(self, name: str) -> bool:
         """Tell whether the folder holds a file of this name."""
@@ -31,16 +37,19 @@ class Folder:
         finally:
             stream.close()
 
-    def publish(self, name: str, text: str) -> None:
-        """Create a file in one step; raise ``FileExistsError`` if the name is taken."""
+    def publish(self, name: str, text: str) -> bool:
+        """Create a file in one step, unless the name is taken; tell whether it was created."""
         draft = self._child(f"_draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists(name) or not self._files.rename(draft, self._child(name)):
-            raise FileExistsError(self._child(name).toString())
+        with _RENAMING:
+            renamed = not self.exists(name) and self._files.rename(draft, self._child(name))
+        if not renamed and not self.exists(name):
+            raise OSError(f"Could not create {name} in {self.uri}.")
+        return renamed
 
-    def _child(self, name: str):
+    def _child(self, name: str) -> JavaObject:
         return self._path_type(self._path, name)

@@ -40,6 +40,18 @@ def as_table(rows: DataFrame, table: str) -> DataFrame:
     )
 
 
+def spans(rows: DataFrame, *columns: str) -> list[str]:
+    """Per number, date or time column, the SQL condition for the range that the rows cover in it.
+
+    Parquet statistics let a scan with such a condition skip the files outside the range.
+    """
+    ends = (f"array(CAST(min({name}) AS STRING), CAST(max({name}) AS STRING))" for name in columns)
+    return [
+        "false" if low is None else f"{name} BETWEEN '{low}' AND '{high}'"
+        for name, (low, high) in zip(columns, rows.selectExpr(*ends).first(), strict=True)
+    ]
+
+
 def single_row(spark: SparkSession, **values: Column) -> DataFrame:
     """A one-row DataFrame, such as the record of a run."""
     return spark.sql("SELECT 1").select(*(value.alias(name) for name, value in values.items()))

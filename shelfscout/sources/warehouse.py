@@ -7,7 +7,6 @@ reader can see, and adding rows to a table never rewrites the rows it already ha
 
 from __future__ import annotations
 
-import copy
 import json
 import uuid
 from bisect import bisect_left
@@ -25,6 +24,9 @@ from shelfscout.sources.files import Folder
 from shelfscout.sources.schemas import ddl
 from shelfscout.sources.tables import SchemaMismatchError
 
+# After this many partial replacements a table is written anew, which keeps its reads simple.
+MAX_PARTIAL_REPLACEMENTS = 30
+
 
 @dataclass(frozen=True)
 class Append:
@@ -47,33 +49,26 @@ Change = Append | Replace
 
 
 class ConcurrentCommitError(RuntimeError):
-    """Another job committed after this one read the warehouse. Running the job again is safe."""
+    """Another job changed a table after this one read it. Running the job again is safe."""
 
 
 class Warehouse:
-    """The tables under ``root`` as of one version: the latest when opened, then its own commits."""
+    """The tables under ``root`` as they were when opened, plus this object's own commits.
+
+    Give every job its own object. Jobs may run side by side; of two that change the same table,
+    the second to commit fails.
+    """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = Folder(spark, root).uri
         self.version = 0
         self._manifests = Folder(spark, f"{self.root}/manifests")
-        self._manifest: dict[str, Any] = {"tables": {}, "progress": {}}
         self.refresh()
 
     def refresh(self) -> None:
-        """Move on to the latest version, which another job may have committed."""
-
-        def is_unused(steps_ahead: int) -> bool:
-            return not self._manifests.exists(_manifest_name(self.version + steps_ahead))
-
-        reach = 1
-        while not is_unused(reach):
-            reach *= 2
-        newer = bisect_left(range(1, reach), True, key=is_unused)
-        if newer:
-            self.version += newer
-            self._manifest = json.loads(self._manifests.read(_manifest_name(self.version)))
+        """Move on to the latest version, which other jobs may have committed."""
+        self._manifest = self._read_latest()
 
     def has(self, table: str) -> bool:
         """Tell whether a table exists."""
@@ -94,11 +89,11 @@ class Warehouse:
         return reduce(DataFrame.union, scans)
 
     def unseen(self, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """The rows whose key a table does not hold yet, so that appending them twice is safe."""
+        """The rows whose key a table does not hold yet."""
         return rows.join(self.table(table), list(key), "left_anti") if self.has(table) else rows
 
     def append_once(self, table: str, rows: DataFrame, key: Sequence[str]) -> Append:
-        """The change that adds the unseen rows to a table."""
+        """The change that adds the unseen rows to a table, so that repeating it adds nothing."""
         return Append(table, self.unseen(table, rows, key).select(*rows.columns))
 
     def progress(self, job: str) -> Any:
@@ -107,50 +102,83 @@ class Warehouse:
 
     def attach(self, paths: Mapping[str, str]) -> None:
         """Start declared tables from existing files, which are read in place and never changed."""
-        manifest = copy.deepcopy(self._manifest)
-        for table, path in paths.items():
-            manifest["tables"].setdefault(table, {"schema": ddl(table), "folders": {path: []}})
-        self._publish(manifest)
+        tables = {
+            table: {"schema": ddl(table), "folders": {Folder(self.spark, path).uri: []}}
+            for table, path in paths.items()
+            if not self.has(table)
+        }
+        self._publish({"tables": tables})
 
     def commit(self, *changes: Change, progress: Mapping[str, Any] | None = None) -> None:
-        """Apply all changes or none. ``progress`` is recorded with them, for restarts to read."""
-        manifest = copy.deepcopy(self._manifest)
-        manifest["progress"].update(progress or {})
+        """Apply changes to different tables, all or none, and record ``progress`` with them."""
+        if len({change.table for change in changes}) < len(changes):
+            raise ValueError("A commit takes one change per table.")
+        changes = [self._consolidated(change) for change in changes]
         folders = [f"{self.root}/tables/{change.table}/{uuid.uuid4().hex}" for change in changes]
-        for change, folder in zip(changes, folders, strict=True):
-            _record(manifest["tables"], change, folder)
+        tables = {
+            change.table: self._entry_after(change, folder)
+            for change, folder in zip(changes, folders, strict=True)
+        }
+        with ThreadPoolExecutor() as pool:
+            writes = [
+                pool.submit(inheritable_thread_target(self.spark)(change.rows.write.parquet), folder)
+                for change, folder in zip(changes, folders, strict=True)
+            ]
+        for write in writes:
+            write.result()
+        self._publish({"tables": tables, "progress": json.loads(json.dumps(progress or {}))})
+
+    def _folders(self, table: str) -> dict[str, list[str]]:
+        """Each folder of a table, with the conditions of the rows replaced since it was written."""
+        return self._manifest["tables"][table]["folders"] if self.has(table) else {}
+
+    def _consolidated(self, change: Change) -> Change:
+        """Turn a partial replacement into a whole one once reads have too many to skip."""
+        backlog = max(map(len, self._folders(change.table).values()), default=0)
+        if isinstance(change, Append) or not change.where or backlog < MAX_PARTIAL_REPLACEMENTS:
+            return change
+        others = self.table(change.table).where(f"({change.where}) IS NOT TRUE")
+        return Replace(change.table, others.unionByName(change.rows))
+
+    def _entry_after(self, change: Change, folder: str) -> dict[str, Any]:
+        schema = ", ".join(f"{name} {data_type}" for name, data_type in change.rows.dtypes)
+        stored = self._manifest["tables"].get(change.table, {}).get("schema", schema)
+        if stored != schema:
+            raise SchemaMismatchError(f"{change.table} holds ({stored}), not ({schema})")
+        kept = self._folders(change.table)
+        if isinstance(change, Replace):
+            kept = {old: [*kept[old], change.where] for old in kept} if change.where else {}
+        return {"schema": schema, "folders": {**kept, folder: []}}
+
+    def _read_latest(self) -> dict[str, dict[str, Any]]:
+        """Find the newest manifest by a doubling search, which needs no listing of the folder."""
 
-        @inheritable_thread_target(self.spark)
-        def write(change: Change, folder: str) -> None:
-            change.rows.write.parquet(folder)
+        def is_unused(steps_ahead: int) -> bool:
+            return not self._manifests.exists(_manifest_name(self.version + steps_ahead))
 
-        with ThreadPoolExecutor() as pool:
-            list(pool.map(write, changes, folders))
-        self._publish(manifest)
-
-    def _publish(self, manifest: dict[str, Any]) -> None:
-        try:
-            self._manifests.publish(_manifest_name(self.version + 1), json.dumps(manifest))
-        except FileExistsError as error:
-            raise ConcurrentCommitError(f"{self.root} changed while this job ran.") from error
+        reach = 1
+        while not is_unused(reach):
+            reach *= 2
+        self.version += bisect_left(range(1, reach), True, key=is_unused)
+        if self.version == 0:
+            return {"tables": {}, "progress": {}}
+        return json.loads(self._manifests.read(_manifest_name(self.version)))
+
+    def _publish(self, updates: Mapping[str, Mapping[str, Any]]) -> None:
+        """Put entries into the next manifest, unless another job has changed one of them."""
+        while True:
+            latest = self._read_latest()
+            for section, entries in updates.items():
+                for name in entries:
+                    if latest[section].get(name) != self._manifest[section].get(name):
+                        raise ConcurrentCommitError(f"Another job changed {name} in {self.root}.")
+                latest[section].update(entries)
+            if self._manifests.publish(_manifest_name(self.version + 1), json.dumps(latest)):
+                break
         self.version += 1
-        self._manifest = manifest
+        for section, entries in updates.items():
+            self._manifest[section].update(entries)
 
 
 def _manifest_name(version: int) -> str:
     return f"{version:012d}.json"
-
-
-def _record(tables: dict[str, Any], change: Change, folder: str) -> None:
-    """Enter a change in a manifest, which maps each folder to the conditions replaced since."""
-    schema = ", ".join(f"{name} {data_type}" for name, data_type in change.rows.dtypes)
-    entry = tables.setdefault(change.table, {"schema": schema, "folders": {}})
-    if entry["schema"] != schema:
-        raise SchemaMismatchError(f"{change.table} holds ({entry['schema']}), not ({schema})")
-    if isinstance(change, Replace):
-        if change.where is None:
-            entry["folders"].clear()
-        for replaced in entry["folders"].values():
-            if change.where not in replaced:
-                replaced.append(change.where)
-    entry["folders"][folder] = []

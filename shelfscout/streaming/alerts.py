@@ -6,6 +6,7 @@ that trail their stream by more than ``lateness`` may be dropped.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -15,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfscout.functions.times import event_time
 from shelfscout.operators.alerts import ALERT_FIELDS, high_scores
 from shelfscout.rules import ALERT_WINDOW
+from shelfscout.session import session_settings
 from shelfscout.sources.warehouse import Append, Warehouse
 from shelfscout.streaming.sink import commit_batches
 
@@ -25,6 +27,10 @@ def _duration(span: timedelta) -> str:
     return f"{span // timedelta(milliseconds=1)} milliseconds"
 
 
+def _appending_to(table: str) -> Callable[[DataFrame], list[Append]]:
+    return lambda batch: [Append(table, batch)]
+
+
 def stream_alerts(
     products: DataFrame,
     metrics: DataFrame,
@@ -61,13 +67,11 @@ def stream_alerts(
         .where(f"scored >= added AND scored <= added + INTERVAL {_duration(ALERT_WINDOW)}")
         .select("analyzed_at", "product_id", "metric_id", *ALERT_FIELDS)
     )
-    return commit_batches(
-        alerts,
-        warehouse,
-        "alerts",
-        lambda batch: [Append("live_alert_outbox", batch)],
-        interval=interval,
-    )
+    # An inner join emits nothing without new rows, so idle batches would only cost commits.
+    with session_settings(warehouse.spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
+        return commit_batches(
+            alerts, warehouse, "alerts", _appending_to("live_alert_outbox"), interval=interval
+        )
 
 
 def stream_unscored_products(
@@ -121,9 +125,5 @@ def stream_unscored_products(
         .selectExpr("product_id", "platform", "added_at AS created_at", "deadline")
     )
     return commit_batches(
-        overdue,
-        warehouse,
-        "unscored_products",
-        lambda batch: [Append("unscored_queue", batch)],
-        interval=interval,
+        overdue, warehouse, "unscored_products", _appending_to("unscored_queue"), interval=interval
     )

@@ -7,16 +7,18 @@ combined on the map side, so a much-updated product is no bottleneck.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfscout.operators import history, scoring
 from shelfscout.operators.opinions import latest_opinions
-from shelfscout.plans.analysis import history_changes
+from shelfscout.plans.analysis import history_change
 from shelfscout.plans.setup import next_id
 from shelfscout.rules import DEFAULT_RULES, ScoringRules
 from shelfscout.sources.scratch import checkpointed, written
+from shelfscout.sources.tables import spans
 from shelfscout.sources.warehouse import Change, Replace, Warehouse
-from shelfscout.streaming.sink import commit_batches, upsert_changes
+from shelfscout.streaming.sink import commit_batches
 
 _FIRST_STREAMED_ID = "upsert_metrics.first_id"
 
@@ -46,9 +48,10 @@ def stream_reply_scoring(
     complete = latest_opinions(replies).dropna(subset=["trend_reply_id", "demand_reply_id"])
 
     def changes_for(changed: DataFrame) -> list[Change]:
-        judged = warehouse.table("market_positions").join(checkpointed(changed), "id")
-        scores = scoring.combine_components(judged, rules).selectExpr(
-            "id AS product_id",
+        opinions = checkpointed(changed).withColumn("product_id", F.col("id"))
+        judged = warehouse.table("market_positions").join(opinions, "id")
+        scores = scoring.combine_components(judged, rules).select(
+            "product_id",
             "trend_reply_id",
             "demand_reply_id",
             "trend_score",
@@ -56,7 +59,12 @@ def stream_reply_scoring(
             "opportunity_score",
             "tier",
         )
-        return upsert_changes(warehouse, "current_scores", scores, ["product_id"])
+        if not warehouse.has("current_scores"):
+            return [Replace("current_scores", scores)]
+        (ids,) = spans(opinions, "product_id")
+        in_range = warehouse.table("current_scores").where(ids)
+        unchanged = in_range.join(opinions, "product_id", "left_anti")
+        return [Replace("current_scores", unchanged.union(scores), where=ids)]
 
     return commit_batches(complete, warehouse, "reply_scoring", changes_for, "update", interval)
 
@@ -75,7 +83,7 @@ def stream_upsert_metrics(
         # A stateful stream's own session has adaptive execution, and so skew handling, turned off.
         results = written(changed, reader=warehouse.spark)
         first_id = next_id(warehouse, "product_metrics")
-        return history_changes(warehouse, results, first_id, warehouse.progress(_FIRST_STREAMED_ID))
+        return [history_change(warehouse, results, first_id, warehouse.progress(_FIRST_STREAMED_ID))]
 
     results = history.winning_updates(updates)
     return commit_batches(results, warehouse, "upsert_metrics", changes_for, "update", interval)

@@ -17,8 +17,9 @@ from shelfscout.operators.offers import (
 )
 from shelfscout.operators.skew import first_per_group, lookup
 from shelfscout.sources.scratch import checkpointed
-from shelfscout.sources.warehouse import Append, Change, Warehouse
-from shelfscout.streaming.sink import commit_batches, upsert_changes
+from shelfscout.sources.tables import spans
+from shelfscout.sources.warehouse import Append, Change, Replace, Warehouse
+from shelfscout.streaming.sink import commit_batches
 
 
 def stream_collection_counts(
@@ -27,31 +28,44 @@ def stream_collection_counts(
     """Keep hourly counts of collected and rejected listings current in ``collection_counts``.
 
     A listing counts once and in its own hour however late it comes. No watermark can promise that,
-    so the state keeps every listing id.
+    so the ids already counted are kept in the table ``counted_listings`` and not in stream state.
+    Ids rise with arrival, so a batch reads only the few files of it that overlap its own range.
     """
-    listing_count, errors = F.count("*"), F.count("reject_reason")
-    counts = (
-        listings.where("collected_at IS NOT NULL")
-        .select(
-            "listing_id",
-            hour_start(F.col("collected_at")).alias("hour_start"),
-            "platform",
-            reject_reason().alias("reject_reason"),
-        )
-        .dropDuplicates(["listing_id"])
-        .groupBy("hour_start", "platform")
-        .agg(
-            listing_count.alias("listing_count"),
-            errors.alias("errors"),
-            percentage(listing_count - errors, listing_count).alias("success_rate"),
+
+    def changes_for(batch: DataFrame) -> list[Change]:
+        arrivals = checkpointed(
+            batch.where("collected_at IS NOT NULL")
+            .select(
+                "listing_id",
+                hour_start(F.col("collected_at")).alias("hour_start"),
+                "platform",
+                reject_reason().isNotNull().cast("bigint").alias("errors"),
+            )
+            .distinct()
         )
-    )
+        counts = fresh = arrivals.withColumn("listing_count", F.lit(1))
+        hours = None
+        if warehouse.has("counted_listings"):
+            ids, hours = spans(arrivals, "listing_id", "hour_start")
+            counted = warehouse.table("counted_listings").where(ids)
+            fresh = fresh.join(counted, "listing_id", "left_anti")
+            stored = warehouse.table("collection_counts").where(hours)
+            counts = fresh.unionByName(stored, allowMissingColumns=True)
+        return [
+            Append("counted_listings", fresh.select("listing_id")),
+            Replace("collection_counts", _added_up(counts), where=hours),
+        ]
 
-    def changes_for(changed: DataFrame) -> list[Change]:
-        key = ["hour_start", "platform"]
-        return upsert_changes(warehouse, "collection_counts", changed, key)
+    return commit_batches(listings, warehouse, "collection_counts", changes_for, interval=interval)
 
-    return commit_batches(counts, warehouse, "collection_counts", changes_for, "update", interval)
+
+def _added_up(counts: DataFrame) -> DataFrame:
+    listing_count, errors = F.sum("listing_count"), F.sum("errors")
+    return counts.groupBy("hour_start", "platform").agg(
+        listing_count.alias("listing_count"),
+        errors.alias("errors"),
+        percentage(listing_count - errors, listing_count).alias("success_rate"),
+    )
 
 
 def _last_per_series(sightings: DataFrame) -> DataFrame:

@@ -5,13 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfscout.operators.skew import lookup
 from shelfscout.session import SHUFFLE_PARTITIONS, session_settings, shuffle_partitions
-from shelfscout.sources.scratch import checkpointed
-from shelfscout.sources.warehouse import Append, Change, Replace, Warehouse
+from shelfscout.sources.warehouse import Change, Warehouse
 
 # Some jobs must remember a key for ever, so state lives on disk unless the session says otherwise.
 STATE_DEFAULTS = {
@@ -19,6 +16,7 @@ STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -59,21 +57,3 @@ def commit_batches(
             .trigger(**trigger)
             .start()
         )
-
-
-def upsert_changes(
-    warehouse: Warehouse, table: str, rows: DataFrame, key: Sequence[str]
-) -> list[Change]:
-    """The change that puts rows in the place of those with the same key, or adds them.
-
-    Only the range that the rows span in the key's first column, a number or time, is rewritten.
-    """
-    if not warehouse.has(table):
-        return [Append(table, rows)]
-    rows = checkpointed(rows)
-    low, high = rows.agg(F.min(key[0]).cast("string"), F.max(key[0]).cast("string")).first()
-    if low is None:
-        return []
-    where = f"{key[0]} BETWEEN '{low}' AND '{high}'"
-    untouched = lookup(warehouse.table(table).where(where), rows.select(*key), key, "left_anti")
-    return [Replace(table, untouched.unionByName(rows), where)]

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import importlib
-import inspect
-import pkgutil
 from collections.abc import Callable, Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
@@ -16,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import shelfscout.queries
+from shelfscout.queries.index import all_queries
 from shelfscout.queries.statements import statement
 from shelfscout.sources.schemas import SCHEMAS, ddl
 
@@ -45,18 +42,6 @@ def rows_of(rows: DataFrame) -> list[Row]:
     return rows.toArrow().to_pylist()
 
 
-def all_queries() -> dict[str, Callable[..., DataFrame]]:
-    """The library's functions of a session and a folder, by name."""
-    found = {}
-    for module in pkgutil.iter_modules(shelfscout.queries.__path__, "shelfscout.queries."):
-        functions = inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)
-        for name, function in functions:
-            takes_folder = list(inspect.signature(function).parameters)[:2] == ["spark", "folder"]
-            if takes_folder and not name.startswith("_"):
-                found[name] = function
-    return found
-
-
 class Dataset:
     """A folder of tables, with what Spark and what DuckDB make of it. Each query runs once."""
 
