@@ -73,18 +73,19 @@ def slice_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
         .where(F.col("_rank") % SAMPLES_PER_SLICE == 0)
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list("_order")).alias("_fences"))
-        .toArrow()
     )
-    if fences.num_rows == 0:
+    drawn = fences.toArrow()
+    if drawn.num_rows == 0:
         return ordered.withColumn("_slice", F.lit(None).cast("int"))
 
+    fences = spark.createDataFrame(drawn, fences.schema)
     if keys:
-        fenced = lookup(ordered, F.broadcast(spark.createDataFrame(fences)), keys)
+        fenced = lookup(ordered, F.broadcast(fences), keys)
     else:
-        fenced = ordered.withColumn("_fences", spark.createDataFrame(fences).scalar())
+        fenced = ordered.withColumn("_fences", fences.scalar())
     sliced = fenced.withColumn("_slice", F.when(F.col("_fences").isNotNull(), 0))
     # A binary search for the number of fences below the row, one bit of it per step.
-    for bit in reversed(range(max(map(len, fences["_fences"])).bit_length())):
+    for bit in reversed(range(max(map(len, drawn["_fences"])).bit_length())):
         further = F.col("_slice") + (1 << bit)
         is_beyond = F.try_element_at("_fences", further) < F.col("_order")
         sliced = sliced.withColumn("_slice", F.when(is_beyond, further).otherwise(F.col("_slice")))
