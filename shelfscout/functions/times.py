@@ -38,4 +38,4 @@ def week_start(time: Column) -> Column:
 
 def event_time(time: Column) -> Column:
     """A zoneless time read as UTC, in the zoned type that watermarks require."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", moment(_EPOCH), time))
+    return F.timestamp_seconds((time - moment(_EPOCH)).cast("decimal(18,6)"))

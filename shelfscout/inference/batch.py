@@ -43,7 +43,9 @@ def _prompt_key(model: Model, occasion: str) -> Column:
 def _call_model(prompts: DataFrame, model: Model) -> DataFrame:
     def answer_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            results = model.answer_all(batch["system_text"].to_pylist(), batch["prompt"].to_pylist())
+            results = model.answer_all(
+                batch["system_text"].to_pylist(), batch["prompt"].to_pylist()
+            )
             yield pa.record_batch(
                 {
                     "prompt_key": batch["prompt_key"],
@@ -52,7 +54,9 @@ def _call_model(prompts: DataFrame, model: Model) -> DataFrame:
                 }
             )
 
-    return prompts.mapInArrow(answer_batches, "prompt_key BINARY, response STRING, error_text STRING")
+    return prompts.mapInArrow(
+        answer_batches, "prompt_key BINARY, response STRING, error_text STRING"
+    )
 
 
 def _key_ranges(parts: int) -> Iterator[Column]:
@@ -87,7 +91,7 @@ def batch_inference(
     for in_range in _key_ranges(commits):
         share = pending.where(in_range).repartition(tasks, "prompt_key")
         warehouse.commit(Append(ANSWERS_TABLE, _call_model(share, model)))
-    return lookup(keyed, warehouse.table(ANSWERS_TABLE), ["prompt_key"], "inner").drop("prompt_key")
+    return lookup(keyed, warehouse.table(ANSWERS_TABLE), ["prompt_key"]).drop("prompt_key")
 
 
 def no_replies(products: DataFrame, tasks: Sequence[str]) -> DataFrame:

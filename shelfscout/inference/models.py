@@ -8,8 +8,6 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from shelfscout.inference.prompts import FACTS_SEPARATOR
-
 
 @dataclass(frozen=True)
 class Sampling:
@@ -70,30 +68,3 @@ def chat_endpoint(url: str, name: str, timeout: float = 30, concurrency: int = 4
             return json.load(reply)["choices"][0]["message"]["content"]
 
     return Model(name, generate, concurrency=concurrency)
-
-
-def _facts_bytes(prompt: str) -> bytes:
-    return prompt.partition(FACTS_SEPARATOR)[2].encode()
-
-
-def _fail_sometimes(number: int) -> None:
-    if number % 13 == 0:
-        raise RuntimeError("status 500")
-
-
-def _dry_run_score(system_text: str, prompt: str, sampling: Sampling) -> str:
-    length = len(_facts_bytes(prompt))
-    _fail_sometimes(length)
-    return f"Score: {length % 10 + 1}"
-
-
-def _dry_run_advice(system_text: str, prompt: str, sampling: Sampling) -> str:
-    checksum = sum(_facts_bytes(prompt))
-    _fail_sometimes(checksum)
-    return ("Highly Recommended", "Recommended", "Caution", "Avoid")[checksum % 4]
-
-
-# Models for rehearsing a job without paying for real calls. Their answers are repeatable but mean
-# nothing, and about one call in 13 fails so that error handling is rehearsed too.
-DRY_RUN_SCORER = Model("dry-run-scorer", _dry_run_score)
-DRY_RUN_ADVISER = Model("dry-run-adviser", _dry_run_advice)

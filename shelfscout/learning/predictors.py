@@ -32,9 +32,8 @@ HOLD_OUT_EVERY = 5
 
 def _tagged(**values: Column) -> Column:
     """Tokens such as 'platform=etsy' that cannot be mistaken for words; a null gives the name."""
-    return F.array(
-        *(F.concat_ws("", F.lit(f"{name}="), value.cast("string")) for name, value in values.items())
-    )
+    tokens = (F.concat_ws("", F.lit(f"{name}="), values[name].cast("string")) for name in values)
+    return F.array(*tokens)
 
 
 def _magnitude(column: str) -> Column:
@@ -190,7 +189,9 @@ class WinnerPredictor(Predictor):
         return examples.select("product_id", "split", "is_winner", chance.alias("win_probability"))
 
     def quality(self, held_out: DataFrame) -> float | None:
-        judged = held_out.selectExpr("win_probability AS rawPrediction", "double(is_winner) AS label")
+        judged = held_out.selectExpr(
+            "win_probability AS rawPrediction", "double(is_winner) AS label"
+        )
         return BinaryClassificationEvaluator().evaluate(judged)
 
 

@@ -13,7 +13,7 @@ from shelfscout.operators.matching import (
     matching_candidates,
     with_search,
 )
-from shelfscout.operators.skew import lookup, top_per_group
+from shelfscout.operators.skew import keep_where, lookup, top_per_group
 from shelfscout.rules import DEFAULT_RULES, ScoringRules
 from shelfscout.sources.scratch import checkpointed
 
@@ -93,7 +93,7 @@ def cross_platform_price_gaps(products: DataFrame) -> DataFrame:
     priced = products.where("price > 0 AND currency IS NOT NULL").withColumn(
         "currency", F.lower("currency")
     )
-    searching = with_search(priced).where("platform != '' AND size(terms) > 0")
+    searching = keep_where(with_search(priced), "platform != '' AND size(terms) > 0")
     offer_kind = [*SEARCH_KEY, "currency"]
     per_market = (
         matching_candidates(searching, priced)
@@ -123,3 +123,31 @@ def cross_platform_price_gaps(products: DataFrame) -> DataFrame:
             "price - cheapest.price AS price_gap",
         )
     )
+
+
+def keyword_difficulty(
+    keywords: DataFrame, products: DataFrame, rules: ScoringRules = DEFAULT_RULES
+) -> DataFrame:
+    """How many products compete for each tracked keyword, on its platform or else on all.
+
+    A product competes if its title holds the keyword's key terms in order, whatever its category.
+    ``searches_per_product`` is the share of the search volume that one more product could expect.
+    All three measures are null for a keyword without key terms.
+    """
+    searching = with_search(keywords.selectExpr("*", "keyword AS title", "'' AS category"))
+    # A total over all platforms has a null market, as has a keyword that is tracked on all.
+    competing = (
+        matching_candidates(searching, products.withColumn("category", F.lit("")))
+        .groupingSets([["pattern", "market"], ["pattern"]], "pattern", "market")
+        .agg(F.count("*").alias("found"))
+    )
+    count = F.expr("IF(size(terms) > 0, nvl(found, 0), NULL)")
+    return lookup(searching, competing, ["pattern", "market"]).select(
+        F.col("id").alias("keyword_id"),
+        "keyword",
+        "platform",
+        "search_volume",
+        count.alias("competing_products"),
+        scores.competition_level(count, rules).alias("competition_level"),
+        (F.col("search_volume") / (count + 1)).alias("searches_per_product"),
+    )

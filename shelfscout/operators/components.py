@@ -58,7 +58,9 @@ def _leaders(links: DataFrame, seed: int, chunk_size: int) -> DataFrame:
             yield chunk_leaders(waiting)
 
     return (
-        links.withColumns({f"{end}_priority": F.xxhash64(F.lit(seed), end) for end in links.columns})
+        links.withColumns(
+            {f"{end}_priority": F.xxhash64(F.lit(seed), end) for end in links.columns}
+        )
         .mapInArrow(partition_leaders, "node BIGINT, leader BIGINT, priority BIGINT")
         .groupBy("node")
         .agg(F.min_by("leader", "priority").alias("leader"))

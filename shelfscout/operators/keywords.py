@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from shelfscout.functions.numbers import mean
 from shelfscout.functions.replies import KEYWORD_MARKERS, commercial_value, keyword_phrases
 from shelfscout.functions.times import moment
-from shelfscout.operators.history import latest_analyses, with_product
+from shelfscout.operators.history import latest_analyses
 from shelfscout.operators.opinions import good_replies, with_latest_reply
 from shelfscout.operators.ordering import numbered
 from shelfscout.operators.reports import is_winner
-from shelfscout.operators.skew import lookup
+from shelfscout.operators.skew import keep_where, lookup
 from shelfscout.sources.tables import as_table
 
 _PHRASE_KEY = ["phrase", "platform"]
@@ -49,7 +49,9 @@ def keyword_analysis(products: DataFrame, replies: DataFrame) -> DataFrame:
     return with_latest_reply(products, replies, "keywords", "keyword_analysis").select(
         F.col("id").alias("product_id"),
         *(
-            keyword_phrases("keyword_analysis", marker).alias(f"{marker.replace('-', '_')}_keywords")
+            keyword_phrases("keyword_analysis", marker).alias(
+                f"{marker.replace('-', '_')}_keywords"
+            )
             for marker in KEYWORD_MARKERS
         ),
         "keyword_analysis",
@@ -119,7 +121,9 @@ def listed_products(keywords: DataFrame) -> DataFrame:
 
 def keyword_links(keywords: DataFrame, products: DataFrame, *columns: str) -> DataFrame:
     """The listed products that are in the catalogue, with the given product columns."""
-    return with_product(listed_products(keywords), products, *columns)
+    known = products.selectExpr("id AS product_id", "true AS is_known", *columns)
+    listed = lookup(listed_products(keywords), known, ["product_id"])
+    return keep_where(listed, "is_known").drop("is_known")
 
 
 def keyword_opportunities(

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscout.functions.scores import first_case
+from shelfscout.functions.times import moment
 from shelfscout.operators.ordering import nulls_last, scan_groups, slice_groups
 from shelfscout.rules import CARDS_PER_SEARCH, STORES_PER_SEARCH
 from shelfscout.sources.schemas import LISTING_DEFAULTS, LISTING_FIELDS, OFFER_KEY, TEXT_WIDTHS
 from shelfscout.sources.scratch import checkpointed
 
+STALLED_AFTER = timedelta(days=1)
+
 _BOUNDED_TEXTS = ("title", "platform", "category", "currency")
 _BOUNDED_NUMBERS = ("price", "rating", "sales_count", "review_count")
 
@@ -108,3 +113,26 @@ def collection_summary(listings: DataFrame, sessions: DataFrame) -> DataFrame:
             "total_products_found", F.sum("products_found").over(Window.partitionBy("session_id"))
         )
     )
+
+
+def session_audit(listings: DataFrame, sessions: DataFrame, as_of: datetime) -> DataFrame:
+    """Check each session's own record against the listings that it left.
+
+    ``unaccounted`` is the number it reported less the number stored. A session is ``stalled`` if it
+    still claims to be under way a day after its last sign of life.
+    """
+    left_behind = listings.groupBy(F.col("session_id").alias("id")).agg(
+        F.count_distinct("listing_id").alias("stored"), F.max("collected_at").alias("last_listing")
+    )
+    last_active = F.greatest("created_at", "last_listing", "completed_at")
+    under_way = F.col("status").isin("active", "running")
+    stalled = under_way & (last_active < moment(as_of - STALLED_AFTER))
+    return sessions.join(left_behind, "id", "left").select(
+        F.col("id").alias("session_id"),
+        "status",
+        "products_found",
+        F.expr("nvl(stored, 0) AS listings_stored"),
+        F.expr("products_found - nvl(stored, 0) AS unaccounted"),
+        last_active.alias("last_active_at"),
+        stalled.eqNullSafe(True).alias("stalled"),
+    )

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscout.functions.text import MAX_KEY_TERMS, MIN_TERM_LENGTH, key_terms, letter_runs
-from shelfscout.operators.skew import lookup
+from shelfscout.operators.skew import keep_where, lookup
 from shelfscout.session import shuffle_partitions
 from shelfscout.sources.scratch import checkpointed
 
@@ -88,8 +88,8 @@ def _terms_in_words(words: DataFrame, patterns: DataFrame) -> DataFrame:
         .withColumn("stem", F.expr("substring(word, start, span)"))
     )
     return (
-        lookup(stems, terms, ["stem"], "inner")
-        .where("substring(word, start, length(term)) = term")
+        lookup(stems, terms, ["stem"])
+        .transform(keep_where, "term = substring(word, start, length(term))")
         .select("word", "term")
     )
 
@@ -128,20 +128,22 @@ def _extend(walks: DataFrame) -> DataFrame:
 
 def _title_matches(titles: DataFrame, patterns: DataFrame) -> DataFrame:
     """Pairs of ``letters`` and a ``pattern`` that they hold, including every asked one."""
-    words = titles.selectExpr("letters", "explode(split(letters, ' ')) AS word")
-    contents = _terms_in_words(words.where("word != ''").select("word"), patterns)
+    words = titles.selectExpr("letters", "explode(split(letters, ' ')) AS word").where("word != ''")
+    contents = lookup(words, _terms_in_words(words.select("word"), patterns), ["word"])
     # The width is fixed because the walk does far more work than the size of its input suggests.
-    # The leading space adds the empty term, which ends a pattern of fewer than five terms.
     walks = (
-        lookup(words, contents, ["word"])
+        keep_where(contents, "term IS NOT NULL")
         .repartition(shuffle_partitions(titles.sparkSession), "letters")
         .groupBy("letters")
-        .agg(F.expr("concat_ws(' ', '', collect_set(term)) AS held_terms"))
+        .agg(F.expr("array_join(collect_set(term), ' ') AS held_terms"))
         .selectExpr("*", "'' AS pattern", "1 AS resume_at", "-1L AS followers")
         .transform(_extend)
+        # From the second step on, the empty term can end a pattern of fewer than five terms.
+        .withColumn("held_terms", F.expr("' ' || held_terms"))
     )
     beginnings = _beginnings(patterns)
     for _ in range(MAX_KEY_TERMS - 1):
         keyed = walks.withColumn("beginning", F.xxhash64("pattern"))
         walks = _extend(lookup(keyed, beginnings, ["beginning"], "inner"))
-    return walks.select("letters", "pattern")
+    termless = titles.withColumn("pattern", F.lit(" " * MAX_KEY_TERMS))
+    return walks.select("letters", "pattern").union(termless)

@@ -11,11 +11,11 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscout.functions.text import distinct_words
-from shelfscout.operators.skew import lookup
+from shelfscout.operators.skew import keep_where, lookup
 from shelfscout.sources.scratch import checkpointed
 
 MIN_SIMILARITY = Decimal("0.7")
@@ -32,25 +32,28 @@ def _rarest_first(titled: DataFrame) -> DataFrame:
     ``mask`` has one of 64 bits set per word. Two sets differ in at least as many words as their
     masks differ in bits, which rules out most candidates without looking at the words.
     """
-    occurrences = titled.drop("id").distinct().withColumn("word", F.explode(F.split("word_set", " ")))
+    word_sets = titled.drop("id").distinct()
+    occurrences = word_sets.withColumn("word", F.explode(F.split("word_set", " ")))
     frequencies = occurrences.groupBy("word").agg(F.count("*").alias("frequency"))
     ranked = F.sort_array(F.collect_list(F.struct("frequency", "word")))
     return (
-        lookup(occurrences, frequencies, ["word"], "inner")
+        lookup(occurrences, frequencies, ["word"])
         .groupBy("word_set", "market")
-        .agg(ranked["word"].alias("words"), F.expr("bit_or(shiftleft(1L, hash(word) & 63)) AS mask"))
+        .agg(
+            ranked["word"].alias("words"), F.expr("bit_or(shiftleft(1L, hash(word) & 63)) AS mask")
+        )
         .withColumn("size", F.size("words"))
     )
 
 
-def _signatures(word_sets: DataFrame, overlap: Column) -> DataFrame:
+def _signatures(word_sets: DataFrame, overlap: str) -> DataFrame:
     """Each pair of words that can be a set's first two in common with a partner.
 
-    ``overlap`` is the least number of words that the set shares with any partner; all but one of
-    them come no earlier than the pair's ``second`` word.
+    ``overlap`` is SQL for the least number of words that the set shares with any partner; all but
+    one of them come no earlier than the pair's ``second`` word.
     """
     return (
-        word_sets.withColumn("prefix", F.slice("words", 1, (F.col("size") - overlap + 2).cast("int")))
+        word_sets.selectExpr("*", f"slice(words, 1, int(size - {overlap} + 2)) AS prefix")
         .selectExpr("*", "posexplode(prefix) AS (second, second_word)")
         .selectExpr("*", "explode(slice(prefix, 1, second)) AS first_word")
         .withColumn("signature", F.xxhash64("first_word", "second_word"))
@@ -61,23 +64,19 @@ def _signatures(word_sets: DataFrame, overlap: Column) -> DataFrame:
 def _similar_sets(word_sets: DataFrame, threshold: Decimal) -> DataFrame:
     """Each pair of different word sets on different markets that reach the threshold, once."""
     top, bottom = threshold.as_integer_ratio()
-    size, shared = F.col("size"), F.col("shared")
-    both_sizes = size + F.col("other_size")
-
-    def suffices(overlap: Column) -> Column:
-        return overlap * (top + bottom) >= both_sizes * top
-
-    as_larger = _signatures(word_sets, F.ceil(size * top / bottom))
-    as_smaller = _signatures(word_sets, F.ceil(size * 2 * top / (top + bottom)))
-    words, other_words = F.split("word_set", " "), F.split("other_word_set", " ")
+    as_larger = _signatures(word_sets, f"ceil(size * {top} / {bottom})")
+    as_smaller = _signatures(word_sets, f"ceil(size * {2 * top} / {top + bottom})")
+    needed = f"(size + other_size) * {top} / {top + bottom}"
+    shared = F.array_intersect(F.split("word_set", " "), F.split("other_word_set", " "))
     return (
         _join_blocked(as_larger, _as_other(as_smaller, "signature"), ["signature"])
-        .where(suffices((both_sizes - F.expr("bit_count(mask ^ other_mask)")) / 2))
+        .where(f"(size + other_size - bit_count(mask ^ other_mask)) / 2 >= {needed}")
         .where("size > other_size OR (size = other_size AND word_set > other_word_set)")
-        .withColumn("shared", F.size(F.array_intersect(words, other_words)))
-        .where(suffices(shared))
-        .select(*_SET_PAIR, (shared / (both_sizes - shared)).alias("similarity"))
+        .selectExpr(*_SET_PAIR, "size + other_size AS both_sizes", f"{needed} AS needed")
         .distinct()
+        .withColumn("shared", F.size(shared))
+        .transform(keep_where, "shared >= needed")
+        .selectExpr(*_SET_PAIR, "shared / (both_sizes - shared) AS similarity")
     )
 
 

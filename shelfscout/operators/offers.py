@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscout.functions import scores
@@ -120,11 +120,13 @@ def catalog_drift(
         "sales_count AS seen_sales",
     )
     newest = first_per_group(sightings, PRICE_SERIES_KEY, [F.desc("seen_at"), F.desc("listing_id")])
-    margin = scores.estimated_margin(F.col("platform"), rules)
-    stored_score, seen_score = (
-        scores.profit_score(scores.estimated_profit(F.col(price), margin), F.expr(sales), rules)
-        for price, sales in (("price", "sales_count"), ("seen_price", "nvl(seen_sales, sales_count)"))
-    )
+
+    def score(price: str, sales: Column) -> Column:
+        margin = scores.estimated_margin(F.col("platform"), rules)
+        return scores.profit_score(scores.estimated_profit(F.col(price), margin), sales, rules)
+
+    stored_score = score("price", F.col("sales_count"))
+    seen_score = score("seen_price", F.coalesce("seen_sales", "sales_count"))
     return (
         products.withColumn("currency", F.lower("currency"))
         .transform(lookup, newest, PRICE_SERIES_KEY, "inner")

@@ -71,7 +71,8 @@ def winner_affinity(
     if rounds < 2 or rounds % 2:
         raise ValueError(f"rounds must be a positive even number, not {rounds}")
     links = _weighted_links(keywords, products, metrics)
-    total, busiest = links.agg(F.count("*"), F.max(F.greatest("product_links", "keyword_links"))).first()
+    most_links = F.max(F.greatest("product_links", "keyword_links"))
+    total, busiest = links.agg(F.count("*"), most_links).first()
     has_hot_node = (busiest or 0) * shuffle_partitions(links.sparkSession) > total
 
     def pass_on(values: DataFrame, source: str, target: str) -> DataFrame:
@@ -103,7 +104,9 @@ def winner_affinity(
 def _weighted_links(keywords: DataFrame, products: DataFrame, metrics: DataFrame) -> DataFrame:
     """Keyword-product links with the link counts of both ends and the product's ``seed``."""
     winners = metrics.where(is_winner()).selectExpr("product_id AS id", "1D AS won").distinct()
-    links = written(keyword_links(keywords, products.join(winners, "id", "left"), "nvl(won, 0) AS seed"))
+    links = written(
+        keyword_links(keywords, products.join(winners, "id", "left"), "nvl(won, 0) AS seed")
+    )
     weighted = links
     for side in ("product", "keyword"):
         degrees = links.groupBy(f"{side}_id").agg(F.count("*").alias(f"{side}_links"))

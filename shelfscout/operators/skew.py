@@ -20,6 +20,17 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def keep_where(rows: DataFrame, condition: str) -> DataFrame:
+    """A filter that the optimiser leaves where it is written.
+
+    A plain filter is pushed down, which computes a costly column a second time. It also turns a
+    left join into an inner one, whose left side Spark may then broadcast: a danger for exploded
+    rows, because Spark's size estimates ignore the explosion.
+    """
+    passes = F.explode(F.expr(f"IF({condition}, array(true), NULL)"))
+    return rows.withColumn("_passes", passes).drop("_passes")
+
+
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], size: int
 ) -> DataFrame:
@@ -39,6 +50,11 @@ def first_per_group(
     return top_per_group(rows, keys, order, 1).drop("place")
 
 
+def without_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each row once, where rows with the same key are known to be copies of one another."""
+    return first_per_group(rows, key, key)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan that is about to do heavy work per row.
 

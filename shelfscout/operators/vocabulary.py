@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfscout.functions.text import fold, key_terms
 from shelfscout.functions.times import moment
-from shelfscout.operators.skew import lookup
+from shelfscout.operators.skew import keep_where, lookup
 from shelfscout.sources.scratch import checkpointed
 
 # The weeks before the latest one that show how common a term usually is.
@@ -60,7 +60,7 @@ def tag_associations(products: DataFrame, min_products: int = MIN_PRODUCTS) -> D
         .where(F.col("carriers") >= min_products)
     )
     tag_sets = (
-        lookup(tagged, frequent, ["tag"], "inner")
+        keep_where(lookup(tagged, frequent, ["tag"]), "carriers IS NOT NULL")
         .groupBy("id")
         .agg(F.sort_array(F.collect_list(F.struct("tag", "carriers"))).alias("tags"))
         .groupBy("tags")

@@ -120,7 +120,9 @@ def product_recommendations(scored: DataFrame, replies: ReplySource) -> DataFram
     return (
         scored.selectExpr("id AS product_id", "opportunity_score")
         .join(replies(scored, ["recommendation"]), "product_id", "left")
-        .selectExpr("product_id", "opportunity_score", "response AS ai_recommendation", "error_text")
+        .selectExpr(
+            "product_id", "opportunity_score", "response AS ai_recommendation", "error_text"
+        )
     )
 
 

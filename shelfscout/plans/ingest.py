@@ -14,6 +14,7 @@ from shelfscout.functions.times import moment
 from shelfscout.operators import searches
 from shelfscout.operators.catalogue import new_products
 from shelfscout.operators.listings import accepted, conform_listings, rejected, validate_listings
+from shelfscout.operators.skew import without_copies
 from shelfscout.plans.setup import next_product_id
 from shelfscout.rules import SearchPlan
 from shelfscout.sources.exports import read_exports
@@ -65,15 +66,15 @@ def collect_listings(warehouse: Warehouse, pages: DataFrame, plan: SearchPlan) -
 def screen_listings(warehouse: Warehouse, listings: DataFrame) -> None:
     """Add each sighting, once and unchanged, to ``valid_listings`` or ``rejected_listings``."""
     validated = validate_listings(listings)
-    key = list(SIGHTINGS.arrival)
+    key = SIGHTINGS.arrival
     warehouse.commit(
-        warehouse.append_once("valid_listings", accepted(validated).dropDuplicates(key), key),
-        warehouse.append_once(SIGHTINGS.quarantine, rejected(validated).dropDuplicates(key), key),
+        warehouse.append_once("valid_listings", without_copies(accepted(validated), key), key),
+        warehouse.append_once(SIGHTINGS.quarantine, without_copies(rejected(validated), key), key),
     )
 
 
 def import_listing_exports(warehouse: Warehouse, exports: DataFrame) -> None:
-    """Add each exported line to ``imported_listings`` or, with its text, to ``rejected_exports``."""
+    """Add each line to ``imported_listings`` or, with its raw text, to ``rejected_exports``."""
     lines = checkpointed(read_exports(exports))
     listings = conform_listings(accepted(lines)).select("export_id", *LISTING_FIELDS)
     refused = rejected(lines).select(*exports.columns, "reject_reason")
@@ -95,7 +96,7 @@ def storage_changes(
         next_product_id(warehouse),
         created_at,
     )
-    refused = rejected(validated).dropDuplicates(list(source.arrival))
+    refused = without_copies(rejected(validated), source.arrival)
     changes = [
         Append("products", as_table(inserted, "products")),
         warehouse.append_once(source.quarantine, refused, source.arrival),

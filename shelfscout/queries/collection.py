@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfscout.operators import listings, offers, searches
+from shelfscout.operators.skew import without_copies
 from shelfscout.plans import ingest
-from shelfscout.queries.snapshot import Snapshot
+from shelfscout.queries.snapshot import AS_OF, Snapshot
 from shelfscout.rules import STANDING_PLANS, SearchPlan
 from shelfscout.sources import exports, marketplaces
 
@@ -61,6 +64,11 @@ def extraction_health(spark: SparkSession, folder: str) -> DataFrame:
     return searches.extraction_health(Snapshot(spark, folder)["raw_pages"])
 
 
+def store_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per Shopify store, how prominently searches find it and what it offers."""
+    return searches.store_profiles(Snapshot(spark, folder)["raw_pages"])
+
+
 def import_listing_exports(spark: SparkSession, folder: str) -> DataFrame:
     """Every exported line as a listing in the catalogue's types, or with its reject reason."""
     data = Snapshot(spark, folder)
@@ -89,7 +97,7 @@ def validate_listings(spark: SparkSession, folder: str) -> DataFrame:
 def conform_listings(spark: SparkSession, folder: str) -> DataFrame:
     """Every valid listing once, as the catalogue would hold it."""
     valid = listings.accepted(listings.validate_listings(Snapshot(spark, folder)["listings"]))
-    return listings.conform_listings(valid).dropDuplicates(["listing_id"])
+    return without_copies(listings.conform_listings(valid), ["listing_id"])
 
 
 def cap_per_search(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,6 +111,12 @@ def collection_summary(spark: SparkSession, folder: str) -> DataFrame:
     return listings.collection_summary(data["listings"], data["research_sessions"])
 
 
+def session_audit(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Each session's reported finds against its stored listings, and whether it has stalled."""
+    data = Snapshot(spark, folder)
+    return listings.session_audit(data["listings"], data["research_sessions"], as_of)
+
+
 def search_yield(spark: SparkSession, folder: str) -> DataFrame:
     """Which search keywords bring in winning products."""
     data = Snapshot(spark, folder)

@@ -20,7 +20,18 @@ from shelfscout.queries import (
     streams,
 )
 
-_AREAS = (research, collection, catalogue, scoring, inference, reports, market, links, learning, streams)
+_AREAS = (
+    research,
+    collection,
+    catalogue,
+    scoring,
+    inference,
+    reports,
+    market,
+    links,
+    learning,
+    streams,
+)
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscout.inference import batch, prompts
-from shelfscout.inference.models import DRY_RUN_ADVISER, DRY_RUN_SCORER, Model
+from shelfscout.inference.dry_run import DRY_RUN_ADVISER, DRY_RUN_SCORER
+from shelfscout.inference.models import Model
 from shelfscout.operators import history, keywords, opinions, scoring
 from shelfscout.plans import analysis
 from shelfscout.queries.snapshot import AS_OF, Snapshot

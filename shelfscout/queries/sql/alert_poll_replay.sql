@@ -4,7 +4,8 @@ WITH high AS (
 ),
 polls AS (
     SELECT unnest(generate_series(
-        date_trunc('hour', min(added_at)), max(added_at) + INTERVAL 1 HOUR, INTERVAL 1 HOUR)) AS poll
+        date_trunc('hour', min(added_at)), max(added_at) + INTERVAL 1 HOUR, INTERVAL 1 HOUR))
+            AS poll
     FROM high
 ),
 seen AS (

@@ -4,7 +4,8 @@ WITH newest AS (
         p.sales_count AS stored_sales, coalesce(l.sales_count, p.sales_count) AS seen_sales
     FROM products p
     JOIN {{conform_listings}} l USING (title, platform)
-    WHERE l.price IS NOT NULL AND lower(l.currency) = lower(p.currency) AND collected_at > created_at
+    WHERE l.price IS NOT NULL AND lower(l.currency) = lower(p.currency)
+        AND collected_at > created_at
     QUALIFY row_number() OVER (PARTITION BY p.id ORDER BY collected_at DESC, listing_id DESC) = 1
 ),
 offers AS (

@@ -1,4 +1,6 @@
-WITH listed AS (SELECT DISTINCT id AS keyword_id, unnest(related_products) AS product_id FROM keywords)
+WITH listed AS (
+    SELECT DISTINCT id AS keyword_id, unnest(related_products) AS product_id FROM keywords
+)
 SELECT k.id AS keyword_id, k.keyword, k.platform, k.search_volume,
     count(p.id) AS product_count,
     count(listed.product_id) - count(p.id) AS missing_count,

@@ -6,5 +6,7 @@ SELECT task, replied_at::DATE AS reply_date,
         THEN count(*) FILTER (is_good AND pattern_number IS NULL) END AS unreadable_replies,
     CASE WHEN task IN ('trend', 'demand')
         THEN avg(score) FILTER (pattern_number IS NOT NULL) END AS avg_score
-FROM (SELECT *, min(reply_id) OVER (PARTITION BY product_id, task) AS first_id FROM {{read_replies}})
+FROM (
+    SELECT *, min(reply_id) OVER (PARTITION BY product_id, task) AS first_id FROM {{read_replies}}
+)
 GROUP BY 1, 2

@@ -12,7 +12,8 @@ SELECT s.id AS session_id, session_name AS workflow_id,
     ), 'N/A') AS top_platform,
     completed_at AS completion_time,
     coalesce((
-        SELECT list(struct_pack(title, platform, category, price, opportunity_score, ai_recommendation)
+        SELECT list(struct_pack(title, platform, category, price, opportunity_score,
+            ai_recommendation)
             ORDER BY opportunity_score DESC, product_id, metric_id)[:5]
         FROM pairs WHERE pairs.created_at <= s.completed_at AND opportunity_score >= 7
     ), []) AS top_opportunities

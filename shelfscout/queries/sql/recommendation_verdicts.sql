@@ -3,7 +3,8 @@ WITH judged AS (
         CASE WHEN opportunity_score >= 7.5 THEN 'high' WHEN opportunity_score >= 5.5 THEN 'medium'
             WHEN opportunity_score < 5.5 THEN 'low' ELSE 'unscored' END AS tier,
         regexp_extract(lower(coalesce(ai_recommendation, '')),
-            '(?:^|[^a-z])(highly recommended|not recommended|recommended|caution|avoid)(?:[^a-z]|$)',
+            '(?:^|[^a-z])(highly recommended|not recommended|recommended|caution|avoid)'
+                || '(?:[^a-z]|$)',
             1) AS phrase
     FROM product_metrics
 )

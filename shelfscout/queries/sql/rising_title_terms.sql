@@ -1,5 +1,6 @@
 WITH uses AS (
-    SELECT DISTINCT id, unnest(key_terms) AS term, TIMESTAMP '2024-01-31 12:00:00' - created_at AS age
+    SELECT DISTINCT id, unnest(key_terms) AS term, TIMESTAMP '2024-01-31 12:00:00' - created_at
+        AS age
     FROM products
     JOIN {{title_key_terms}} ON product_id = id
 )

@@ -9,7 +9,8 @@ WITH weeks AS (
 ),
 ranked AS (
     SELECT *,
-        (row_number() OVER (PARTITION BY week_start ORDER BY avg_trend_score DESC, category))::INTEGER
+        (row_number() OVER (PARTITION BY week_start ORDER BY avg_trend_score DESC,
+            category))::INTEGER
             AS place
     FROM weeks
 )

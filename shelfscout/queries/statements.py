@@ -22,4 +22,4 @@ def statement(name: str) -> str:
     """A statement, with those it refers to filled in as subqueries."""
     (file,) = _FOLDER.rglob(f"{name}.sql")
     text = file.read_text(encoding="utf-8")
-    return re.sub(r"\{\{(\w+)\}\}", lambda reference: f"(\n{statement(reference[1])})", text)
+    return re.sub(r"\{\{(\w+)\}\}", lambda marker: f"(\n{statement(marker[1])})", text)

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscout.functions.times import event_time, moment
+from shelfscout.functions.times import moment
 from shelfscout.operators import history
 from shelfscout.operators.alerts import best_alerts_per_hour
 from shelfscout.plans.setup import next_id
@@ -24,15 +24,9 @@ def _feed(data: Snapshot, table: str) -> Feed:
     return Feed(data.spark, scratch_folder(data.spark, "feed"), table)
 
 
-def _deliveries(
-    data: Snapshot, position: Column, batches: int, *tables: str
-) -> dict[Feed, list[DataFrame]]:
-    return {_feed(data, table): in_batches(data[table], position, batches) for table in tables}
-
-
-def _products_and_analyses(data: Snapshot, batches: int) -> dict[Feed, list[DataFrame]]:
-    created = event_time(F.col("created_at"))
-    return _deliveries(data, created, batches, "products", "product_metrics")
+def _deliveries(data: Snapshot, batches: int, **orders: str) -> dict[Feed, list[DataFrame]]:
+    """A feed for each named table, with the table's batches in order of the given column."""
+    return {_feed(data, table): in_batches(data[table], orders[table], batches) for table in orders}
 
 
 def stream_research(
@@ -43,7 +37,7 @@ def stream_research(
     warehouse = data.warehouse("products", "product_metrics")
     replay(
         lambda pages: catalogue.stream_research(pages, warehouse, clock=lambda: as_of),
-        _deliveries(data, F.col("page_id"), batches, "raw_pages"),
+        _deliveries(data, batches, raw_pages="page_id"),
     )
     return (
         warehouse.table("product_metrics")
@@ -71,7 +65,7 @@ def stream_store_products(spark: SparkSession, folder: str, batches: int = BATCH
     warehouse = data.warehouse("products")
     replay(
         lambda listings: catalogue.stream_store_products(listings, warehouse),
-        _deliveries(data, F.col("listing_id"), batches, "listings"),
+        _deliveries(data, batches, listings="listing_id"),
     )
     origins = warehouse.table("product_sightings").withColumnRenamed("product_id", "id")
     return origins.join(warehouse.table("products"), "id").select(
@@ -85,7 +79,7 @@ def stream_collection_counts(spark: SparkSession, folder: str, batches: int = BA
     warehouse = data.warehouse()
     replay(
         lambda listings: sightings.stream_collection_counts(listings, warehouse),
-        _deliveries(data, F.col("listing_id"), batches, "listings"),
+        _deliveries(data, batches, listings="listing_id"),
     )
     return warehouse.table("collection_counts")
 
@@ -96,7 +90,7 @@ def stream_price_drops(spark: SparkSession, folder: str, batches: int = BATCHES)
     warehouse = data.warehouse()
     replay(
         lambda listings: sightings.stream_price_drops(listings, warehouse),
-        _deliveries(data, event_time(F.col("collected_at")), batches, "listings"),
+        _deliveries(data, batches, listings="collected_at"),
     )
     return warehouse.table("price_drop_outbox")
 
@@ -107,7 +101,7 @@ def stream_reply_scoring(spark: SparkSession, folder: str, batches: int = BATCHE
     warehouse = data.warehouse("products")
     replay(
         lambda replies: scores.stream_reply_scoring(replies, warehouse),
-        _deliveries(data, F.col("reply_id"), batches, "model_replies"),
+        _deliveries(data, batches, model_replies="reply_id"),
     )
     return warehouse.table("current_scores")
 
@@ -119,7 +113,7 @@ def stream_upsert_metrics(spark: SparkSession, folder: str, batches: int = BATCH
     first_id = next_id(warehouse, "product_metrics")
     replay(
         lambda updates: scores.stream_upsert_metrics(updates, warehouse),
-        _deliveries(data, F.col("update_id"), batches, "metric_updates"),
+        _deliveries(data, batches, metric_updates="update_id"),
     )
     updated = data["metric_updates"].select(*ANALYSIS_KEY).distinct()
     return history.merge_outcomes(warehouse.table("product_metrics"), updated, first_id)
@@ -131,7 +125,7 @@ def stream_alerts(spark: SparkSession, folder: str, batches: int = BATCHES) -> D
     warehouse = data.warehouse()
     replay(
         lambda products, metrics: alerts.stream_alerts(products, metrics, warehouse),
-        _products_and_analyses(data, batches),
+        _deliveries(data, batches, products="created_at", product_metrics="created_at"),
     )
     return best_alerts_per_hour(warehouse.table("live_alert_outbox"))
 
@@ -143,8 +137,9 @@ def stream_unscored_products(
     data = Snapshot(spark, folder)
     warehouse = data.warehouse()
     ticks = [*[None] * (batches - 1), clock_tick(spark, as_of)]
+    tables = _deliveries(data, batches, products="created_at", product_metrics="created_at")
     replay(
         lambda *streams: alerts.stream_unscored_products(*streams, warehouse),
-        {**_products_and_analyses(data, batches), _feed(data, "clock_ticks"): ticks},
+        {**tables, _feed(data, "clock_ticks"): ticks},
     )
     return warehouse.table("unscored_queue").where(F.col("deadline") < moment(as_of))

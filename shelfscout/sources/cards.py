@@ -10,10 +10,13 @@ import re
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from html import unescape
+from html.entities import html5
 from urllib.parse import urljoin
 
 # Elements that never have content, and those whose content is not markup.
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 RAW_TEXT_TAGS = "script|style"
 
 _INSIDE_TAG = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?+)*+"""
@@ -25,6 +28,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+_ENTITY = re.compile(r"&(#?[0-9A-Za-z]+[;=]?)")
 
 # The parts of an eBay result by tag and class, and of an Etsy result by tag and test id.
 EBAY_PARTS = {
@@ -69,10 +73,15 @@ class _Element:
                     break
 
 
+def _attribute_entity(found: re.Match[str]) -> str:
+    """Decode an entity, but leave a URL parameter such as '&copy=2' or '&region' alone."""
+    return unescape(found[0]) if found[1].startswith("#") or found[1] in html5 else found[0]
+
+
 def _attribute(attributes: str, wanted: str) -> str | None:
     for name, *value in _ATTRIBUTE.findall(attributes):
         if name.lower() == wanted:
-            return unescape("".join(value))
+            return _ENTITY.sub(_attribute_entity, "".join(value))
     return None
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfscout.functions import json_values, numbers
 from shelfscout.operators.listings import validate_listings
-from shelfscout.operators.skew import spread
+from shelfscout.operators.skew import keep_where, spread
 from shelfscout.sources.schemas import LISTING_DEFAULTS, LISTING_FIELDS
 
 _DISPLAYED_NUMBERS = {
@@ -58,8 +58,6 @@ def displayed_numbers(exports: DataFrame) -> DataFrame:
         "export_id",
         *(json_values.string(F.col(f"record.{name}")).alias(name) for name in _DISPLAYED_NUMBERS),
     )
-    # Spark would copy a plain filter below the projection and parse each line once per column.
-    given = F.when(F.coalesce(*_DISPLAYED_NUMBERS).isNotNull(), F.array(F.struct("*")))
-    return texts.select(F.inline(given)).withColumns(
+    return keep_where(texts, f"coalesce({', '.join(_DISPLAYED_NUMBERS)}) IS NOT NULL").withColumns(
         {name: normalize(F.col(name)) for name, normalize in _DISPLAYED_NUMBERS.items()}
     )

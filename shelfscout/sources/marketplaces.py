@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfscout.functions import json_values, numbers
 from shelfscout.functions.text import strip
-from shelfscout.operators.skew import spread
+from shelfscout.operators.skew import spread, without_copies
 from shelfscout.sources import cards
 
 # Tasks carry the card reader with them, so executors need not have this package installed.
@@ -63,7 +63,7 @@ def extract_search_listings(pages: DataFrame, limit: int | None = CARDS_PER_PAGE
             }
         )
         .drop("price_text", "sales_text", "rating_text")
-        .dropDuplicates(LISTING_KEY)
+        .transform(without_copies, LISTING_KEY)
     )
 
 
@@ -115,7 +115,7 @@ def extract_shopify_products(pages: DataFrame) -> DataFrame:
             "tags": _feed_tags(F.col("product.tags")),
         }
     ).drop("feed", "index", "entry", "product")
-    return listings.dropDuplicates(LISTING_KEY).where("price IS NOT NULL")
+    return without_copies(listings, LISTING_KEY).where("price IS NOT NULL")
 
 
 def union_platforms(*listings: DataFrame) -> DataFrame:

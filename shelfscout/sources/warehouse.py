@@ -121,7 +121,9 @@ class Warehouse:
         }
         with ThreadPoolExecutor() as pool:
             writes = [
-                pool.submit(inheritable_thread_target(self.spark)(change.rows.write.parquet), folder)
+                pool.submit(
+                    inheritable_thread_target(self.spark)(change.rows.write.parquet), folder
+                )
                 for change, folder in zip(changes, folders, strict=True)
             ]
         for write in writes:

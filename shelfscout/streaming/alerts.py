@@ -68,7 +68,8 @@ def stream_alerts(
         .select("analyzed_at", "product_id", "metric_id", *ALERT_FIELDS)
     )
     # An inner join emits nothing without new rows, so idle batches would only cost commits.
-    with session_settings(warehouse.spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
+    no_idle_batches = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    with session_settings(warehouse.spark, no_idle_batches):
         return commit_batches(
             alerts, warehouse, "alerts", _appending_to("live_alert_outbox"), interval=interval
         )

@@ -6,7 +6,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -41,16 +41,20 @@ def clock_tick(spark: SparkSession, complete_until: datetime) -> DataFrame:
     return single_row(spark, complete_until=moment(complete_until))
 
 
-def in_batches(rows: DataFrame, position: Column, batches: int) -> list[DataFrame]:
-    """Cut stored rows into consecutive batches of similar size by a numeric ``position``.
+def in_batches(rows: DataFrame, column: str, batches: int) -> list[DataFrame]:
+    """Cut stored rows into consecutive batches of similar size by a number or time column.
 
-    Rows without a position go into the first batch.
+    Rows with a null there go into the first batch.
     """
-    place = position.cast("double")
-    shares = [batch / batches for batch in range(1, batches)]
-    cuts = rows.agg(F.percentile_approx(place, shares, 100)).first()[0] if shares else None
-    batch_number = sum(((place > cut).cast("int") for cut in cuts or ()), F.lit(0))
-    return [rows.where(F.coalesce(batch_number, F.lit(0)) == batch) for batch in range(batches)]
+    shares = [batch / batches for batch in range(batches)]
+    (starts,) = rows.agg(F.percentile_approx(column, shares, 100).cast("array<string>")).first()
+    if starts is None:
+        return [rows, *[rows.limit(0)] * (batches - 1)]
+    parts, remaining = [], rows
+    for start in starts[1:]:
+        parts.append(remaining.where(f"{column} < '{start}' OR {column} IS NULL"))
+        remaining = rows.where(f"{column} >= '{start}'")
+    return [*parts, remaining]
 
 
 def replay(

@@ -83,7 +83,8 @@ def stream_upsert_metrics(
         # A stateful stream's own session has adaptive execution, and so skew handling, turned off.
         results = written(changed, reader=warehouse.spark)
         first_id = next_id(warehouse, "product_metrics")
-        return [history_change(warehouse, results, first_id, warehouse.progress(_FIRST_STREAMED_ID))]
+        redate_from_id = warehouse.progress(_FIRST_STREAMED_ID)
+        return [history_change(warehouse, results, first_id, redate_from_id)]
 
     results = history.winning_updates(updates)
     return commit_batches(results, warehouse, "upsert_metrics", changes_for, "update", interval)

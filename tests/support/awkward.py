@@ -38,7 +38,7 @@ REPLIES = (
     *("Score: 7.5", "8/10, score: 3", "about 9 out of 10", "Rating:\xa06.125", "rating of 8"),
     *("since 2010", "score 85", "SCORE:\r\n0.2", "score: 9.995", "score " + "9" * 50, "", None),
     "7 out\xa0of 10",
-    "Primary keywords:\nred ring, mug\nSecondary:\n- wool\xa0lamp\r\nLong-tail:\nsteel mug\nvalue 250",
+    "Primary:\nred ring, mug\nSecondary:\n- wool\xa0lamp\r\nLong-tail:\nsteel mug\nvalue 250",
     "Primary: mugs, cups\nCommercial value: 8.25",
     "primary\ncafé mug, 4k lamp, rinǵ x_y, ½ wool, 𝐀bcd red\nno primary here\nab, mug, mug",
     "SECONDARY primary\n" + "very long phrase " * 6 + "\n9/10",
@@ -92,7 +92,9 @@ class _Maker:
         return FIRST_ID + self.often(0, self.random.randrange(PRODUCTS + 10))
 
     def with_copies(self, rows: list[Row]) -> list[Row]:
-        return self.random.sample([*rows, *rows[::9], *[rows[1]] * 20], len(rows[::9]) + len(rows) + 20)
+        return self.random.sample(
+            [*rows, *rows[::9], *[rows[1]] * 20], len(rows[::9]) + len(rows) + 20
+        )
 
     def product(self, number: int) -> Row:
         return {
@@ -144,10 +146,20 @@ class _Maker:
             "page_rank": self.maybe(self.pick((1, 3, 4))),
             "card_position": self.maybe(self.pick((1, 2, 25, 26))),
             "title": self.pick((*[offer["title"]] * 4, odd_title)),
-            "platform": self.maybe(self.pick((*[offer["platform"]] * 30, "p" * 51, "SHOPIFY")), 0.02),
+            "platform": self.maybe(
+                self.pick((*[offer["platform"]] * 30, "p" * 51, "SHOPIFY")), 0.02
+            ),
             "category": self.pick((*CATEGORIES * 3, "c" * 101)),
             "price": self.number(
-                (*PRICES, *["20"] * 9, "18", "18.0001", "1.005", "99999999.995", "99999999999999.9999")
+                (
+                    *PRICES,
+                    *["20"] * 9,
+                    "18",
+                    "18.0001",
+                    "1.005",
+                    "99999999.995",
+                    "99999999999999.9999",
+                )
             ),
             "currency": self.pick((*CURRENCIES * 5, "x" * 11)),
             "sales_count": self.pick((*COUNTS * 3, 2**31 - 1, 2**31)),
@@ -202,7 +214,9 @@ class _Maker:
         return f'<li><div class="row s-item__wrapper">{inside}{ending}'
 
     def etsy_card(self) -> str:
-        href = self.pick(('href="/l/1"', "href=l/2?a&amp;b", 'href="//other.example/3"', 'href=""', ""))
+        href = self.pick(
+            ('href="/l/1"', "href=l/2?a&amp;b", 'href="//other.example/3"', 'href=""', "")
+        )
         title = self.pick((f'title=" {self.title()} &quot;"', f'TITLE="{self.title()}"', ""))
         stars = self.pick(("4.8 out of 5", "\xa04.5555555 stars", "4,8", "Rated 4", "48", ""))
         heading = self.pick(("h3",) * 9 + ("h2",))
@@ -293,7 +307,12 @@ def awkward_tables(seed: int = 0) -> dict[str, list[Row]]:
         "listings": make.with_copies([make.listing(number, products) for number in range(1200)]),
         "raw_pages": make.with_copies([make.page(number) for number in range(90)]),
         "listing_exports": [
-            {"export_id": n, "file_name": "a.jsonl", "record_text": make.export(), "received_at": AS_OF}
+            {
+                "export_id": n,
+                "file_name": "a.jsonl",
+                "record_text": make.export(),
+                "received_at": AS_OF,
+            }
             for n in range(400)
         ],
         "metric_updates": make.with_copies(updates),

@@ -1,10 +1,10 @@
-"""Row-by-row versions of the parsing jobs, built on the standard library's HTML and JSON parsers."""
+"""Row-by-row versions of the parsing jobs, built on the standard library's parsers."""
 
 from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from decimal import ROUND_HALF_UP, Context, Decimal
 from html.parser import HTMLParser
 from urllib.parse import urljoin
@@ -122,7 +122,14 @@ def _shopify(page: Row) -> Iterator[tuple[int, Row]]:
         return
     for place, entry in enumerate(entries, 1):
         if isinstance(entry, dict):
-            entry = {"title": "", "body_html": "", "tags": [], "handle": "", "variants": [], **entry}
+            entry = {
+                "title": "",
+                "body_html": "",
+                "tags": [],
+                "handle": "",
+                "variants": [],
+                **entry,
+            }
             amount = _wide(json_number((entry["variants"] or [{}])[0].get("price", "0")))
             if isinstance(entry["tags"], str):
                 entry["tags"] = list(filter(None, map(str.strip, entry["tags"].split(","))))
@@ -149,7 +156,13 @@ def page_listings(page: Row) -> list[Row]:
     return [{"page_id": page["page_id"], "card_position": place, **row} for place, row in found]
 
 
-def collected(pages: list[Row], keywords: tuple[str, ...] | None, labels: tuple[str, ...]) -> list[Row]:
+def _is_collectable(page: Row, listing: Row) -> bool:
+    if page["platform"] == "Shopify":
+        return page["page_rank"] <= 3
+    return listing["card_position"] <= 25
+
+
+def collected(pages: list[Row], keywords: Sequence[str] | None, labels: Sequence[str]) -> list[Row]:
     """What a plan's searches collect, in order of arrival."""
     pages = sorted(distinct(pages, "page_id"), key=lambda page: page["page_rank"])
     keywords = keywords or sorted({page["keyword"] for page in pages})
@@ -167,7 +180,7 @@ def collected(pages: list[Row], keywords: tuple[str, ...] | None, labels: tuple[
         for page in pages
         if page["keyword"] == keyword
         for listing in page_listings(page)
-        if (page["page_rank"] <= 3 if page["platform"] == "Shopify" else listing["card_position"] <= 25)
+        if _is_collectable(page, listing)
     ]
 
 

@@ -19,6 +19,7 @@ QUERIES = (
     "union_platforms",
     "collect_listings",
     "extraction_health",
+    "store_profiles",
     "import_listing_exports",
     "normalize_listing_numbers",
 )
@@ -68,10 +69,42 @@ def test_extraction_health(data):
     assert_same_rows(data.result("extraction_health"), expected)
 
 
+def test_store_profiles(data):
+    stores = defaultdict(list)
+    for page in _pages(data):
+        if page["platform"] == "Shopify":
+            stores[page["url"].rstrip("/")].append(page)
+    expected = []
+    for url, pages in stores.items():
+        stocked = sorted(filter(plain.page_listings, pages), key=lambda page: page["fetched_at"])
+        listings = plain.page_listings(stocked[-1]) if stocked else []
+        prices = [listing["price"] for listing in listings if listing["price"] > 0]
+        expected.append(
+            {
+                "store_url": url,
+                "keyword_count": len({page["keyword"] for page in pages}),
+                "best_rank": min(page["page_rank"] for page in pages),
+                "stocked_at": stocked[-1]["fetched_at"] if stocked else None,
+                "product_count": len(listings),
+                "min_price": min(prices, default=None),
+                "max_price": max(prices, default=None),
+            }
+        )
+    assert_same_rows(data.result("store_profiles"), expected)
+
+
 def _imported(record):
     defaults = {"title": "", "platform": "", "category": "", "price": "0", "currency": "USD"}
     record = defaultdict(lambda: None, {**defaults, "tags": [], **record})
-    texts = ("title", "platform", "category", "currency", "seller_info", "product_url", "description")
+    texts = (
+        "title",
+        "platform",
+        "category",
+        "currency",
+        "seller_info",
+        "product_url",
+        "description",
+    )
     listing = {name: record[name] if isinstance(record[name], str) else None for name in texts}
     for name in ("tags", "image_urls"):
         values = record[name]
@@ -138,9 +171,17 @@ def test_heaps_of_broken_markup_are_read_in_linear_time(junk):
     assert time.process_time() - started < 10
 
 
+def test_url_parameters_that_look_like_entities_are_left_alone():
+    link = '<a class="s-item__link" href="/i?a&amp;b&copy=2&region&#38;&eacute"></a>'
+    (card,) = ebay_cards(_card(link), "", None)
+    assert card[-1] == "/i?a&b&copy=2&region&é"
+
+
 def test_unresolvable_link_keeps_its_card():
     body = (
         '<li data-test-id="listing-card"><h3 data-test-id="listing-card-title">'
         '<a href="//[broken" title="Mug"></a></h3><p data-test-id="listing-card-price">5'
     )
-    assert list(etsy_cards(body, "https://shop.example", None)) == [(1, "Mug", "5", None, None, None)]
+    assert list(etsy_cards(body, "https://shop.example", None)) == [
+        (1, "Mug", "5", None, None, None)
+    ]

@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from shelfscout.functions import numbers, replies, scores, text
+from shelfscout.functions import numbers, replies, scores, text, times
 from shelfscout.rules import DEFAULT_RULES, SearchPlan
 
 
@@ -108,7 +108,9 @@ def test_competition_level(check):
 
 
 def test_opportunity_score_and_other_weights(check):
-    schema = "trend_score FLOAT, profit_potential FLOAT, market_demand INT, competition_level STRING"
+    schema = (
+        "trend_score FLOAT, profit_potential FLOAT, market_demand INT, competition_level STRING"
+    )
     cases = {
         (8.0, 8.5, 7, "Low"): 8,
         (None, None, None, "Unknown"): 5,
@@ -125,6 +127,13 @@ def test_opportunity_tier(check):
     check(scores.opportunity_tier(F.col("text").cast("decimal(5,2)")), cases)
 
 
+def test_times_in_the_hour_that_the_session_time_zone_skips(check):
+    time, skipped = F.col("text").cast("timestamp_ntz"), "2023-03-12 02:30:00.000001"
+    check(F.unix_micros(times.event_time(time)), {skipped: 1678588200_000001})
+    check(times.hour_start(time).cast("string"), {skipped: "2023-03-12 02:00:00"})
+    check(times.week_start(time).cast("string"), {skipped: "2023-03-06"})
+
+
 def test_search_plan_from_comma_separated_text():
     assert SearchPlan.parse() == SearchPlan(("trending products",), ())
     assert SearchPlan.parse().labels == ("",)

@@ -50,7 +50,9 @@ def test_each_distinct_prompt_is_asked_once_per_occasion(warehouse, prompts, fic
     assert calls.value == 80
 
 
-def test_restart_asks_only_what_was_not_stored(warehouse, prompts, fickle_model, calls, monkeypatch):
+def test_restart_asks_only_what_was_not_stored(
+    warehouse, prompts, fickle_model, calls, monkeypatch
+):
     commit = warehouse.commit
 
     def stop_after_one_commit(*changes):
@@ -80,7 +82,10 @@ def test_chat_endpoint_sends_the_sampling_options(monkeypatch):
     response, _ = chat_endpoint("http://model.example/chat", "small").answer("role", "question")
     assert json.loads(response) == {
         "model": "small",
-        "messages": [{"role": "system", "content": "role"}, {"role": "user", "content": "question"}],
+        "messages": [
+            {"role": "system", "content": "role"},
+            {"role": "user", "content": "question"},
+        ],
         "temperature": 0.3,
         "top_p": 0.9,
         "max_tokens": 1000,

@@ -57,7 +57,9 @@ def test_setup_keeps_existing_tables_and_offers_views(spark, awkward, warehouse)
 def test_setup_names_missing_and_mistyped_columns(spark, warehouse, tmp_path):
     path = str(tmp_path / "products")
     spark.sql("SELECT '1' AS id, 'eBay' AS platform").write.parquet(path)
-    with pytest.raises(SchemaMismatchError, match="id is string, expected bigint; title is missing"):
+    with pytest.raises(
+        SchemaMismatchError, match="id is string, expected bigint; title is missing"
+    ):
         setup.load_research_tables(warehouse, {"products": path})
     assert not any(map(warehouse.has, RESEARCH_TABLES))
 
@@ -114,7 +116,9 @@ def test_analysis_writes_its_records_once(inputs, warehouse, awkward):
     expected = awkward.stated("high_tier_recommendations")
     assert_same_rows(without(recommendations, "analyzed_at"), expected)
     tables = warehouse.table("products"), warehouse.table("product_metrics")
-    assert products_due(*tables, AS_OF, latest_only=True).count() < len(awkward.stated("products_due"))
+    assert products_due(*tables, AS_OF, latest_only=True).count() < len(
+        awkward.stated("products_due")
+    )
 
 
 def test_rationed_analysis_takes_the_newest_due_products(inputs, warehouse, awkward):
@@ -133,7 +137,9 @@ def test_refreshing_keywords_again_changes_nothing(inputs, warehouse):
 def test_retention_makes_no_orphans(inputs, warehouse, awkward):
     counts = []
     tables = ("products", "product_metrics")
-    _run_twice(lambda: counts.append(maintenance.apply_retention(warehouse, AS_OF)), warehouse, *tables)
+    _run_twice(
+        lambda: counts.append(maintenance.apply_retention(warehouse, AS_OF)), warehouse, *tables
+    )
     assert counts == [sum(row["deleted"] for row in awkward.stated("retention_cleanup")), 0]
     orphans = orphan_metrics(warehouse.table("product_metrics"), warehouse.table("products"))
     assert_same_rows(rows_of(orphans), awkward.stated("orphan_metrics"))
@@ -196,11 +202,14 @@ def test_run_that_fails_at_its_last_stage_is_finished_later(spark, inputs, wareh
     assert attempt().status == attempt(AS_OF + timedelta(days=1)).status == "completed"
 
     warehouse.refresh()
-    finished, failed, next_day = rows_of(warehouse.table("research_runs").orderBy("started_at", "status"))
+    finished, failed, next_day = rows_of(
+        warehouse.table("research_runs").orderBy("started_at", "status")
+    )
     assert (failed["status"], failed["keywords"]) == ("failed", list(DAILY_PLAN.keywords))
     assert finished["products_inserted"] == warehouse.table("run_discoveries").count() > 0
     assert next_day["products_inserted"] == 0
-    assert warehouse.table("rejected_run_listings").count() == finished["errors"] + next_day["errors"]
+    quarantined = warehouse.table("rejected_run_listings").count()
+    assert quarantined == finished["errors"] + next_day["errors"]
 
     message, _ = rows_of(warehouse.table("run_outbox").orderBy("workflow_id"))
     payload = json.loads(message["payload"])

@@ -39,7 +39,8 @@ def test_every_product_gets_a_known_category(data):
     predictions = _by_product(data.result("predict_category"))
     learned = {row["known_category"] for row in predictions.values() if row["split"] == "train"}
     for product in data.rows("products"):
-        row, known = predictions.pop(product["id"]), (product["category"] or "").lower().strip() or None
+        row = predictions.pop(product["id"])
+        known = (product["category"] or "").lower().strip() or None
         assert (row["known_category"], row["split"]) == (known, _split(product["id"], known))
         assert row["predicted_category"] in learned and 0 <= row["confidence"] <= 1
     assert not predictions
@@ -76,7 +77,10 @@ def test_products_with_the_same_terms_share_a_niche(data):
     assert placed.keys() == terms.keys() and set(sizes) <= set(range(20))
     niche_of = {}
     for product_id, row in placed.items():
-        assert (row["term_count"], row["niche_size"]) == (len(terms[product_id]), sizes[row["niche_id"]])
+        assert (row["term_count"], row["niche_size"]) == (
+            len(terms[product_id]),
+            sizes[row["niche_id"]],
+        )
         assert niche_of.setdefault(terms[product_id], row["niche_id"]) == row["niche_id"]
 
 
@@ -100,7 +104,9 @@ def test_category_accuracy(sample):
 
 
 def test_price_error_is_well_below_that_of_the_median(sample):
-    typical = median(row["price"] for row in sample.result("predict_price") if row["split"] == "train")
+    typical = median(
+        row["price"] for row in sample.result("predict_price") if row["split"] == "train"
+    )
     rows = _held_out(sample, "predict_price")
     error = fmean(abs(math.log(row["expected_price"] / float(row["price"]))) for row in rows)
     assert error <= 0.75 * fmean(abs(math.log(typical / row["price"])) for row in rows)
@@ -118,13 +124,17 @@ def test_winners_rank_above_losers(sample):
 def test_niches_fit_much_better_than_one_group(sample):
     terms, sums = _term_sets(sample), defaultdict(Counter)
     for row in sample.result("product_niches"):
-        sums[row["niche_id"]].update(dict.fromkeys(terms[row["product_id"]], row["term_count"] ** -0.5))
+        sums[row["niche_id"]].update(
+            dict.fromkeys(terms[row["product_id"]], row["term_count"] ** -0.5)
+        )
     fit = sum(math.hypot(*vector.values()) for vector in sums.values())
     assert fit >= 1.8 * math.hypot(*sum(sums.values(), Counter()).values())
 
 
 def test_closest_semantic_competitor_is_mostly_in_the_same_category(sample):
-    labels = {row["id"]: row["category"].lower() for row in sample.rows("products") if row["category"]}
+    labels = {
+        row["id"]: row["category"].lower() for row in sample.rows("products") if row["category"]
+    }
     agreements = [
         labels[row["product_id"]] == labels[row["competitor_id"]]
         for row in sample.result("semantic_competitors")
@@ -143,7 +153,10 @@ def test_held_out_labels_never_change_a_prediction(spark, awkward, predictor):
     snapshot = Snapshot(spark, awkward.folder)
     products, metrics = snapshot["products"], snapshot["product_metrics"]
     relabelled = {
-        "category": (products.withColumn("category", F.expr("IF(id % 5 = 0, 'X', category)")), metrics),
+        "category": (
+            products.withColumn("category", F.expr("IF(id % 5 = 0, 'X', category)")),
+            metrics,
+        ),
         "price": (products.withColumn("price", F.expr("IF(id % 5 = 0, 1, price)")), metrics),
         "winner": (products, metrics.where("product_id % 5 != 0 OR opportunity_score >= 7")),
     }
@@ -157,7 +170,9 @@ def two_products(spark, warehouse):
     mug = {"title": "Mug", "platform": "Etsy", "category": "Home", "price": 5, "currency": "USD"}
     analyses = ({"id": key, "product_id": key, "opportunity_score": 3} for key in (1, 5))
     warehouse.commit(
-        Replace("products", frame(spark, "products", {**mug, "id": 1}, {**mug, "id": 5, "title": ""})),
+        Replace(
+            "products", frame(spark, "products", {**mug, "id": 1}, {**mug, "id": 5, "title": ""})
+        ),
         Replace("product_metrics", frame(spark, "product_metrics", *analyses)),
     )
     return warehouse
@@ -181,8 +196,12 @@ def test_niches_are_described(two_products):
 def test_bilingual_listings_link_titles_that_share_no_word(spark):
     titles = {"folding chair": "klappstuhl", "coffee mug": "кружка", "wool scarf": "écharpe"}
     offers = [(title, "eBay") for title in titles] + [(title, "Etsy") for title in titles.values()]
-    offers += [(f"{title} {titles[title]} {title[0]}{n}", "eBay") for title in titles for n in range(5)]
-    rows = ({"id": key, "title": title, "platform": site} for key, (title, site) in enumerate(offers))
+    offers += [
+        (f"{title} {titles[title]} {title[0]}{n}", "eBay") for title in titles for n in range(5)
+    ]
+    rows = (
+        {"id": key, "title": title, "platform": site} for key, (title, site) in enumerate(offers)
+    )
     closest = semantic_competitors(frame(spark, "products", *rows), size=1).where("product_id < 3")
     assert dict(closest.select("product_id", "competitor_id").collect()) == {0: 3, 1: 4, 2: 5}
 
@@ -190,12 +209,14 @@ def test_bilingual_listings_link_titles_that_share_no_word(spark):
 def test_crowded_bucket_is_searched_completely_with_a_supplied_encoder(spark):
     vectors = np.random.default_rng(5).standard_normal((60, 6)).astype(np.float32)
     rows = ({"id": key, "title": str(key), "platform": str(key % 3)} for key in range(60))
+    products = frame(spark, "products", *rows)
     found = semantic_competitors(
-        frame(spark, "products", *rows), lambda texts: vectors[list(map(int, texts))], 2, block_size=9
+        products, lambda texts: vectors[list(map(int, texts))], size=2, block_size=9
     )
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     expected = [
-        [other for other in np.argsort(-units @ units[key]) if (other - key) % 3][:2] for key in range(60)
+        [other for other in np.argsort(-units @ units[key]) if (other - key) % 3][:2]
+        for key in range(60)
     ]
     ranked = [row.competitor_id for row in found.orderBy("product_id", "place").collect()]
     assert ranked == np.ravel(expected).tolist()

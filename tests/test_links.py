@@ -1,9 +1,9 @@
 """Clusters, propagation and near matches, against brute force."""
 
-from collections import Counter, defaultdict
-from itertools import combinations, count
 import random
 import re
+from collections import Counter, defaultdict
+from itertools import combinations, count
 
 import pytest
 
@@ -61,9 +61,14 @@ def test_competitor_clusters(data):
 def test_same_product_groups(data):
     products, first_holder, links = _products(data), {}, []
     for product_id, product in products.items():
-        marks = [("title", " ".join(product["title"].lower().split())), ("url", product["product_url"])]
+        marks = [
+            ("title", " ".join(product["title"].lower().split())),
+            ("url", product["product_url"]),
+        ]
         marks += [("image", url) for url in product["image_urls"] or ()]
-        links += [(product_id, first_holder.setdefault(mark, product_id)) for mark in marks if mark[1]]
+        links += [
+            (product_id, first_holder.setdefault(mark, product_id)) for mark in marks if mark[1]
+        ]
     expected = [
         {
             "product_id": product_id,
@@ -80,20 +85,27 @@ def test_same_product_groups(data):
 
 def test_near_title_matches_are_complete_and_exact(data):
     titles = sorted(
-        (product_id, product["platform"].lower(), set(re.findall(r"[^\W_]+", product["title"].lower())))
+        (
+            product_id,
+            product["platform"].lower(),
+            set(re.findall(r"[^\W_]+", product["title"].lower())),
+        )
         for product_id, product in _products(data).items()
     )
     expected = [
         {"product_id": one, "other_id": other, "similarity": len(words & more) / len(words | more)}
         for (one, market, words), (other, other_market, more) in combinations(titles, 2)
-        if market != other_market and words & more and 10 * len(words & more) >= 7 * len(words | more)
+        if market != other_market and words & more
+        if 10 * len(words & more) >= 7 * len(words | more)
     ]
     assert_same_rows(data.result("approx_title_matches"), expected)
 
 
 def test_category_propagation(data):
     products = _products(data)
-    decided = {key: (product["category"], 0) for key, product in products.items() if product["category"]}
+    decided = {
+        key: (product["category"], 0) for key, product in products.items() if product["category"]
+    }
     for round_number in count(1):
         votes = defaultdict(Counter)
         for members in _lists(data).values():
@@ -104,9 +116,10 @@ def test_category_propagation(data):
             break
         for member, tally in votes.items():
             decided[member] = (max(sorted(tally), key=tally.get), round_number)
+    unreached = dict.fromkeys(products, (None, None))
     expected = [
         {"product_id": key, "category": category, "round_number": round_number}
-        for key, (category, round_number) in (dict.fromkeys(products, (None, None)) | decided).items()
+        for key, (category, round_number) in (unreached | decided).items()
     ]
     assert_same_rows(data.result("category_propagation"), expected)
 
@@ -114,7 +127,9 @@ def test_category_propagation(data):
 def test_categories_spread_along_a_chain_and_meet_in_a_tie(spark):
     labels = {0: "Toys", 6: "Bath"}
     products = frame(spark, "products", *({"id": n, "category": labels.get(n)} for n in range(8)))
-    keywords = frame(spark, "keywords", *({"id": n, "related_products": [n, n + 1]} for n in range(6)))
+    keywords = frame(
+        spark, "keywords", *({"id": n, "related_products": [n, n + 1]} for n in range(6))
+    )
     result = rows_of(category_propagation(products, keywords).orderBy("product_id"))
     assert [row["category"] for row in result] == ["Toys"] * 3 + ["Bath"] * 4 + [None]
     assert [row["round_number"] for row in result] == [0, 1, 2, 3, 2, 1, 0, None]
@@ -135,14 +150,18 @@ def test_winner_affinity(data):
             for node, others in neighbours.items()
         }
     result = {(row["node_type"], row["node_id"]): row for row in data.result("winner_affinity")}
-    assert {node: row["affinity"] for node, row in result.items()} == pytest.approx(affinity, rel=1e-12)
+    assert {node: row["affinity"] for node, row in result.items()} == pytest.approx(
+        affinity, rel=1e-12
+    )
     assert all(row["link_count"] == len(neighbours[node]) for node, row in result.items())
 
 
 def test_components_of_a_long_chain_and_a_hub_that_no_chunk_can_hold(spark):
     nodes = random.Random(1).sample(range(-(10**12), 10**12), 900)
     links = [*zip(nodes[:499], nodes[1:500], strict=True), *((nodes[500], n) for n in nodes[501:])]
-    found = connected_components(spark.createDataFrame(links, "one BIGINT, other BIGINT"), chunk_size=40)
+    found = connected_components(
+        spark.createDataFrame(links, "one BIGINT, other BIGINT"), chunk_size=40
+    )
     members = defaultdict(set)
     for row in rows_of(found):
         members[row["component"]].add(row["node"])

@@ -95,12 +95,17 @@ def test_lookup_in_an_aggregate_lets_spark_split_the_hot_key(spark, capsys):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
     }
     with session_settings(spark, scaled_down):
-        assert "skew=true" in _final_plan(lookup(rows, rows.groupBy("key").count(), ["key"]), capsys)
+        assert "skew=true" in _final_plan(
+            lookup(rows, rows.groupBy("key").count(), ["key"]), capsys
+        )
 
 
 def _look_alikes(spark, size, platform):
     return spark.range(size).selectExpr(
-        "id", "'Red Steel Ring With Gift Box #' || id AS title", f"{platform} AS platform", "'' AS category"
+        "id",
+        "'Red Steel Ring With Gift Box #' || id AS title",
+        f"{platform} AS platform",
+        "'' AS category",
     )
 
 

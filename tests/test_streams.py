@@ -53,10 +53,19 @@ def test_counts_take_late_rows_and_ignore_repeats_of_earlier_batches(deliver, wa
 
 def test_an_offer_is_stored_and_a_bad_listing_quarantined_only_once(deliver, warehouse):
     invalid = {**MUG, "listing_id": 2, "platform": None}
-    deliver(catalogue.stream_store_products, listings=[{**MUG, "listing_id": 1, "price": 5}, invalid])
-    again = [invalid, {**MUG, "listing_id": 3, "price": 6}, {**MUG, "listing_id": 4, "title": "mug"}]
+    deliver(
+        catalogue.stream_store_products, listings=[{**MUG, "listing_id": 1, "price": 5}, invalid]
+    )
+    again = [
+        invalid,
+        {**MUG, "listing_id": 3, "price": 6},
+        {**MUG, "listing_id": 4, "title": "mug"},
+    ]
     deliver(catalogue.stream_store_products, listings=again)
-    assert _stored(warehouse, "products", "id", "title", "price") == [(1, "Mug", 5), (2, "mug", None)]
+    assert _stored(warehouse, "products", "id", "title", "price") == [
+        (1, "Mug", 5),
+        (2, "mug", None),
+    ]
     assert _stored(warehouse, "rejected_listings", "reject_reason") == [("null_platform",)]
 
 
@@ -94,7 +103,9 @@ def test_upserts_survive_a_crash_around_the_commit(deliver, warehouse, monkeypat
     assert history == [(1, None, _at(10))]
 
 
-def test_a_product_is_scored_once_both_opinions_are_in_and_rescored_later(spark, deliver, warehouse):
+def test_a_product_is_scored_once_both_opinions_are_in_and_rescored_later(
+    spark, deliver, warehouse
+):
     def reply(number, task, response):
         # These model replies are made up for the test.
         return {"reply_id": number, "product_id": 1, "task": task, "response": response}
@@ -118,7 +129,9 @@ def test_an_alert_waits_for_its_product(deliver, warehouse):
     analyses = [_analysis(number, 1, time) for number, time in enumerate(times)]
     deliver(alerts.stream_alerts, products=[], product_metrics=analyses)
     assert _stored(warehouse, "live_alert_outbox", "metric_id") == []
-    deliver(alerts.stream_alerts, products=[{**MUG, "id": 1, "created_at": AS_OF}], product_metrics=[])
+    deliver(
+        alerts.stream_alerts, products=[{**MUG, "id": 1, "created_at": AS_OF}], product_metrics=[]
+    )
     assert _stored(warehouse, "live_alert_outbox", "metric_id") == [(1,), (2,)]
 
 

@@ -85,7 +85,10 @@ def test_partial_replacements_do_not_pile_up(warehouse, numbers, monkeypatch):
 
 
 @pytest.mark.parametrize(
-    "value", ["9007199254740992 + id", "TIMESTAMP_NTZ '2023-03-12 02:30:00' + id * INTERVAL 1 MICROSECOND"]
+    "value", [
+        "9007199254740992 + id",
+        "TIMESTAMP_NTZ '2023-03-12 02:30:00' + id * INTERVAL 1 MICROSECOND",
+    ]
 )
 def test_span_selects_exactly_the_covered_range(spark, value):
     rows = spark.range(9).selectExpr("id", f"{value} AS value")
