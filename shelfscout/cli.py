@@ -6,6 +6,7 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -221,10 +222,12 @@ def _niches(warehouse: Warehouse, args: Namespace) -> None:
     learning.find_niches(warehouse)
 
 
-@_command("stream", "stream", "feeds", "--every", "--max-files")
+@_command("stream", "stream", "feeds", "--every", "--max-files", "--replies", "--model")
 def _stream(warehouse: Warehouse, args: Namespace) -> None:
     """Run a streaming job until it has caught up or, with --every, for good."""
     start, tables = STREAMS[args.stream]
+    if args.stream == "research":
+        start = partial(start, replies=_replies(warehouse, args))
     feeds = (Feed(warehouse.spark, f"{args.feeds}/{name}", name, args.max_files) for name in tables)
     start(*(feed.stream() for feed in feeds), warehouse, interval=args.every).awaitTermination()
 

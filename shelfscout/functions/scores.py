@@ -58,7 +58,8 @@ def demand_score(
 
 def competition_level(competitors: Column, rules: ScoringRules = DEFAULT_RULES) -> Column:
     """The level into which a number of competitors falls."""
-    return first_case((competitors >= floor, level) for level, floor in rules.level_floors.items())
+    levels = sorted(rules.level_floors, key=rules.level_floors.get, reverse=True)
+    return first_case((competitors >= rules.level_floors[level], level) for level in levels)
 
 
 def competition_score(level: Column, rules: ScoringRules = DEFAULT_RULES) -> Column:

@@ -78,23 +78,22 @@ def _facts(task: Task) -> Column:
     return F.concat_ws("\n", *lines)
 
 
-def render_prompts(products: DataFrame, tasks: Sequence[str] = tuple(TASKS)) -> DataFrame:
+def render_prompts(
+    products: DataFrame, tasks: Sequence[str] = tuple(TASKS), keep: Sequence[str] = ()
+) -> DataFrame:
     """One row per product and task, with its ``facts``, ``system_text`` and ``prompt``.
 
     The 'recommendation' task needs scored products. It shows the components, not the final score,
-    so that the model forms its own view.
+    so that the model forms its own view. ``keep`` names product columns to carry along.
     """
-    names = F.lit(list(tasks))
-
-    def by_task(values: list[Column]) -> Column:
-        return F.map_from_arrays(names, F.array(*values))
-
-    task = F.col("task")
-    system_text = by_task([F.lit(TASKS[name].system_text) for name in tasks])[task]
-    request = by_task([F.lit(TASKS[name].request) for name in tasks])[task]
-    return products.select(
-        F.col("id").alias("product_id"),
-        F.explode(by_task([_facts(TASKS[name]) for name in tasks])).alias("task", "facts"),
-    ).withColumns(
-        {"system_text": system_text, "prompt": F.concat_ws(FACTS_SEPARATOR, request, "facts")}
+    questions = (
+        F.struct(
+            F.lit(name).alias("task"),
+            _facts(TASKS[name]).alias("facts"),
+            F.lit(TASKS[name].system_text).alias("system_text"),
+            F.lit(TASKS[name].request).alias("prompt"),
+        )
+        for name in tasks
     )
+    asked = products.select(F.col("id").alias("product_id"), *keep, F.inline(F.array(*questions)))
+    return asked.withColumn("prompt", F.concat_ws(FACTS_SEPARATOR, "prompt", "facts"))

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscout.functions.times import moment
-from shelfscout.inference.batch import ReplySource
+from shelfscout.inference.batch import ReplySource, batch_inference
+from shelfscout.inference.models import Model
+from shelfscout.inference.prompts import render_prompts
 from shelfscout.operators import history, keywords, scoring
 from shelfscout.operators.opinions import OPINION_TASKS
 from shelfscout.plans.setup import next_id
@@ -111,19 +113,26 @@ def analyze_due_products(
     return tiers
 
 
-def product_recommendations(scored: DataFrame, replies: ReplySource) -> DataFrame:
-    """Ask for advice on every scored product; a failed call gives an error text instead.
+def recommend_products(
+    warehouse: Warehouse,
+    opinions: ReplySource,
+    adviser: Model,
+    occasion: str,
+    rules: ScoringRules = DEFAULT_RULES,
+) -> None:
+    """Score the whole catalogue, ask a model for advice and write ``product_recommendations``.
 
-    ``replies`` must give one reply per product, as ``live_replies`` does.
+    The advice is stored unparsed; a failed call leaves an error text in its place.
     """
-    scored = checkpointed(scored)
-    return (
-        scored.selectExpr("id AS product_id", "opportunity_score")
-        .join(replies(scored, ["recommendation"]), "product_id", "left")
-        .selectExpr(
-            "product_id", "opportunity_score", "response AS ai_recommendation", "error_text"
-        )
+    products = warehouse.table("products").select(*scoring.SCORING_INPUTS)
+    scored = checkpointed(
+        scoring.score_products(products, products, opinions(products, OPINION_TASKS), rules)
+    )
+    prompts = render_prompts(scored, ["recommendation"], keep=["opportunity_score"])
+    advice = batch_inference(warehouse, prompts, adviser, occasion).selectExpr(
+        "product_id", "opportunity_score", "response AS ai_recommendation", "error_text"
     )
+    warehouse.commit(Replace("product_recommendations", advice))
 
 
 def analyze_keywords(warehouse: Warehouse, replies: ReplySource) -> None:

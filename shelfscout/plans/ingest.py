@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -20,7 +20,7 @@ from shelfscout.rules import SearchPlan
 from shelfscout.sources.exports import read_exports
 from shelfscout.sources.schemas import LISTING_FIELDS
 from shelfscout.sources.scratch import checkpointed
-from shelfscout.sources.tables import as_table
+from shelfscout.sources.tables import as_table, single_row
 from shelfscout.sources.warehouse import Append, Change, Replace, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -104,9 +104,7 @@ def storage_changes(
     return changes, inserted
 
 
-def summarize_storage(
-    listings: DataFrame, source: ListingSource, inserted: DataFrame
-) -> StorageSummary:
+def _summary(listings: DataFrame, source: ListingSource, inserted: DataFrame) -> StorageSummary:
     """Count the valid and rejected listings, each once, and the products made from them."""
     outcomes = (
         validate_listings(listings)
@@ -124,10 +122,17 @@ def store_products(
 ) -> StorageSummary:
     """Add the unseen offers to the catalogue and quarantine invalid listings, all or nothing.
 
-    The first listing of an offer wins and is never updated, so storing again inserts nothing.
+    The first listing of an offer wins and is never updated, so storing again inserts nothing. The
+    summary is also added to ``storage_summaries``.
     """
     changes, inserted = storage_changes(warehouse, listings, source, moment(as_of))
-    summary = summarize_storage(listings, source, inserted)
-    warehouse.commit(*changes)
+    summary = _summary(listings, source, inserted)
+    report = single_row(
+        warehouse.spark,
+        stored_at=moment(as_of),
+        **{name: F.lit(count).cast("bigint") for name, count in asdict(summary).items()},
+        success_rate=F.lit(summary.success_rate),
+    )
+    warehouse.commit(*changes, Append("storage_summaries", report))
     logger.info("%s, success rate %.1f%%", summary, summary.success_rate)
     return summary

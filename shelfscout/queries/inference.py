@@ -17,15 +17,12 @@ from shelfscout.queries.snapshot import AS_OF, Snapshot
 _TASKS_WITHOUT_SCORES = ("trend", "demand", "keywords")
 
 
-def _scored_catalogue(data: Snapshot) -> DataFrame:
-    products = data["products"].select(*scoring.SCORING_INPUTS)
-    return scoring.score_products(products, products, data["model_replies"])
-
-
 def render_prompts(spark: SparkSession, folder: str) -> DataFrame:
     """All four prompts for every product."""
     data = Snapshot(spark, folder)
-    advice = prompts.render_prompts(_scored_catalogue(data), ["recommendation"])
+    products = data["products"].select(*scoring.SCORING_INPUTS)
+    scored = scoring.score_products(products, products, data["model_replies"])
+    advice = prompts.render_prompts(scored, ["recommendation"])
     return prompts.render_prompts(data["products"], _TASKS_WITHOUT_SCORES).union(advice)
 
 
@@ -42,24 +39,20 @@ def product_recommendations(
 ) -> DataFrame:
     """A model's advice or error for every scored product."""
     data = Snapshot(spark, folder)
-    replies = batch.live_replies(data.warehouse(), model, occasion="advice")
-    return analysis.product_recommendations(_scored_catalogue(data), replies)
+    warehouse = data.warehouse("products")
+    analysis.recommend_products(warehouse, data.replies(), model, occasion=str(AS_OF.date()))
+    return warehouse.table("product_recommendations")
 
 
 def live_model_analysis(
-    spark: SparkSession,
-    folder: str,
-    model: Model = DRY_RUN_SCORER,
-    adviser: Model | None = None,
-    as_of: datetime = AS_OF,
+    spark: SparkSession, folder: str, model: Model | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Analyse the due products by asking a model: for trend and demand, then for advice.
 
-    Pass a real model, such as ``chat_endpoint(url, name)``. The default only rehearses the job,
-    and ``model_name`` says so in every row.
+    Pass a real model, such as ``chat_endpoint(url, name)``. Without one the job is only
+    rehearsed, and ``model_name`` says so in every row.
     """
-    if model is DRY_RUN_SCORER:
-        adviser = adviser or DRY_RUN_ADVISER
+    model, adviser = (model, model) if model else (DRY_RUN_SCORER, DRY_RUN_ADVISER)
     warehouse = Snapshot(spark, folder).warehouse("products", "product_metrics")
     replies = batch.live_replies(warehouse, model, str(as_of.date()), adviser)
     analysis.analyze_due_products(warehouse, as_of, replies)

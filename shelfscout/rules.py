@@ -57,9 +57,9 @@ class ScoringRules:
     demand_sales_boost: Steps = ((1000, Decimal("1.5")), (100, 1))
     demand_review_boost: Steps = ((500, 1),)
 
-    # Competition levels by their smallest number of competitors, most crowded first.
+    # Competition levels by their smallest number of competitors.
     level_floors: Mapping[str, int] = field(
-        default_factory=lambda: {"Very High": 200, "High": 50, "Medium": 10, "Low": 0}
+        default_factory=lambda: {"Low": 0, "Medium": 10, "High": 50, "Very High": 200}
     )
     # Competitors beyond this number do not raise the level; None counts them all.
     competitor_cap: int | None = 100
@@ -133,6 +133,6 @@ WEEKLY_PLAN = SearchPlan(
         "kitchen",
         "outdoor",
     ),
-    categories=(*DAILY_PLAN.categories, "Beauty", "Automotive"),
+    categories=("Electronics", "Fashion", "Home & Garden", "Sports", "Beauty", "Automotive"),
 )
 STANDING_PLANS = {"daily": DAILY_PLAN, "weekly": WEEKLY_PLAN, "default": DEFAULT_PLAN}

@@ -9,24 +9,30 @@ from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
-RECOMMENDED_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Split a hot join partition even when the next step then needs a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A research run has a few hundred stages; keep their compiled code between batches.
+# Settings that can only be made before the session starts.
+STARTUP_SETTINGS = {
+    # A research run has about a hundred stages; keep their compiled code between batches.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording the Python call site of every column makes plan building ten times slower.
+    # Recording the Python call site of every column makes plan building several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Settings that apply unless the cluster or the caller has made a choice.
+DEFAULT_SETTINGS = {
+    # Split a hot join partition even when the next step then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
 
 def build_session(
     app_name: str = "shelfscout", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session with the recommended settings, overridden by ``settings``."""
-    chosen = {**RECOMMENDED_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
+    """Start a session tuned for these jobs. They give the same results in any other session."""
+    startup = {**STARTUP_SETTINGS, **(settings or {})}
+    spark = SparkSession.builder.appName(app_name).config(map=startup).getOrCreate()
+    for key, default in DEFAULT_SETTINGS.items():
+        spark.conf.set(key, spark.conf.get(key, default))
+    return spark
 
 
 def is_local(spark: SparkSession) -> bool:

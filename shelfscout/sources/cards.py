@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Callable, Iterator
+from functools import cache
 from html import unescape
 from html.entities import html5
 from urllib.parse import urljoin
@@ -45,8 +46,8 @@ ETSY_PARTS = {
     ("*", "listing-card-rating"): "rating",
 }
 
-# Gives an element's roles from its tag, its attributes and the roles of the nearest one around it.
-RoleFinder = Callable[[str, str, list[str]], list[str]]
+# Gives an element's roles from its tag and the text of its attributes.
+RoleFinder = Callable[[str, str], list[str]]
 
 # card_position, title, price text, sales text, rating text, product URL
 Card = tuple[int, str, str, str | None, str | None, str | None]
@@ -71,6 +72,9 @@ class _Element:
             for ancestor in reversed(ancestors):
                 if ancestor.parts.setdefault(role, self) is not self:
                     break
+                # To the elements around a title heading, an anchor inside it is the title's link.
+                if role == "anchor" and "heading" in ancestor.roles:
+                    role = "link"
 
 
 def _attribute_entity(found: re.Match[str]) -> str:
@@ -87,6 +91,7 @@ def _attribute(attributes: str, wanted: str) -> str | None:
 
 def _find_cards(body: str, roles_of: RoleFinder, limit: int | None) -> list[_Element]:
     """The first ``limit`` cards of a page, in time linear in its length however broken it is."""
+    roles_of = cache(roles_of)
     cards: list[_Element] = []
     open_tags: list[str] = []
     open_count: dict[str, int] = defaultdict(int)
@@ -97,7 +102,7 @@ def _find_cards(body: str, roles_of: RoleFinder, limit: int | None) -> list[_Ele
             continue
         tag = tag.lower()
         if not closing:
-            if roles := roles_of(tag, attributes, ancestors[-1].roles):
+            if roles := roles_of(tag, attributes):
                 element = _Element(attributes, roles, len(open_tags), markup.end())
                 element.introduce_to(ancestors)
                 ancestors.append(element)
@@ -118,19 +123,17 @@ def _find_cards(body: str, roles_of: RoleFinder, limit: int | None) -> list[_Ele
     return cards[:limit]
 
 
-def _ebay_roles(tag: str, attributes: str, outer_roles: list[str]) -> list[str]:
+def _ebay_roles(tag: str, attributes: str) -> list[str]:
     if "s-item" not in attributes:
         return []
     classes = (_attribute(attributes, "class") or "").split()
     return [EBAY_PARTS[tag, name] for name in classes if (tag, name) in EBAY_PARTS]
 
 
-def _etsy_roles(tag: str, attributes: str, outer_roles: list[str]) -> list[str]:
+def _etsy_roles(tag: str, attributes: str) -> list[str]:
     test_id = _attribute(attributes, "data-test-id") if "listing-card" in attributes else None
     roles = [ETSY_PARTS[key] for key in ((tag, test_id), ("*", test_id)) if key in ETSY_PARTS]
-    if "heading" in outer_roles:
-        roles += ["heading", "link"] if tag == "a" else ["heading"]
-    return roles
+    return [*roles, "anchor"] if tag == "a" else roles
 
 
 def _resolve(page_url: str, href: str | None) -> str | None:

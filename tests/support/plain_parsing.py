@@ -72,7 +72,8 @@ class _Tree(HTMLParser):
             del self._path[depths[-1] :]
 
     def handle_data(self, data: str) -> None:
-        SubElement(self._path[-1], "#text").text = data
+        if self._path[-1].tag != "script":
+            SubElement(self._path[-1], "#text").text = data
 
 
 def _text(element: Element) -> str:

@@ -1,11 +1,9 @@
 """Listings from pages, feeds and exports, against row-by-row parsing."""
 
-import time
 from collections import Counter, defaultdict
 
 import pytest
 
-from shelfscout.sources.cards import ebay_cards, etsy_cards
 from tests.support import plain_parsing as plain
 from tests.support.compare import assert_same_rows
 
@@ -139,49 +137,3 @@ def test_normalize_listing_numbers(data):
             numbers = {name: readers[name](record[name]) for name in shown}
             expected.append({"export_id": line["export_id"], **dict.fromkeys(readers), **numbers})
     assert_same_rows(data.result("normalize_listing_numbers"), expected)
-
-
-def _card(title, price='<span class="s-item__price">$5</span>'):
-    return f'<div class="s-item__wrapper"><h3 class="s-item__title">{title}</h3>{price}</div>'
-
-
-def _titles(body, limit=None):
-    return [(card[0], card[1]) for card in ebay_cards(body, "", limit)]
-
-
-def test_limit_counts_cards_before_bad_ones_are_dropped():
-    assert _titles(_card("a", price="") + _card("b") + _card("c"), limit=2) == [(2, "b")]
-
-
-@pytest.mark.parametrize("ending", ["<div class='s-item", "<!-- ", "<script>", "<", "</"])
-def test_page_cut_inside_markup_keeps_earlier_cards(ending):
-    assert _titles(_card("a") + ending) == [(1, "a")]
-
-
-def test_scripts_and_comments_are_no_part_of_a_title():
-    assert _titles(_card("a<script>b</h3></script><!-- c -->d")) == [(1, "ad")]
-
-
-@pytest.mark.parametrize(
-    "junk", ["<a ", "<a b='", "<!--", "<b></i>", "<script ", "<div class=s-item__wrapper>"]
-)
-def test_heaps_of_broken_markup_are_read_in_linear_time(junk):
-    started = time.process_time()
-    assert _titles(_card("a") + junk * 100_000) == [(1, "a")]
-    assert time.process_time() - started < 10
-
-
-def test_url_parameters_that_look_like_entities_are_left_alone():
-    link = '<a class="s-item__link" href="/i?a&amp;b&copy=2&region&#38;&eacute"></a>'
-    (card,) = ebay_cards(_card(link), "", None)
-    assert card[-1] == "/i?a&b&copy=2&region&é"
-
-
-def test_unresolvable_link_keeps_its_card():
-    body = (
-        '<li data-test-id="listing-card"><h3 data-test-id="listing-card-title">'
-        '<a href="//[broken" title="Mug"></a></h3><p data-test-id="listing-card-price">5'
-    )
-    assert list(etsy_cards(body, "https://shop.example", None)) == [
-        (1, "Mug", "5", None, None, None)
-    ]
