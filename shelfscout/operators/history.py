@@ -75,9 +75,10 @@ def latest_analyses(metrics: DataFrame) -> DataFrame:
 
 def _in_sequence(metrics: DataFrame) -> DataFrame:
     """Add each analysis's ``position`` in its product's history and the ``previous`` score."""
-    sliced = slice_groups(
-        metrics.where("product_id IS NOT NULL"), ["product_id"], ["created_at", "id"]
+    analyses = metrics.where("product_id IS NOT NULL").select(
+        "id", *ANALYSIS_KEY, "opportunity_score", "created_at"
     )
+    sliced = slice_groups(analyses, ["product_id"], ["created_at", "id"])
     return scan_groups(sliced, ["product_id"], neighbours=["opportunity_score"])
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfscout.operators.skew import lookup, top_per_group
@@ -20,8 +20,8 @@ from shelfscout.sources.scratch import checkpointed
 # Slices are hashed to shuffle partitions, so they must be smaller than one to even out.
 SLICES_PER_PARTITION = 8
 
-# Sampled rows per slice; more of them make the slices more even.
-SAMPLES_PER_SLICE = 10
+# The rows sampled per slice's worth of input. A group with this many of them counts as hot.
+SAMPLES_PER_SLICE = 20
 
 # ``monotonically_increasing_id`` counts the rows of a partition in its lower 33 bits.
 _ROW_BITS = 33
@@ -33,6 +33,15 @@ def top(rows: DataFrame, order: Sequence[Column | str], size: int) -> DataFrame:
     return first.select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")
 
 
+def _sorted_with_slots(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Sort rows across the cluster and add a number that rises with the order, with gaps.
+
+    Spark draws the range bounds from a sample, so the result is checkpointed to keep them fixed.
+    """
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return checkpointed(in_order.withColumn(name, F.monotonically_increasing_id()))
+
+
 def numbered(
     rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1
 ) -> DataFrame:
@@ -40,8 +49,7 @@ def numbered(
 
     Only one count per partition is collected.
     """
-    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    placed = checkpointed(in_order.withColumn(name, F.monotonically_increasing_id()))
+    placed = _sorted_with_slots(rows, order, name)
     partition = F.shiftright(name, _ROW_BITS).cast("int")
     sizes = dict(placed.groupBy(partition).count().collect())
     firsts = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=start)
@@ -58,38 +66,29 @@ def slice_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     """Prepare rows for ``scan_groups`` by adding ``_order`` and, in hot groups, ``_slice``.
 
     ``order`` is ascending with nulls first and must be unique within a group; without ``keys`` all
-    rows are one group. The rows are read several times, so pass a scan or a checkpoint. Slices are
-    bounded by fences drawn from a sample: a few per shuffle partition in all, whatever the
-    size of the input. The sample decides only how work is divided, never a result.
+    rows are one group. The rows are read several times, so pass a scan or a checkpoint. Whatever
+    the size of the input, there are only a few hot groups and slices per shuffle partition. A
+    sample finds the hot groups; it decides how work is divided, never a result.
     """
     spark = rows.sparkSession
     ordered = rows.withColumn("_order", F.struct(*order))
-    samples = SAMPLES_PER_SLICE * SLICES_PER_PARTITION * shuffle_partitions(spark)
-    fraction = min(1.0, samples / max(rows.count(), 1))
-    fences = (
-        ordered.select(*keys, "_order")
-        .sample(fraction, seed=0)
-        .withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy("_order")))
-        .where(F.col("_rank") % SAMPLES_PER_SLICE == 0)
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list("_order")).alias("_fences"))
-    )
-    drawn = fences.toArrow()
-    if drawn.num_rows == 0:
-        return ordered.withColumn("_slice", F.lit(None).cast("int"))
-
-    fences = spark.createDataFrame(drawn, fences.schema)
-    if keys:
-        fenced = lookup(ordered, F.broadcast(fences), keys)
-    else:
-        fenced = ordered.withColumn("_fences", fences.scalar())
-    sliced = fenced.withColumn("_slice", F.when(F.col("_fences").isNotNull(), 0))
-    # A binary search for the number of fences below the row, one bit of it per step.
-    for bit in reversed(range(max(map(len, drawn["_fences"])).bit_length())):
-        further = F.col("_slice") + (1 << bit)
-        is_beyond = F.try_element_at("_fences", further) < F.col("_order")
-        sliced = sliced.withColumn("_slice", F.when(is_beyond, further).otherwise(F.col("_slice")))
-    return sliced.drop("_fences")
+    slice_size = rows.count() // (SLICES_PER_PARTITION * shuffle_partitions(spark)) + 1
+
+    def in_slices(hot: DataFrame) -> DataFrame:
+        placed = _sorted_with_slots(hot, [*keys, "_order"], "_slice")
+        return placed.withColumn("_slice", F.expr(f"_slice DIV {slice_size}"))
+
+    if not keys:
+        return in_slices(ordered)
+    sample = rows.select(*keys).sample(min(1.0, SAMPLES_PER_SLICE / slice_size), seed=0)
+    frequent = sample.groupBy(*keys).count().where(f"count >= {SAMPLES_PER_SLICE}").drop("count")
+    found = frequent.toArrow()
+    whole = ordered.withColumn("_slice", F.lit(None).cast("bigint"))
+    if found.num_rows == 0:
+        return whole
+    hot_keys = F.broadcast(spark.createDataFrame(found, frequent.schema))
+    hot = in_slices(lookup(ordered, hot_keys, keys, "left_semi"))
+    return lookup(whole, hot_keys, keys, "left_anti").union(hot)
 
 
 def scan_groups(
@@ -153,7 +152,7 @@ def scan_groups(
     )
 
 
-def _with_least_so_far(rows: DataFrame, window: Window, item: str, size: int) -> DataFrame:
+def _with_least_so_far(rows: DataFrame, window: WindowSpec, item: str, size: int) -> DataFrame:
     """Add ``least``, the ascending array of the ``size`` least items up to each row.
 
     Each pass keeps a running minimum and hands the item that lost to it on to the next pass.

@@ -53,10 +53,11 @@ def test_sliced_scan_equals_a_plain_window(skewed):
     assert_same_rows(rows_of(scanned.select(*expected.columns)), rows_of(expected))
 
 
-def test_fences_may_fall_in_an_hour_that_the_session_time_zone_skips(spark):
-    time = "TIMESTAMP_NTZ '2023-03-12 02:00:00' + id * INTERVAL 1 MINUTE AS time"
-    sliced = ordering.slice_groups(spark.range(120).selectExpr("id", time), [], ["time"])
-    assert ordering.scan_groups(sliced, []).where("position = id + 1").count() == 120
+def test_slicing_works_with_a_clusters_number_of_partitions(spark):
+    rows = spark.range(60_000).selectExpr("id", "id % 2 AS key")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "4000"}):
+        scanned = ordering.scan_groups(ordering.slice_groups(rows, ["key"], ["id"]), ["key"])
+        assert scanned.where("position = id DIV 2 + 1").count() == 60_000
 
 
 def test_no_slice_holds_more_than_a_partitions_share(skewed):
