@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from shelfscout.inference import models
 from shelfscout.inference.models import Model
 from shelfscout.inference.prompts import render_prompts
-from shelfscout.operators.skew import lookup
+from shelfscout.scaling.scratch import written
+from shelfscout.scaling.skew import lookup
 from shelfscout.session import shuffle_partitions
-from shelfscout.sources.scratch import written
 from shelfscout.sources.tables import as_table
 from shelfscout.sources.warehouse import Append, Warehouse
 

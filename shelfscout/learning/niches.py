@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from shelfscout.functions.text import key_terms
 from shelfscout.operators.reports import ranked_list
-from shelfscout.operators.skew import top_per_group
-from shelfscout.sources.scratch import checkpointed
+from shelfscout.scaling.scratch import checkpointed
+from shelfscout.scaling.skew import top_per_group
 
 NICHES = 20
 TERMS_SHOWN = 10

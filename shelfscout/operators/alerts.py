@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from shelfscout.functions.json_values import to_message
 from shelfscout.functions.times import hour_start, moment
 from shelfscout.operators.history import with_product
-from shelfscout.operators.ordering import top
 from shelfscout.operators.reports import best_first, ranked_list
-from shelfscout.operators.skew import top_per_group
 from shelfscout.rules import ALERT_SCORE, ALERT_SIZE, ALERT_WINDOW
-from shelfscout.sources.scratch import checkpointed
+from shelfscout.scaling.ordering import top
+from shelfscout.scaling.scratch import checkpointed
+from shelfscout.scaling.skew import top_per_group
 
 ALERT_TYPE = "high_opportunity"
 

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from shelfscout.functions.numbers import percentage
 from shelfscout.functions.times import moment
 from shelfscout.operators.listings import accepted, conform_listings
-from shelfscout.operators.ordering import numbered
-from shelfscout.operators.skew import first_per_group, lookup
 from shelfscout.rules import RETENTION_DAYS, WINNING_SCORE
+from shelfscout.scaling.ordering import numbered
+from shelfscout.scaling.skew import first_per_group, lookup
 from shelfscout.sources.schemas import ANALYSIS_KEY, OFFER_KEY, TEXT_WIDTHS
 
 

@@ -13,9 +13,9 @@ from shelfscout.operators.matching import (
     matching_candidates,
     with_search,
 )
-from shelfscout.operators.skew import keep_where, lookup, top_per_group
 from shelfscout.rules import DEFAULT_RULES, ScoringRules
-from shelfscout.sources.scratch import checkpointed
+from shelfscout.scaling.scratch import checkpointed
+from shelfscout.scaling.skew import keep_where, lookup, top_per_group
 
 SIMILAR_PRODUCTS_SHOWN = 100
 

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from shelfscout.functions import scores
 from shelfscout.functions.replies import verdict
 from shelfscout.functions.times import moment
-from shelfscout.operators.ordering import numbered, scan_groups, slice_groups, top
 from shelfscout.operators.scoring import newest_first
-from shelfscout.operators.skew import first_per_group, lookup
 from shelfscout.rules import DEFAULT_RULES, STALE_AFTER, ScoringRules
+from shelfscout.scaling.ordering import numbered, scan_groups, slice_groups, top
+from shelfscout.scaling.skew import first_per_group, lookup
 from shelfscout.sources.schemas import ANALYSIS_KEY
 from shelfscout.sources.tables import as_table
 

@@ -12,9 +12,9 @@ from shelfscout.functions.replies import KEYWORD_MARKERS, commercial_value, keyw
 from shelfscout.functions.times import moment
 from shelfscout.operators.history import latest_analyses
 from shelfscout.operators.opinions import good_replies, with_latest_reply
-from shelfscout.operators.ordering import numbered
 from shelfscout.operators.reports import is_winner
-from shelfscout.operators.skew import keep_where, lookup
+from shelfscout.scaling.ordering import numbered
+from shelfscout.scaling.skew import keep_where, lookup
 from shelfscout.sources.tables import as_table
 
 _PHRASE_KEY = ["phrase", "platform"]

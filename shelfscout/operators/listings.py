@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from shelfscout.functions.scores import first_case
 from shelfscout.functions.times import moment
-from shelfscout.operators.ordering import nulls_last, scan_groups, slice_groups
 from shelfscout.rules import CARDS_PER_SEARCH, STORES_PER_SEARCH
+from shelfscout.scaling.ordering import nulls_last, scan_groups, slice_groups
+from shelfscout.scaling.scratch import checkpointed
 from shelfscout.sources.schemas import LISTING_DEFAULTS, LISTING_FIELDS, OFFER_KEY, TEXT_WIDTHS
-from shelfscout.sources.scratch import checkpointed
 
 STALLED_AFTER = timedelta(days=1)
 
@@ -52,6 +52,12 @@ def validate_listings(listings: DataFrame) -> DataFrame:
     return with_listing_defaults(listings).withColumn("reject_reason", reject_reason())
 
 
+def validate_exports(lines: DataFrame) -> DataFrame:
+    """Add ``reject_reason`` to the result of ``read_exports``."""
+    reason = F.when(F.col("is_malformed"), "malformed").otherwise(reject_reason())
+    return lines.withColumn("reject_reason", reason).drop("is_malformed")
+
+
 def accepted(validated: DataFrame) -> DataFrame:
     """The listings that passed validation."""
     return validated.where("reject_reason IS NULL").drop("reject_reason")

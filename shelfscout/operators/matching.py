@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscout.functions.text import MAX_KEY_TERMS, MIN_TERM_LENGTH, key_terms, letter_runs
-from shelfscout.operators.skew import keep_where, lookup
+from shelfscout.scaling.scratch import checkpointed
+from shelfscout.scaling.skew import keep_where, lookup
 from shelfscout.session import shuffle_partitions
-from shelfscout.sources.scratch import checkpointed
 
 # What a probe asks for, apart from the platform. A scope is a category, or '' for all of them.
 SEARCH_KEY = ["pattern", "scope"]

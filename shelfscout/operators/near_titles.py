@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscout.functions.text import distinct_words
-from shelfscout.operators.skew import keep_where, lookup
-from shelfscout.sources.scratch import checkpointed
+from shelfscout.scaling.scratch import checkpointed
+from shelfscout.scaling.skew import keep_where, lookup
 
 MIN_SIMILARITY = Decimal("0.7")
 

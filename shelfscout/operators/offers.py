@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from shelfscout.functions import scores
 from shelfscout.functions.text import fold
 from shelfscout.operators.listings import accepted, conform_listings, validate_listings
-from shelfscout.operators.ordering import scan_groups, slice_groups
 from shelfscout.operators.reports import is_winner
-from shelfscout.operators.skew import first_per_group, lookup
 from shelfscout.rules import DEFAULT_RULES, ScoringRules
+from shelfscout.scaling.ordering import scan_groups, slice_groups
+from shelfscout.scaling.scratch import checkpointed
+from shelfscout.scaling.skew import first_per_group, lookup
 from shelfscout.sources.schemas import OFFER_KEY
-from shelfscout.sources.scratch import checkpointed
 
 SIGHTING_ORDER = ["collected_at", "listing_id"]
 

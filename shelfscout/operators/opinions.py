@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscout.functions.replies import reply_score, score_pattern_number
-from shelfscout.operators.skew import first_per_group
+from shelfscout.scaling.skew import first_per_group
 
 OPINION_TASKS = ("trend", "demand")
 

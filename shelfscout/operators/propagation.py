@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from shelfscout.operators.keywords import keyword_links
 from shelfscout.operators.reports import is_winner
-from shelfscout.operators.skew import first_per_group, lookup
+from shelfscout.scaling.scratch import written
+from shelfscout.scaling.skew import first_per_group, lookup
 from shelfscout.session import shuffle_partitions
-from shelfscout.sources.scratch import written
 
 # The share of its affinity that a node passes on in a round; the rest returns to the seeds.
 DAMPING = 0.85
@@ -46,14 +46,14 @@ def category_propagation(products: DataFrame, keywords: DataFrame) -> DataFrame:
             .agg(F.sum("voters").alias("votes"))
         )
         most_voted = first_per_group(votes, ["product_id"], [F.desc("votes"), "category"])
-        chosen = written(most_voted.drop("votes"))
+        links = written(lookup(undecided, most_voted.drop("votes"), ["product_id"]))
+        chosen = links.where("category IS NOT NULL")
         if chosen.isEmpty():
             break
-        decided.append(chosen.withColumn("round_number", F.lit(round_number)))
-        links = written(lookup(undecided, chosen, ["product_id"]))
+        decided.append(chosen.select("product_id", "category", F.lit(round_number)))
     return (
         products.select("id")
-        .join(reduce(DataFrame.union, decided), "id", "left")
+        .join(reduce(DataFrame.union, decided).distinct(), "id", "left")
         .withColumnRenamed("id", "product_id")
     )
 

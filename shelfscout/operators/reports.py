@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from shelfscout.functions.numbers import mean
 from shelfscout.functions.times import week_start
 from shelfscout.operators.history import latest_analyses, with_product
-from shelfscout.operators.ordering import top
-from shelfscout.operators.skew import top_per_group
 from shelfscout.rules import WINNING_SCORE
-from shelfscout.sources.scratch import checkpointed
+from shelfscout.scaling.ordering import top
+from shelfscout.scaling.scratch import checkpointed
+from shelfscout.scaling.skew import top_per_group
 
 OPPORTUNITIES_SHOWN = 20
 CATEGORIES_SHOWN = 15

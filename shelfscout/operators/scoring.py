@@ -9,8 +9,8 @@ from shelfscout.functions import scores
 from shelfscout.functions.replies import reply_score, score_pattern_number
 from shelfscout.operators.competition import competitor_counts
 from shelfscout.operators.opinions import latest_opinions, with_latest_reply
-from shelfscout.operators.ordering import numbered
 from shelfscout.rules import DEFAULT_RULES, NEUTRAL_SCORE, ScoringRules
+from shelfscout.scaling.ordering import numbered
 
 # The columns of a product that scoring and its prompts read.
 SCORING_INPUTS = ("id", "title", "platform", "category", "price", "sales_count", "review_count")

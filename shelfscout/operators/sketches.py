@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfscout.functions.text import MAX_KEY_TERMS, key_terms
 from shelfscout.functions.times import week_start
-from shelfscout.operators.skew import lookup
+from shelfscout.scaling.skew import lookup
 from shelfscout.sources.schemas import OFFER_KEY
 
 # 2**14 registers give distinct counts a standard error below 1%.

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from shelfscout.functions.text import fold, key_terms
 from shelfscout.functions.times import moment
-from shelfscout.operators.skew import keep_where, lookup
-from shelfscout.sources.scratch import checkpointed
+from shelfscout.scaling.scratch import checkpointed
+from shelfscout.scaling.skew import keep_where, lookup
 
 # The weeks before the latest one that show how common a term usually is.
 BASELINE_WEEKS = 4

@@ -16,7 +16,7 @@ from shelfscout.operators import history, keywords, scoring
 from shelfscout.operators.opinions import OPINION_TASKS
 from shelfscout.plans.setup import next_id
 from shelfscout.rules import DEFAULT_RULES, ScoringRules
-from shelfscout.sources.scratch import checkpointed
+from shelfscout.scaling.scratch import checkpointed
 from shelfscout.sources.tables import single_row, spans
 from shelfscout.sources.warehouse import Append, Change, Replace, Warehouse
 

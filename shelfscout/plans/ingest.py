@@ -13,13 +13,19 @@ from pyspark.sql import functions as F
 from shelfscout.functions.times import moment
 from shelfscout.operators import searches
 from shelfscout.operators.catalogue import new_products
-from shelfscout.operators.listings import accepted, conform_listings, rejected, validate_listings
-from shelfscout.operators.skew import without_copies
+from shelfscout.operators.listings import (
+    accepted,
+    conform_listings,
+    rejected,
+    validate_exports,
+    validate_listings,
+)
 from shelfscout.plans.setup import next_product_id
 from shelfscout.rules import SearchPlan
+from shelfscout.scaling.scratch import checkpointed
+from shelfscout.scaling.skew import without_copies
 from shelfscout.sources.exports import read_exports
 from shelfscout.sources.schemas import LISTING_FIELDS
-from shelfscout.sources.scratch import checkpointed
 from shelfscout.sources.tables import as_table, single_row
 from shelfscout.sources.warehouse import Append, Change, Replace, Warehouse
 
@@ -75,7 +81,7 @@ def screen_listings(warehouse: Warehouse, listings: DataFrame) -> None:
 
 def import_listing_exports(warehouse: Warehouse, exports: DataFrame) -> None:
     """Add each line to ``imported_listings`` or, with its raw text, to ``rejected_exports``."""
-    lines = checkpointed(read_exports(exports))
+    lines = checkpointed(validate_exports(read_exports(exports)))
     listings = conform_listings(accepted(lines)).select("export_id", *LISTING_FIELDS)
     refused = rejected(lines).select(*exports.columns, "reject_reason")
     warehouse.commit(

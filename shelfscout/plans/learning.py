@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfscout.learning import niches
 from shelfscout.learning.predictors import Predictor
-from shelfscout.sources.scratch import checkpointed
+from shelfscout.scaling.scratch import checkpointed
 from shelfscout.sources.tables import single_row
 from shelfscout.sources.warehouse import Append, Replace, Warehouse
 

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 
 from shelfscout.functions.times import moment
 from shelfscout.operators import catalogue
-from shelfscout.operators.skew import lookup
 from shelfscout.rules import RETENTION_DAYS
-from shelfscout.sources.scratch import checkpointed
+from shelfscout.scaling.scratch import checkpointed
+from shelfscout.scaling.skew import lookup
 from shelfscout.sources.tables import as_table
 from shelfscout.sources.warehouse import Append, Replace, Warehouse
 

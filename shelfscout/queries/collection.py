@@ -7,10 +7,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfscout.operators import listings, offers, searches
-from shelfscout.operators.skew import without_copies
 from shelfscout.plans import ingest
 from shelfscout.queries.snapshot import AS_OF, Snapshot
 from shelfscout.rules import STANDING_PLANS, SearchPlan
+from shelfscout.scaling.skew import without_copies
 from shelfscout.sources import exports, marketplaces
 
 _CARD = ("page_id", "card_position", "title", "price")

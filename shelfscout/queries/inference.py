@@ -13,6 +13,7 @@ from shelfscout.inference.models import Model
 from shelfscout.operators import history, keywords, opinions, scoring
 from shelfscout.plans import analysis
 from shelfscout.queries.snapshot import AS_OF, Snapshot
+from shelfscout.scaling.skew import spread
 
 _TASKS_WITHOUT_SCORES = ("trend", "demand", "keywords")
 
@@ -29,7 +30,7 @@ def render_prompts(spark: SparkSession, folder: str) -> DataFrame:
 def batch_inference(spark: SparkSession, folder: str, model: Model = DRY_RUN_SCORER) -> DataFrame:
     """A model's reply or error for every product's trend, demand and keyword prompt."""
     data = Snapshot(spark, folder)
-    questions = prompts.render_prompts(data["products"], _TASKS_WITHOUT_SCORES)
+    questions = prompts.render_prompts(spread(data["products"]), _TASKS_WITHOUT_SCORES)
     answered = batch.batch_inference(data.warehouse(), questions, model)
     return answered.select("product_id", "task", "response", "error_text")
 
@@ -68,7 +69,7 @@ def live_model_analysis(
 
 def reply_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The score in every trend or demand reply."""
-    return opinions.reply_scores(Snapshot(spark, folder)["model_replies"])
+    return opinions.reply_scores(spread(Snapshot(spark, folder)["model_replies"]))
 
 
 def reply_keywords(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,9 +7,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfscout.operators import alerts, history, keywords, reports
-from shelfscout.operators.ordering import numbered
 from shelfscout.plans import publishing
 from shelfscout.queries.snapshot import AS_OF, Snapshot
+from shelfscout.scaling.ordering import numbered
 
 
 def _catalogue_and_history(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:

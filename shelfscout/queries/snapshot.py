@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfscout.inference.batch import ReplySource, stored_replies
-from shelfscout.sources.scratch import scratch_folder
+from shelfscout.scaling.scratch import scratch_folder
 from shelfscout.sources.tables import scan_table
 from shelfscout.sources.warehouse import Warehouse
 

@@ -12,8 +12,8 @@ from shelfscout.operators import history
 from shelfscout.operators.alerts import best_alerts_per_hour
 from shelfscout.plans.setup import next_id
 from shelfscout.queries.snapshot import AS_OF, Snapshot
+from shelfscout.scaling.scratch import scratch_folder
 from shelfscout.sources.schemas import ANALYSIS_KEY
-from shelfscout.sources.scratch import scratch_folder
 from shelfscout.streaming import alerts, catalogue, scores, sightings
 from shelfscout.streaming.feeds import Feed, clock_tick, in_batches, replay
 

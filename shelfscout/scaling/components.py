@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscout.operators.skew import lookup
-from shelfscout.sources.scratch import written
+from shelfscout.scaling.scratch import written
+from shelfscout.scaling.skew import lookup
 
 # The links that a task holds in memory at a time.
 LINKS_PER_CHUNK = 1_000_000

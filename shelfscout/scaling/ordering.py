@@ -13,9 +13,9 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shelfscout.operators.skew import lookup, top_per_group
+from shelfscout.scaling.scratch import checkpointed
+from shelfscout.scaling.skew import lookup, top_per_group
 from shelfscout.session import shuffle_partitions
-from shelfscout.sources.scratch import checkpointed
 
 # Slices are hashed to shuffle partitions, so they must be smaller than one to even out.
 SLICES_PER_PARTITION = 8

@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscout.functions import json_values, numbers
-from shelfscout.operators.listings import validate_listings
-from shelfscout.operators.skew import keep_where, spread
+from shelfscout.scaling.skew import keep_where, spread
 from shelfscout.sources.schemas import LISTING_DEFAULTS, LISTING_FIELDS
 
 _DISPLAYED_NUMBERS = {
@@ -39,17 +38,14 @@ def _record_field(name: str, data_type: str) -> Column:
 
 
 def read_exports(exports: DataFrame) -> DataFrame:
-    """Add the listing fields and a ``reject_reason`` to every exported line.
+    """Add the listing fields to every exported line, and ``is_malformed`` if it is no JSON object.
 
     An absent key takes its default, an explicit null stays null, and a value of the wrong kind
-    becomes null. A line that is no JSON object is 'malformed'. Numbers keep their full size;
-    ``conform_listings`` narrows those of the accepted lines.
+    becomes null. Numbers keep their full size, so that validation can reject an overflow.
     """
-    records = _with_record(exports, list(LISTING_FIELDS)).withColumns(
-        {name: _record_field(name, data_type) for name, data_type in LISTING_FIELDS.items()}
-    )
-    reason = F.when(F.col("record").isNull(), "malformed").otherwise(F.col("reject_reason"))
-    return validate_listings(records).withColumn("reject_reason", reason).drop("record")
+    fields = {name: _record_field(name, data_type) for name, data_type in LISTING_FIELDS.items()}
+    records = _with_record(exports, list(LISTING_FIELDS))
+    return records.withColumns({**fields, "is_malformed": F.isnull("record")}).drop("record")
 
 
 def displayed_numbers(exports: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfscout.functions import json_values, numbers
 from shelfscout.functions.text import strip
-from shelfscout.operators.skew import spread, without_copies
+from shelfscout.scaling.skew import spread, without_copies
 from shelfscout.sources import cards
 
 # Tasks carry the card reader with them, so executors need not have this package installed.

@@ -20,7 +20,7 @@ from shelfscout.operators.searches import collect_pages
 from shelfscout.plans.ingest import PAGE_LISTINGS, SIGHTINGS, storage_changes
 from shelfscout.plans.setup import next_id
 from shelfscout.rules import DEFAULT_RULES, ScoringRules
-from shelfscout.sources.scratch import checkpointed
+from shelfscout.scaling.scratch import checkpointed
 from shelfscout.sources.tables import as_table
 from shelfscout.sources.warehouse import Append, Change, Warehouse
 from shelfscout.streaming.sink import commit_batches

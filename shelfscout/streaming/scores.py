@@ -15,7 +15,7 @@ from shelfscout.operators.opinions import latest_opinions
 from shelfscout.plans.analysis import history_change
 from shelfscout.plans.setup import next_id
 from shelfscout.rules import DEFAULT_RULES, ScoringRules
-from shelfscout.sources.scratch import checkpointed, written
+from shelfscout.scaling.scratch import checkpointed, written
 from shelfscout.sources.tables import spans
 from shelfscout.sources.warehouse import Change, Replace, Warehouse
 from shelfscout.streaming.sink import commit_batches

@@ -15,8 +15,8 @@ from shelfscout.operators.offers import (
     price_drops,
     priced_sightings,
 )
-from shelfscout.operators.skew import first_per_group, lookup
-from shelfscout.sources.scratch import checkpointed
+from shelfscout.scaling.scratch import checkpointed
+from shelfscout.scaling.skew import first_per_group, lookup
 from shelfscout.sources.tables import spans
 from shelfscout.sources.warehouse import Append, Change, Replace, Warehouse
 from shelfscout.streaming.sink import commit_batches

@@ -7,8 +7,8 @@ from itertools import combinations, count
 
 import pytest
 
-from shelfscout.operators.components import connected_components
 from shelfscout.operators.propagation import category_propagation
+from shelfscout.scaling.components import connected_components
 from tests.support.compare import assert_same_rows
 from tests.support.tables import frame, rows_of
 

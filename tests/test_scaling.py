@@ -7,14 +7,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from shelfscout.operators import ordering
 from shelfscout.operators.competition import competition_levels, similar_products
 from shelfscout.operators.near_titles import near_title_matches
-from shelfscout.operators.skew import lookup
 from shelfscout.queries import reports, scoring
 from shelfscout.rules import DEFAULT_RULES
+from shelfscout.scaling import ordering
+from shelfscout.scaling.scratch import checkpointed
+from shelfscout.scaling.skew import lookup
 from shelfscout.session import session_settings
-from shelfscout.sources.scratch import checkpointed
 from tests.support.compare import assert_same_rows
 from tests.support.tables import rows_of
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from shelfscout.plans.maintenance import compact
-from shelfscout.sources import scratch
+from shelfscout.scaling import scratch
 from shelfscout.sources.tables import SchemaMismatchError, spans
 from shelfscout.sources.warehouse import Append, ConcurrentCommitError, Replace, Warehouse
 
