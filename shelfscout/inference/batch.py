@@ -28,9 +28,6 @@ cloudpickle.register_pickle_by_value(models)
 
 ANSWERS_TABLE = "model_answers"
 
-# The calls that one task makes between two commits: the most work that a crash can cost it.
-PROMPTS_PER_TASK = 100_000
-
 # Gives the reply log (see ``operators.opinions``) for some products and tasks.
 ReplySource = Callable[[DataFrame, Sequence[str]], DataFrame]
 
@@ -68,11 +65,7 @@ def _key_ranges(parts: int) -> Iterator[Column]:
 
 
 def batch_inference(
-    warehouse: Warehouse,
-    prompts: DataFrame,
-    model: Model,
-    occasion: str = "",
-    prompts_per_task: int = PROMPTS_PER_TASK,
+    warehouse: Warehouse, prompts: DataFrame, model: Model, occasion: str = ""
 ) -> DataFrame:
     """Add ``response`` and ``error_text`` to rows that have a ``system_text`` and a ``prompt``.
 
@@ -87,7 +80,7 @@ def batch_inference(
     pending = written(unasked.sortWithinPartitions("prompt_key"))
 
     tasks = shuffle_partitions(warehouse.spark)
-    commits = max(1, math.ceil(pending.count() / (tasks * prompts_per_task)))
+    commits = max(1, math.ceil(pending.count() / (tasks * model.calls_per_commit)))
     for in_range in _key_ranges(commits):
         share = pending.where(in_range).repartition(tasks, "prompt_key")
         warehouse.commit(Append(ANSWERS_TABLE, _call_model(share, model)))

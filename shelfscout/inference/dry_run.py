@@ -19,7 +19,7 @@ def _dry_run_model(name: str, digest: Callable[[bytes], int], answers: Sequence[
             raise RuntimeError("status 500")
         return answers[number % len(answers)]
 
-    return Model(name, generate)
+    return Model(name, generate, calls_per_commit=1_000_000)
 
 
 DRY_RUN_SCORER = _dry_run_model("dry-run-scorer", len, [f"Score: {n}" for n in range(1, 11)])

@@ -24,13 +24,15 @@ class Model:
 
     ``generate(system_text, prompt, sampling)`` runs on the executors. ``name`` tells the stored
     answers of different models apart. ``concurrency`` is the number of calls that one task keeps
-    in flight, for models that wait on a network.
+    in flight, for models that wait on a network. ``calls_per_commit`` is the number that it makes
+    before its answers are committed, and so the most work that a crash can cost it.
     """
 
     name: str
     generate: Callable[[str, str, Sampling], str]
     sampling: Sampling = field(default_factory=Sampling)
     concurrency: int = 1
+    calls_per_commit: int = 2000
 
     def answer(self, system_text: str, prompt: str) -> tuple[str | None, str | None]:
         """A response and an error text, exactly one of which is None."""

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfscout.functions.numbers import mean
 from shelfscout.functions.replies import reply_score, score_pattern_number
 from shelfscout.scaling.skew import first_per_group
 
@@ -86,7 +87,7 @@ def model_reply_health(replies: DataFrame) -> DataFrame:
             F.expr("count(*) AS call_count"),
             F.expr("count_if(failed) AS failed_calls"),
             F.expr("count_if(NOT failed AND score IS NULL) AS unreadable"),
-            F.expr("try_divide(CAST(sum(score) AS DOUBLE), count(score)) AS avg_score"),
+            mean(F.sum("score"), F.count("score")).alias("avg_score"),
         )
     )
     return totals.join(first_calls, day, "left").select(

@@ -80,11 +80,11 @@ def tag_associations(products: DataFrame, min_products: int = MIN_PRODUCTS) -> D
         .where(F.col("product_count") >= min_products)
     )
     tagged_products = tagged.agg(F.count_if(F.col("index") == 0)).scalar()
-    expected_by_chance = F.col("carriers").cast("double") * F.col("related_carriers")
+    confidence = F.col("product_count") / F.col("carriers")
     return pairs.select(
         "tag",
         "related_tag",
         "product_count",
-        F.expr("product_count / carriers AS confidence"),
-        (F.col("product_count") / expected_by_chance * tagged_products).alias("lift"),
+        confidence.alias("confidence"),
+        (confidence / (F.col("related_carriers") / tagged_products)).alias("lift"),
     )

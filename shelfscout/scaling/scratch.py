@@ -37,12 +37,12 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def written(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
-    """Write rows to a scratch table and read them back, optionally in another session.
+def written(rows: DataFrame) -> DataFrame:
+    """Write rows to a scratch table and read them back.
 
     Unlike a checkpoint, a table gives the planner its true size, which loops need: estimated
     sizes multiply at every join and would grow without bound.
     """
     path = scratch_folder(rows.sparkSession, "table")
     rows.write.parquet(path)
-    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -15,6 +15,8 @@ STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column makes plan building several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Without this, a stream would leave the checkpoints of all its batches behind.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 # Settings that apply unless the cluster or the caller has made a choice.

@@ -119,13 +119,12 @@ class Warehouse:
             change.table: self._entry_after(change, folder)
             for change, folder in zip(changes, folders, strict=True)
         }
+        writes = []
         with ThreadPoolExecutor() as pool:
-            writes = [
-                pool.submit(
-                    inheritable_thread_target(self.spark)(change.rows.write.parquet), folder
-                )
-                for change, folder in zip(changes, folders, strict=True)
-            ]
+            for change, folder in zip(changes, folders, strict=True):
+                # Each thread needs its own copy of the caller's job group and other properties.
+                write_rows = inheritable_thread_target(self.spark)(change.rows.write.parquet)
+                writes.append(pool.submit(write_rows, folder))
         for write in writes:
             write.result()
         self._publish({"tables": tables, "progress": json.loads(json.dumps(progress or {}))})

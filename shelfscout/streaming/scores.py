@@ -15,7 +15,7 @@ from shelfscout.operators.opinions import latest_opinions
 from shelfscout.plans.analysis import history_change
 from shelfscout.plans.setup import next_id
 from shelfscout.rules import DEFAULT_RULES, ScoringRules
-from shelfscout.scaling.scratch import checkpointed, written
+from shelfscout.scaling.scratch import checkpointed
 from shelfscout.sources.tables import spans
 from shelfscout.sources.warehouse import Change, Replace, Warehouse
 from shelfscout.streaming.sink import commit_batches
@@ -80,8 +80,7 @@ def stream_upsert_metrics(
         warehouse.commit(progress={_FIRST_STREAMED_ID: next_id(warehouse, "product_metrics")})
 
     def changes_for(changed: DataFrame) -> list[Change]:
-        # A stateful stream's own session has adaptive execution, and so skew handling, turned off.
-        results = written(changed, reader=warehouse.spark)
+        results = checkpointed(changed)
         first_id = next_id(warehouse, "product_metrics")
         redate_from_id = warehouse.progress(_FIRST_STREAMED_ID)
         return [history_change(warehouse, results, first_id, redate_from_id)]

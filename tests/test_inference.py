@@ -34,7 +34,7 @@ def fickle_model(calls):
             raise TimeoutError
         return None if prompt == "8" else uuid.uuid4().hex
 
-    return Model("fickle", generate)
+    return Model("fickle", generate, calls_per_commit=2)
 
 
 def test_each_distinct_prompt_is_asked_once_per_occasion(warehouse, prompts, fickle_model, calls):
@@ -61,9 +61,9 @@ def test_restart_asks_only_what_was_not_stored(
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="connection lost"):
         patch.setattr(warehouse, "commit", stop_after_one_commit)
-        batch_inference(warehouse, prompts, fickle_model, prompts_per_task=2)
+        batch_inference(warehouse, prompts, fickle_model)
     assert 0 < warehouse.table(ANSWERS_TABLE).count() == calls.value < 40
-    assert batch_inference(warehouse, prompts, fickle_model, prompts_per_task=2).count() == 120
+    assert batch_inference(warehouse, prompts, fickle_model).count() == 120
     assert calls.value == 40
 
 
