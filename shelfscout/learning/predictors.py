@@ -26,6 +26,12 @@ from shelfscout.operators.scoring import profit_potential
 VOCABULARY_SIZE = 50_000
 MAX_CATEGORIES = 256
 
+# A category smaller than this share of the largest is a stray label, and is never predicted.
+MIN_CATEGORY_SHARE = 0.001
+
+# Probabilities are rounded, because their last digits depend on the order in which tasks finish.
+DECIMALS = 6
+
 # Products whose id is divisible by this are held out.
 HOLD_OUT_EVERY = 5
 
@@ -100,7 +106,9 @@ class CategoryPredictor(Predictor):
     def _learner(self, training: DataFrame) -> tuple[DataFrame, list[Estimator]]:
         sizes = training.groupBy("known_category").count()
         largest = sizes.orderBy(F.desc("count"), "known_category").limit(MAX_CATEGORIES).collect()
-        learnable = F.col("known_category").isin([row.known_category for row in largest])
+        learnable = F.col("known_category").isin(
+            [name for name, size in largest if size >= MIN_CATEGORY_SHARE * largest[0]["count"]]
+        )
         labels = StringIndexer(inputCol="known_category", outputCol="label")
         return training.where(learnable), [labels, NaiveBayes(smoothing=0.3)]
 
@@ -111,7 +119,7 @@ class CategoryPredictor(Predictor):
             tokens, labels, classifier = model.stages
             rows = classifier.transform(tokens.transform(rows))
             category = F.lit(labels.labels)[F.col("prediction").cast("int")]
-            confidence = F.array_max(vector_to_array("probability"))
+            confidence = F.round(F.array_max(vector_to_array("probability")), DECIMALS)
         return rows.select(
             "product_id",
             "split",
@@ -146,7 +154,7 @@ class PricePredictor(Predictor):
         if model is not None:
             examples = model.transform(examples)
             # The words of a very long title can add up to a price that no catalogue could hold.
-            expected = F.expr("least(greatest(exp(prediction), 1E-2), 1E8)")
+            expected = F.expr("round(least(greatest(exp(prediction), 1E-2), 1E8), 2)")
         return examples.select("product_id", "split", "price", expected.alias("expected_price"))
 
     def quality(self, held_out: DataFrame) -> float | None:
@@ -185,7 +193,7 @@ class WinnerPredictor(Predictor):
         chance = F.lit(None).cast("double")
         if model is not None:
             examples = model.transform(examples)
-            chance = vector_to_array("probability")[1]
+            chance = F.round(vector_to_array("probability")[1], DECIMALS)
         return examples.select("product_id", "split", "is_winner", chance.alias("win_probability"))
 
     def quality(self, held_out: DataFrame) -> float | None:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shelfscout.learning import niches
 from shelfscout.learning.predictors import Predictor
 from shelfscout.scaling.scratch import checkpointed
+from shelfscout.scaling.skew import spread
 from shelfscout.sources.tables import single_row
 from shelfscout.sources.warehouse import Append, Replace, Warehouse
 
@@ -20,7 +21,7 @@ logger = logging.getLogger(__name__)
 
 def _examples(warehouse: Warehouse, predictor: Predictor) -> DataFrame:
     metrics = warehouse.table("product_metrics") if warehouse.has("product_metrics") else None
-    return predictor.examples(warehouse.table("products"), metrics)
+    return predictor.examples(spread(warehouse.table("products")), metrics)
 
 
 def _store_predictions(
@@ -72,7 +73,7 @@ def apply_predictor(warehouse: Warehouse, predictor: Predictor) -> DataFrame:
 
 def find_niches(warehouse: Warehouse) -> None:
     """Write each product's niche to ``product_niches`` and their profiles to ``niches``."""
-    placed = niches.product_niches(warehouse.table("products"))
+    placed = niches.product_niches(spread(warehouse.table("products")))
     warehouse.commit(
         Replace("product_niches", placed.drop("terms")),
         Replace("niches", niches.describe_niches(placed)),
