@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscout.functions.text import MAX_KEY_TERMS, key_terms
 from shelfscout.functions.times import week_start
 from shelfscout.scaling.skew import lookup
 from shelfscout.sources.schemas import OFFER_KEY
@@ -78,29 +75,3 @@ def approx_price_quantiles(listings: DataFrame) -> DataFrame:
             )
         )
     )
-
-
-def approx_frequent_terms(
-    listings: DataFrame, min_share: float = 0.0045, max_error: float = 0.0004
-) -> DataFrame:
-    """The key terms that an estimated ``min_share`` or more of all titled sightings have.
-
-    A count is off by at most ``max_error`` of the sightings. The long tail of rare terms never
-    leaves the task that reads it.
-    """
-    # The sketch's error is at most 3.5 times the items it has seen over the items it tracks.
-    tracked = math.ceil(3.5 * MAX_KEY_TERMS / max_error)
-    reported = min(tracked, math.ceil(MAX_KEY_TERMS / (min_share - max_error)) + 1)
-    return (
-        listings.where("title IS NOT NULL")
-        .select("listing_id", "title")
-        .distinct()
-        .select(F.posexplode_outer(F.array_distinct(key_terms("title"))).alias("index", "term"))
-        .agg(
-            F.expr(f"approx_top_k(term, {reported}, {tracked}) AS frequent"),
-            F.expr("count_if(nvl(index, 0) = 0) AS total_listings"),
-        )
-        .selectExpr("inline(frequent) AS (term, listing_count)", "total_listings")
-        .where(F.col("listing_count") >= F.col("total_listings") * min_share)
-        .where("term IS NOT NULL")
-    )

@@ -1,8 +1,9 @@
-"""What the catalogue's titles and tags say about demand for words."""
+"""Which words stand out in titles and tags."""
 
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,9 @@ BASELINE_WEEKS = 4
 # A term or a pair of tags on fewer products than this is treated as chance.
 MIN_PRODUCTS = 3
 
+# A term dominates search results if this share of all sightings has it.
+MIN_TERM_SHARE = Decimal("0.005")
+
 
 def rising_title_terms(
     products: DataFrame, as_of: datetime, min_products: int = MIN_PRODUCTS
@@ -46,6 +50,30 @@ def rising_title_terms(
     )
 
 
+def frequent_terms(listings: DataFrame, min_share: Decimal = MIN_TERM_SHARE) -> DataFrame:
+    """The key terms that at least ``min_share`` of all titled sightings have, counted exactly.
+
+    A sketch would save little: the tail of rare terms is smaller than the shuffle that removes
+    repeated rows, and the sketches of all tasks would have to be merged in one.
+    """
+    # Every sighting gets the empty term, whose count is then the total.
+    terms = F.array_append(F.array_distinct(key_terms("title")), "")
+    counts = checkpointed(
+        listings.where("title IS NOT NULL")
+        .select("listing_id", "title")
+        .distinct()
+        .select(F.explode(terms).alias("term"))
+        .groupBy("term")
+        .agg(F.count("*").alias("listing_count"))
+    )
+    total = counts.where("term = ''").select("listing_count").scalar()
+    return (
+        counts.where("term != ''")
+        .withColumn("total_listings", total)
+        .where(F.col("listing_count") >= F.col("total_listings") * min_share)
+    )
+
+
 def tag_associations(products: DataFrame, min_products: int = MIN_PRODUCTS) -> DataFrame:
     """Tags that sellers use together, in both orders, with confidence and lift.
 

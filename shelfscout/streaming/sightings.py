@@ -21,6 +21,9 @@ from shelfscout.sources.tables import spans
 from shelfscout.sources.warehouse import Append, Change, Replace, Warehouse
 from shelfscout.streaming.sink import commit_batches
 
+# How often the price drop stream rewrites its state without the superseded sightings.
+BATCHES_PER_PRUNING = 50
+
 
 def stream_collection_counts(
     listings: DataFrame, warehouse: Warehouse, interval: str | None = None
@@ -88,14 +91,21 @@ def stream_price_drops(
         if warehouse.has("last_sightings"):
             sightings = _after_remembered(sightings, warehouse.table("last_sightings"))
         sightings = checkpointed(sightings)
-        return [
-            Append("price_drop_outbox", price_drops(sightings)),
-            Append("last_sightings", _last_per_series(sightings.where("is_new").drop("is_new"))),
-        ]
+        newest = _last_per_series(sightings.where("is_new").drop("is_new"))
+        return [Append("price_drop_outbox", price_drops(sightings)), _remember(warehouse, newest)]
 
     return commit_batches(listings, warehouse, "price_drops", changes_for, interval=interval)
 
 
+def _remember(warehouse: Warehouse, newest: DataFrame) -> Change:
+    """Add a batch's last sightings to the state, and now and then drop the superseded ones."""
+    batches_done = (warehouse.progress("price_drops") or 0) + 1
+    if batches_done % BATCHES_PER_PRUNING:
+        return Append("last_sightings", newest)
+    everything = warehouse.table("last_sightings").unionByName(newest)
+    return Replace("last_sightings", _last_per_series(everything))
+
+
 def _after_remembered(sightings: DataFrame, remembered: DataFrame) -> DataFrame:
     """The last remembered sighting of each series in a batch, and the batch's later ones."""
     series = sightings.select(*PRICE_SERIES_KEY).distinct()

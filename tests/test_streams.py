@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from shelfscout.plans.setup import load_research_tables
 from shelfscout.queries.snapshot import AS_OF
-from shelfscout.sources.warehouse import Append
+from shelfscout.sources.warehouse import Append, Warehouse
 from shelfscout.streaming import alerts, catalogue, scores, sightings
 from shelfscout.streaming.feeds import Feed, replay
 from tests.support.tables import frame
@@ -51,6 +51,26 @@ def test_counts_take_late_rows_and_ignore_repeats_of_earlier_batches(deliver, wa
     ]
 
 
+def test_two_running_streams_share_a_feed_and_a_warehouse(spark, warehouse, tmp_path):
+    feed = Feed(spark, str(tmp_path / "listings"), "listings", max_files=1)
+    queries = [
+        job(feed.stream(), Warehouse(spark, warehouse.root), interval="1 second")
+        for job in (sightings.stream_collection_counts, sightings.stream_price_drops)
+    ]
+    try:
+        for number, price in enumerate([10, 5]):
+            listing = {**MUG, "listing_id": number, "collected_at": _at(number), "price": price}
+            feed.deliver(frame(spark, "listings", listing))
+            for query in queries:
+                query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
+    warehouse.refresh()
+    assert _stored(warehouse, "collection_counts", "listing_count") == [(2,)]
+    assert _stored(warehouse, "price_drop_outbox", "listing_id") == [(1,)]
+
+
 def test_an_offer_is_stored_and_a_bad_listing_quarantined_only_once(deliver, warehouse):
     invalid = {**MUG, "listing_id": 2, "platform": None}
     deliver(
@@ -69,7 +89,8 @@ def test_an_offer_is_stored_and_a_bad_listing_quarantined_only_once(deliver, war
     assert _stored(warehouse, "rejected_listings", "reject_reason") == [("null_platform",)]
 
 
-def test_price_drops_span_batches_and_ignore_repeats(deliver, warehouse):
+def test_price_drops_span_batches_and_ignore_repeats(deliver, warehouse, monkeypatch):
+    monkeypatch.setattr(sightings, "BATCHES_PER_PRUNING", 2)
     seen = [
         {**MUG, "listing_id": number, "collected_at": _at(number), "price": Decimal(price)}
         for number, price in enumerate(["100", "90", "81.0001", "50"])
@@ -78,6 +99,7 @@ def test_price_drops_span_batches_and_ignore_repeats(deliver, warehouse):
         deliver(sightings.stream_price_drops, listings=batch)
     drops = _stored(warehouse, "price_drop_outbox", "listing_id", "previous_price")
     assert drops == [(1, 100), (3, Decimal("81.0001"))]
+    assert _stored(warehouse, "last_sightings", "listing_id") == [(3,)]
 
 
 def _update(number, saved_minute, score):
