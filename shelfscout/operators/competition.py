@@ -14,7 +14,6 @@ from shelfscout.operators.matching import (
     with_search,
 )
 from shelfscout.rules import DEFAULT_RULES, ScoringRules
-from shelfscout.scaling.scratch import checkpointed
 from shelfscout.scaling.skew import keep_where, lookup, top_per_group
 
 SIMILAR_PRODUCTS_SHOWN = 100
@@ -29,17 +28,19 @@ def competitor_counts(
     the matches on its own platform.
     """
     searching = with_search(probes)
-    per_market = checkpointed(
+    per_search = (
         matching_candidates(searching, catalogue)
         .groupBy(*SEARCH_KEY, "market")
-        .agg(F.count("*").alias("in_market"))
+        .agg(F.count("*").alias("matches"))
+        .groupBy(*SEARCH_KEY)
+        .agg(
+            F.sum("matches").alias("in_all"),
+            F.map_from_entries(F.collect_list(F.struct("market", "matches"))).alias("in_market"),
+        )
+    )
+    counted = lookup(searching, per_search, SEARCH_KEY).selectExpr(
+        *probes.columns, "nvl(in_all, 0) - nvl(in_market[nullif(market, '')], 0) AS match_count"
     )
-    overall = per_market.groupBy(*SEARCH_KEY).agg(F.sum("in_market").alias("in_all"))
-    counted = lookup(
-        lookup(searching, overall, SEARCH_KEY),
-        per_market.where("market != ''"),
-        [*SEARCH_KEY, "market"],
-    ).selectExpr(*probes.columns, "nvl(in_all, 0) - nvl(in_market, 0) AS match_count")
 
     competitors = F.col("match_count")
     if rules.competitor_cap is not None:

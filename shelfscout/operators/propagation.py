@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfscout.operators.keywords import keyword_links
 from shelfscout.operators.reports import is_winner
 from shelfscout.scaling.scratch import written
-from shelfscout.scaling.skew import first_per_group, lookup
+from shelfscout.scaling.skew import first_per_group, lookup, without_copies
 from shelfscout.session import shuffle_partitions
 
 # The share of its affinity that a node passes on in a round; the rest returns to the seeds.
@@ -53,7 +53,7 @@ def category_propagation(products: DataFrame, keywords: DataFrame) -> DataFrame:
         decided.append(chosen.select("product_id", "category", F.lit(round_number)))
     return (
         products.select("id")
-        .join(reduce(DataFrame.union, decided).distinct(), "id", "left")
+        .join(without_copies(reduce(DataFrame.union, decided), ["id"]), "id", "left")
         .withColumnRenamed("id", "product_id")
     )
 

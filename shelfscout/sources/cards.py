@@ -14,22 +14,26 @@ from html import unescape
 from html.entities import html5
 from urllib.parse import urljoin
 
-# Elements that never have content, and those whose content is not markup.
+# Elements that never have content.
 VOID_TAGS = frozenset(
     "area base br col embed hr img input link meta param source track wbr".split()
 )
-RAW_TEXT_TAGS = "script|style"
 
-_INSIDE_TAG = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?+)*+"""
+# Any piece of markup. One that is never finished runs to the end of the page.
 _MARKUP = re.compile(
-    r"<(?:!--(?:-?>|.*?(?:--!?>|\Z))"
-    rf"|({RAW_TEXT_TAGS})(?=[\s/>]).*?(?:</\1(?=[\s/>])[^>]*>|\Z)"
-    rf"|(/?)([a-z][^\s/>]*+)({_INSIDE_TAG})(?:(>)|\Z)"
-    r"|[!?/][^>]*>?)",
-    re.DOTALL | re.IGNORECASE | re.ASCII,
+    r"""<(?:
+        !--(?:-?>|.*?(?:--!?>|\Z))                               # a comment
+      | (script|style)(?=[\s/>]).*?(?:</\1(?=[\s/>])[^>]*>|\Z)   # a script or style, whole
+      | (/?)([a-z][^\s/>]*+)                                     # a tag: its slash and name,
+        ((?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?+)*+)           # its attributes
+        (?:(>)|\Z)                                               # and its end
+      | [!?/][^>]*>?                                             # a doctype or other debris
+    )""",
+    re.VERBOSE | re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _ENTITY = re.compile(r"&(#?[0-9A-Za-z]+[;=]?)")
+_OVERLONG_ENTITY = re.compile(r"&#[0-9]{100,};?")
 
 # The parts of an eBay result by tag and class, and of an Etsy result by tag and test id.
 EBAY_PARTS = {
@@ -64,7 +68,7 @@ class _Element:
         self.parts: dict[str, _Element] = {}
 
     def text(self, body: str) -> str:
-        return unescape(_MARKUP.sub("", body[self.start : self.end]))
+        return _decode(_MARKUP.sub("", body[self.start : self.end]))
 
     def introduce_to(self, ancestors: list[_Element]) -> None:
         """Become a part of every ancestor that has none of this role yet."""
@@ -77,9 +81,14 @@ class _Element:
                     role = "link"
 
 
+def _decode(text: str) -> str:
+    """Decode entities. A number of thousands of digits would make ``unescape`` raise."""
+    return unescape(_OVERLONG_ENTITY.sub("\N{REPLACEMENT CHARACTER}", text))
+
+
 def _attribute_entity(found: re.Match[str]) -> str:
     """Decode an entity, but leave a URL parameter such as '&copy=2' or '&region' alone."""
-    return unescape(found[0]) if found[1].startswith("#") or found[1] in html5 else found[0]
+    return _decode(found[0]) if found[1].startswith("#") or found[1] in html5 else found[0]
 
 
 def _attribute(attributes: str, wanted: str) -> str | None:

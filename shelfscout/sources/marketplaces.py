@@ -45,7 +45,7 @@ def _page_cards(limit: int | None) -> Column:
         found = [list(readers[platform](body.as_py(), url, limit)) for platform, url, body in pages]
         return pa.array(found, arrow_type)
 
-    return read_cards("platform", "url", "body")
+    return read_cards("platform", F.make_valid_utf8("url"), F.make_valid_utf8("body"))
 
 
 def extract_search_listings(pages: DataFrame, limit: int | None = CARDS_PER_PAGE) -> DataFrame:

@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from shelfscout.sources.marketplaces import extract_listings
 from tests.support import plain_parsing as plain
 from tests.support.compare import assert_same_rows
 
@@ -34,6 +35,30 @@ def test_extractor(data, platform):
     assert_same_rows(data.result(EXTRACTORS[platform]), expected)
 
 
+def test_hostile_pages_stop_nothing_else(spark):
+    # These pages are made up for the test, and broken on purpose.
+    card = "<div class=s-item__wrapper><span class=s-item__price>5</span><h3 class=s-item__title>"
+    feed = '{"products": [{"title": "%s", "variants": [{"price": %s}]}, {"title": "Kept"}]}'
+    pages = [
+        ("eBay", card.encode() + b"Caf\xe9"),
+        ("eBay", f"{card}Mug&#{'9' * 5000};".encode()),
+        ("Shopify", b'{"products": ' + b"[" * 50_000),
+        ("Shopify", (feed % ("Huge", "1e999999999")).encode()),
+        ("Shopify", (feed % ("Tiny", "1e-999999999")).encode()),
+    ]
+    stored = spark.createDataFrame(pages, "platform STRING, bytes BINARY").selectExpr(
+        "xxhash64(bytes) AS page_id", "platform", "'' AS url", "200 AS status_code", "string(bytes) AS body"
+    )
+    titles = sorted(row.title for row in extract_listings(stored).collect())
+    assert titles == [
+        "Caf\N{REPLACEMENT CHARACTER}",
+        "Kept",
+        "Kept",
+        "Mug\N{REPLACEMENT CHARACTER}",
+        "Tiny",
+    ]
+
+
 def test_union_fills_what_a_platform_lacks_with_nulls(data):
     nulls = dict.fromkeys(("sales_count", "rating", "description", "tags"))
     expected = [

@@ -79,6 +79,13 @@ def test_keyword_phrases_run_on_past_other_headings(check):
     check(replies.keyword_phrases("text", "long-tail"), {reply: ["best mug for tea"], None: []})
 
 
+def test_very_long_replies_are_read_to_their_end(check):
+    # These model replies are made up for the test.
+    filler = "1, 2; é\n" * 100_000
+    check(replies.reply_score("text"), {f"{filler}8/10": 8})
+    check(replies.keyword_phrases("text", "primary"), {f"primary\n{filler}mug": ["mug"]})
+
+
 def test_profit_score(check):
     cases = {
         ("eBay", "200.00", 0): 7,
