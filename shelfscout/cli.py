@@ -158,6 +158,8 @@ def _merge_updates(warehouse: Warehouse, args: Namespace) -> None:
 def _keywords(warehouse: Warehouse, args: Namespace) -> None:
     """Find every product's keywords and merge the primary ones into the tracked keywords."""
     replies = _replies(warehouse, args)
+    if replies is no_replies:
+        raise SystemExit("Keywords come from a model. Give --model or --replies.")
     analysis.analyze_keywords(warehouse, replies)
     analysis.refresh_keywords(warehouse, replies, args.as_of)
 

@@ -60,6 +60,8 @@ def stream_research(
         now = clock()
         listings = checkpointed(collect_pages(batch))
         changes, inserted = storage_changes(warehouse, listings, PAGE_LISTINGS, moment(now))
+        if warehouse.has("page_discoveries") and inserted.isEmpty():
+            return changes
         catalogue = as_table(inserted, "products").union(warehouse.table("products"))
         probes = inserted.select(*scoring.SCORING_INPUTS, *PAGE_LISTINGS.arrival)
         scored = checkpointed(

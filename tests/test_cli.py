@@ -1,10 +1,13 @@
 """The command line, from an empty warehouse to a finished run."""
 
+import re
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
 from shelfscout.cli import build_parser, main
+from shelfscout.queries.index import all_queries
 from tests.support.tables import frame, rows_of
 
 
@@ -13,6 +16,11 @@ def test_times_with_a_zone_are_read_as_utc():
     assert args.as_of == datetime(2024, 1, 31, 12)
 
 
+def test_documentation_lists_every_query():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"^\| `(\w+)` \|", listing, re.MULTILINE)) == all_queries().keys()
+
+
 def test_commands_work_on_one_warehouse(spark, awkward, warehouse, tmp_path, capsys):
     def run(*arguments):
         main([*arguments, "--warehouse", warehouse.root])
@@ -39,3 +47,5 @@ def test_commands_work_on_one_warehouse(spark, awkward, warehouse, tmp_path, cap
 
     with pytest.raises(SystemExit, match="either --plan or"):
         run("collect", *pages, "--plan", "daily", "--keywords", "mug")
+    with pytest.raises(SystemExit, match="come from a model"):
+        run("keywords")

@@ -47,7 +47,11 @@ def test_hostile_pages_stop_nothing_else(spark):
         ("Shopify", (feed % ("Tiny", "1e-999999999")).encode()),
     ]
     stored = spark.createDataFrame(pages, "platform STRING, bytes BINARY").selectExpr(
-        "xxhash64(bytes) AS page_id", "platform", "'' AS url", "200 AS status_code", "string(bytes) AS body"
+        "xxhash64(bytes) AS page_id",
+        "platform",
+        "'' AS url",
+        "200 AS status_code",
+        "string(bytes) AS body",
     )
     titles = sorted(row.title for row in extract_listings(stored).collect())
     assert titles == [

@@ -89,6 +89,17 @@ def test_an_offer_is_stored_and_a_bad_listing_quarantined_only_once(deliver, war
     assert _stored(warehouse, "rejected_listings", "reject_reason") == [("null_platform",)]
 
 
+def test_a_page_that_comes_again_adds_no_product_and_no_analysis(deliver, warehouse):
+    # This store feed is made up for the test.
+    body = '{"products": [{"title": "Mug"}, {"title": null}]}'
+    page = {"page_id": 1, "platform": "Shopify", "page_rank": 1, "status_code": 200, "body": body}
+    for _ in range(2):
+        deliver(catalogue.stream_research, raw_pages=[page])
+        assert _stored(warehouse, "products", "id", "title") == [(1, "Mug")]
+        assert _stored(warehouse, "product_metrics", "product_id", "trend_score") == [(1, 5)]
+        assert _stored(warehouse, "rejected_page_listings", "reject_reason") == [("null_title",)]
+
+
 def test_price_drops_span_batches_and_ignore_repeats(deliver, warehouse, monkeypatch):
     monkeypatch.setattr(sightings, "BATCHES_PER_PRUNING", 2)
     seen = [
