@@ -16,7 +16,6 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfscout.functions.times import event_time
 from shelfscout.operators.alerts import ALERT_FIELDS, high_scores
 from shelfscout.rules import ALERT_WINDOW
-from shelfscout.session import session_settings
 from shelfscout.sources.warehouse import Append, Warehouse
 from shelfscout.streaming.sink import commit_batches
 
@@ -67,12 +66,8 @@ def stream_alerts(
         .where(f"scored >= added AND scored <= added + INTERVAL {_duration(ALERT_WINDOW)}")
         .select("analyzed_at", "product_id", "metric_id", *ALERT_FIELDS)
     )
-    # An inner join emits nothing without new rows, so idle batches would only cost commits.
-    no_idle_batches = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-    with session_settings(warehouse.spark, no_idle_batches):
-        return commit_batches(
-            alerts, warehouse, "alerts", _appending_to("live_alert_outbox"), interval=interval
-        )
+    to_outbox = _appending_to("live_alert_outbox")
+    return commit_batches(alerts, warehouse, "alerts", to_outbox, interval=interval)
 
 
 def stream_unscored_products(
@@ -125,6 +120,7 @@ def stream_unscored_products(
         .where("(last_early_score >= added_at OR first_late_score <= deadline) IS NOT TRUE")
         .selectExpr("product_id", "platform", "added_at AS created_at", "deadline")
     )
+    to_queue = _appending_to("unscored_queue")
     return commit_batches(
-        overdue, warehouse, "unscored_products", _appending_to("unscored_queue"), interval=interval
+        overdue, warehouse, "unscored_products", to_queue, interval=interval, idle_batches=True
     )

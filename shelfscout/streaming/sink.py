@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -19,6 +20,9 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A stream copies the session's settings as it starts, so starts must not overlap.
+_STARTING = threading.Lock()
+
 
 def commit_batches(
     stream: DataFrame,
@@ -27,12 +31,14 @@ def commit_batches(
     changes_for: Callable[[DataFrame], Sequence[Change]],
     output_mode: str = "append",
     interval: str | None = None,
+    idle_batches: bool = False,
 ) -> StreamingQuery:
     """Start a stream that commits ``changes_for(batch)`` together with the batch's number.
 
     A batch that Spark runs again after a crash is recognised by its number and skipped. The
     checkpoint lives in the warehouse, so the two cannot drift apart. Without an ``interval``, such
-    as '1 minute', the stream stops when it has caught up.
+    as '1 minute', the stream stops when it has caught up. ``idle_batches`` is for streams that
+    emit rows when the watermark moves, even without new input.
     """
 
     def commit(batch: DataFrame, batch_number: int) -> None:
@@ -48,8 +54,10 @@ def commit_batches(
 
     spark = warehouse.spark
     settings = {key: spark.conf.get(key, default) for key, default in STATE_DEFAULTS.items()}
+    settings[SHUFFLE_PARTITIONS] = str(shuffle_partitions(spark))
+    settings["spark.sql.streaming.noDataMicroBatches.enabled"] = str(idle_batches).lower()
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with session_settings(spark, {**settings, SHUFFLE_PARTITIONS: str(shuffle_partitions(spark))}):
+    with _STARTING, session_settings(spark, settings):
         return (
             stream.writeStream.outputMode(output_mode)
             .option("checkpointLocation", f"{warehouse.root}/checkpoints/{job}")
