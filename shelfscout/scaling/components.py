@@ -9,6 +9,7 @@ gathers a node's neighbours, so a hub with a third of all links is no bottleneck
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import count
 
@@ -84,15 +85,17 @@ def connected_components(links: DataFrame, chunk_size: int = LINKS_PER_CHUNK) ->
     passes = []
     for seed in count():
         links = _stored_links(links)
-        if links.isEmpty():
+        # Full chunks contract the most, and links that fit into one need no further pass.
+        chunks = max(1, math.ceil(links.count() / chunk_size))
+        leaders = written(_leaders(links.coalesce(chunks), seed, chunk_size))
+        if chunks == 1:
             break
-        leaders = written(_leaders(links, seed, chunk_size))
         passes.append(leaders)
         for end in ("one", "other"):
             joined = lookup(links, leaders.withColumnRenamed("node", end), [end], "inner")
             links = joined.withColumn(end, F.col("leader")).drop("leader")
 
-    components = links.selectExpr("one AS node", "other AS component").limit(0)
+    components = leaders.withColumnRenamed("leader", "component")
     for leaders in reversed(passes):
         later = components.withColumnRenamed("node", "leader")
         components = lookup(leaders, later, ["leader"]).selectExpr(
