@@ -74,7 +74,7 @@ def load_vocabulary(path: str) -> Vocabulary:
         or not splitter.get("use_regex", True)
         or any(map(model.get, options))
         or any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
-        or any(regex.search(r"[\s.,]|^\p{L}+$", token) for token in special_ids)
+        or not all(regex.fullmatch(r"[<\[][^\s.,]+", token) for token in special_ids)
     ):
         raise ValueError(f"{path} is no plain byte-level BPE vocabulary.")
 

@@ -17,8 +17,12 @@ MEMORY_BYTES = 64 << 20
 
 ID_LISTS = pa.large_list(pa.uint32())
 
-# The first bytes of the UTF-8 forms of all white space and control characters.
-_BLANK_LEAD_BYTES = {*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3}
+# The bytes that can start a word, but neither white space nor a special token.
+_WORD_LEAD_BYTES = {
+    *(string.ascii_letters + string.digits).encode(),
+    *range(0xC3, 0xE1),
+    *range(0xE4, 0xF5),
+}
 
 Encoder = Callable[[list[str]], list[list[int]]]
 
@@ -41,7 +45,7 @@ def cut_into_pieces(texts: pa.Array) -> pa.LargeListArray:
     The usual word patterns always split there, whatever comes before or after.
     """
     data, offsets = arrays.byte_view(texts)
-    opens_word = _pairs_of(b" \n", set(range(256)) - _BLANK_LEAD_BYTES)
+    opens_word = _pairs_of(b" \n", _WORD_LEAD_BYTES)
     closes_word = _pairs_of(string.ascii_letters.encode(), b".,")
     kinds = (opens_word + 2 * closes_word).take(data[:-1].astype(np.uint16) << 8 | data[1:])
     is_cut = np.zeros(len(data) + 1, bool)

@@ -46,7 +46,8 @@ def _text_encoder(tokenizer: Tokenizer, memory: dict) -> Callable[[pa.Array], pa
     def encode(texts: list[str]) -> list[list[int]]:
         return [found.ids for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    probes = [_PROBE, *(f"a {token} b" for token in tokenizer.get_added_tokens_decoder().values())]
+    added = tokenizer.get_added_tokens_decoder().values()
+    probes = [_PROBE, *(f"a {token} b\n\n{token}" for token in added)]
     for fold in (_fold_words, None):
         if pieces.encode_by_piece(pa.array(probes), encode, {}, fold).to_pylist() == encode(probes):
             return partial(pieces.encode_by_piece, encode=encode, memory=memory, fold=fold)
