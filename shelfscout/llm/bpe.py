@@ -10,7 +10,7 @@ import json
 import sys
 import unicodedata
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, partial
 from heapq import heapify, heappop, heappush
 from pathlib import Path
 from typing import TypedDict
@@ -18,7 +18,8 @@ from typing import TypedDict
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -30,6 +31,9 @@ WORD_PATTERN = r"(?V1)'s|'t|'re|'ve|'m|'ll|'d| ?{L}+| ?{N}+| ?[^\s{L}{N}]+|\s+(?
 # The bytes that a vocabulary file spells as themselves. The others take the characters from 256.
 PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
+ENCODED = "doc_id BIGINT, n_tokens BIGINT, token_ids BINARY"
+
+_DECODED_BYTES = 1 << 20
 _GONE = -1
 
 
@@ -147,53 +151,68 @@ def _piece_encoder(vocabulary: Vocabulary) -> pieces.Encoder:
     return lambda texts: list(map(encode, texts))
 
 
-def _in_slices(values: pa.Array) -> Iterator[pa.Array]:
-    batch = pa.record_batch({"value": values})
-    return (part["value"] for part in arrays.slices_by_size([batch], "value", pieces.BATCH_BYTES))
+def _token_table(vocabulary: Vocabulary) -> pa.Array:
+    """The bytes of every id, followed by none for the ids beyond them."""
+    return pa.array([*vocabulary["tokens"], b""], pa.large_binary())
+
+
+def _decoded(packed: pa.Array, tokens: pa.Array) -> pa.Array:
+    data, offsets = arrays.byte_view(packed)
+    joined, ends = arrays.byte_view(tokens.take(np.minimum(data.view("<u4"), len(tokens) - 1)))
+    texts = np.split(joined, ends[offsets[1:-1] // 4])
+    return pa.array([str(text.data, "utf-8", "replace") for text in texts])
+
+
+def _encode_batches(
+    shared: Broadcast, round_trip: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    vocabulary, memory = shared.value
+    encoder, tokens = _piece_encoder(vocabulary), _token_table(vocabulary)
+    for batch in arrays.slices_by_size(batches, "text", pieces.BATCH_BYTES):
+        ids = pieces.encode_by_piece(batch["text"], encoder, memory)
+        encoded = pa.record_batch(
+            {
+                "doc_id": batch["doc_id"],
+                "n_tokens": ids.value_lengths(),
+                "token_ids": pieces.packed_ids(ids.values.to_numpy(), ids.offsets.to_numpy()),
+            }
+        )
+        for part in arrays.slices_by_size([encoded], "token_ids", _DECODED_BYTES):
+            if round_trip:
+                part = part.append_column("decoded", _decoded(part["token_ids"], tokens))
+            yield part
+
+
+def _decode_batches(
+    shared: Broadcast, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    tokens = _token_table(shared.value[0])
+    for batch in arrays.slices_by_size(batches, "token_ids", _DECODED_BYTES):
+        yield batch.select(["doc_id"]).append_column("text", _decoded(batch["token_ids"], tokens))
 
 
 class ByteLevelBpe:
-    """Column functions that encode and decode with one vocabulary file."""
+    """Encodes and decodes tables with one vocabulary file. Every row counts, repeated or not."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._shared = spark.sparkContext.broadcast((load_vocabulary(path), {}))
 
-    def encode(self, text: Column) -> Column:
-        """The packed ids of a text; none for null. A special token in the text gets its id."""
-        shared = self._shared
-
-        @F.arrow_udf("binary")
-        def encode(texts: pa.Array) -> pa.Array:
-            vocabulary, memory = shared.value
-            encoder, parts = _piece_encoder(vocabulary), [pa.array([], pa.binary())]
-            for part in _in_slices(texts):
-                ids = pieces.encode_by_piece(part, encoder, memory)
-                parts.append(pieces.packed_ids(ids.values.to_numpy(), ids.offsets.to_numpy()))
-            return pa.concat_arrays(parts)
-
-        # Spark would otherwise encode the text again for each expression that uses the ids.
-        return encode.asNondeterministic()(F.coalesce(text, F.lit("")))
-
-    def decode(self, token_ids: Column) -> Column:
-        """The text of packed ids. Unknown ids are skipped, and broken UTF-8 becomes U+FFFD."""
-        shared = self._shared
-
-        @F.arrow_udf("string")
-        def decode(packed: pa.Array) -> pa.Array:
-            tokens = pa.array([*shared.value[0]["tokens"], b""], pa.large_binary())
-            parts = [pa.array([], pa.string())]
-            for part in _in_slices(packed):
-                data, offsets = arrays.byte_view(part)
-                ids = np.minimum(data.view("<u4"), len(tokens) - 1)
-                joined, ends = arrays.byte_view(tokens.take(ids))
-                texts = np.split(joined, ends[offsets[1:-1] // 4])
-                parts.append(pa.array([str(text.data, "utf-8", "replace") for text in texts]))
-            return pa.concat_arrays(parts)
-
-        return decode(F.coalesce(token_ids, F.lit(b"")))
-
-
-def encode_documents(docs: DataFrame, tokenizer: ByteLevelBpe) -> DataFrame:
-    """``doc_id``, ``n_tokens`` and the packed ``token_ids`` of every row, repeated or not."""
-    encoded = docs.select(corpus.doc_id(), tokenizer.encode(corpus.text()).alias("token_ids"))
-    return encoded.selectExpr("doc_id", "length(token_ids) DIV 4 AS n_tokens", "token_ids")
+    def encode(self, docs: DataFrame, round_trip: bool = False) -> DataFrame:
+        """``doc_id``, ``n_tokens`` and the packed ``token_ids`` of every row.
+
+        A special token in a text gets its id. With ``round_trip``, the same pass also gives the
+        ``decoded`` text of the ids.
+        """
+        columns = f"{ENCODED}, decoded STRING" if round_trip else ENCODED
+        texts = docs.select(corpus.doc_id(), corpus.text())
+        return texts.mapInArrow(partial(_encode_batches, self._shared, round_trip), columns)
+
+    def decode(self, encoded: DataFrame) -> DataFrame:
+        """The ``doc_id`` and ``text`` of rows with ``token_ids``.
+
+        Null ids give an empty text, unknown ones are skipped, and broken UTF-8 becomes U+FFFD.
+        """
+        ids = F.coalesce("token_ids", F.lit(b"")).alias("token_ids")
+        return encoded.select(corpus.doc_id(), ids).mapInArrow(
+            partial(_decode_batches, self._shared), "doc_id BIGINT, text STRING"
+        )

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscout.llm import corpus
-from shelfscout.llm.bpe import ByteLevelBpe, encode_documents
+from shelfscout.llm.bpe import ByteLevelBpe
 from shelfscout.llm.decontamination import contamination
 from shelfscout.llm.exact_dedup import exact_duplicates
 from shelfscout.llm.language_id import identify_languages, train_language_model
@@ -68,11 +68,11 @@ def substring_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode each document with byte-level BPE and decode it again."""
     tokenizer = ByteLevelBpe(spark, tokenizer_file(BYTE_VOCABULARY))
-    return encode_documents(_documents(spark, sf_dir), tokenizer).select(
+    return tokenizer.encode(_documents(spark, sf_dir), round_trip=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode(F.col("token_ids")), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -11,11 +11,10 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from shelfscout.llm import queries
-from shelfscout.llm.bpe import ByteLevelBpe, encode_documents, load_vocabulary
+from shelfscout.llm.bpe import ByteLevelBpe, load_vocabulary
 from shelfscout.llm.grammar import compress
 from shelfscout.llm.pieces import tokenizer_file
 from shelfscout.llm.shard_format import ShardReader, encode_shard
@@ -54,22 +53,22 @@ def awkward_rows():
 
 def test_encoding_and_decoding_awkward_texts(spark):
     rows, tokenizer = awkward_rows(), ByteLevelBpe(spark, tokenizer_file(queries.BYTE_VOCABULARY))
-    result = encode_documents(documents(spark, rows), tokenizer)
+    result = tokenizer.encode(documents(spark, rows), round_trip=True)
     expected = [
         (doc_id, len(ids), packed(ids), text or "")
         for (doc_id, text), ids in zip(rows, ids_of(library(queries.BYTE_VOCABULARY), rows))
     ]
-    assert bag(result.withColumn("back", tokenizer.decode(F.col("token_ids")))) == bag(expected)
-    assert encode_documents(documents(spark, []), tokenizer).collect() == []
+    assert bag(result) == bag(expected)
+    assert tokenizer.encode(documents(spark, [])).collect() == []
 
 
 def test_decoding_ids_that_are_no_text(spark):
     rng = random.Random(1)
     sequences = [[*rng.choices(range(256), k=6), 50256, 99999] for _ in range(200)]
     tokenizer = ByteLevelBpe(spark, tokenizer_file(queries.BYTE_VOCABULARY))
-    table = spark.createDataFrame(pa.table({"ids": list(map(packed, sequences))}))
+    table = pa.table({"doc_id": range(201), "token_ids": [*map(packed, sequences), None]})
     expected = library(queries.BYTE_VOCABULARY).decode_batch(sequences, skip_special_tokens=False)
-    assert [text for (text,) in table.select(tokenizer.decode(F.col("ids"))).collect()] == expected
+    assert bag(tokenizer.decode(spark.createDataFrame(table))) == bag(enumerate([*expected, ""]))
 
 
 def test_other_kinds_of_vocabulary_are_refused():
