@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscout.llm.bpe import ByteLevelBpe, encode_documents
+from shelfscout.llm.bpe import ByteLevelBpe
 from shelfscout.llm.decontamination import drop_contaminated
 from shelfscout.llm.language_id import keep_identified, train_language_model
 from shelfscout.llm.line_dedup import drop_repeated_lines
@@ -47,8 +47,8 @@ def remove_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document's token ids, and the digest of the text that they decode to."""
     tokenizer = ByteLevelBpe(spark, tokenizer_file(BYTE_VOCABULARY))
-    decoded = tokenizer.decode(F.col("token_ids"))
-    return encode_documents(docs, tokenizer).withColumn("decoded_sha256", F.sha2(decoded, 256))
+    encoded = tokenizer.encode(docs, round_trip=True)
+    return encoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
 STAGES = [
