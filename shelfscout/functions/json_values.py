@@ -14,13 +14,20 @@ def with_json_object(rows: DataFrame, text: str, fields: str, name: str) -> Data
     """Add the struct column ``name``, read from ``text``; null unless that is one JSON object.
 
     Spark ignores whatever follows the first JSON value, so the text is read as the first of two
-    array elements, where anything trailing breaks the array. A key that is repeated inside a
-    VARIANT takes its last value; Spark offers that only as a session setting.
+    array elements. The second holds the text's own hash, which a text that closes the array early
+    cannot supply. A key that is repeated inside a VARIANT takes its last value; Spark offers that
+    only as a session setting, which it reads when the plan runs.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    enclosed = F.concat(F.lit("["), text, F.lit(",null]"))
-    pair = rows.withColumn(name, F.from_json(enclosed, f"ARRAY<STRUCT<{fields}>>", _STRICT_JSON))
-    return pair.withColumn(name, F.when(F.size(name) == 2, F.get(name, 0)))
+    enclosed = F.concat(F.lit("["), text, F.lit(',{"_seal":"'), "_seal", F.lit('"}]'))
+    pair = F.from_json(enclosed, f"ARRAY<STRUCT<{fields}, _seal STRING>>", _STRICT_JSON)
+    is_sealed = (F.size(name) == 2) & (F.get(name, 1)["_seal"] == F.col("_seal"))
+    return (
+        rows.withColumn("_seal", F.md5(text))
+        .withColumn(name, pair)
+        .withColumn(name, F.when(is_sealed, F.get(name, 0)))
+        .drop("_seal")
+    )
 
 
 def is_string(value: Column) -> Column:

@@ -13,7 +13,7 @@ from shelfscout.rules import HIGHEST_SCORE, LOWEST_SCORE, NEUTRAL_SCORE
 
 # The wordings in which a reply states a number, in order of precedence.
 NUMBER = r"([0-9]+(?:\.[0-9]+)?)"
-OUT_OF_TEN = rf"{NUMBER}[/\s]*(?:out of |/)?\s*10"
+OUT_OF_TEN = rf"(?<![0-9]){NUMBER}[/\s]*+(?:out of \s*+)?10"
 SCORE_PATTERNS = (rf"score[:\s]+{NUMBER}", OUT_OF_TEN, rf"rating[:\s]+{NUMBER}")
 VALUE_PATTERNS = (rf"commercial value[:\s]+{NUMBER}", rf"value[:\s]+{NUMBER}", OUT_OF_TEN)
 

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _EPOCH = datetime(1970, 1, 1)
 
+# Watermarks start in 1970 and call every earlier time late. Whole days keep the clock hours.
+_EVENT_TIME_SHIFT = timedelta(days=3_000_000)
+
 
 def utc_now() -> datetime:
     """The current UTC time without a zone, as the tables store times."""
@@ -37,5 +40,6 @@ def week_start(time: Column) -> Column:
 
 
 def event_time(time: Column) -> Column:
-    """A zoneless time read as UTC, in the zoned type that watermarks require."""
-    return F.timestamp_seconds((time - moment(_EPOCH)).cast("decimal(18,6)"))
+    """A zoneless time in the zoned type that watermarks require, moved far past 1970."""
+    seconds = (time - moment(_EPOCH) + F.lit(_EVENT_TIME_SHIFT)).cast("decimal(18,6)")
+    return F.timestamp_seconds(seconds)

@@ -23,7 +23,7 @@ ALERT_FIELDS = ("title", "platform", "opportunity_score", "ai_recommendation")
 
 
 def high_scores(metrics: DataFrame) -> DataFrame:
-    """The analyses that score high enough for an alert. The input may be a stream."""
+    """The analyses that score high enough for an alert."""
     return metrics.where(F.col("opportunity_score") >= ALERT_SCORE).selectExpr(
         "id AS metric_id",
         "product_id",

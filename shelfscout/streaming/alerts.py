@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfscout.functions.times import event_time
-from shelfscout.operators.alerts import ALERT_FIELDS, high_scores
-from shelfscout.rules import ALERT_WINDOW
+from shelfscout.operators.alerts import ALERT_FIELDS
+from shelfscout.rules import ALERT_SCORE, ALERT_WINDOW
+from shelfscout.scaling.skew import keep_where
 from shelfscout.sources.warehouse import Append, Warehouse
 from shelfscout.streaming.sink import commit_batches
 
@@ -54,12 +55,16 @@ def stream_alerts(
         )
         .withWatermark("added", _duration(lateness))
     )
+    # Every analysis moves the watermark, or state would grow for as long as none scores high.
+    timed = (
+        metrics.where("created_at IS NOT NULL")
+        .withColumn("scored", event_time(F.col("created_at")))
+        .withWatermark("scored", _duration(lateness))
+    )
     scored = (
-        high_scores(metrics)
-        .where("analyzed_at IS NOT NULL")
+        keep_where(timed, f"opportunity_score >= {ALERT_SCORE}")
+        .withColumnsRenamed({"id": "metric_id", "created_at": "analyzed_at"})
         .withColumn("salt", F.pmod(F.hash("metric_id"), F.lit(salts)))
-        .withColumn("scored", event_time(F.col("analyzed_at")))
-        .withWatermark("scored", _duration(lateness))
     )
     alerts = (
         scored.join(added, ["product_id", "salt"])

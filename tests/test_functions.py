@@ -1,13 +1,15 @@
 """Hand-worked cases on both sides of every threshold and pattern."""
 
+import random
 import sys
 from dataclasses import replace
 from decimal import Decimal
+from time import monotonic
 
 import pytest
 from pyspark.sql import functions as F
 
-from shelfscout.functions import numbers, replies, scores, text, times
+from shelfscout.functions import json_values, numbers, replies, scores, text, times
 from shelfscout.rules import DEFAULT_RULES, SearchPlan
 
 
@@ -136,7 +138,9 @@ def test_opportunity_tier(check):
 
 def test_times_in_the_hour_that_the_session_time_zone_skips(check):
     time, skipped = F.col("text").cast("timestamp_ntz"), "2023-03-12 02:30:00.000001"
-    check(F.unix_micros(times.event_time(time)), {skipped: 1678588200_000001})
+    epoch = times.event_time(F.lit("1970-01-01").cast("timestamp_ntz"))
+    since_epoch = F.unix_micros(times.event_time(time)) - F.unix_micros(epoch)
+    check(since_epoch, {skipped: 1678588200_000001})
     check(times.hour_start(time).cast("string"), {skipped: "2023-03-12 02:00:00"})
     check(times.week_start(time).cast("string"), {skipped: "2023-03-06"})
 
@@ -145,3 +149,29 @@ def test_search_plan_from_comma_separated_text():
     assert SearchPlan.parse() == SearchPlan(("trending products",), ())
     assert SearchPlan.parse().labels == ("",)
     assert SearchPlan.parse("mug, tea pot,", "Home") == SearchPlan(("mug", "tea pot"), ("Home",))
+
+
+def test_out_of_ten_reads_like_the_plain_pattern_but_in_linear_time(spark, check):
+    rng, parts = random.Random(0), ["1", "0", "10", "7", ".", "/", " ", "\n", "out of ", "x"]
+    texts = [("".join(rng.choices(parts, k=8)),) for _ in range(20_000)]
+    plain = text.first_match("text", r"([0-9]+(?:\.[0-9]+)?)[/\s]*(?:out of |/)?\s*10")
+    differs = ~plain.eqNullSafe(text.first_match("text", replies.OUT_OF_TEN))
+    assert spark.createDataFrame(texts, "text STRING").where(differs).collect() == []
+
+    started = monotonic()
+    check(replies.reply_score("text"), {"7" + "\n" * 200_000: 5, "7" * 200_000: 5})
+    assert monotonic() - started < 20
+
+
+def test_only_a_single_json_object_is_read(spark):
+    cases = {
+        ' {"a": "x"} ': "x",
+        '{"a": "x", "_seal": [1]}': "x",
+        '{"a": "x"},{"a": "y"}]': None,
+        '{"a": "x"},{}] not json': None,
+        '{"a": "x"},null]': None,
+        '{"a": "x"} junk': None,
+    }
+    lines = spark.createDataFrame([(line,) for line in cases], "text STRING")
+    records = json_values.with_json_object(lines, "text", "a STRING", "record")
+    assert dict(records.select("text", "record.a").collect()) == cases
