@@ -1,33 +1,38 @@
 """Predicting a product's category, going price and chance of winning from its listing.
 
-All three are linear MLlib models over a bag of tokens. A fifth of the labelled products, chosen
-by id, is held out to measure quality and never influences a prediction.
+All three are linear models over a bag of tokens, and use every token and every label. A fifth of
+the labelled products, chosen by id, is held out to measure quality and never influences a
+prediction.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from typing import Generic, TypeVar
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import CountVectorizer, StringIndexer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfscout.functions.text import distinct_words, fold
 from shelfscout.operators.history import latest_analyses
 from shelfscout.operators.reports import is_winner
 from shelfscout.operators.scoring import profit_potential
+from shelfscout.scaling.scratch import checkpointed
+from shelfscout.scaling.skew import lookup
 
-# These two bound a model's size, and with it what is broadcast to the executors.
-VOCABULARY_SIZE = 50_000
-MAX_CATEGORIES = 256
+Model = TypeVar("Model", DataFrame, PipelineModel)
 
-# A category smaller than this share of the largest is a stray label, and is never predicted.
-MIN_CATEGORY_SHARE = 0.001
+# Tokens share this many regression weights, which bounds what is broadcast to the executors.
+HASHED_FEATURES = 1 << 16
+
+# The count that naive Bayes adds to every token in every category.
+SMOOTHING = 0.1
 
 # Probabilities are rounded, because their last digits depend on the order in which tasks finish.
 DECIMALS = 6
@@ -58,7 +63,7 @@ def _examples(rows: DataFrame, target: str, tokens: Column, *kept: str) -> DataF
     )
 
 
-class Predictor(ABC):
+class Predictor(ABC, Generic[Model]):
     """One thing to predict: how its examples look, how it is learned and how it is judged."""
 
     name: str
@@ -69,7 +74,7 @@ class Predictor(ABC):
         """One row per product with ``product_id``, ``split``, ``tokens`` and the known target."""
 
     @abstractmethod
-    def predict(self, model: PipelineModel | None, examples: DataFrame) -> DataFrame:
+    def predict(self, model: Model | None, examples: DataFrame) -> DataFrame:
         """Every example with its prediction, which is null without a model."""
 
     @abstractmethod
@@ -77,62 +82,108 @@ class Predictor(ABC):
         """The ``measure`` over predictions for at least one held-out product."""
 
     @abstractmethod
-    def _learner(self, training: DataFrame) -> tuple[DataFrame, list[Estimator]]:
-        """The training rows as the estimators need them, and the estimators."""
+    def save(self, model: Model, path: str) -> None:
+        """Write a model to a new folder."""
 
-    def train(self, examples: DataFrame) -> PipelineModel | None:
+    @abstractmethod
+    def load(self, spark: SparkSession, path: str) -> Model:
+        """Read a saved model."""
+
+    @abstractmethod
+    def _fit(self, training: DataFrame) -> Model:
+        """Learn from at least one example."""
+
+    def train(self, examples: DataFrame) -> Model | None:
         """Fit a model to the training examples; None if there are none."""
-        training, estimators = self._learner(examples.where("split = 'train'"))
-        size = training.count()
-        if size == 0:
-            return None
-        tokens = CountVectorizer(
-            inputCol="tokens", outputCol="features", vocabSize=VOCABULARY_SIZE, minDF=min(size, 2)
-        )
-        return Pipeline(stages=[tokens, *estimators]).fit(training)
+        training = examples.where("split = 'train'")
+        return None if training.isEmpty() else self._fit(training)
+
+
+class HashedPredictor(Predictor[PipelineModel]):
+    """An MLlib regression on hashed tokens. Give a large catalogue more ``features``."""
 
+    def __init__(self, features: int = HASHED_FEATURES) -> None:
+        self.features = features
 
-class CategoryPredictor(Predictor):
-    """The category that a title suggests, by naive Bayes, which tolerates wrong labels."""
+    def save(self, model: PipelineModel, path: str) -> None:
+        model.save(path)
+
+    def load(self, spark: SparkSession, path: str) -> PipelineModel:
+        return PipelineModel.load(path)
+
+    def _fit_hashed(self, estimator: Estimator, training: DataFrame) -> PipelineModel:
+        tokens = HashingTF(inputCol="tokens", outputCol="features", numFeatures=self.features)
+        return Pipeline(stages=[tokens, estimator]).fit(training)
+
+
+class CategoryPredictor(Predictor[DataFrame]):
+    """The category that a title suggests, by naive Bayes, which tolerates wrong labels.
+
+    The model is a table with one row per token and category that occur together, so neither has
+    a limit. A title is weighed against the categories that know one of its words, and the largest.
+    """
 
     name = "category"
     measure = "accuracy"
 
     def examples(self, products: DataFrame, metrics: DataFrame | None = None) -> DataFrame:
         labelled = products.withColumn("known_category", fold("category"))
-        # The empty token, which every title has, keeps the vocabulary from being empty.
+        # Every title has the empty token, so its count is the size of a category.
         return _examples(labelled, "known_category", F.array_append(distinct_words("title"), ""))
 
-    def _learner(self, training: DataFrame) -> tuple[DataFrame, list[Estimator]]:
-        sizes = training.groupBy("known_category").count()
-        largest = sizes.orderBy(F.desc("count"), "known_category").limit(MAX_CATEGORIES).collect()
-        learnable = F.col("known_category").isin(
-            [name for name, size in largest if size >= MIN_CATEGORY_SHARE * largest[0]["count"]]
+    def _fit(self, training: DataFrame) -> DataFrame:
+        tokens = training.selectExpr("explode(tokens) AS token", "known_category AS category")
+        counts = checkpointed(tokens.groupBy("token", "category").count())
+        vocabulary = counts.select("token").distinct().count()
+        categories = counts.groupBy("category").agg(
+            F.log(F.max("count")).alias("prior"),
+            F.log(SMOOTHING / (F.sum("count") + SMOOTHING * vocabulary)).alias("per_word"),
         )
-        labels = StringIndexer(inputCol="known_category", outputCol="label")
-        return training.where(learnable), [labels, NaiveBayes(smoothing=0.3)]
-
-    def predict(self, model: PipelineModel | None, examples: DataFrame) -> DataFrame:
-        rows = examples.withColumnRenamed("known_category", "known")
-        category, confidence = F.lit(None).cast("string"), F.lit(None).cast("double")
-        if model is not None:
-            tokens, labels, classifier = model.stages
-            rows = classifier.transform(tokens.transform(rows))
-            category = F.lit(labels.labels)[F.col("prediction").cast("int")]
-            confidence = F.round(F.array_max(vector_to_array("probability")), DECIMALS)
-        return rows.select(
-            "product_id",
-            "split",
-            F.col("known").alias("known_category"),
-            category.alias("predicted_category"),
-            confidence.alias("confidence"),
+        words = counts.where("token != ''").select(
+            "token", "category", F.log1p(F.col("count") / SMOOTHING).alias("evidence")
+        )
+        largest = categories.orderBy(F.desc("prior"), "category").limit(1)
+        fallback = largest.selectExpr("'' AS token", "0D AS evidence", "*")
+        return lookup(words, categories, ["category"]).unionByName(fallback)
+
+    def save(self, model: DataFrame, path: str) -> None:
+        model.write.parquet(path)
+
+    def load(self, spark: SparkSession, path: str) -> DataFrame:
+        return spark.read.parquet(path)
+
+    def predict(self, model: DataFrame | None, examples: DataFrame) -> DataFrame:
+        known = examples.select("product_id", "split", "known_category")
+        if model is None:
+            return known.selectExpr(
+                "*", "string(NULL) AS predicted_category", "double(NULL) AS confidence"
+            )
+        tokens = examples.selectExpr("product_id", "explode(tokens) AS token")
+        # Words that no category knows say nothing, and must not count against the large ones.
+        familiar = lookup(tokens, model.select("token").distinct(), ["token"], "left_semi")
+        product = Window.partitionBy("product_id")
+        likelihood = F.expr("first(prior + words * per_word) + sum(evidence)")
+        best = F.min(F.struct(-F.col("score"), "category"))["category"]
+        guesses = (
+            familiar.withColumn("words", F.count("*").over(product) - 1)
+            .transform(lookup, model, ["token"])
+            .repartition("product_id")
+            .groupBy("product_id", "category")
+            .agg(F.round(likelihood, DECIMALS).alias("score"))
+            .withColumn("odds", F.exp(F.col("score") - F.max("score").over(product)))
+            .groupBy("product_id")
+            .agg(
+                best.alias("predicted_category"),
+                F.round(1 / F.sum("odds"), DECIMALS).alias("confidence"),
+            )
         )
+        return known.join(guesses, "product_id")
 
     def quality(self, held_out: DataFrame) -> float | None:
         return held_out.selectExpr("avg(int(predicted_category = known_category))").first()[0]
 
 
-class PricePredictor(Predictor):
+class PricePredictor(HashedPredictor):
     """The going price of dollar-priced goods, by ridge regression on its logarithm."""
 
     name = "price"
@@ -143,11 +194,11 @@ class PricePredictor(Predictor):
         priced = products.where("upper(currency) = 'USD'").withColumn("label", F.log("price"))
         return _examples(priced, "label", F.concat(distinct_words("title"), context), "price")
 
-    def _learner(self, training: DataFrame) -> tuple[DataFrame, list[Estimator]]:
+    def _fit(self, training: DataFrame) -> PipelineModel:
         ridge = LinearRegression(
             solver="l-bfgs", regParam=0.0005, standardization=False, maxIter=30, tol=1e-4
         )
-        return training, [ridge]
+        return self._fit_hashed(ridge, training)
 
     def predict(self, model: PipelineModel | None, examples: DataFrame) -> DataFrame:
         expected = F.lit(None).cast("double")
@@ -161,7 +212,7 @@ class PricePredictor(Predictor):
         return held_out.selectExpr("avg(abs(ln(expected_price) - ln(price)))").first()[0]
 
 
-class WinnerPredictor(Predictor):
+class WinnerPredictor(HashedPredictor):
     """The chance that a product's analysis wins, by logistic regression on listing data alone."""
 
     name = "winner"
@@ -183,11 +234,11 @@ class WinnerPredictor(Predictor):
         labelled = profit_potential(products).join(outcomes, "id", "left")
         return _examples(labelled, "is_winner", tokens)
 
-    def _learner(self, training: DataFrame) -> tuple[DataFrame, list[Estimator]]:
+    def _fit(self, training: DataFrame) -> PipelineModel:
         logistic = LogisticRegression(
             family="binomial", regParam=0.003, standardization=False, maxIter=30, tol=1e-4
         )
-        return training.withColumn("label", F.col("is_winner").cast("double")), [logistic]
+        return self._fit_hashed(logistic, training.selectExpr("*", "double(is_winner) AS label"))
 
     def predict(self, model: PipelineModel | None, examples: DataFrame) -> DataFrame:
         chance = F.lit(None).cast("double")

@@ -5,12 +5,11 @@ from __future__ import annotations
 import logging
 import uuid
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscout.learning import niches
-from shelfscout.learning.predictors import Predictor
+from shelfscout.learning.predictors import Model, Predictor
 from shelfscout.scaling.scratch import checkpointed
 from shelfscout.scaling.skew import spread
 from shelfscout.sources.tables import single_row
@@ -25,7 +24,7 @@ def _examples(warehouse: Warehouse, predictor: Predictor) -> DataFrame:
 
 
 def _store_predictions(
-    warehouse: Warehouse, predictor: Predictor, model: PipelineModel | None, examples: DataFrame
+    warehouse: Warehouse, predictor: Predictor[Model], model: Model | None, examples: DataFrame
 ) -> DataFrame:
     table = f"{predictor.name}_predictions"
     warehouse.commit(Replace(table, predictor.predict(model, examples)))
@@ -44,8 +43,9 @@ def train_predictor(warehouse: Warehouse, predictor: Predictor) -> DataFrame:
 
     # Predictions come from the saved copy, so they are exactly what a later run will give.
     path = f"{warehouse.root}/models/{predictor.name}/{uuid.uuid4().hex}"
-    model.save(path)
-    predictions = _store_predictions(warehouse, predictor, PipelineModel.load(path), examples)
+    predictor.save(model, path)
+    saved = predictor.load(warehouse.spark, path)
+    predictions = _store_predictions(warehouse, predictor, saved, examples)
     held_out = predictions.where("split = 'test'")
     test_products = held_out.count()
     quality = predictor.quality(held_out) if test_products else None
@@ -67,7 +67,7 @@ def apply_predictor(warehouse: Warehouse, predictor: Predictor) -> DataFrame:
     path = warehouse.progress(f"{predictor.name}.model")
     if path is None:
         raise LookupError(f"No {predictor.name} model has been trained in {warehouse.root}.")
-    model = PipelineModel.load(path)
+    model = predictor.load(warehouse.spark, path)
     return _store_predictions(warehouse, predictor, model, _examples(warehouse, predictor))
 
 

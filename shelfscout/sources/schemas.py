@@ -113,6 +113,19 @@ SCHEMAS: dict[str, dict[str, str]] = {
         "error_text": "string",
         "replied_at": "timestamp_ntz",
     },
+    "regional_products": {
+        "id": "bigint",
+        "title": "string",
+        "platform": "string",
+        "language": "string",
+        "description": "string",
+        "created_at": "timestamp_ntz",
+    },
+    "word_vectors": {
+        "word_id": "bigint",
+        "word": "string",
+        "vector": "array<float>",
+    },
     "clock_ticks": {
         "complete_until": "timestamp_ntz",
     },
@@ -141,6 +154,9 @@ SCHEMAS: dict[str, dict[str, str]] = {
 # The tables that a warehouse starts with.
 RESEARCH_TABLES = ("products", "product_metrics", "keywords", "research_sessions")
 
+# The tables that are partitioned by day, each with the column that gives the day.
+DAY_COLUMNS = {"product_metrics": "date_analyzed", "collection_counts": "hour_start"}
+
 # What a listing says about an offer, in the catalogue's types.
 LISTING_FIELDS = {
     name: data_type

@@ -9,7 +9,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfscout.learning.predictors import PREDICTORS
-from shelfscout.learning.semantic import semantic_competitors
 from shelfscout.plans.learning import apply_predictor, find_niches, train_predictor
 from shelfscout.queries.snapshot import Snapshot
 from shelfscout.sources.warehouse import Replace
@@ -21,7 +20,6 @@ QUERIES = (
     "predict_price",
     "predict_winners",
     "product_niches",
-    "semantic_competitors",
 )
 
 
@@ -84,16 +82,6 @@ def test_products_with_the_same_terms_share_a_niche(data):
         assert niche_of.setdefault(terms[product_id], row["niche_id"]) == row["niche_id"]
 
 
-def test_semantic_competitors_are_ranked_and_on_other_platforms(data):
-    markets = {product["id"]: product["platform"].lower() for product in data.rows("products")}
-    ranked = defaultdict(list)
-    for row in sorted(data.result("semantic_competitors"), key=lambda row: row["place"]):
-        assert markets[row["product_id"]] != markets[row["competitor_id"]]
-        ranked[row["product_id"]].append(row["similarity"])
-        assert row["place"] == len(ranked[row["product_id"]]) <= 5
-    assert all(cosines == sorted(cosines, reverse=True) for cosines in ranked.values())
-
-
 def _held_out(sample, query):
     return [row for row in sample.result(query) if row["split"] == "test"]
 
@@ -131,18 +119,6 @@ def test_niches_fit_much_better_than_one_group(sample):
     assert fit >= 1.8 * math.hypot(*sum(sums.values(), Counter()).values())
 
 
-def test_closest_semantic_competitor_is_mostly_in_the_same_category(sample):
-    labels = {
-        row["id"]: row["category"].lower() for row in sample.rows("products") if row["category"]
-    }
-    agreements = [
-        labels[row["product_id"]] == labels[row["competitor_id"]]
-        for row in sample.result("semantic_competitors")
-        if row["place"] == 1 and {row["product_id"], row["competitor_id"]} <= labels.keys()
-    ]
-    assert fmean(agreements) >= 0.6
-
-
 @pytest.mark.parametrize("predictor", PREDICTORS.values(), ids=PREDICTORS)
 def test_held_out_labels_never_change_a_prediction(spark, awkward, predictor):
     def predictions(products, metrics):
@@ -193,30 +169,24 @@ def test_niches_are_described(two_products):
     assert (niche["niche_size"], niche["top_terms"]) == (1, [{"term": "mug", "products": 1}])
 
 
-def test_bilingual_listings_link_titles_that_share_no_word(spark):
-    titles = {"folding chair": "klappstuhl", "coffee mug": "кружка", "wool scarf": "écharpe"}
-    offers = [(title, "eBay") for title in titles] + [(title, "Etsy") for title in titles.values()]
-    offers += [
-        (f"{title} {titles[title]} {title[0]}{n}", "eBay") for title in titles for n in range(5)
-    ]
-    rows = (
-        {"id": key, "title": title, "platform": site} for key, (title, site) in enumerate(offers)
-    )
-    closest = semantic_competitors(frame(spark, "products", *rows), size=1).where("product_id < 3")
-    assert dict(closest.select("product_id", "competitor_id").collect()) == {0: 3, 1: 4, 2: 5}
-
-
-def test_crowded_bucket_is_searched_completely_with_a_supplied_encoder(spark):
-    vectors = np.random.default_rng(5).standard_normal((60, 6)).astype(np.float32)
-    rows = ({"id": key, "title": str(key), "platform": str(key % 3)} for key in range(60))
-    products = frame(spark, "products", *rows)
-    found = semantic_competitors(
-        products, lambda texts: vectors[list(map(int, texts))], size=2, block_size=9
+def test_many_categories_and_a_very_rare_one_are_all_learned(spark):
+    kind = "CASE WHEN id < 5000 THEN id DIV 10 WHEN id < 5003 THEN -1 ELSE -2 END"
+    products = (
+        spark.range(10_000)
+        .selectExpr("id", f"replace(string({kind}), '-', 'x') AS category")
+        .selectExpr("*", "concat('red a', category, ' b', category, ' brand', id) AS title")
     )
-    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    expected = [
-        [other for other in np.argsort(-units @ units[key]) if (other - key) % 3][:2]
-        for key in range(60)
-    ]
-    ranked = [row.competitor_id for row in found.orderBy("product_id", "place").collect()]
-    assert ranked == np.ravel(expected).tolist()
+    predictor = PREDICTORS["category"]
+    examples = predictor.examples(products)
+    held_out = predictor.predict(predictor.train(examples), examples).where("split = 'test'")
+    assert all(row.predicted_category == row.known_category for row in held_out.collect())
+
+
+def test_a_word_seen_once_still_moves_the_price(spark):
+    goods = {1: ("plain mug", 5), 2: ("plain cup", 5), 3: ("gilded mug", 500)}
+    goods |= {5: ("gilded cup", None), 10: ("cup", None)}
+    rows = ({"id": i, "title": t, "price": p, "currency": "USD"} for i, (t, p) in goods.items())
+    predictor = PREDICTORS["price"]
+    examples = predictor.examples(frame(spark, "products", *rows))
+    prices = _by_product(rows_of(predictor.predict(predictor.train(examples), examples)))
+    assert prices[5]["expected_price"] > 3 * prices[10]["expected_price"]
