@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -11,10 +12,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from shelfscout.functions.times import utc_now
-from shelfscout.inference.batch import ReplySource, live_replies, no_replies, stored_replies
+from shelfscout.inference.batch import ReplySource, StoredReplies, live_replies, no_replies
 from shelfscout.inference.models import chat_endpoint
 from shelfscout.learning.predictors import PREDICTORS
 from shelfscout.plans import analysis, ingest, learning, maintenance, publishing, research, setup
+from shelfscout.plans.backfill import backfill_schedule
 from shelfscout.queries.index import all_queries
 from shelfscout.rules import RETENTION_DAYS, STANDING_PLANS, SearchPlan
 from shelfscout.session import build_session
@@ -22,13 +24,14 @@ from shelfscout.sources.schemas import RESEARCH_TABLES
 from shelfscout.sources.tables import scan_checked
 from shelfscout.sources.warehouse import Replace, Warehouse
 from shelfscout.streaming import alerts, catalogue, scores, sightings
-from shelfscout.streaming.feeds import Feed
+from shelfscout.streaming.feeds import FOLLOWED_TABLES, Feed, own_feed, update_feeds
 
 Job = Callable[[Warehouse, Namespace], None]
 
 # Each streaming job, and the tables of the feeds that it reads.
 STREAMS = {
     "research": (catalogue.stream_research, ["raw_pages"]),
+    "research-alerts": (catalogue.stream_research_alerts, ["raw_pages"]),
     "store-products": (catalogue.stream_store_products, ["listings"]),
     "collection-counts": (sightings.stream_collection_counts, ["listings"]),
     "price-drops": (sightings.stream_price_drops, ["listings"]),
@@ -46,6 +49,7 @@ def _utc_time(text: str) -> datetime:
 
 _OPTIONS = {
     "--as-of": {"type": _utc_time, "help": "the run's time, ISO 8601 in UTC (default: now)"},
+    "--start": {"type": _utc_time, "required": True, "help": "the first time to cover"},
     "--input": {"required": True, "help": "the Parquet files that the job reads"},
     "--tables": {"help": "a folder that holds <table>.parquet"},
     "--plan": {"choices": STANDING_PLANS, "help": "a standing plan, in place of the next two"},
@@ -57,6 +61,7 @@ _OPTIONS = {
     "--days": {"type": int, "default": RETENTION_DAYS, "help": "days to keep (default: 30)"},
     "--every": {"help": "keep running with this interval, such as '1 minute'"},
     "--max-files": {"type": int, "help": "the most files per feed in one batch"},
+    "--follow": {"action": "store_true", "help": "read products and analyses from the warehouse"},
     "predictor": {"choices": PREDICTORS},
     "table": {"help": "a table of the warehouse"},
     "stream": {"choices": STREAMS},
@@ -88,13 +93,15 @@ def _plan(args: Namespace) -> SearchPlan:
     return STANDING_PLANS.get(args.plan) or SearchPlan.parse(args.keywords, args.categories)
 
 
-def _replies(warehouse: Warehouse, args: Namespace) -> ReplySource:
+def _replies(
+    warehouse: Warehouse, args: Namespace, clock: Callable[[], datetime] | None = None
+) -> ReplySource:
     if args.model and args.replies:
         raise SystemExit("Give either --model or --replies.")
     if args.model:
-        return live_replies(warehouse, chat_endpoint(*args.model), str(args.as_of.date()))
+        return live_replies(warehouse, chat_endpoint(*args.model), clock or (lambda: args.as_of))
     if args.replies:
-        return stored_replies(scan_checked(warehouse.spark, args.replies, "model_replies"))
+        return StoredReplies(scan_checked(warehouse.spark, args.replies, "model_replies"))
     return no_replies
 
 
@@ -116,6 +123,13 @@ def _research(warehouse: Warehouse, args: Namespace) -> None:
     print(outcome.workflow_id, outcome.status)
 
 
+@_command("backfill", "--input", "--start", "--as-of")
+def _backfill(warehouse: Warehouse, args: Namespace) -> None:
+    """Build a new warehouse from archived pages, as the schedule would have up to --as-of."""
+    pages = _input(warehouse, args, "raw_pages")
+    backfill_schedule(warehouse, pages, args.start, args.as_of).orderBy("run_at").show()
+
+
 @_command("collect", "--input", *_SEARCH)
 def _collect(warehouse: Warehouse, args: Namespace) -> None:
     """Extract a plan's listings from stored pages without storing products."""
@@ -224,20 +238,33 @@ def _niches(warehouse: Warehouse, args: Namespace) -> None:
     learning.find_niches(warehouse)
 
 
-@_command("stream", "stream", "feeds", "--every", "--max-files", "--replies", "--model")
+@_command("stream", "stream", "feeds", "--follow", "--every", "--max-files", "--replies", "--model")
 def _stream(warehouse: Warehouse, args: Namespace) -> None:
     """Run a streaming job until it has caught up or, with --every, for good."""
+
+    def feed(table: str) -> Feed:
+        if args.follow and table in FOLLOWED_TABLES:
+            return own_feed(warehouse, table)
+        return Feed(warehouse.spark, f"{args.feeds}/{table}", table, args.max_files)
+
     start, tables = STREAMS[args.stream]
-    if args.stream == "research":
-        start = partial(start, replies=_replies(warehouse, args))
-    feeds = (Feed(warehouse.spark, f"{args.feeds}/{name}", name, args.max_files) for name in tables)
-    start(*(feed.stream() for feed in feeds), warehouse, interval=args.every).awaitTermination()
+    if tables == ["raw_pages"]:
+        start = partial(start, replies=_replies(warehouse, args, utc_now))
+    streams = (feed(table).stream() for table in tables)
+    start(*streams, warehouse, interval=args.every).awaitTermination()
 
 
-@_command("query", "query", "snapshot")
+@_command("query", "query", "snapshot", "--as-of", "--model")
 def _query(warehouse: Warehouse, args: Namespace) -> None:
     """Run a query on a folder of tables and keep the result as the table query_<name>."""
-    result = all_queries()[args.query](warehouse.spark, args.snapshot)
+    query = all_queries()[args.query]
+    parameters = inspect.signature(query).parameters
+    options = {"as_of": args.as_of} if "as_of" in parameters else {}
+    if "model" in parameters and args.model:
+        options["model"] = chat_endpoint(*args.model)
+    elif "model" in parameters and parameters["model"].default is inspect.Parameter.empty:
+        raise SystemExit(f"{args.query} needs --model.")
+    result = query(warehouse.spark, args.snapshot, **options)
     warehouse.commit(Replace(f"query_{args.query}", result))
     warehouse.table(f"query_{args.query}").show()
 
@@ -266,4 +293,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("shelfscout").setLevel(logging.INFO)
-    args.job(Warehouse(build_session(), args.warehouse), args)
+    warehouse = Warehouse(build_session(), args.warehouse)
+    args.job(warehouse, args)
+    update_feeds(warehouse)

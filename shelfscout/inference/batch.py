@@ -8,17 +8,21 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from datetime import datetime, time
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfscout.functions.times import moment, utc_now
 from shelfscout.inference import models
 from shelfscout.inference.models import Model
 from shelfscout.inference.prompts import render_prompts
-from shelfscout.scaling.scratch import written
-from shelfscout.scaling.skew import lookup
+from shelfscout.scaling.ordering import numbered
+from shelfscout.scaling.scratch import checkpointed, written
+from shelfscout.scaling.skew import first_per_group, lookup
 from shelfscout.session import shuffle_partitions
 from shelfscout.sources.tables import as_table
 from shelfscout.sources.warehouse import Append, Warehouse
@@ -27,6 +31,7 @@ from shelfscout.sources.warehouse import Append, Warehouse
 cloudpickle.register_pickle_by_value(models)
 
 ANSWERS_TABLE = "model_answers"
+REPLIES_TABLE = "model_replies"
 
 # Gives the reply log (see ``operators.opinions``) for some products and tasks.
 ReplySource = Callable[[DataFrame, Sequence[str]], DataFrame]
@@ -89,22 +94,51 @@ def batch_inference(
 
 def no_replies(products: DataFrame, tasks: Sequence[str]) -> DataFrame:
     """The reply source for working without a model: all opinions are neutral, none gives advice."""
-    return as_table(products.limit(0), "model_replies")
+    return as_table(products.limit(0), REPLIES_TABLE)
 
 
-def stored_replies(replies: DataFrame) -> ReplySource:
-    """Take replies from a log of earlier model calls instead of asking a model."""
-    return lambda products, tasks: replies
+@dataclass(frozen=True)
+class StoredReplies:
+    """The reply source that reads a log of earlier model calls instead of asking a model."""
+
+    log: DataFrame
+
+    def __call__(self, products: DataFrame, tasks: Sequence[str]) -> DataFrame:
+        return self.log
+
+
+def _log_replies(warehouse: Warehouse, replies: DataFrame, now: datetime) -> None:
+    """Add replies to ``model_replies``, unless the day's last entry already says the same."""
+    unlogged = replies
+    if warehouse.has(REPLIES_TABLE):
+        midnight = datetime.combine(now.date(), time.min)
+        recent = warehouse.table(REPLIES_TABLE).where(F.col("replied_at") >= moment(midnight))
+        last = first_per_group(recent, ["product_id", "task"], [F.desc("reply_id")])
+        unlogged = lookup(replies, last, replies.columns, "left_anti")
+    first_id = warehouse.next_id({REPLIES_TABLE: "reply_id"})
+    entries = numbered(unlogged, ["product_id", "task"], "reply_id", start=first_id)
+    dated = entries.withColumn("replied_at", moment(now))
+    warehouse.commit(Append(REPLIES_TABLE, as_table(dated, REPLIES_TABLE)))
 
 
 def live_replies(
-    warehouse: Warehouse, model: Model, occasion: str, adviser: Model | None = None
+    warehouse: Warehouse,
+    model: Model,
+    clock: Callable[[], datetime] = utc_now,
+    adviser: Model | None = None,
 ) -> ReplySource:
-    """Get replies by asking a model. ``adviser``, if given, answers the requests for advice."""
+    """Get replies by asking a model, each prompt once a day, and log them in ``model_replies``.
+
+    ``adviser``, if given, answers the requests for advice.
+    """
 
     def ask(products: DataFrame, tasks: Sequence[str]) -> DataFrame:
+        now = clock()
         asked = adviser if adviser and "recommendation" in tasks else model
-        answered = batch_inference(warehouse, render_prompts(products, tasks), asked, occasion)
-        return answered.selectExpr("0L AS reply_id", "product_id", "task", "response", "error_text")
+        prompts = render_prompts(products, tasks)
+        answered = batch_inference(warehouse, prompts, asked, occasion=str(now.date()))
+        replies = checkpointed(answered.select("product_id", "task", "response", "error_text"))
+        _log_replies(warehouse, replies, now)
+        return replies.withColumn("reply_id", F.lit(0).cast("bigint"))
 
     return ask

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfscout.functions import scores
 from shelfscout.functions.numbers import mean
+from shelfscout.functions.text import letter_runs
 from shelfscout.operators.matching import (
     SEARCH_KEY,
     is_other_market,
@@ -14,11 +15,35 @@ from shelfscout.operators.matching import (
     with_search,
 )
 from shelfscout.rules import DEFAULT_RULES, ScoringRules
+from shelfscout.scaling.ordering import scan_groups, slice_groups
+from shelfscout.scaling.scratch import checkpointed
 from shelfscout.scaling.skew import keep_where, lookup, top_per_group
 
 SIMILAR_PRODUCTS_SHOWN = 100
 
 
+def _match_totals(searching: DataFrame, catalogue: DataFrame, *kept: str) -> DataFrame:
+    """The ``matches`` of each search per ``market`` and per value of the ``kept`` columns."""
+    alike = catalogue.groupBy(letter_runs("title").alias("title"), "category", "platform", *kept)
+    return (
+        matching_candidates(searching, alike.count())
+        .groupBy(*SEARCH_KEY, "market", *kept)
+        .agg(F.sum("count").alias("matches"))
+    )
+
+
+def _with_levels(counted: DataFrame, rules: ScoringRules) -> DataFrame:
+    competitors = F.col("match_count")
+    if rules.competitor_cap is not None:
+        competitors = F.least(competitors, F.lit(rules.competitor_cap)).cast("int")
+    return counted.withColumns(
+        {
+            "competitor_count": competitors,
+            "competition_level": scores.competition_level(competitors, rules),
+        }
+    )
+
+
 def competitor_counts(
     probes: DataFrame, catalogue: DataFrame, rules: ScoringRules = DEFAULT_RULES
 ) -> DataFrame:
@@ -29,9 +54,7 @@ def competitor_counts(
     """
     searching = with_search(probes)
     per_search = (
-        matching_candidates(searching, catalogue)
-        .groupBy(*SEARCH_KEY, "market")
-        .agg(F.count("*").alias("matches"))
+        _match_totals(searching, catalogue)
         .groupBy(*SEARCH_KEY)
         .agg(
             F.sum("matches").alias("in_all"),
@@ -41,15 +64,41 @@ def competitor_counts(
     counted = lookup(searching, per_search, SEARCH_KEY).selectExpr(
         *probes.columns, "nvl(in_all, 0) - nvl(in_market[nullif(market, '')], 0) AS match_count"
     )
+    return _with_levels(counted, rules)
 
-    competitors = F.col("match_count")
-    if rules.competitor_cap is not None:
-        competitors = F.least(competitors, F.lit(rules.competitor_cap)).cast("int")
-    return counted.withColumns(
-        {
-            "competitor_count": competitors,
-            "competition_level": scores.competition_level(competitors, rules),
-        }
+
+def competitor_counts_over_time(
+    probes: DataFrame, catalogue: DataFrame, rules: ScoringRules = DEFAULT_RULES
+) -> DataFrame:
+    """Like ``competitor_counts``, but each probe sees the catalogue as it was at its ``step``.
+
+    A product counts from its own ``step`` on, and from the start if that is null. All steps are
+    answered by one running total per search, over all platforms and for each of them.
+    """
+    searching = with_search(probes)
+    group = [*SEARCH_KEY, "counted_in"]
+    both_totals = "explode(array(NULL, market)) AS counted_in"
+    arrivals = _match_totals(searching, catalogue, "step").selectExpr(
+        *SEARCH_KEY, both_totals, "step", "matches", "false AS is_asked"
+    )
+    questions = searching.selectExpr(*SEARCH_KEY, both_totals, "step", "0L", "true")
+    timeline = checkpointed(
+        arrivals.union(questions)
+        .groupBy(*group, "step")
+        .agg(F.sum("matches").alias("matches"), F.max("is_asked").alias("is_asked"))
+    )
+    sliced = slice_groups(timeline, group, ["step"])
+    running = scan_groups(sliced, group, totals={"so_far": F.col("matches")})
+    answers = checkpointed(running.where("is_asked").select(*group, "step", "so_far"))
+
+    at_step = [*SEARCH_KEY, "step"]
+    in_all = answers.where("counted_in IS NULL").selectExpr(*at_step, "so_far AS in_all")
+    in_own = answers.where("counted_in != ''").selectExpr(
+        *at_step, "counted_in AS market", "so_far AS in_own"
+    )
+    counted = lookup(lookup(searching, in_all, at_step), in_own, [*at_step, "market"])
+    return _with_levels(
+        counted.selectExpr(*probes.columns, "in_all - nvl(in_own, 0) AS match_count"), rules
     )
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscout.functions import scores
@@ -183,13 +183,13 @@ def winning_updates(updates: DataFrame) -> DataFrame:
     )
 
 
-def as_results(advised: DataFrame, as_of: datetime) -> DataFrame:
-    """Scored and advised products in the form of ``winning_updates``, all saved at ``as_of``."""
+def as_results(advised: DataFrame, saved_at: Column) -> DataFrame:
+    """Scored and advised products in the form of ``winning_updates``."""
     return advised.select(
         F.col("id").alias("product_id"),
-        moment(as_of).cast("date").alias("date_analyzed"),
+        saved_at.cast("date").alias("date_analyzed"),
         F.struct(*RESULT_COLUMNS).alias("result"),
-        moment(as_of).alias("first_saved_at"),
+        saved_at.alias("first_saved_at"),
     )
 
 

@@ -13,6 +13,8 @@ costs no more per title than a rare one.
 
 from __future__ import annotations
 
+from itertools import groupby
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +29,10 @@ SEARCH_KEY = ["pattern", "scope"]
 # Terms are looked up by this many leading letters, which keeps long words linear in their length.
 _STEM_LENGTH = 12
 
+# A batch is screened by this many letters of each probe's longest term, if it has few of those.
+_SCREEN_LENGTH = 6
+MAX_SCREEN_STEMS = 50_000
+
 # A term's place in a 64-bit summary of a set of terms.
 _TERM_BIT = "shiftleft(1L, hash(term) & 63)"
 
@@ -54,6 +60,26 @@ def is_other_market(probe_market: Column, candidate_market: Column) -> Column:
     return (probe_market == "") | (probe_market != candidate_market)
 
 
+def without_unrelated_titles(catalogue: DataFrame, probes: DataFrame) -> DataFrame:
+    """Blank the titles that cannot hold the terms of any of a few probes; no match changes.
+
+    The products stay, since a probe without terms matches them, but they now collapse into one
+    row per category and platform before any shuffle. Many probes leave the catalogue as it is.
+    """
+    longest = "array_max(transform(terms, term -> struct(length(term), term AS word))).word"
+    asked = with_search(probes).selectExpr(f"left({longest}, {_SCREEN_LENGTH}) AS stem").dropna()
+    stems = [stem for (stem,) in asked.distinct().limit(MAX_SCREEN_STEMS + 1).collect()]
+    if len(stems) > MAX_SCREEN_STEMS:
+        return catalogue
+    screens = [
+        f"exists(regexp_extract_all(lower(title), '(?=([a-z]{{{length}}}))'),"
+        f" piece -> piece IN ({', '.join(map(repr, of_length))}))"
+        for length, of_length in groupby(sorted(stems, key=len), len)
+    ]
+    may_match = " OR ".join(screens) or "false"
+    return catalogue.withColumn("title", F.expr(f"IF({may_match}, title, '')"))
+
+
 def matching_candidates(probes: DataFrame, catalogue: DataFrame) -> DataFrame:
     """One row per catalogue product and search that finds it, for the caller to aggregate.
 

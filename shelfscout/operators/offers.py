@@ -77,14 +77,19 @@ def price_drops(sightings: DataFrame, ratio: Decimal = PRICE_DROP_RATIO) -> Data
     )
 
 
+def counter_sightings(listings: DataFrame) -> DataFrame:
+    """The sightings that name an offer, a time and a plausible number of units sold."""
+    dated = listings.dropna(subset=[*OFFER_KEY, "collected_at"])
+    return dated.where("sales_count BETWEEN 0 AND 2147483647")
+
+
 def sales_velocity(listings: DataFrame) -> DataFrame:
     """How fast each offer sells, from the rises of its sold counter between the days it was seen.
 
     A fall of the counter, as after a relisting, adds nothing and is counted separately.
     """
     counters = (
-        listings.dropna(subset=[*OFFER_KEY, "collected_at"])
-        .where("sales_count BETWEEN 0 AND 2147483647")
+        counter_sightings(listings)
         .groupBy(*OFFER_KEY, F.to_date("collected_at").alias("day"))
         .agg(F.max("sales_count").alias("counter"))
     )
@@ -104,6 +109,38 @@ def sales_velocity(listings: DataFrame) -> DataFrame:
     )
 
 
+def session_offers(listings: DataFrame, session_id: int) -> DataFrame:
+    """Each offer that a session saw, with its current price and its sales over the whole log."""
+    seen = checkpointed(
+        listings.where((F.col("session_id") == session_id) & F.col("title").isNotNull())
+        .groupBy(*OFFER_KEY)
+        .agg(F.count_distinct("listing_id").alias("new_sightings"))
+    )
+    columns = ("listing_id", *PRICE_SERIES_KEY, "collected_at", "price", "sales_count")
+    sightings = checkpointed(lookup(listings.select(*columns), seen, OFFER_KEY, "left_semi"))
+    totals = sightings.groupBy(*OFFER_KEY).agg(
+        F.count_distinct("listing_id").alias("total_sightings")
+    )
+    prices = (
+        price_history(sightings)
+        .where("valid_to IS NULL")
+        .selectExpr(
+            *OFFER_KEY,
+            "period_number AS price_periods",
+            "price AS current_price",
+            "currency",
+            "valid_from AS price_since",
+        )
+    )
+    sales = sales_velocity(sightings).select(*OFFER_KEY, "units_sold", "units_per_day")
+    return (
+        seen.join(totals, OFFER_KEY)
+        .join(prices, OFFER_KEY, "left")
+        .join(sales, OFFER_KEY, "left")
+        .fillna(0, "price_periods")
+    )
+
+
 def catalog_drift(
     products: DataFrame, listings: DataFrame, rules: ScoringRules = DEFAULT_RULES
 ) -> DataFrame:

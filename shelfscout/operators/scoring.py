@@ -76,6 +76,13 @@ def combine_components(positioned: DataFrame, rules: ScoringRules = DEFAULT_RULE
     )
 
 
+def with_opinions(
+    positioned: DataFrame, replies: DataFrame, rules: ScoringRules = DEFAULT_RULES
+) -> DataFrame:
+    """Finish scoring rows that have a market position, by their latest replies."""
+    return combine_components(positioned.join(latest_opinions(replies), "id", "left"), rules)
+
+
 def score_products(
     probes: DataFrame, catalogue: DataFrame, replies: DataFrame, rules: ScoringRules = DEFAULT_RULES
 ) -> DataFrame:
@@ -83,8 +90,7 @@ def score_products(
 
     Competitors are counted in ``catalogue``. A missing or unreadable opinion counts as neutral.
     """
-    positioned = market_position(probes, catalogue, rules)
-    return combine_components(positioned.join(latest_opinions(replies), "id", "left"), rules)
+    return with_opinions(market_position(probes, catalogue, rules), replies, rules)
 
 
 def with_advice(scored: DataFrame, replies: DataFrame) -> DataFrame:
@@ -92,10 +98,15 @@ def with_advice(scored: DataFrame, replies: DataFrame) -> DataFrame:
     return with_latest_reply(scored, replies, "recommendation", "ai_recommendation")
 
 
-def batch_summary(scored: DataFrame) -> DataFrame:
-    """One row that counts scored products, in all and per tier."""
+def tier_counts() -> list[Column]:
+    """The aggregates that count scored products, in all and per tier."""
     per_tier = (F.count_if(F.col("tier") == tier).alias(f"{tier}_opportunity") for tier in TIERS)
-    return scored.agg(F.count("*").alias("total_analyzed"), *per_tier)
+    return [F.count("*").alias("total_analyzed"), *per_tier]
+
+
+def batch_summary(scored: DataFrame) -> DataFrame:
+    """One row with the ``tier_counts`` of scored products."""
+    return scored.agg(*tier_counts())
 
 
 def newest_first() -> list[Column]:

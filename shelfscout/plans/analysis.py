@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscout.functions.times import moment
-from shelfscout.inference.batch import ReplySource, batch_inference
+from shelfscout.inference.batch import ReplySource, StoredReplies, batch_inference
 from shelfscout.inference.models import Model
 from shelfscout.inference.prompts import render_prompts
 from shelfscout.operators import history, keywords, scoring
@@ -17,30 +18,67 @@ from shelfscout.operators.opinions import OPINION_TASKS
 from shelfscout.plans.setup import next_id
 from shelfscout.rules import DEFAULT_RULES, ScoringRules
 from shelfscout.scaling.scratch import checkpointed
-from shelfscout.sources.tables import single_row, spans
+from shelfscout.session import side_by_side
+from shelfscout.sources.tables import days_in, single_row
 from shelfscout.sources.warehouse import Append, Change, Replace, Warehouse
 
 logger = logging.getLogger(__name__)
 
 
 def history_change(
-    warehouse: Warehouse, results: DataFrame, first_id: int, redate_from_id: int | None = None
+    warehouse: Warehouse,
+    results: DataFrame,
+    days: Sequence[str] | None = None,
+    redate_from_id: int | None = None,
 ) -> Change:
-    """The change that upserts results into the score history; only their days are rewritten."""
-    (days,) = spans(results, "date_analyzed")
-    stored = warehouse.table("product_metrics").where(days)
+    """The change that upserts results into the score history; it replaces only their ``days``."""
+    days = days_in(results, "product_metrics") if days is None else days
+    stored = warehouse.table("product_metrics", days)
+    first_id = next_id(warehouse, "product_metrics")
     merged = history.upsert_metrics(stored, results, first_id, redate_from_id)
-    return Replace("product_metrics", merged, where=days)
+    return Replace("product_metrics", merged, days)
 
 
 def merge_metric_updates(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
     """Merge a log of finished analyses into the history; return it with each row's outcome."""
-    results = checkpointed(history.winning_updates(updates))
-    first_id = next_id(warehouse, "product_metrics")
-    warehouse.commit(history_change(warehouse, results, first_id))
+    results, first_id, days = side_by_side(
+        warehouse.spark,
+        lambda: checkpointed(history.winning_updates(updates)),
+        lambda: next_id(warehouse, "product_metrics"),
+        lambda: days_in(updates, "product_metrics"),
+    )
+    warehouse.commit(history_change(warehouse, results, days))
     return history.merge_outcomes(warehouse.table("product_metrics"), results, first_id)
 
 
+def _due(products: DataFrame, metrics: DataFrame, as_of: datetime, limit: int | None) -> DataFrame:
+    due = history.products_due(products, metrics, as_of)
+    if limit is not None:
+        due = history.next_analysis_batch(due, limit)
+    return due.select(*scoring.SCORING_INPUTS, "created_at")
+
+
+def _ready_for(replies: ReplySource, products: DataFrame) -> DataFrame:
+    """Asking a model reads the products several times; a stored log does not read them at all."""
+    return products if isinstance(replies, StoredReplies) else checkpointed(products)
+
+
+def _scored(positioned: DataFrame, replies: ReplySource, rules: ScoringRules) -> DataFrame:
+    positioned = _ready_for(replies, positioned)
+    return scoring.with_opinions(positioned, replies(positioned, OPINION_TASKS), rules)
+
+
+def consult_model(
+    positioned: DataFrame, replies: ReplySource, rules: ScoringRules = DEFAULT_RULES
+) -> DataFrame:
+    """Score products that have a market position, and add advice. The result is checkpointed.
+
+    The model is consulted twice: for trend and demand, then for advice that builds on the scores.
+    """
+    scored = _ready_for(replies, _scored(positioned, replies, rules))
+    return checkpointed(scoring.with_advice(scored, replies(scored, ["recommendation"])))
+
+
 def score_due_products(
     products: DataFrame,
     metrics: DataFrame,
@@ -50,11 +88,8 @@ def score_due_products(
     rules: ScoringRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Score the due products, or the ``limit`` newest of them, against the whole catalogue."""
-    due = history.products_due(products, metrics, as_of)
-    if limit is not None:
-        due = history.next_analysis_batch(due, limit)
-    due = checkpointed(due.select(*scoring.SCORING_INPUTS, "created_at"))
-    return scoring.score_products(due, products, replies(due, OPINION_TASKS), rules)
+    due = _due(products, metrics, as_of, limit)
+    return _scored(scoring.market_position(due, products, rules), replies, rules)
 
 
 def analysis_changes(
@@ -64,34 +99,33 @@ def analysis_changes(
     limit: int | None = None,
     rules: ScoringRules = DEFAULT_RULES,
 ) -> tuple[list[Change], dict[str, int]]:
-    """The changes that an analysis of the due products makes, and its counts per tier.
+    """The changes that an analysis of the due products makes, and its counts per tier."""
+    products = warehouse.table("products")
+    due = _due(products, warehouse.table("product_metrics"), as_of, limit)
+    advised = consult_model(scoring.market_position(due, products, rules), replies, rules)
+    results = history.as_results(advised, moment(as_of))
+    merge, tiers, recommendations = side_by_side(
+        warehouse.spark,
+        lambda: history_change(warehouse, results, [str(as_of.date())]),
+        lambda: scoring.batch_summary(advised).first().asDict(),
+        lambda: scoring.high_tier_recommendations(advised),
+    )
+    counts = {name: F.lit(count).cast("bigint") for name, count in tiers.items()}
+    records = {
+        "analysis_summaries": single_row(warehouse.spark, **counts),
+        "analysis_log": advised.selectExpr("id AS product_id", "platform", "tier"),
+        "high_tier_recommendations": recommendations,
+    }
+    dated = (rows.withColumn("analyzed_at", moment(as_of)) for rows in records.values())
+    return [merge, *map(Append, records, dated)], tiers
 
-    The model is consulted twice: for trend and demand, then for advice that builds on the scores.
-    """
-    products, metrics = warehouse.table("products"), warehouse.table("product_metrics")
-    scored = checkpointed(score_due_products(products, metrics, as_of, replies, limit, rules))
-    advised = checkpointed(scoring.with_advice(scored, replies(scored, ["recommendation"])))
-
-    tiers = scoring.batch_summary(scored).first().asDict()
-    results = history.as_results(advised, as_of)
-    changes = [history_change(warehouse, results, next_id(warehouse, "product_metrics"))]
-    if not _is_recorded(warehouse, as_of):
-        counts = {name: F.lit(count).cast("bigint") for name, count in tiers.items()}
-        records = {
-            "analysis_summaries": single_row(warehouse.spark, **counts),
-            "analysis_log": scored.selectExpr("id AS product_id", "platform", "tier"),
-            "high_tier_recommendations": scoring.high_tier_recommendations(advised),
-        }
-        for table, rows in records.items():
-            changes.append(Append(table, rows.withColumn("analyzed_at", moment(as_of))))
-    return changes, tiers
-
-
-def _is_recorded(warehouse: Warehouse, as_of: datetime) -> bool:
+
+def _recorded_tiers(warehouse: Warehouse, as_of: datetime) -> dict[str, int] | None:
     if not warehouse.has("analysis_summaries"):
-        return False
-    summaries = warehouse.table("analysis_summaries")
-    return not summaries.where(F.col("analyzed_at") == moment(as_of)).isEmpty()
+        return None
+    summaries = warehouse.table("analysis_summaries").where(F.col("analyzed_at") == moment(as_of))
+    summary = summaries.drop("analyzed_at").first()
+    return summary and summary.asDict()
 
 
 def analyze_due_products(
@@ -104,9 +138,11 @@ def analyze_due_products(
     """Score and advise on every due product and upsert the results, all or nothing.
 
     Besides ``product_metrics``, it writes the tier counts to ``analysis_summaries``, the products
-    it covered to ``analysis_log`` and the best of them to ``high_tier_recommendations``. Those
-    three are written once per ``as_of``.
+    it covered to ``analysis_log`` and the best of them to ``high_tier_recommendations``.
+    ``as_of`` identifies the analysis: repeating it changes nothing and returns the same counts.
     """
+    if tiers := _recorded_tiers(warehouse, as_of):
+        return tiers
     changes, tiers = analysis_changes(warehouse, as_of, replies, limit, rules)
     warehouse.commit(*changes)
     logger.info("Analysis at %s: %s", as_of, tiers)

@@ -23,9 +23,10 @@ from shelfscout.operators.listings import (
 from shelfscout.plans.setup import next_product_id
 from shelfscout.rules import SearchPlan
 from shelfscout.scaling.scratch import checkpointed
-from shelfscout.scaling.skew import without_copies
+from shelfscout.scaling.skew import Narrowing, whole_table, without_copies
+from shelfscout.session import side_by_side
 from shelfscout.sources.exports import read_exports
-from shelfscout.sources.schemas import LISTING_FIELDS
+from shelfscout.sources.schemas import LISTING_FIELDS, OFFER_KEY
 from shelfscout.sources.tables import as_table, single_row
 from shelfscout.sources.warehouse import Append, Change, Replace, Warehouse
 
@@ -47,6 +48,9 @@ SIGHTINGS = ListingSource(["listing_id"], "rejected_listings")
 IMPORTS = ListingSource(["export_id"], "rejected_imports")
 RUN_LISTINGS = ListingSource([*searches.RUN_ARRIVAL, "workflow_id"], "rejected_run_listings")
 PAGE_LISTINGS = ListingSource(["page_id", "card_position"], "rejected_page_listings")
+FETCHED_LISTINGS = ListingSource(
+    ["fetched_at", *PAGE_LISTINGS.arrival], "rejected_fetched_listings"
+)
 
 
 @dataclass(frozen=True)
@@ -91,36 +95,36 @@ def import_listing_exports(warehouse: Warehouse, exports: DataFrame) -> None:
 
 
 def storage_changes(
-    warehouse: Warehouse, listings: DataFrame, source: ListingSource, created_at: Column
+    warehouse: Warehouse,
+    listings: DataFrame,
+    source: ListingSource,
+    created_at: Column,
+    narrow: Narrowing = whole_table,
 ) -> tuple[list[Change], DataFrame]:
     """The changes that store listings, and the new products with their listings' columns."""
     validated = validate_listings(listings)
     inserted = new_products(
         accepted(validated),
-        warehouse.table("products"),
+        narrow(warehouse.table("products"), OFFER_KEY),
         source.arrival,
         next_product_id(warehouse),
         created_at,
     )
     refused = without_copies(rejected(validated), source.arrival)
+    if warehouse.has(source.quarantine):
+        earlier = narrow(warehouse.table(source.quarantine), source.arrival)
+        refused = refused.join(earlier, list(source.arrival), "left_anti").select(*refused.columns)
     changes = [
         Append("products", as_table(inserted, "products")),
-        warehouse.append_once(source.quarantine, refused, source.arrival),
+        Append(source.quarantine, refused),
     ]
     return changes, inserted
 
 
-def _summary(listings: DataFrame, source: ListingSource, inserted: DataFrame) -> StorageSummary:
-    """Count the valid and rejected listings, each once, and the products made from them."""
-    outcomes = (
-        validate_listings(listings)
-        .selectExpr(*source.arrival, "IF(reject_reason IS NULL, 'stored', 'error') AS outcome")
-        .distinct()
-        .select("outcome")
-        .union(inserted.select(F.lit("inserted")))
-    )
-    counts = dict(outcomes.groupBy("outcome").count().collect())
-    return StorageSummary(*(counts.get(outcome, 0) for outcome in ("stored", "error", "inserted")))
+def _valid_and_rejected(listings: DataFrame, source: ListingSource) -> tuple[int, int]:
+    """Count the valid and the rejected listings, each once."""
+    outcomes = validate_listings(listings).select(*source.arrival, "reject_reason").distinct()
+    return outcomes.selectExpr("count_if(reject_reason IS NULL)", "count(reject_reason)").first()
 
 
 def store_products(
@@ -131,8 +135,12 @@ def store_products(
     The first listing of an offer wins and is never updated, so storing again inserts nothing. The
     summary is also added to ``storage_summaries``.
     """
-    changes, inserted = storage_changes(warehouse, listings, source, moment(as_of))
-    summary = _summary(listings, source, inserted)
+    (changes, inserted), counts = side_by_side(
+        warehouse.spark,
+        lambda: storage_changes(warehouse, listings, source, moment(as_of)),
+        lambda: _valid_and_rejected(listings, source),
+    )
+    summary = StorageSummary(*counts, inserted.count())
     report = single_row(
         warehouse.spark,
         stored_at=moment(as_of),

@@ -6,7 +6,6 @@ from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shelfscout.operators import reports
 from shelfscout.operators.catalogue import audit_columns
@@ -60,17 +59,11 @@ def audit_research_tables(warehouse: Warehouse) -> DataFrame:
     return reduce(DataFrame.union, audits)
 
 
-def _next_after(warehouse: Warehouse, ids: Mapping[str, str]) -> int:
-    used = (warehouse.table(table).selectExpr(ids[table]) for table in ids if warehouse.has(table))
-    highest = reduce(DataFrame.union, used).toDF("id").agg(F.max("id")).first()[0]
-    return max(highest or 0, 0) + 1
-
-
 def next_id(warehouse: Warehouse, table: str) -> int:
     """The lowest id above all of a table's."""
-    return _next_after(warehouse, {table: "id"})
+    return warehouse.next_id({table: "id"})
 
 
 def next_product_id(warehouse: Warehouse) -> int:
     """The lowest id above every product that any table of the warehouse mentions."""
-    return _next_after(warehouse, _PRODUCT_REFERENCES)
+    return warehouse.next_id(_PRODUCT_REFERENCES)

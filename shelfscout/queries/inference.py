@@ -46,16 +46,14 @@ def product_recommendations(
 
 
 def live_model_analysis(
-    spark: SparkSession, folder: str, model: Model | None = None, as_of: datetime = AS_OF
+    spark: SparkSession, folder: str, model: Model, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Analyse the due products by asking a model: for trend and demand, then for advice.
 
-    Pass a real model, such as ``chat_endpoint(url, name)``. Without one the job is only
-    rehearsed, and ``model_name`` says so in every row.
+    ``model`` is a real one, such as ``chat_endpoint(url, name)``.
     """
-    model, adviser = (model, model) if model else (DRY_RUN_SCORER, DRY_RUN_ADVISER)
     warehouse = Snapshot(spark, folder).warehouse("products", "product_metrics")
-    replies = batch.live_replies(warehouse, model, str(as_of.date()), adviser)
+    replies = batch.live_replies(warehouse, model, lambda: as_of)
     analysis.analyze_due_products(warehouse, as_of, replies)
     analysed = warehouse.table("analysis_log").select("product_id", "tier")
     results = warehouse.table("product_metrics").where(F.col("date_analyzed") == as_of.date())

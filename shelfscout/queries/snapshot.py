@@ -7,8 +7,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfscout.inference.batch import ReplySource, stored_replies
+from shelfscout.inference.batch import ReplySource, StoredReplies
 from shelfscout.scaling.scratch import scratch_folder
+from shelfscout.sources.files import Folder
 from shelfscout.sources.tables import scan_table
 from shelfscout.sources.warehouse import Warehouse
 
@@ -27,13 +28,16 @@ class Snapshot:
     def __getitem__(self, table: str) -> DataFrame:
         return scan_table(self.spark, self.path(table), table)
 
+    def __contains__(self, table: str) -> bool:
+        return Folder(self.spark, self.folder).exists(f"{table}.parquet")
+
     def path(self, table: str) -> str:
         """Where a table's files are."""
         return f"{self.folder}/{table}.parquet"
 
     def replies(self) -> ReplySource:
         """The snapshot's log of model calls, standing in for the model."""
-        return stored_replies(self["model_replies"])
+        return StoredReplies(self["model_replies"])
 
     def warehouse(self, *tables: str) -> Warehouse:
         """A new scratch warehouse that starts with the given tables."""

@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscout.functions.times import moment
+from shelfscout.inference.batch import live_replies
+from shelfscout.inference.dry_run import DRY_RUN_ADVISER, DRY_RUN_SCORER
+from shelfscout.inference.models import Model
 from shelfscout.operators import history
 from shelfscout.operators.alerts import best_alerts_per_hour
 from shelfscout.plans.setup import next_id
@@ -59,6 +62,30 @@ def stream_research(
     )
 
 
+def stream_research_alerts(
+    spark: SparkSession, folder: str, batches: int = BATCHES, model: Model | None = None
+) -> DataFrame:
+    """The alerts that arriving pages lead to. Without a model, the dry-run ones answer."""
+    data = Snapshot(spark, folder)
+    warehouse = data.warehouse("products", "product_metrics")
+    replies = live_replies(
+        warehouse, model or DRY_RUN_SCORER, lambda: AS_OF, model or DRY_RUN_ADVISER
+    )
+    replay(
+        lambda pages: catalogue.stream_research_alerts(pages, warehouse, replies),
+        _deliveries(data, batches, raw_pages="fetched_at"),
+    )
+    return warehouse.table("research_alert_outbox").select(
+        "title",
+        "platform",
+        "page_id",
+        "created_at",
+        "competition_level",
+        "opportunity_score",
+        "ai_recommendation",
+    )
+
+
 def stream_store_products(spark: SparkSession, folder: str, batches: int = BATCHES) -> DataFrame:
     """The products that a stream of listings adds, with the listing that each was made from."""
     data = Snapshot(spark, folder)
@@ -103,7 +130,7 @@ def stream_reply_scoring(spark: SparkSession, folder: str, batches: int = BATCHE
         lambda replies: scores.stream_reply_scoring(replies, warehouse),
         _deliveries(data, batches, model_replies="reply_id"),
     )
-    return warehouse.table("current_scores")
+    return scores.current_scores(warehouse)
 
 
 def stream_upsert_metrics(spark: SparkSession, folder: str, batches: int = BATCHES) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from datetime import timedelta
+from datetime import datetime, timedelta
 from decimal import Decimal
 
 # An analysis scoring at least this is a winner in reports and protects its product from clean-up.
@@ -136,3 +136,23 @@ WEEKLY_PLAN = SearchPlan(
     categories=("Electronics", "Fashion", "Home & Garden", "Sports", "Beauty", "Automotive"),
 )
 STANDING_PLANS = {"daily": DAILY_PLAN, "weekly": WEEKLY_PLAN, "default": DEFAULT_PLAN}
+
+
+@dataclass(frozen=True)
+class Recurrence:
+    """The times that lie a whole number of periods before or after ``anchor``."""
+
+    anchor: datetime
+    period: timedelta
+
+    def between(self, start: datetime, end: datetime) -> list[datetime]:
+        """The times from ``start`` to ``end``, both included."""
+        first = start + (self.anchor - start) % self.period
+        return [first + step * self.period for step in range((end - first) // self.period + 1)]
+
+
+# When the standing plans run: every day at 09:00, and on Mondays at 10:00.
+SCHEDULE = {
+    "daily": Recurrence(datetime(2024, 1, 1, 9), timedelta(days=1)),
+    "weekly": Recurrence(datetime(2024, 1, 1, 10), timedelta(weeks=1)),
+}

@@ -152,6 +152,19 @@ def scan_groups(
     )
 
 
+def exact_medians(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """The ``median`` of a number column's non-null values per group, however large the group."""
+    values = checkpointed(rows.dropna(subset=[column]).groupBy(*keys, column).count())
+    sizes = values.groupBy(*keys).agg(F.sum("count").alias("_all"))
+    ranked = scan_groups(slice_groups(values, keys, [column]), keys, totals={"_upto": F.col("count")})
+    return (
+        lookup(ranked, sizes, keys)
+        .where("2 * _upto >= _all AND 2 * (_upto - count) <= _all")
+        .groupBy(*keys)
+        .agg(F.avg(column).alias("median"))
+    )
+
+
 def _with_least_so_far(rows: DataFrame, window: WindowSpec, item: str, size: int) -> DataFrame:
     """Add ``least``, the ascending array of the ``size`` least items up to each row.
 

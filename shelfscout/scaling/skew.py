@@ -2,11 +2,37 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# The most rows whose 8-byte key hashes are broadcast to narrow a table.
+SMALL_BATCH_ROWS = 2_000_000
+
+# Takes a table and key columns, and may leave out rows whose keys are of no interest.
+Narrowing = Callable[[DataFrame, Sequence[str]], DataFrame]
+
+
+def whole_table(table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The narrowing that leaves out nothing."""
+    return table
+
+
+def narrowing_to(batch: DataFrame) -> Narrowing:
+    """Cuts a large table down to the keys of a batch as it is scanned, before any shuffle.
+
+    A batch that is too large to broadcast leaves the table whole, for an ordinary join.
+    """
+    if batch.count() > SMALL_BATCH_ROWS:
+        return whole_table
+
+    def narrow(table: DataFrame, keys: Sequence[str]) -> DataFrame:
+        wanted = F.broadcast(batch.select(F.xxhash64(*keys).alias("_wanted")))
+        return table.join(wanted, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
+
+    return narrow
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``table`` with few rows per key.

@@ -12,8 +12,13 @@ from pyspark.sql import SparkSession
 _RENAMING = threading.Lock()
 
 
+def draft_name() -> str:
+    """An unused name that readers ignore."""
+    return f"_draft-{uuid.uuid4().hex}"
+
+
 class Folder:
-    """A folder of small text files that appear whole and are never changed."""
+    """A folder whose entries appear whole and are never changed."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._path_type = spark._jvm.org.apache.hadoop.fs.Path
@@ -29,6 +34,11 @@ class Folder:
         """Create the folder unless it exists."""
         self._files.mkdirs(self._path)
 
+    def names(self) -> list[str]:
+        """The files and folders in the folder, but for those that Spark's readers ignore."""
+        found = (status.getPath().getName() for status in self._files.listStatus(self._path))
+        return [name for name in found if not name.startswith(("_", "."))]
+
     def read(self, name: str) -> str:
         """The text of a file."""
         stream = self._files.open(self._child(name))
@@ -39,14 +49,19 @@ class Folder:
 
     def publish(self, name: str, text: str) -> bool:
         """Create a file in one step, unless the name is taken; tell whether it was created."""
-        draft = self._child(f"_draft-{uuid.uuid4().hex}")
-        stream = self._files.create(draft, False)
+        draft = draft_name()
+        stream = self._files.create(self._child(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        return self.release(draft, name)
+
+    def release(self, draft: str, name: str) -> bool:
+        """Give a draft its final name, unless that is taken; tell whether it got the name."""
         with _RENAMING:
-            renamed = not self.exists(name) and self._files.rename(draft, self._child(name))
+            is_free = not self.exists(name)
+            renamed = is_free and self._files.rename(self._child(draft), self._child(name))
         if not renamed and not self.exists(name):
             raise OSError(f"Could not create {name} in {self.uri}.")
         return renamed

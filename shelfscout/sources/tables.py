@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfscout.sources.schemas import SCHEMAS, ddl
+from shelfscout.sources.schemas import DAY_COLUMNS, SCHEMAS, ddl
 
 
 class SchemaMismatchError(ValueError):
@@ -40,6 +41,16 @@ def as_table(rows: DataFrame, table: str) -> DataFrame:
     )
 
 
+def day_of(table: str) -> Column:
+    """The name of the partition of ``table`` that a row belongs in."""
+    return F.coalesce(F.col(DAY_COLUMNS[table]).cast("date").cast("string"), F.lit("undated"))
+
+
+def days_in(rows: DataFrame, table: str) -> list[str]:
+    """The partitions of ``table`` that some rows belong in."""
+    return [day for (day,) in rows.select(day_of(table)).distinct().collect()]
+
+
 def spans(rows: DataFrame, *columns: str) -> list[str]:
     """Per number, date or time column, the SQL condition for the range that the rows cover in it.
 

@@ -2,7 +2,8 @@
 
 Spark writes every change to a new folder. Only then does a small numbered manifest, which lists
 the folders of each table, make the change visible. A job that dies earlier leaves nothing that a
-reader can see, and adding rows to a table never rewrites the rows it already has.
+reader can see, and adding rows to a table never rewrites the rows it already has. Tables that are
+updated in place are written with one folder per day, and a replaced day leaves the manifest.
 """
 
 from __future__ import annotations
@@ -10,22 +11,21 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from typing import Any
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shelfscout.session import session_settings, side_by_side
 from shelfscout.sources.files import Folder
-from shelfscout.sources.schemas import ddl
-from shelfscout.sources.tables import SchemaMismatchError
+from shelfscout.sources.schemas import DAY_COLUMNS, ddl
+from shelfscout.sources.tables import SchemaMismatchError, day_of
 
-# After this many partial replacements a table is written anew, which keeps its reads simple.
-MAX_PARTIAL_REPLACEMENTS = 30
+# A year of daily folders is listed faster here than by a Spark job.
+_LISTING = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "400"}
 
 
 @dataclass(frozen=True)
@@ -38,11 +38,11 @@ class Append:
 
 @dataclass(frozen=True)
 class Replace:
-    """Put rows in the place of a whole table, or of the part that matches the SQL in ``where``."""
+    """Put rows in the place of a whole table, or of some ``days`` of a partitioned one."""
 
     table: str
     rows: DataFrame
-    where: str | None = None
+    days: Sequence[str] | None = None
 
 
 Change = Append | Replace
@@ -64,6 +64,7 @@ class Warehouse:
         self.root = Folder(spark, root).uri
         self.version = 0
         self._manifests = Folder(spark, f"{self.root}/manifests")
+        self._highest: dict[tuple, tuple[int, set[str]]] = {}
         self.refresh()
 
     def refresh(self) -> None:
@@ -74,19 +75,29 @@ class Warehouse:
         """Tell whether a table exists."""
         return table in self._manifest["tables"]
 
-    def table(self, table: str) -> DataFrame:
-        """A table's rows. Later commits do not change the returned DataFrame."""
+    def table(self, table: str, days: Sequence[str] | None = None) -> DataFrame:
+        """A table's rows, or those of some days. Later commits do not change the DataFrame."""
         if not self.has(table):
             raise LookupError(f"The warehouse at {self.root} has no table {table!r}.")
-        entry = self._manifest["tables"][table]
-        folders_by_replaced = defaultdict(list)
-        for folder, replaced in entry["folders"].items():
-            folders_by_replaced[" OR ".join(replaced)].append(folder)
-        scans = []
-        for replaced, folders in folders_by_replaced.items():
-            scan = self.spark.read.schema(entry["schema"]).parquet(*folders)
-            scans.append(scan.where(f"({replaced}) IS NOT TRUE") if replaced else scan)
-        return reduce(DataFrame.union, scans)
+        folders = self._folders(table)
+        if days is None:
+            return self._scan(table, folders)
+        wanted = [folder for folder, day in folders.items() if day is None or day in days]
+        return self._scan(table, wanted).where(day_of(table).isin(*days))
+
+    def next_id(self, ids: Mapping[str, str]) -> int:
+        """The lowest positive id above those that ``ids`` names, as one SQL expression per table.
+
+        Folders never change, so a repeated call reads only those that were added since.
+        """
+        highest, known = self._highest.get(tuple(ids.items()), (0, set()))
+        added = {table: new for table in ids if (new := self._folders(table).keys() - known)}
+        if added:
+            used = (self._scan(table, added[table]).selectExpr(ids[table]) for table in added)
+            (found,) = reduce(DataFrame.union, used).toDF("id").agg(F.max("id")).first()
+            highest = max(highest, found or 0)
+        self._highest[tuple(ids.items())] = highest, known.union(*added.values())
+        return highest + 1
 
     def unseen(self, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """The rows whose key a table does not hold yet."""
@@ -101,9 +112,12 @@ class Warehouse:
         return self._manifest["progress"].get(job)
 
     def attach(self, paths: Mapping[str, str]) -> None:
-        """Start declared tables from existing files, which are read in place and never changed."""
+        """Start declared tables from existing files, which are read in place and never changed.
+
+        Such a table is laid out by day, once, when some of its days are first replaced.
+        """
         tables = {
-            table: {"schema": ddl(table), "folders": {Folder(self.spark, path).uri: []}}
+            table: {"schema": ddl(table), "folders": {Folder(self.spark, path).uri: None}}
             for table, path in paths.items()
             if not self.has(table)
         }
@@ -113,43 +127,48 @@ class Warehouse:
         """Apply changes to different tables, all or none, and record ``progress`` with them."""
         if len({change.table for change in changes}) < len(changes):
             raise ValueError("A commit takes one change per table.")
-        changes = [self._consolidated(change) for change in changes]
-        folders = [f"{self.root}/tables/{change.table}/{uuid.uuid4().hex}" for change in changes]
-        tables = {
-            change.table: self._entry_after(change, folder)
-            for change, folder in zip(changes, folders, strict=True)
-        }
-        writes = []
-        with ThreadPoolExecutor() as pool:
-            for change, folder in zip(changes, folders, strict=True):
-                # Each thread needs its own copy of the caller's job group and other properties.
-                write_rows = inheritable_thread_target(self.spark)(change.rows.write.parquet)
-                writes.append(pool.submit(write_rows, folder))
-        for write in writes:
-            write.result()
+        writes = (partial(self._write, change) for change in changes)
+        entries = side_by_side(self.spark, *writes)
+        tables = {change.table: entry for change, entry in zip(changes, entries, strict=True)}
         self._publish({"tables": tables, "progress": json.loads(json.dumps(progress or {}))})
 
-    def _folders(self, table: str) -> dict[str, list[str]]:
-        """Each folder of a table, with the conditions of the rows replaced since it was written."""
+    def _folders(self, table: str) -> dict[str, str | None]:
+        """Each folder of a table, with its day if it is a partition."""
         return self._manifest["tables"][table]["folders"] if self.has(table) else {}
 
-    def _consolidated(self, change: Change) -> Change:
-        """Turn a partial replacement into a whole one once reads have too many to skip."""
-        backlog = max(map(len, self._folders(change.table).values()), default=0)
-        if isinstance(change, Append) or not change.where or backlog < MAX_PARTIAL_REPLACEMENTS:
-            return change
-        others = self.table(change.table).where(f"({change.where}) IS NOT TRUE")
-        return Replace(change.table, others.unionByName(change.rows))
-
-    def _entry_after(self, change: Change, folder: str) -> dict[str, Any]:
-        schema = ", ".join(f"{name} {data_type}" for name, data_type in change.rows.dtypes)
-        stored = self._manifest["tables"].get(change.table, {}).get("schema", schema)
+    def _scan(self, table: str, folders: Collection[str]) -> DataFrame:
+        schema = self._manifest["tables"][table]["schema"]
+        if not folders:
+            return self.spark.sql(f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{schema}>>))")
+        with session_settings(self.spark, _LISTING):
+            return self.spark.read.schema(schema).parquet(*folders)
+
+    def _write(self, change: Change) -> dict[str, Any]:
+        """Write a change's rows to a new folder; return its table's entry in the next manifest."""
+        table, rows = change.table, change.rows
+        schema = ", ".join(f"{name} {data_type}" for name, data_type in rows.dtypes)
+        stored = self._manifest["tables"].get(table, {}).get("schema", schema)
         if stored != schema:
-            raise SchemaMismatchError(f"{change.table} holds ({stored}), not ({schema})")
-        kept = self._folders(change.table)
-        if isinstance(change, Replace):
-            kept = {old: [*kept[old], change.where] for old in kept} if change.where else {}
-        return {"schema": schema, "folders": {**kept, folder: []}}
+            raise SchemaMismatchError(f"{table} holds ({stored}), not ({schema})")
+
+        folders = self._folders(table)
+        whole = [folder for folder, day in folders.items() if day is None]
+        by_day = table in DAY_COLUMNS and not whole
+        if isinstance(change, Replace) and change.days is None:
+            folders = {}
+        elif isinstance(change, Replace):
+            by_day = True
+            rows = rows.union(self._scan(table, whole).where(~day_of(table).isin(*change.days)))
+            folders = {old: day for old, day in folders.items() if day and day not in change.days}
+
+        path = f"{self.root}/tables/{table}/{uuid.uuid4().hex}"
+        if not by_day:
+            rows.write.parquet(path)
+            return {"schema": schema, "folders": {**folders, path: None}}
+        dated = rows.withColumn("day", day_of(table)).hint("rebalance", "day")
+        dated.write.partitionBy("day").parquet(path)
+        days = (name.removeprefix("day=") for name in Folder(self.spark, path).names())
+        return {"schema": schema, "folders": folders | {f"{path}/day={day}": day for day in days}}
 
     def _read_latest(self) -> dict[str, dict[str, Any]]:
         """Find the newest manifest by a doubling search, which needs no listing of the folder."""

@@ -8,24 +8,51 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfscout.functions.times import moment, utc_now
 from shelfscout.inference.batch import ReplySource, no_replies
 from shelfscout.operators import history, scoring
-from shelfscout.operators.opinions import OPINION_TASKS
+from shelfscout.operators.alerts import high_scores
+from shelfscout.operators.competition import competitor_counts_over_time
+from shelfscout.operators.matching import without_unrelated_titles
 from shelfscout.operators.searches import collect_pages
-from shelfscout.plans.ingest import PAGE_LISTINGS, SIGHTINGS, storage_changes
+from shelfscout.plans.analysis import consult_model
+from shelfscout.plans.ingest import (
+    FETCHED_LISTINGS,
+    PAGE_LISTINGS,
+    SIGHTINGS,
+    ListingSource,
+    storage_changes,
+)
 from shelfscout.plans.setup import next_id
 from shelfscout.rules import DEFAULT_RULES, ScoringRules
 from shelfscout.scaling.scratch import checkpointed
-from shelfscout.sources.tables import as_table
+from shelfscout.scaling.skew import narrowing_to
 from shelfscout.sources.warehouse import Append, Change, Warehouse
 from shelfscout.streaming.sink import commit_batches
 
 
+def store_batch(
+    warehouse: Warehouse, listings: DataFrame, source: ListingSource, created_at: Column
+) -> tuple[list[Change], DataFrame]:
+    """``storage_changes`` for a micro-batch: only the products that it names are shuffled."""
+    return storage_changes(warehouse, listings, source, created_at, narrowing_to(listings))
+
+
+def rivals_of(warehouse: Warehouse, inserted: DataFrame) -> DataFrame:
+    """The catalogue and a batch's new products, as far as they can matter to those."""
+    stored = without_unrelated_titles(warehouse.table("products"), inserted)
+    return stored.unionByName(inserted, allowMissingColumns=True)
+
+
+def _analyses(warehouse: Warehouse, advised: DataFrame) -> DataFrame:
+    results = history.as_results(advised, F.col("created_at"))
+    return history.new_analyses(results, next_id(warehouse, "product_metrics"))
+
+
 def stream_store_products(
     listings: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
@@ -35,7 +62,7 @@ def stream_store_products(
     """
 
     def changes_for(batch: DataFrame) -> list[Change]:
-        changes, inserted = storage_changes(warehouse, batch, SIGHTINGS, F.col("collected_at"))
+        changes, inserted = store_batch(warehouse, batch, SIGHTINGS, F.col("collected_at"))
         origins = inserted.selectExpr("id AS product_id", "listing_id")
         return [*changes, Append("product_sightings", origins)]
 
@@ -57,27 +84,54 @@ def stream_research(
     """
 
     def changes_for(batch: DataFrame) -> list[Change]:
-        now = clock()
         listings = checkpointed(collect_pages(batch))
-        changes, inserted = storage_changes(warehouse, listings, PAGE_LISTINGS, moment(now))
+        changes, inserted = store_batch(warehouse, listings, PAGE_LISTINGS, moment(clock()))
         if warehouse.has("page_discoveries") and inserted.isEmpty():
             return changes
-        catalogue = as_table(inserted, "products").union(warehouse.table("products"))
-        probes = inserted.select(*scoring.SCORING_INPUTS, *PAGE_LISTINGS.arrival)
-        scored = checkpointed(
-            scoring.score_products(probes, catalogue, replies(probes, OPINION_TASKS), rules)
-        )
-        advised = scoring.with_advice(scored, replies(scored, ["recommendation"]))
-        analyses = history.new_analyses(
-            history.as_results(advised, now), next_id(warehouse, "product_metrics")
-        )
-        discoveries = scored.selectExpr(
+        probes = inserted.select(*scoring.SCORING_INPUTS, "created_at", *PAGE_LISTINGS.arrival)
+        positioned = scoring.market_position(probes, rivals_of(warehouse, probes), rules)
+        advised = consult_model(positioned, replies, rules)
+        discoveries = advised.selectExpr(
             "id AS product_id", *PAGE_LISTINGS.arrival, "competitor_count"
         )
         return [
             *changes,
-            Append("product_metrics", analyses),
+            Append("product_metrics", _analyses(warehouse, advised)),
             Append("page_discoveries", discoveries),
         ]
 
     return commit_batches(pages, warehouse, "research", changes_for, interval=interval)
+
+
+def stream_research_alerts(
+    pages: DataFrame,
+    warehouse: Warehouse,
+    replies: ReplySource = no_replies,
+    rules: ScoringRules = DEFAULT_RULES,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Take each page to an alert in ``research_alert_outbox``, by the page's own time.
+
+    A new product is dated by its page's ``fetched_at``, and scored once against the catalogue as
+    that page leaves it. For pages that arrive in time order, batch boundaries change nothing.
+    """
+
+    def changes_for(batch: DataFrame) -> list[Change]:
+        listings = checkpointed(collect_pages(batch, "fetched_at"))
+        changes, inserted = store_batch(warehouse, listings, FETCHED_LISTINGS, F.col("fetched_at"))
+        if warehouse.has("research_alert_outbox") and inserted.isEmpty():
+            return changes
+        step = F.struct("fetched_at", "page_id").alias("step")
+        probes = inserted.select(*scoring.SCORING_INPUTS, "created_at", "page_id", step)
+        counted = competitor_counts_over_time(probes, rivals_of(warehouse, probes), rules)
+        advised = consult_model(scoring.profit_potential(counted, rules), replies, rules)
+        analyses = _analyses(warehouse, advised)
+        shown = ("title", "platform", "page_id", "created_at", "competition_level")
+        alerts = history.with_product(high_scores(analyses), advised, *shown)
+        return [
+            *changes,
+            Append("product_metrics", analyses),
+            Append("research_alert_outbox", alerts),
+        ]
+
+    return commit_batches(pages, warehouse, "research_alerts", changes_for, interval=interval)

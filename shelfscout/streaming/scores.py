@@ -16,9 +16,9 @@ from shelfscout.plans.analysis import history_change
 from shelfscout.plans.setup import next_id
 from shelfscout.rules import DEFAULT_RULES, ScoringRules
 from shelfscout.scaling.scratch import checkpointed
-from shelfscout.sources.tables import spans
-from shelfscout.sources.warehouse import Change, Replace, Warehouse
-from shelfscout.streaming.sink import commit_batches
+from shelfscout.scaling.skew import first_per_group, narrowing_to
+from shelfscout.sources.warehouse import Append, Change, Replace, Warehouse
+from shelfscout.streaming.sink import commit_batches, logged, next_batch
 
 _FIRST_STREAMED_ID = "upsert_metrics.first_id"
 
@@ -32,6 +32,15 @@ def refresh_market_positions(warehouse: Warehouse, rules: ScoringRules = DEFAULT
     warehouse.commit(Replace("market_positions", positions))
 
 
+def _newest(scores: DataFrame) -> DataFrame:
+    return first_per_group(scores, ["product_id"], [F.desc("batch")])
+
+
+def current_scores(warehouse: Warehouse) -> DataFrame:
+    """The latest score that ``stream_reply_scoring`` has given each product."""
+    return _newest(warehouse.table("score_changes")).drop("batch")
+
+
 def stream_reply_scoring(
     replies: DataFrame,
     warehouse: Warehouse,
@@ -40,8 +49,9 @@ def stream_reply_scoring(
 ) -> StreamingQuery:
     """Score a product once both its opinions have arrived, and again whenever a newer one comes.
 
-    ``current_scores`` holds one row per scored product. Competition and profit are worked out at
-    the first start; call ``refresh_market_positions`` after the catalogue has changed.
+    Each batch adds its scores to the log ``score_changes``; read it with ``current_scores``.
+    Competition and profit are worked out at the first start; call ``refresh_market_positions``
+    after the catalogue has changed.
     """
     if not warehouse.has("market_positions"):
         refresh_market_positions(warehouse, rules)
@@ -49,8 +59,8 @@ def stream_reply_scoring(
 
     def changes_for(changed: DataFrame) -> list[Change]:
         opinions = checkpointed(changed).withColumn("product_id", F.col("id"))
-        judged = warehouse.table("market_positions").join(opinions, "id")
-        scores = scoring.combine_components(judged, rules).select(
+        positions = narrowing_to(opinions)(warehouse.table("market_positions"), ["id"])
+        scores = scoring.combine_components(positions.join(opinions, "id"), rules).select(
             "product_id",
             "trend_reply_id",
             "demand_reply_id",
@@ -58,13 +68,9 @@ def stream_reply_scoring(
             "market_demand",
             "opportunity_score",
             "tier",
+            F.lit(next_batch(warehouse, "reply_scoring")).cast("bigint").alias("batch"),
         )
-        if not warehouse.has("current_scores"):
-            return [Replace("current_scores", scores)]
-        (ids,) = spans(opinions, "product_id")
-        in_range = warehouse.table("current_scores").where(ids)
-        unchanged = in_range.join(opinions, "product_id", "left_anti")
-        return [Replace("current_scores", unchanged.union(scores), where=ids)]
+        return [logged(warehouse, "reply_scoring", Append("score_changes", scores), _newest)]
 
     return commit_batches(complete, warehouse, "reply_scoring", changes_for, "update", interval)
 
@@ -80,10 +86,8 @@ def stream_upsert_metrics(
         warehouse.commit(progress={_FIRST_STREAMED_ID: next_id(warehouse, "product_metrics")})
 
     def changes_for(changed: DataFrame) -> list[Change]:
-        results = checkpointed(changed)
-        first_id = next_id(warehouse, "product_metrics")
-        redate_from_id = warehouse.progress(_FIRST_STREAMED_ID)
-        return [history_change(warehouse, results, first_id, redate_from_id)]
+        first_id = warehouse.progress(_FIRST_STREAMED_ID)
+        return [history_change(warehouse, checkpointed(changed), redate_from_id=first_id)]
 
     results = history.winning_updates(updates)
     return commit_batches(results, warehouse, "upsert_metrics", changes_for, "update", interval)

@@ -16,13 +16,10 @@ from shelfscout.operators.offers import (
     priced_sightings,
 )
 from shelfscout.scaling.scratch import checkpointed
-from shelfscout.scaling.skew import first_per_group, lookup
-from shelfscout.sources.tables import spans
+from shelfscout.scaling.skew import first_per_group, lookup, narrowing_to
+from shelfscout.sources.tables import days_in, spans
 from shelfscout.sources.warehouse import Append, Change, Replace, Warehouse
-from shelfscout.streaming.sink import commit_batches
-
-# How often the price drop stream rewrites its state without the superseded sightings.
-BATCHES_PER_PRUNING = 50
+from shelfscout.streaming.sink import commit_batches, logged
 
 
 def stream_collection_counts(
@@ -47,16 +44,17 @@ def stream_collection_counts(
             .distinct()
         )
         counts = fresh = arrivals.withColumn("listing_count", F.lit(1))
-        hours = None
+        days = None
         if warehouse.has("counted_listings"):
-            ids, hours = spans(arrivals, "listing_id", "hour_start")
-            counted = warehouse.table("counted_listings").where(ids)
+            (ids,), days = spans(arrivals, "listing_id"), days_in(arrivals, "collection_counts")
+            in_range = warehouse.table("counted_listings").where(ids)
+            counted = narrowing_to(arrivals)(in_range, ["listing_id"])
             fresh = fresh.join(counted, "listing_id", "left_anti")
-            stored = warehouse.table("collection_counts").where(hours)
+            stored = warehouse.table("collection_counts", days)
             counts = fresh.unionByName(stored, allowMissingColumns=True)
         return [
             Append("counted_listings", fresh.select("listing_id")),
-            Replace("collection_counts", _added_up(counts), where=hours),
+            Replace("collection_counts", _added_up(counts), days),
         ]
 
     return commit_batches(listings, warehouse, "collection_counts", changes_for, interval=interval)
@@ -80,37 +78,37 @@ def stream_price_drops(
 ) -> StreamingQuery:
     """Add an event to ``price_drop_outbox`` whenever an offer is seen at least 10% cheaper.
 
-    Listings must arrive in time order; one that is no later than its offer's last is a repeat or
-    stale and is ignored. Per-key stream state would send all sightings of a promoted offer to one
-    task, so each batch is sliced like a table and ``last_sightings`` carries the state.
+    Listings must arrive in time order. One that is older than its offer's last cannot be compared
+    any more, and goes to ``stale_sightings``. Per-key stream state would send all sightings of a
+    promoted offer to one task, so each batch is sliced like a table and the log ``last_sightings``
+    carries the state.
     """
 
     def changes_for(batch: DataFrame) -> list[Change]:
-        sightings = priced_sightings(batch.where("price > 0 AND currency IS NOT NULL"))
-        sightings = sightings.withColumn("is_new", F.lit(True))
+        arrived = checkpointed(priced_sightings(batch.where("price > 0 AND currency IS NOT NULL")))
+        fresh, stale, compared = arrived, arrived.limit(0), arrived
         if warehouse.has("last_sightings"):
-            sightings = _after_remembered(sightings, warehouse.table("last_sightings"))
-        sightings = checkpointed(sightings)
-        newest = _last_per_series(sightings.where("is_new").drop("is_new"))
-        return [Append("price_drop_outbox", price_drops(sightings)), _remember(warehouse, newest)]
+            narrow = narrowing_to(arrived)
+            remembered = narrow(warehouse.table("last_sightings"), PRICE_SERIES_KEY)
+            last = checkpointed(_last_per_series(remembered))
+            fresh, stale = _after_and_before(arrived, last)
+            reported = narrow(warehouse.table("stale_sightings"), ["listing_id"])
+            stale = stale.join(reported, "listing_id", "left_anti")
+            compared = checkpointed(fresh.unionByName(last))
+        newest = Append("last_sightings", _last_per_series(fresh))
+        return [
+            Append("price_drop_outbox", price_drops(compared)),
+            Append("stale_sightings", stale),
+            logged(warehouse, "price_drops", newest, _last_per_series),
+        ]
 
     return commit_batches(listings, warehouse, "price_drops", changes_for, interval=interval)
 
 
-def _remember(warehouse: Warehouse, newest: DataFrame) -> Change:
-    """Add a batch's last sightings to the state, and now and then drop the superseded ones."""
-    batches_done = (warehouse.progress("price_drops") or 0) + 1
-    if batches_done % BATCHES_PER_PRUNING:
-        return Append("last_sightings", newest)
-    everything = warehouse.table("last_sightings").unionByName(newest)
-    return Replace("last_sightings", _last_per_series(everything))
-
-
-def _after_remembered(sightings: DataFrame, remembered: DataFrame) -> DataFrame:
-    """The last remembered sighting of each series in a batch, and the batch's later ones."""
-    series = sightings.select(*PRICE_SERIES_KEY).distinct()
-    last = _last_per_series(remembered.join(series, PRICE_SERIES_KEY, "left_semi"))
+def _after_and_before(sightings: DataFrame, last: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The sightings after the ``last`` one of their series, and those before it."""
     marks = last.select(*PRICE_SERIES_KEY, F.struct(*SIGHTING_ORDER).alias("seen_until"))
-    is_later = F.col("seen_until").isNull() | (F.struct(*SIGHTING_ORDER) > F.col("seen_until"))
-    later = lookup(sightings, marks, PRICE_SERIES_KEY).where(is_later).drop("seen_until")
-    return later.unionByName(last.withColumn("is_new", F.lit(False)))
+    marked = lookup(sightings, marks, PRICE_SERIES_KEY)
+    own, seen_until = F.struct(*SIGHTING_ORDER), F.col("seen_until")
+    after, before = seen_until.isNull() | (own > seen_until), own < seen_until
+    return marked.where(after).drop("seen_until"), marked.where(before).drop("seen_until")

@@ -44,7 +44,13 @@ def test_commands_work_on_one_warehouse(spark, awkward, warehouse, tmp_path, cap
 
     run("query", "top_opportunities", awkward.folder)
     assert warehouse.table("query_top_opportunities").count() == 20
+    run("query", "recent_high_opportunities", awkward.folder, "--as-of", "2024-01-31T12:00")
+    assert not warehouse.table("query_recent_high_opportunities").isEmpty()
+    run("query", "recent_high_opportunities", awkward.folder)
+    assert warehouse.table("query_recent_high_opportunities").isEmpty()
 
+    with pytest.raises(SystemExit, match="needs --model"):
+        run("query", "live_model_analysis", awkward.folder)
     with pytest.raises(SystemExit, match="either --plan or"):
         run("collect", *pages, "--plan", "daily", "--keywords", "mug")
     with pytest.raises(SystemExit, match="come from a model"):

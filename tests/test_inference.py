@@ -6,14 +6,16 @@ The models and their replies are made up for the tests.
 import io
 import json
 import uuid
+from datetime import timedelta
 
 import pytest
 
-from shelfscout.inference.batch import ANSWERS_TABLE, batch_inference
+from shelfscout.inference.batch import ANSWERS_TABLE, batch_inference, live_replies
 from shelfscout.inference.models import Model, chat_endpoint
 from shelfscout.queries.inference import live_model_analysis
+from shelfscout.queries.snapshot import AS_OF
 from tests.support.compare import assert_same_rows
-from tests.support.tables import rows_of
+from tests.support.tables import frame, rows_of
 
 
 @pytest.fixture
@@ -108,3 +110,13 @@ def test_advice_builds_on_the_scores_that_the_model_gave_first(spark, awkward):
         else:
             assert "Trend Score: 9.00" in row["ai_recommendation"]
             assert row["ai_recommendation"].endswith(f"Market Demand: {row['market_demand']}")
+
+
+def test_live_replies_are_logged_once_a_day(spark, warehouse):
+    products = frame(spark, "products", {"id": 1, "title": "Mug", "platform": "Etsy"})
+    model = Model("steady", lambda system_text, prompt, sampling: "Score: 7")
+    for hours in (0, 1, 24):
+        now = AS_OF + timedelta(hours=hours)
+        live_replies(warehouse, model, lambda: now)(products, ["trend"])
+    log = warehouse.table("model_replies").select("reply_id", "replied_at").orderBy("reply_id")
+    assert log.collect() == [(1, AS_OF), (2, AS_OF + timedelta(days=1))]

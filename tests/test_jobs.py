@@ -9,6 +9,7 @@ from shelfscout.inference.batch import no_replies
 from shelfscout.operators.catalogue import orphan_metrics
 from shelfscout.operators.history import products_due
 from shelfscout.plans import analysis, ingest, maintenance, publishing, research, setup
+from shelfscout.plans.backfill import backfill_schedule
 from shelfscout.queries.snapshot import AS_OF, Snapshot
 from shelfscout.rules import DAILY_PLAN, WEEKLY_PLAN
 from shelfscout.sources.schemas import RESEARCH_TABLES
@@ -121,9 +122,16 @@ def test_analysis_writes_its_records_once(inputs, warehouse, awkward):
     )
 
 
-def test_rationed_analysis_takes_the_newest_due_products(inputs, warehouse, awkward):
-    analysis.analyze_due_products(warehouse, AS_OF, no_replies, limit=100)
-    analysed = {row["product_id"] for row in rows_of(warehouse.table("analysis_log"))}
+def test_rationed_analysis_takes_the_newest_due_products_once(inputs, warehouse, awkward):
+    counts = []
+    _, log = _run_twice(
+        lambda: counts.append(analysis.analyze_due_products(warehouse, AS_OF, no_replies, 100)),
+        warehouse,
+        "product_metrics",
+        "analysis_log",
+    )
+    assert counts[0] == counts[1]
+    analysed = {row["product_id"] for row in log}
     assert analysed == {row["product_id"] for row in awkward.stated("next_analysis_batch")}
 
 
@@ -186,17 +194,20 @@ def test_market_report_is_one_json_document(inputs, warehouse, awkward, tmp_path
     assert json.loads(file.read_text()) == json.loads(json.dumps(expected, default=float))
 
 
-def test_run_that_fails_at_its_last_stage_is_finished_later(spark, inputs, warehouse, monkeypatch):
+def test_run_that_fails_after_its_report_is_finished_later(
+    spark, inputs, warehouse, monkeypatch, tmp_path
+):
     def attempt(as_of=AS_OF, plan=DAILY_PLAN):
         opened = Warehouse(spark, warehouse.root)
         return research.research_run(opened, inputs["raw_pages"], inputs.replies(), as_of, plan)
 
-    def unwritable(*arguments):
-        raise OSError("report folder is read-only")
+    def publish_and_fail(*arguments):
+        publishing.publish_market_report(*arguments)
+        raise OSError("connection lost")
 
     with monkeypatch.context() as patch:
-        patch.setattr(research, "publish_market_report", unwritable)
-        assert attempt().error_text == "report folder is read-only"
+        patch.setattr(research, "publish_market_report", publish_and_fail)
+        assert attempt().error_text == "connection lost"
     with pytest.raises(ValueError, match="other keywords"):
         attempt(plan=WEEKLY_PLAN)
     assert attempt().status == attempt(AS_OF + timedelta(days=1)).status == "completed"
@@ -211,6 +222,14 @@ def test_run_that_fails_at_its_last_stage_is_finished_later(spark, inputs, wareh
     quarantined = warehouse.table("rejected_run_listings").count()
     assert quarantined == finished["errors"] + next_day["errors"]
 
+    assert len(list(tmp_path.glob("warehouse/reports/*.json"))) == 2
+    log = warehouse.table("listings")
+    assert log.select("listing_id").distinct().count() == 2 * finished["products_found"]
+    session_id = research.session_of(warehouse, AS_OF)
+    (session,) = rows_of(warehouse.table("research_sessions").where(f"id = {session_id}"))
+    assert session["products_found"] == log.where(f"session_id = {session_id}").count()
+    assert (session["session_name"], session["status"]) == (finished["workflow_id"], "completed")
+
     message, _ = rows_of(warehouse.table("run_outbox").orderBy("workflow_id"))
     payload = json.loads(message["payload"])
     assert (payload["status"], len(payload["top_opportunities"])) == ("completed", 5)
@@ -220,3 +239,18 @@ def test_run_that_fails_at_its_last_stage_is_finished_later(spark, inputs, wareh
         "top_platform": finished["best_performing_platform"],
         "completion_time": finished["completed_at"].isoformat(timespec="microseconds"),
     }
+
+
+def test_backfill_is_stored_once_and_never_over_a_catalogue(spark, awkward, warehouse):
+    pages, start = Snapshot(spark, awkward.folder)["raw_pages"], AS_OF - timedelta(days=3)
+    products, history, records = _run_twice(
+        lambda: backfill_schedule(warehouse, pages, start, AS_OF),
+        warehouse,
+        "products",
+        "product_metrics",
+        "research_runs",
+    )
+    assert len(records) == 4 and len(history) == len(products) > 0
+    assert {row["created_at"] for row in products + history} <= {r["started_at"] for r in records}
+    with pytest.raises(ValueError, match="empty catalogue"):
+        backfill_schedule(warehouse, pages, start)

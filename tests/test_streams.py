@@ -1,16 +1,21 @@
 """Streams under late rows, repeats across batches and crashes."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 from decimal import Decimal
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from shelfscout.inference.batch import live_replies
+from shelfscout.inference.models import Model
+from shelfscout.operators.scoring import trend_scores
 from shelfscout.plans.setup import load_research_tables
 from shelfscout.queries.snapshot import AS_OF
+from shelfscout.session import session_settings
+from shelfscout.sources.tables import as_table
 from shelfscout.sources.warehouse import Append, Warehouse
-from shelfscout.streaming import alerts, catalogue, scores, sightings
-from shelfscout.streaming.feeds import Feed, replay
+from shelfscout.streaming import alerts, catalogue, scores, sightings, sink
+from shelfscout.streaming.feeds import Feed, own_feed, replay
 from tests.support.tables import frame
 
 MUG = {"title": "Mug", "platform": "Etsy", "currency": "USD"}
@@ -101,7 +106,7 @@ def test_a_page_that_comes_again_adds_no_product_and_no_analysis(deliver, wareho
 
 
 def test_price_drops_span_batches_and_ignore_repeats(deliver, warehouse, monkeypatch):
-    monkeypatch.setattr(sightings, "BATCHES_PER_PRUNING", 2)
+    monkeypatch.setattr(sink, "BATCHES_PER_PRUNING", 2)
     seen = [
         {**MUG, "listing_id": number, "collected_at": _at(number), "price": Decimal(price)}
         for number, price in enumerate(["100", "90", "81.0001", "50"])
@@ -111,6 +116,7 @@ def test_price_drops_span_batches_and_ignore_repeats(deliver, warehouse, monkeyp
     drops = _stored(warehouse, "price_drop_outbox", "listing_id", "previous_price")
     assert drops == [(1, 100), (3, Decimal("81.0001"))]
     assert _stored(warehouse, "last_sightings", "listing_id") == [(3,)]
+    assert _stored(warehouse, "stale_sightings", "listing_id") == [(0,), (1,)]
 
 
 def _update(number, saved_minute, score):
@@ -150,7 +156,9 @@ def test_a_product_is_scored_once_both_opinions_are_in_and_rescored_later(
         ([reply(4, "trend", "score 9"), reply(5, "demand", None)], [(9, 6)]),
     ):
         deliver(scores.stream_reply_scoring, model_replies=arrival)
-        assert _stored(warehouse, "current_scores", "trend_score", "market_demand") == expected
+        current = scores.current_scores(warehouse).select("trend_score", "market_demand")
+        assert current.collect() == expected
+    assert _stored(warehouse, "score_changes", "batch") == [(1,), (2,)]
 
 
 def _analysis(number, product_id, time, score=8):
@@ -181,3 +189,73 @@ def test_unscored_products_are_flagged_as_the_clock_moves_on(deliver, warehouse)
     scored = [_analysis(1, 1, _at(90)), _analysis(2, 2, _at(90, 1)), _analysis(3, 3, _at(70), None)]
     assert flagged_by(120, products[3:], scored) == [2, 3]
     assert flagged_by(180, analyses=[_analysis(4, 2, _at(150))]) == [2, 3, 4]
+
+
+def test_times_up_to_the_epoch_are_not_late(deliver, warehouse):
+    times = [datetime(1969, 7, 20), datetime(1970, 1, 1), datetime(1969, 12, 31, 23, 30)]
+    products = [{**MUG, "id": key, "created_at": time} for key, time in enumerate(times)]
+    analyses = [_analysis(key, key, time) for key, time in enumerate(times[:2])]
+    deliver(alerts.stream_alerts, products=products, product_metrics=analyses)
+    assert _stored(warehouse, "live_alert_outbox", "product_id") == [(0,), (1,)]
+    tick = [{"complete_until": AS_OF}]
+    deliver(alerts.stream_unscored_products, products=[], product_metrics=[], clock_ticks=tick)
+    assert _stored(warehouse, "unscored_queue", "product_id") == [(2,)]
+
+
+def test_alert_state_stays_level_while_nothing_scores_high(spark, warehouse, tmp_path):
+    feeds = [Feed(spark, str(tmp_path / name), name) for name in ("products", "product_metrics")]
+    counting = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"}
+    state_rows = []
+    for day in range(4):
+        now = AS_OF + timedelta(days=day)
+        feeds[0].deliver(frame(spark, "products", {**MUG, "id": day, "created_at": now}))
+        feeds[1].deliver(frame(spark, "product_metrics", _analysis(day, day, now, score=3)))
+        with session_settings(spark, counting):
+            query = alerts.stream_alerts(*(feed.stream() for feed in feeds), warehouse)
+        query.awaitTermination()
+        state_rows.append(query.lastProgress["stateOperators"][0]["numRowsTotal"])
+    assert state_rows[1] == state_rows[2] == state_rows[3] > 0
+
+
+def _store_feed(number, title):
+    """A made-up store feed with one expensive product."""
+    body = f'{{"products": [{{"title": "{title}", "variants": [{{"price": 200}}]}}]}}'
+    page = {"page_id": number, "platform": "Shopify", "page_rank": 1, "status_code": 200}
+    return {**page, "body": body, "fetched_at": _at(number)}
+
+
+@pytest.mark.parametrize("research", [catalogue.stream_research, catalogue.stream_research_alerts])
+def test_a_page_goes_all_the_way_to_a_live_alert(deliver, warehouse, research):
+    # The model and its reply are made up for the test.
+    replies = live_replies(warehouse, Model("keen", lambda *prompt: "Score: 9, a hit"))
+    feeds = [own_feed(warehouse, table) for table in ("products", "product_metrics")]
+    for number, title in enumerate(["Mug", "Jug"], 1):
+        deliver(lambda *given: research(*given, replies), raw_pages=[_store_feed(number, title)])
+    alerts.stream_alerts(*(feed.stream() for feed in feeds), warehouse).awaitTermination()
+    assert _stored(warehouse, "live_alert_outbox", "title") == [("Jug",), ("Mug",)]
+    log = warehouse.table("model_replies")
+    explained = trend_scores(warehouse.table("products"), log).select("explanation")
+    assert (log.count(), explained.collect()) == (6, [("Score: 9, a hit",)] * 2)
+
+
+def _bytes_shuffled_so_far(spark):
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+
+def test_unrelated_products_add_nothing_to_the_shuffles_of_a_batch(spark, deliver, warehouse):
+    shuffled = []
+    for number, size in enumerate([5_000, 50_000], 1):
+        unrelated = spark.range(size, 2 * size).selectExpr(
+            "id",
+            "translate(md5(string(id)), '0123456789', 'klnopqrst ') AS title",
+            "'eBay' AS platform",
+            "'Home' AS category",
+        )
+        warehouse.commit(Append("products", as_table(unrelated, "products")))
+        before = _bytes_shuffled_so_far(spark)
+        with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            deliver(catalogue.stream_research, raw_pages=[_store_feed(number, f"Mug {number}")])
+        shuffled.append(_bytes_shuffled_so_far(spark) - before)
+    assert shuffled[1] < 1.5 * shuffled[0]

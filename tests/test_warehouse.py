@@ -1,15 +1,20 @@
 """Commits are all or nothing, and readers never see a table in between."""
 
+from datetime import date
 from pathlib import Path
 
 import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
 
+from shelfscout.plans.analysis import merge_metric_updates
 from shelfscout.plans.maintenance import compact
+from shelfscout.plans.setup import load_research_tables
+from shelfscout.queries.snapshot import AS_OF
 from shelfscout.scaling import scratch
 from shelfscout.sources.tables import SchemaMismatchError, spans
 from shelfscout.sources.warehouse import Append, ConcurrentCommitError, Replace, Warehouse
+from tests.support.tables import frame
 
 
 @pytest.fixture
@@ -27,7 +32,7 @@ def _stored(warehouse, table):
 
 def test_append_and_replace(warehouse, numbers):
     warehouse.commit(Append("a", numbers(None, 1, 2, 5)), Append("b", numbers(1)))
-    warehouse.commit(Replace("a", numbers(3), where="n BETWEEN 2 AND 4"), Replace("b", numbers()))
+    warehouse.commit(Replace("a", numbers(None, 1, 3, 5)), Replace("b", numbers()))
     warehouse.commit(warehouse.append_once("a", numbers(2, 5), ["n"]))
     assert _stored(warehouse, "a") == [None, 1, 2, 3, 5]
     assert _stored(warehouse, "b") == []
@@ -70,18 +75,50 @@ def test_rows_must_fit_the_table(warehouse, numbers):
         warehouse.table("b")
 
 
-def _folder_count(warehouse, table):
-    return len({Path(file).parent for file in warehouse.table(table).inputFiles()})
+def _files(warehouse):
+    return set(warehouse.table("product_metrics").inputFiles())
 
 
-def test_partial_replacements_do_not_pile_up(warehouse, numbers, monkeypatch):
-    monkeypatch.setattr("shelfscout.sources.warehouse.MAX_PARTIAL_REPLACEMENTS", 2)
-    warehouse.commit(Append("a", numbers(None, 0, 0, 1, 1, 2, 2, 3, 3)))
-    for value in range(4):
-        warehouse.commit(Replace("a", numbers(value), where=f"n = {value}"))
-    assert (_stored(warehouse, "a"), _folder_count(warehouse, "a")) == ([None, 0, 1, 2, 3], 2)
+@pytest.mark.parametrize("attached", [False, True])
+def test_a_merge_rewrites_only_its_days(spark, warehouse, tmp_path, attached):
+    days = [None, *(date(2024, 1, day) for day in range(1, 6))]
+    history = [{"id": i, "product_id": i, "date_analyzed": days[i % 6]} for i in range(60)]
+    paths = {"product_metrics": str(tmp_path / "history")}
+    frame(spark, "product_metrics", *history).write.parquet(paths["product_metrics"])
+
+    def merge(*ids):
+        updates = ({**history[i], "update_id": i, "saved_at": AS_OF, "trend_score": 9} for i in ids)
+        merge_metric_updates(warehouse, frame(spark, "metric_updates", *updates))
+
+    if attached:
+        warehouse.attach(paths)
+        merge()
+    else:
+        load_research_tables(warehouse, paths)
+    before = _files(warehouse)
+    merge(1, 5)
+    rewritten = {Path(file).parent.name for file in _files(warehouse) ^ before}
+    assert rewritten == {"day=2024-01-01", "day=2024-01-05"}
+    in_files = spark.read.parquet(*_files(warehouse))
+    assert (in_files.count(), in_files.where("trend_score = 9").count()) == (60, 2)
+
+
+def test_compaction_leaves_one_folder(warehouse, numbers):
+    for value in range(3):
+        warehouse.commit(Append("a", numbers(value)))
     compact(warehouse, "a")
-    assert (_stored(warehouse, "a"), _folder_count(warehouse, "a")) == ([None, 0, 1, 2, 3], 1)
+    assert _stored(warehouse, "a") == [0, 1, 2]
+    assert len({Path(file).parent for file in warehouse.table("a").inputFiles()}) == 1
+
+
+def test_the_next_id_needs_only_the_folders_added_since_the_last(warehouse, numbers, tmp_path):
+    assert warehouse.next_id({"a": "n"}) == 1
+    warehouse.commit(Append("a", numbers(7)))
+    assert warehouse.next_id({"a": "n"}) == 8
+    for file in tmp_path.rglob("*.parquet"):
+        file.write_text("ruined on purpose")
+    warehouse.commit(Append("a", numbers(9)))
+    assert warehouse.next_id({"a": "n"}) == 10
 
 
 @pytest.mark.parametrize(
