@@ -16,14 +16,14 @@ from shelfscout.llm.randomness import let, randomness_p_value, total
 
 
 class Pattern(NamedTuple):
-    """The secret is ``group`` of a match, which it must end, if it has ``min_length``."""
+    """A match is reported, as a whole, if its ``group`` has at least ``min_length`` characters."""
 
     regex: str
     min_length: int
     group: int = 0
 
 
-# Values assigned to telling names, cloud access key ids, and long hexadecimal strings.
+# Assignments to telling names, cloud access key ids, and long hexadecimal strings.
 BASE_PATTERNS = {
     "assign": Pattern(
         r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
@@ -55,18 +55,18 @@ def _matches(text: Column, pattern: Pattern) -> Column:
     """The ``start``, ``end`` and ``value`` of the leftmost matches that do not overlap."""
     regex = F.lit(pattern.regex)
 
-    def match(value: Column, end: Column) -> Column:
-        start = end - F.length(value)
-        return F.struct(start.alias("start"), end.alias("end"), value.alias("value"))
-
     def located(found: Column) -> Column:
+        def span(end: Column, number: Column) -> Column:
+            return F.struct((end - F.length(found[number])).alias("start"), end.alias("end"))
+
         gaps = F.slice(F.split(text, regex), 1, F.size(found))
         ends = _running_totals(F.zip_with(gaps, found, lambda a, b: F.length(a) + F.length(b)))
         values = F.regexp_extract_all(text, regex, pattern.group) if pattern.group else found
-        return F.when(F.size(found) > 0, F.zip_with(values, ends, match)).otherwise(F.array())
+        spans = F.zip_with(F.transform(ends, span), values, lambda s, v: s.withField("value", v))
+        return F.when(F.size(found) > 0, spans).otherwise(F.array())
 
     matches = let(F.regexp_extract_all(text, regex, 0), located)
-    return F.filter(matches, lambda match: match.end - match.start >= pattern.min_length)
+    return F.filter(matches, lambda match: F.length(match.value) >= pattern.min_length)
 
 
 def not_dismissed(tokens: Column, false_discovery_rate: float) -> Column:
@@ -111,7 +111,7 @@ def secret_spans(text: Column, false_discovery_rate: float = 0.01) -> Column:
     def sortable(kind: int) -> Column:
         rank = F.lit(kind).alias("rank")
         return F.transform(
-            found[kind], lambda span: F.struct(span.start.alias("start"), rank, span.end.alias("end"))
+            found[kind], lambda it: F.struct(it.start.alias("start"), rank, it.end.alias("end"))
         )
 
     def named(span: Column) -> Column:

@@ -37,7 +37,8 @@ def test_scores_are_naive_bayes_posteriors(spark, scattered):
     seen = np.array([sum(counts(text) for _, text in training[i::3]) + 0.1 for i in range(3)])
     weights, priors = np.log(seen / seen.sum(axis=1)[:, None]), np.log(np.array([11, 10, 10]) / 31)
     texts = ["a", "KALM", "где", *(text for _, text in odd_documents()), "12 ½ !"]
-    result = identify_languages(documents(spark, list(enumerate(texts))), train_language_model(table))
+    model = train_language_model(table)
+    result = identify_languages(documents(spark, list(enumerate(texts))), model)
     for text, (_, lang, score) in zip(texts, sorted(result.collect()), strict=True):
         if has_letter(text):
             joint = weights @ counts(text) + priors

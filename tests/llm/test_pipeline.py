@@ -47,7 +47,8 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
     kept = docs.collect()
     assert (2, prose(4, 50), *CLASHING, "qaa", len(prose(4, 50))) in kept
     encoded = corpus_pipeline.run(spark, str(tmp_path)).select("doc_id", "decoded_sha256")
-    assert bag(encoded) == bag((r.doc_id, hashlib.sha256(r.text.encode()).hexdigest()) for r in kept)
+    digests = ((row.doc_id, hashlib.sha256(row.text.encode()).hexdigest()) for row in kept)
+    assert bag(encoded) == bag(digests)
 
 
 def test_empty_table(spark, tmp_path):

@@ -13,8 +13,9 @@ from shelfscout.llm import queries, randomness
 from shelfscout.llm.secret_scan import not_dismissed, scan_secrets
 from tests.llm.samples import bag, documents, odd_documents, runs_python
 
+NAMES = "password|passwd|secret|token|api_?key"
 RULES = [
-    ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 6),
+    ("assign", rf"""(?ai)({NAMES})["']? *[:=] *["']?([\w+/.=-]+)""", 6),
     ("access", r"()(AKIA[A-Z0-9]+)", 20),
     ("hex", r"()([0-9a-f]+)", 24),
 ]
@@ -27,7 +28,7 @@ FRAGMENTS = [
 
 def base_result(doc_id, text):
     spans = sorted(
-        (match.start(2), rank, kind, match.end(2))
+        (match.start(), rank, kind, match.end())
         for rank, (kind, pattern, least) in enumerate(RULES)
         for match in re.finditer(pattern, text or "")
         if len(match[2]) >= least
