@@ -156,7 +156,8 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], column: str) -> DataFram
     """The ``median`` of a number column's non-null values per group, however large the group."""
     values = checkpointed(rows.dropna(subset=[column]).groupBy(*keys, column).count())
     sizes = values.groupBy(*keys).agg(F.sum("count").alias("_all"))
-    ranked = scan_groups(slice_groups(values, keys, [column]), keys, totals={"_upto": F.col("count")})
+    sliced = slice_groups(values, keys, [column])
+    ranked = scan_groups(sliced, keys, totals={"_upto": F.col("count")})
     return (
         lookup(ranked, sizes, keys)
         .where("2 * _upto >= _all AND 2 * (_upto - count) <= _all")

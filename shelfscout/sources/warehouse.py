@@ -9,6 +9,7 @@ updated in place are written with one folder per day, and a replaced day leaves
 from __future__ import annotations
 
 import json
+import threading
 import uuid
 from bisect import bisect_left
 from collections.abc import Collection, Mapping, Sequence
@@ -26,6 +27,7 @@ from shelfscout.sources.tables import SchemaMismatchError, day_of
 
 # A year of daily folders is listed faster here than by a Spark job.
 _LISTING = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "400"}
+_LISTING_TURN = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -140,7 +142,7 @@ class Warehouse:
         schema = self._manifest["tables"][table]["schema"]
         if not folders:
             return self.spark.sql(f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{schema}>>))")
-        with session_settings(self.spark, _LISTING):
+        with _LISTING_TURN, session_settings(self.spark, _LISTING):
             return self.spark.read.schema(schema).parquet(*folders)
 
     def _write(self, change: Change) -> dict[str, Any]:
