@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscout.llm import arrays
+from shelfscout.llm.buckets import shared_bands
 from shelfscout.llm.workspace import Workspace
 from shelfscout.scaling.components import connected_components
 from shelfscout.scaling.skew import first_per_group, lookup
@@ -114,23 +115,10 @@ def _links(members: DataFrame, tiles: Column, similarity: Similarity) -> DataFra
     )
 
 
-def _shared_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Drop the rows, sorted by band, that are alone in their bucket; at an edge none can tell."""
-    for batch in filter(len, batches):
-        sizes = np.diff(arrays.run_starts(batch["band"].to_numpy()), append=len(batch))
-        company = np.repeat(sizes - 1, sizes)
-        stays = company > 0
-        stays[[0, -1]] = True
-        yield batch.append_column("company", pa.array(company)).filter(stays)
-
-
 def _circles(nodes: DataFrame, work: Workspace) -> DataFrame:
     """The ``hubs`` of every ``node`` that shares a band."""
     sharing = work.table(
-        nodes.select("node", F.explode("bands").alias("band"))
-        .repartitionByRange("band", "node")
-        .sortWithinPartitions("band")
-        .mapInArrow(_shared_bands, "node BIGINT, band BIGINT, company BIGINT")
+        shared_bands(nodes)
         .groupBy("node")
         .agg(F.sum("company").alias("company"), F.collect_list("band").alias("bands"))
     ).select("node", "company", F.explode("bands").alias("band"))
