@@ -6,6 +6,7 @@ A folder holds ``data``, with one file of shards per range of ids, and the Parqu
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import chain
@@ -58,6 +59,8 @@ def _shards(
     shared: Broadcast, end_id: int, shard_tokens: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[tuple[bytes, int, int]]:
     """The shards of consecutive documents, each with its numbers of documents and of ids."""
+    # A task owns one core, and the library's own threads would only fight over the others.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     encode = _text_encoder(*shared.value)
     for batch in arrays.slices_by_size(batches, "text", pieces.BATCH_BYTES):
         encoded = encode(batch["text"])
@@ -86,7 +89,8 @@ def write_token_files(
     tokenizer = Tokenizer.from_file(tokenizer_path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    shards_of = partial(_shards, spark.sparkContext.broadcast((tokenizer, {})), end_id, shard_tokens)
+    shared = spark.sparkContext.broadcast((tokenizer, {}))
+    shards_of = partial(_shards, shared, end_id, shard_tokens)
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is None:
