@@ -157,10 +157,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.select(corpus.doc_id(), guess).select("doc_id", "guess.lang_pred", "guess.score")
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
+def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.8) -> DataFrame:
     """The rows whose language is identified with at least ``min_score``.
 
-    A model that knows no language rejects only the texts without a letter.
+    Naive Bayes is sure of almost any sentence, so the default rejects little but stray words. A
+    model that knows no language rejects only the texts without a letter.
     """
     guess = predicted_language(docs.sparkSession, model, corpus.text())
     needed = min_score if model.languages else 0

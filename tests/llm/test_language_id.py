@@ -48,6 +48,13 @@ def test_scores_are_naive_bayes_posteriors(spark, scattered):
             assert (lang, score) == ("und", 0)
 
 
+def test_texts_that_fit_several_languages_are_rejected(spark):
+    training = [("red cat", "qaa"), ("red dog", "qab")]
+    model = train_language_model(spark.createDataFrame(training, "text STRING, lang STRING"))
+    kept = keep_identified(documents(spark, [(1, "cat"), (2, "red"), (3, "404")]), model)
+    assert [row.doc_id for row in kept.collect()] == [1]
+
+
 def test_every_ngram_of_a_long_text_counts_once():
     size = 2 * 65_536 - 1
     found = sum(map(len, NgramFeatures().of("x" * size)))
