@@ -94,7 +94,7 @@ def batch_inference(
 
 def no_replies(products: DataFrame, tasks: Sequence[str]) -> DataFrame:
     """The reply source for working without a model: all opinions are neutral, none gives advice."""
-    return as_table(products.limit(0), REPLIES_TABLE)
+    return as_table(products.sparkSession.range(0), REPLIES_TABLE).limit(0)
 
 
 @dataclass(frozen=True)

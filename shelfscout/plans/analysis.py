@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscout.functions.times import moment
-from shelfscout.inference.batch import ReplySource, StoredReplies, batch_inference
+from shelfscout.inference.batch import ReplySource, StoredReplies, batch_inference, no_replies
 from shelfscout.inference.models import Model
 from shelfscout.inference.prompts import render_prompts
 from shelfscout.operators import history, keywords, scoring
@@ -60,7 +60,8 @@ def _due(products: DataFrame, metrics: DataFrame, as_of: datetime, limit: int |
 
 def _ready_for(replies: ReplySource, products: DataFrame) -> DataFrame:
     """Asking a model reads the products several times; a stored log does not read them at all."""
-    return products if isinstance(replies, StoredReplies) else checkpointed(products)
+    is_stored = replies is no_replies or isinstance(replies, StoredReplies)
+    return products if is_stored else checkpointed(products)
 
 
 def _scored(positioned: DataFrame, replies: ReplySource, rules: ScoringRules) -> DataFrame:
@@ -92,6 +93,12 @@ def score_due_products(
     return _scored(scoring.market_position(due, products, rules), replies, rules)
 
 
+def _prepare_merge(warehouse: Warehouse) -> None:
+    """Do the part of a merge into the history that does not depend on the results."""
+    warehouse.lay_out_by_day("product_metrics")
+    next_id(warehouse, "product_metrics")
+
+
 def analysis_changes(
     warehouse: Warehouse,
     as_of: datetime,
@@ -102,7 +109,11 @@ def analysis_changes(
     """The changes that an analysis of the due products makes, and its counts per tier."""
     products = warehouse.table("products")
     due = _due(products, warehouse.table("product_metrics"), as_of, limit)
-    advised = consult_model(scoring.market_position(due, products, rules), replies, rules)
+    advised, _ = side_by_side(
+        warehouse.spark,
+        lambda: consult_model(scoring.market_position(due, products, rules), replies, rules),
+        lambda: _prepare_merge(warehouse),
+    )
     results = history.as_results(advised, moment(as_of))
     merge, tiers, recommendations = side_by_side(
         warehouse.spark,

@@ -67,6 +67,7 @@ class Warehouse:
         self.version = 0
         self._manifests = Folder(spark, f"{self.root}/manifests")
         self._highest: dict[tuple, tuple[int, set[str]]] = {}
+        self._publishing = threading.Lock()
         self.refresh()
 
     def refresh(self) -> None:
@@ -125,6 +126,11 @@ class Warehouse:
         }
         self._publish({"tables": tables})
 
+    def lay_out_by_day(self, table: str) -> None:
+        """Partition an attached table now, ahead of its first merge. Its rows stay as they are."""
+        if None in self._folders(table).values():
+            self.commit(Replace(table, self._scan(table, []), days=[]))
+
     def commit(self, *changes: Change, progress: Mapping[str, Any] | None = None) -> None:
         """Apply changes to different tables, all or none, and record ``progress`` with them."""
         if len({change.table for change in changes}) < len(changes):
@@ -132,7 +138,8 @@ class Warehouse:
         writes = (partial(self._write, change) for change in changes)
         entries = side_by_side(self.spark, *writes)
         tables = {change.table: entry for change, entry in zip(changes, entries, strict=True)}
-        self._publish({"tables": tables, "progress": json.loads(json.dumps(progress or {}))})
+        with self._publishing:
+            self._publish({"tables": tables, "progress": json.loads(json.dumps(progress or {}))})
 
     def _folders(self, table: str) -> dict[str, str | None]:
         """Each folder of a table, with its day if it is a partition."""

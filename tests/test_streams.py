@@ -11,6 +11,7 @@ from shelfscout.inference.models import Model
 from shelfscout.operators.scoring import trend_scores
 from shelfscout.plans.setup import load_research_tables
 from shelfscout.queries.snapshot import AS_OF
+from shelfscout.scaling.skew import narrowing_to
 from shelfscout.session import session_settings
 from shelfscout.sources.tables import as_table
 from shelfscout.sources.warehouse import Append, Warehouse
@@ -238,24 +239,18 @@ def test_a_page_goes_all_the_way_to_a_live_alert(deliver, warehouse, research):
     assert (log.count(), explained.collect()) == (6, [("Score: 9, a hit",)] * 2)
 
 
-def _bytes_shuffled_so_far(spark):
-    context = spark.sparkContext._jsc.sc()
-    context.listenerBus().waitUntilEmpty()
-    return context.statusStore().executorList(True).head().totalShuffleWrite()
-
-
-def test_unrelated_products_add_nothing_to_the_shuffles_of_a_batch(spark, deliver, warehouse):
-    shuffled = []
-    for number, size in enumerate([5_000, 50_000], 1):
-        unrelated = spark.range(size, 2 * size).selectExpr(
-            "id",
-            "translate(md5(string(id)), '0123456789', 'klnopqrst ') AS title",
-            "'eBay' AS platform",
-            "'Home' AS category",
-        )
-        warehouse.commit(Append("products", as_table(unrelated, "products")))
-        before = _bytes_shuffled_so_far(spark)
-        with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-            deliver(catalogue.stream_research, raw_pages=[_store_feed(number, f"Mug {number}")])
-        shuffled.append(_bytes_shuffled_so_far(spark) - before)
-    assert shuffled[1] < 1.5 * shuffled[0]
+def test_unrelated_products_never_reach_the_shuffles_of_a_batch(spark, warehouse, capsys):
+    unrelated = spark.range(10, 50_000).selectExpr(
+        "id", "md5(string(id)) AS title", "'eBay' AS platform", "'Home' AS category"
+    )
+    related = frame(spark, "products", {**MUG, "id": 1}, {**MUG, "id": 2, "title": "Smug Cat"})
+    warehouse.commit(Append("products", as_table(unrelated, "products").union(related)))
+    batch = frame(spark, "products", MUG)
+
+    known = narrowing_to(batch)(warehouse.table("products"), ["title", "platform"])
+    rivals = catalogue.rivals_of(warehouse, batch)
+    assert [row.id for row in known.collect()] == [1]
+    assert {title for (title,) in rivals.select("title").collect()} == {"", "Mug", "Smug Cat"}
+    known.explain()
+    rivals.explain()
+    assert "partitioning" not in capsys.readouterr().out
