@@ -39,6 +39,11 @@ def week_start(time: Column) -> Column:
     return F.date_sub(day, F.weekday(day))
 
 
+def seconds_between(start: Column, end: Column) -> Column:
+    """The exact seconds from one zoneless time to another, whatever the clocks did in between."""
+    return (end - start).cast("decimal(18,6)")
+
+
 def event_time(time: Column) -> Column:
     """A zoneless time in the zoned type that watermarks require, moved far past 1970."""
     seconds = (time - moment(_EPOCH) + F.lit(_EVENT_TIME_SHIFT)).cast("decimal(18,6)")

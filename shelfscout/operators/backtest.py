@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscout.functions.scores import opportunity_tier
+from shelfscout.functions.times import seconds_between
 from shelfscout.operators.history import with_product
 from shelfscout.operators.offers import counter_sightings
 from shelfscout.rules import DEFAULT_RULES, ScoringRules
@@ -17,6 +18,7 @@ from shelfscout.scaling.skew import lookup
 from shelfscout.sources.schemas import OFFER_KEY
 
 HORIZON = timedelta(days=7)
+SECONDS_PER_DAY = 86_400
 
 
 def _counters_at(moments: DataFrame, listings: DataFrame) -> DataFrame:
@@ -71,10 +73,11 @@ def score_backtest(
         renamed = counters.withColumnsRenamed({"time": time, "reading": name})
         analyses = lookup(analyses, renamed, [*OFFER_KEY, time])
 
-    days = "timestampdiff(MICROSECOND, baseline.time, follow_up.time) / 864E8"
-    rate = f"greatest(follow_up.sales_count - baseline.sales_count, 0) / nullif({days}, 0)"
+    before, after = F.col("baseline"), F.col("follow_up")
+    days = seconds_between(before.time, after.time).cast("double") / SECONDS_PER_DAY
+    rate = F.try_divide(F.greatest(after.sales_count - before.sales_count, F.lit(0)), days)
     group = ["platform", "tier"]
-    rates = checkpointed(analyses.selectExpr(*group, f"{rate} AS rate"))
+    rates = checkpointed(analyses.select(*group, rate.alias("rate")))
     counts = rates.groupBy(*group).agg(
         F.count("*").alias("analysis_count"),
         F.count("rate").alias("measured_count"),

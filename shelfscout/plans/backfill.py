@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfscout.functions.times import moment, utc_now
+from shelfscout.functions.times import moment, seconds_between, utc_now
 from shelfscout.inference.batch import no_replies
 from shelfscout.operators import history, scoring, searches
 from shelfscout.operators.competition import competitor_counts_over_time
@@ -39,8 +39,6 @@ from shelfscout.sources.warehouse import Append, Replace, Warehouse
 
 ARCHIVED_LISTINGS = ListingSource(["step", *searches.RUN_ARRIVAL], "rejected_archived_listings")
 
-_MICROSECOND = timedelta(microseconds=1)
-
 
 def _run_table(spark: SparkSession, times: Mapping[str, Sequence[datetime]]) -> DataFrame:
     """One row per run, with its place in time as ``step``. The calendar bounds its size."""
@@ -63,8 +61,8 @@ def _collected(
 ) -> DataFrame:
     """A preset's listings, each with the first of its runs at or after the page was fetched."""
     first = moment(times[0] if times else datetime.min)
-    waited = F.timestamp_diff("MICROSECOND", first, F.greatest("fetched_at", first))
-    periods = F.ceil(waited.cast("decimal(19,0)") / (period // _MICROSECOND)).cast("int")
+    waited = seconds_between(first, F.greatest("fetched_at", first))
+    periods = F.ceil(waited / int(period.total_seconds())).cast("int")
     due = pages.where(periods < len(times)).withColumn("run_at", first + periods * F.lit(period))
     listings = searches.collect_listings(due, STANDING_PLANS[preset], "run_at")
     return listings.withColumn("preset", F.lit(preset))
