@@ -30,6 +30,9 @@ SPARE_HASHES = 4
 # An index of more rows than this is joined by a shuffle instead of being broadcast.
 BROADCAST_ROWS = 1_000_000
 
+# Shuffles are as wide as the corpus needs, which would scatter a benchmark over tiny files.
+ITEMS_PER_FILE = 50_000
+
 
 def _words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(WORD), 0).alias("words")
@@ -75,8 +78,13 @@ def _leaks(
     """The ``containment`` of every leaked ``item_id`` in a document ``key``."""
     share = corpus.exact_share(threshold)
     texts = corpus.keyed_texts(docs)
+    files = benchmark.count() // ITEMS_PER_FILE + 1
     with Workspace(docs.sparkSession) as work:
-        items = work.table(
+
+        def compact_table(rows: DataFrame) -> DataFrame:
+            return work.table(rows.repartition(files))
+
+        items = compact_table(
             benchmark.select(F.col("item_id").cast("bigint"), _words(corpus.text()))
             .where("size(words) > 0")
             .distinct()
@@ -85,7 +93,7 @@ def _leaks(
         )
         widths = [row.width for row in items.select("width").distinct().collect()] or [width]
         rounding = share.denominator - 1
-        item_shingles = work.table(
+        item_shingles = compact_table(
             _shingled(items, widths, "width = {}")
             .distinct()
             .withColumn("size", F.count("*").over(Window.partitionBy("item")))
@@ -93,7 +101,7 @@ def _leaks(
                 "needed", F.expr(f"(size * {share.numerator} + {rounding}) DIV {share.denominator}")
             )
         )
-        index = work.table(_sketch_index(item_shingles, share))
+        index = compact_table(_sketch_index(item_shingles, share))
         index = index.hint("broadcast" if index.count() <= broadcast_rows else "merge")
 
         worded = texts.select("key", _words(F.col("text"))).withColumn("length", F.size("words"))
