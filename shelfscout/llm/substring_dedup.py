@@ -168,17 +168,21 @@ def _cut_out_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         )
 
 
-def _shared_segments(segments: DataFrame, texts: DataFrame, per_salt: int) -> DataFrame:
-    """The ``bytes`` and the ``bucket`` of every segment whose anchor occurs more than once."""
+def _shared_segments(segments: DataFrame, per_salt: int) -> DataFrame:
+    """Per ``key``, the ``segments`` whose anchors occur more than once, each with its bucket."""
     shared = segments.groupBy("anchor").agg(F.sum("uses").alias("total")).where("total > 1")
     salts = F.ceil(F.col("total") / per_salt)
     bucket = F.xxhash64("anchor", F.pmod(F.xxhash64("key", "start"), salts))
     segment = F.struct("start", "length", bucket.alias("bucket"), (salts > 1).alias("salted"))
-    wanted = (
+    return (
         lookup(segments, shared, ["anchor"], "inner")
         .groupBy("key")
         .agg(F.collect_set(segment).alias("segments"))
     )
+
+
+def _with_bytes(wanted: DataFrame, texts: DataFrame) -> DataFrame:
+    """One row for each of the ``_shared_segments``, with its ``bytes``."""
     filled = (
         "transform(segments, s -> named_struct('start', s.start, 'bucket', s.bucket,"
         " 'salted', s.salted, 'bytes', substring(content, s.start + 1, s.length)))"
@@ -201,8 +205,9 @@ def remove_repeated_substrings(
     texts = keyed_texts(docs).selectExpr("key", "CAST(text AS BINARY) AS content")
     with Workspace(docs.sparkSession) as work:
         segments = work.table(texts.mapInArrow(partial(_cut_into_segments, min_length), SEGMENTS))
+        wanted = work.table(_shared_segments(segments, segments_per_salt))
         found = work.table(
-            _shared_segments(segments, texts, segments_per_salt)
+            _with_bytes(wanted, texts)
             .repartition("bucket")
             .sortWithinPartitions("bucket")
             .mapInArrow(partial(_sort_blocks, min_length), SPANS)
