@@ -25,6 +25,11 @@ def document_key() -> Column:
     return F.struct(doc_id(), F.hash(text()).alias("variant")).alias("key")
 
 
+def tie_breaker() -> Column:
+    """The partition that a row was read from, by which a range sort can split identical rows."""
+    return F.spark_partition_id().alias("tie_breaker")
+
+
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """The ``key`` and ``text`` of every row."""
     return docs.select(document_key(), text())

@@ -1,8 +1,9 @@
 """Exact duplicates, found by sorting the corpus by content.
 
 Sampled splitters cut the normalised texts into ranges, Spark's external sort makes equal texts
-neighbours, and one pass compares each text in full with the one before it. The id is part of the
-splitters, so a text with a billion copies is spread over as many tasks as it needs.
+neighbours, and one pass compares each text in full with the one before it. The id and a tie-breaker
+are part of the splitters, so a text with a billion copies is spread over as many tasks as it needs,
+even if they all have the same id.
 """
 
 from __future__ import annotations
@@ -82,8 +83,8 @@ def exact_duplicates(
     )
     runs = stored(
         docs.select(corpus.doc_id(), normalise(corpus.text()).cast("binary").alias("content"))
-        .withColumn("splitter", splitter)
-        .repartitionByRange("splitter", order("doc_id"))
+        .select("*", splitter.alias("splitter"), corpus.tie_breaker())
+        .repartitionByRange("splitter", order("doc_id"), "tie_breaker")
         .sortWithinPartitions("splitter", "content", order("doc_id"))
         .mapInArrow(_runs_of_equals, RUNS)
     )

@@ -30,7 +30,7 @@ from shelfscout.llm import arrays
 from shelfscout.llm.buckets import shared_bands
 from shelfscout.llm.workspace import Workspace
 from shelfscout.scaling.components import connected_components
-from shelfscout.scaling.skew import first_per_group, lookup
+from shelfscout.scaling.skew import first_per_group, lookup, without_copies
 
 # The shingles in a block. A member counts as at least MIN_WEIGHT, which bounds their number too.
 BLOCK_SHINGLES = 1 << 18
@@ -225,8 +225,9 @@ def group_leaders(
 
     ``items`` has an ``origin`` by which they are ordered, the ``digest`` of the content, a ``size``
     no smaller than the shingle set's, its ``bands`` and its ``sketch``. ``with_text`` adds the
-    ``text`` to rows that have an origin; only candidates are looked up. The leader is the first
-    origin that links reach. The result reads tables in ``work``.
+    ``text`` to rows that have an origin; only candidates are looked up, and each is verified once,
+    however often its origin was delivered. The leader is the first origin that links reach. The
+    result reads tables in ``work``.
     """
     nodes = work.table(
         first_per_group(items, ["digest"], ["origin"]).withColumn(
@@ -235,7 +236,7 @@ def group_leaders(
     )
     wanted = nodes.select("node", "origin", "size", "sketch").join(_circles(nodes, work), "node")
     members = work.table(
-        with_text(wanted).select("node", "hubs", "size", "text", "sketch")
+        without_copies(with_text(wanted), ["node"]).select("node", "hubs", "size", "text", "sketch")
     ).withColumns({"hub": F.explode("hubs"), "label": F.col("node")})
     crowds = work.table(
         members.groupBy("hub").agg(_blocks_for(similarity).alias("blocks")).where("blocks > 1")

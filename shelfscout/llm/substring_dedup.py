@@ -28,7 +28,7 @@ from shelfscout.llm import arrays
 from shelfscout.llm.corpus import KEY_TYPE, keyed_texts
 from shelfscout.llm.difference_cover import suffix_order
 from shelfscout.llm.workspace import Workspace, stored
-from shelfscout.scaling.skew import lookup
+from shelfscout.scaling.skew import lookup, top_per_group
 
 # The segments of one anchor that may meet in a block, and the bytes at which a block is full.
 SEGMENTS_PER_SALT = 1024
@@ -169,7 +169,10 @@ def _cut_out_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _shared_segments(segments: DataFrame, per_salt: int) -> DataFrame:
-    """Per ``key``, the ``segments`` whose anchors occur more than once, each with its bucket."""
+    """Per ``key``, the ``segments`` whose anchors occur more than once, each with its bucket.
+
+    ``repeated`` marks a document that was delivered more than once.
+    """
     shared = segments.groupBy("anchor").agg(F.sum("uses").alias("total")).where("total > 1")
     salts = F.ceil(F.col("total") / per_salt)
     bucket = F.xxhash64("anchor", F.pmod(F.xxhash64("key", "start"), salts))
@@ -177,17 +180,25 @@ def _shared_segments(segments: DataFrame, per_salt: int) -> DataFrame:
     return (
         lookup(segments, shared, ["anchor"], "inner")
         .groupBy("key")
-        .agg(F.collect_set(segment).alias("segments"))
+        .agg(F.collect_set(segment).alias("segments"), F.count("*").alias("found"))
+        .selectExpr("key", "segments", "found > size(segments) AS repeated")
     )
 
 
 def _with_bytes(wanted: DataFrame, texts: DataFrame) -> DataFrame:
-    """One row for each of the ``_shared_segments``, with its ``bytes``."""
+    """One row for each of the ``_shared_segments``, with its ``bytes``.
+
+    All deliveries of a document would meet in the same blocks, where two show as much as any more.
+    """
     filled = (
         "transform(segments, s -> named_struct('start', s.start, 'bucket', s.bucket,"
         " 'salted', s.salted, 'bytes', substring(content, s.start + 1, s.length)))"
     )
-    return texts.join(wanted, "key").selectExpr("key", f"inline({filled})")
+    needed = texts.join(wanted.where("NOT repeated"), "key")
+    if not (repeated := wanted.where("repeated")).isEmpty():
+        twice = top_per_group(texts.join(repeated, "key"), ["key"], ["key"], 2)
+        needed = needed.union(twice.drop("place"))
+    return needed.selectExpr("key", f"inline({filled})")
 
 
 def remove_repeated_substrings(

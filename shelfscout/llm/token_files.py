@@ -107,8 +107,8 @@ def write_token_files(
     with Workspace(spark) as work:
         shards = work.table(
             corpus.keyed_texts(docs)
-            .select("key.*", "text")
-            .repartitionByRange("doc_id", "variant")
+            .select("key.*", "text", corpus.tie_breaker())
+            .repartitionByRange("doc_id", "variant", "tie_breaker")
             .sortWithinPartitions("doc_id", "variant")
             .mapInArrow(write_partition, SHARDS)
         )

@@ -66,8 +66,10 @@ def _planned_records(pages: DataFrame, min_revisit_bytes: int, work: Workspace)
         .select("record_id", "original_id")
         .distinct()
     )
-    return without_copies(records.join(revisits, "record_id", "left"), ["record_id"]).select(
-        "record_id", "page_id", "url", "payload", "original_id"
+    return (
+        without_copies(records, ["record_id"])
+        .join(revisits, "record_id", "left")
+        .select("record_id", "page_id", "url", "payload", "original_id")
     )
 
 
