@@ -20,6 +20,9 @@ from shelfscout.llm import arrays, corpus
 
 UNDETERMINED = "und"
 
+# The prior odds that a text is in none of the learned languages.
+FOREIGN_ODDS = 0.01
+
 # The most cells that a model may have. More labels than fit are an error, never dropped.
 MAX_MODEL_CELLS = 1 << 25
 
@@ -113,21 +116,27 @@ def train_language_model(
 def _log_scores(
     texts: Iterable[str], rows: int, features: NgramFeatures, weights: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The sparse matrix of n-gram counts times the weights, and which rows have any n-gram."""
-    scores, has_letter = np.zeros((len(weights), rows)), np.zeros(rows, bool)
+    """The sparse matrix of n-gram counts times the weights, and each row's number of n-grams."""
+    scores, n_grams = np.zeros((len(weights), rows)), np.zeros(rows, np.int64)
     pieces = ((row, buckets) for row, text in enumerate(texts) for buckets in features.of(text))
     for batch in arrays.in_batches(pieces, lambda piece: len(piece[1]), _BATCH_NGRAMS):
         owners, buckets = map(list, zip(*batch))
-        columns, firsts = np.concatenate(buckets), arrays.offsets_of(list(map(len, buckets)))[:-1]
-        has_letter[owners] = True
+        sizes = list(map(len, buckets))
+        columns, firsts = np.concatenate(buckets), arrays.offsets_of(sizes)[:-1]
+        np.add.at(n_grams, owners, sizes)
         for total, weight in zip(scores, weights):
             np.add.at(total, owners, np.add.reduceat(weight[columns], firsts, dtype=np.float64))
-    return scores.T, has_letter
+    return scores.T, n_grams
 
 
 def predicted_language(spark: SparkSession, model: LanguageModel, text: Column) -> Column:
     """A struct of ``lang_pred``, its posterior probability ``score``, and ``has_letter``.
 
+    The languages also compete with a foreign one, to which all buckets are equally likely. It is
+    never predicted, but takes the probability away from a text that resembles nothing learned. That
+    needs a few thousand training words per language; with fewer, smoothing makes every language
+    nearly as even as the foreign one.
+
     Ties go to the first language in the alphabet. A text that is null or has no letter, and any
     text if the model knows no language, is undetermined with a score of 0.
     """
@@ -137,12 +146,15 @@ def predicted_language(spark: SparkSession, model: LanguageModel, text: Column)
     @F.arrow_udf("lang_pred STRING, score DOUBLE, has_letter BOOLEAN")
     def predict(texts: pa.Array) -> pa.Array:
         strings = (value.as_py() or "" for value in texts)
-        scores, has_letter = _log_scores(strings, len(texts), features, shared.value)
+        scores, n_grams = _log_scores(strings, len(texts), features, shared.value)
+        has_letter = n_grams > 0
         best, posterior = np.full(len(texts), len(languages)), np.zeros(len(texts))
         if languages:
             scores = scores[has_letter] + log_priors
+            foreign = np.log(FOREIGN_ODDS) - n_grams[has_letter] * np.log(1 << features.bits)
+            evidence = np.logaddexp(np.logaddexp.reduce(scores, axis=1), foreign)
             best[has_letter] = scores.argmax(axis=1)
-            posterior[has_letter] = 1 / np.exp(scores - scores.max(axis=1)[:, None]).sum(axis=1)
+            posterior[has_letter] = np.exp(scores.max(axis=1) - evidence)
         names = pa.array([*languages, UNDETERMINED]).take(best)
         return pa.StructArray.from_arrays(
             [names, posterior, has_letter], ["lang_pred", "score", "has_letter"]
@@ -160,8 +172,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.8) -> DataFrame:
     """The rows whose language is identified with at least ``min_score``.
 
-    Naive Bayes is sure of almost any sentence, so the default rejects little but stray words. A
-    model that knows no language rejects only the texts without a letter.
+    The default rejects stray words that fit several languages, and texts that fit none, such as
+    those in another script. A model that knows no language rejects only texts without a letter.
     """
     guess = predicted_language(docs.sparkSession, model, corpus.text())
     needed = min_score if model.languages else 0

@@ -17,9 +17,9 @@ from tests.llm.samples import bag, documents, odd_documents, prose
 LETTERS = {"qaa": "aeiklmn", "qab": "aeoklmr", "qac": "абвгдеж"}
 
 
-def labelled(spark):
+def labelled(spark, words=40):
     names = list(LETTERS)
-    rows = [(i, prose(i, 40, LETTERS[names[i % 3]])) for i in range(31)]
+    rows = [(i, prose(i, words, LETTERS[names[i % 3]])) for i in range(31)]
     return rows, documents(spark, rows).withColumn("lang", F.lit(names)[F.col("doc_id") % 3])
 
 
@@ -42,7 +42,9 @@ def test_scores_are_naive_bayes_posteriors(spark, scattered):
     for text, (_, lang, score) in zip(texts, sorted(result.collect()), strict=True):
         if has_letter(text):
             joint = weights @ counts(text) + priors
-            posterior = 1 / np.exp(joint - joint.max()).sum()
+            foreign = np.log(0.01) - counts(text).sum() * features.bits * np.log(2)
+            odds = np.exp(np.append(joint, foreign) - max(joint.max(), foreign))
+            posterior = odds[:-1].max() / odds.sum()
             assert (lang, score) == (list(LETTERS)[joint.argmax()], pytest.approx(posterior, 1e-3))
         else:
             assert (lang, score) == ("und", 0)
@@ -55,6 +57,14 @@ def test_texts_that_fit_several_languages_are_rejected(spark):
     assert [row.doc_id for row in kept.collect()] == [1]
 
 
+def test_texts_in_a_script_that_was_never_learned_are_rejected(spark):
+    known = [(i, prose(100 + i, 30, letters)) for i, letters in enumerate(LETTERS.values())]
+    foreign = [(10, prose(110, 30, "αβγδεζη")), (11, prose(111, 3000, "アイウエオカキ"))]
+    model = train_language_model(labelled(spark, words=400)[1])
+    kept = keep_identified(documents(spark, known + foreign), model)
+    assert bag(kept.select("doc_id", "text")) == bag(known)
+
+
 def test_every_ngram_of_a_long_text_counts_once():
     size = 2 * 65_536 - 1
     found = sum(map(len, NgramFeatures().of("x" * size)))

@@ -39,7 +39,7 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
         assert docs.dtypes == source.dtypes
         dropped[name] = {i for (i,) in bag(before.select("doc_id")) - bag(docs.select("doc_id"))}
     assert dropped == {
-        "language_id": {None, -5, -4, -3, 3},
+        "language_id": {None, -5, -4, -3, 3, 9001},
         "line_dedup": {-1, 4},
         "near_dedup": {5, 9002},
         "decontamination": {6},
