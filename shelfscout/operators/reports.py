@@ -19,6 +19,7 @@ from shelfscout.rules import WINNING_SCORE
 from shelfscout.scaling.ordering import top
 from shelfscout.scaling.scratch import checkpointed
 from shelfscout.scaling.skew import top_per_group
+from shelfscout.session import side_by_side
 
 OPPORTUNITIES_SHOWN = 20
 CATEGORIES_SHOWN = 15
@@ -158,9 +159,13 @@ def trending_categories(
 
 def market_report(products: DataFrame, metrics: DataFrame, as_of: datetime) -> DataFrame:
     """One row: the best opportunities, the platform ranking, trending categories and a summary."""
-    segments = checkpointed(segment_totals(products, metrics))
+    segments, best = side_by_side(
+        products.sparkSession,
+        lambda: checkpointed(segment_totals(products, metrics)),
+        lambda: checkpointed(top_opportunities(products, metrics)),
+    )
     rankings = {
-        "top_opportunities": top_opportunities(products, metrics).drop("product_id", "metric_id"),
+        "top_opportunities": best.drop("product_id", "metric_id"),
         "platform_performance": platform_performance(segments),
         "trending_categories": trending_categories(segments),
     }

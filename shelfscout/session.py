@@ -18,6 +18,10 @@ STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column makes plan building several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # No job adds classes to its session, so generated code need not look for any there.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Adaptive execution describes the whole plan again after every stage; keep that short.
+    "spark.sql.ui.explainMode": "simple",
     # Without this, a stream would leave the checkpoints of all its batches behind.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
