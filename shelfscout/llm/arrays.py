@@ -64,6 +64,12 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate([[len(values) > 0], values[1:] != values[:-1]]))
 
 
+def common_prefix(one: np.ndarray, other: np.ndarray) -> int:
+    """For how many values two arrays agree from their start."""
+    unequal = (one[: len(other)] != other[: len(one)]).nonzero()[0]
+    return int(unequal[0]) if len(unequal) else min(len(one), len(other))
+
+
 def sorted_with_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Non-negative int64 keys in ascending order, and where each came from; ties keep order.
 
@@ -100,7 +106,8 @@ def window_hashes(symbols: np.ndarray, width: int) -> np.ndarray:
     """A 64-bit hash of every ``width`` consecutive symbols."""
     hashes = symbols.astype(np.uint64)
     for level, step in enumerate(_doubling_steps(width)):
-        hashes = hashes[:-step] * pow(GOLDEN_GAMMA, 1 << level, 1 << 64) + hashes[step:]
+        wider = hashes[:-step] * pow(GOLDEN_GAMMA, 1 << level, 1 << 64)
+        hashes = np.add(wider, hashes[step:], out=wider)
     return mixed(hashes)
 
 

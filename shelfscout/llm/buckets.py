@@ -44,9 +44,10 @@ def _pack(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
     """
     for group in arrays.in_batches(filter(len, batches), len, NODES_PER_PACKING):
         nodes = pa.concat_batches(group)
-        entries = np.zeros(len(bands := nodes["bands"].flatten()), ENTRY)
-        entries["band"] = bands.to_numpy()
-        entries["node"] = nodes["node"].to_numpy().repeat(nodes["bands"].value_lengths())
+        packed, offsets = arrays.byte_view(nodes["bands"])
+        entries = np.zeros(len(bands := packed.view(ENTRY["band"])), ENTRY)
+        entries["band"] = bands
+        entries["node"] = nodes["node"].to_numpy().repeat(np.diff(offsets) // bands.itemsize)
         entries, firsts = _sorted_and_counted(entries)
         addresses = np.arange(len(entries))
         addresses[firsts] = 0

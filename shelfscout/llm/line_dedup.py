@@ -13,6 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,8 +26,7 @@ from shelfscout.scaling.skew import keep_where
 BLANKS = " \t\r\f\v"
 
 SIGNATURES = (
-    f"origin STRUCT<key: {corpus.KEY_TYPE}, line: INT>, digest BINARY, size BIGINT,"
-    " bands ARRAY<BIGINT>"
+    f"origin STRUCT<key: {corpus.KEY_TYPE}, line: INT>, digest BINARY, size BIGINT, bands BINARY"
 )
 
 
@@ -50,8 +50,30 @@ class LineMatching:
 
     def shingles(self, line: str) -> set[str]:
         """The distinct runs of ``shingle_characters`` characters in a trimmed line."""
-        line, width = self.comparable(line), self.shingle_characters
-        return {line[start : start + width] for start in range(len(line) - width + 1)}
+        return self._runs(self.comparable(line))
+
+    def overlap(self, one: str, other: str) -> tuple[int, int]:
+        """How many shingles two trimmed lines share, and how many they have together.
+
+        Their common start and end, which is most of a near copy, are cut into shingles only once.
+        """
+        one, other = self.comparable(one), self.comparable(other)
+        reach = self.shingle_characters - 1
+        mine, theirs = arrays.code_points(one), arrays.code_points(other)
+        head = arrays.common_prefix(mine, theirs)
+        tail = arrays.common_prefix(mine[head:][::-1], theirs[head:][::-1])
+        common = self._runs(one[:head])
+        common |= self._runs(one[len(one) - tail :])
+        rest, other_rest = (
+            self._runs(line[max(head - reach, 0) : len(line) - tail + reach]) - common
+            for line in (one, other)
+        )
+        shared = len(rest & other_rest)
+        return len(common) + shared, len(common) + len(rest) + len(other_rest) - shared
+
+    def _runs(self, text: str) -> set[str]:
+        width = self.shingle_characters
+        return {text[start : start + width] for start in range(len(text) - width + 1)}
 
 
 def _lines(text: Column) -> Column:
@@ -62,17 +84,36 @@ def _trimmed(line: Column) -> Column:
     return F.btrim(line, F.lit(BLANKS))
 
 
+def _is_blank(line: Column) -> Column:
+    # Trimming from the left stops at the first letter; from the right it reads the whole line.
+    return F.ltrim(line, F.lit(BLANKS)) == ""
+
+
+def _filled_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The ``origin`` and the trimmed ``text`` of every line that is not blank."""
+    for docs in arrays.slices_by_size(batches, "text", 1 << 22):
+        split = pc.split_pattern(docs["text"], "\n")
+        lines = pc.ascii_trim(split.flatten(), BLANKS)
+        filled = np.flatnonzero(pc.binary_length(lines))
+        owners = split.value_parent_indices().to_numpy()[filled]
+        numbers = (filled - split.offsets.to_numpy()[owners]).astype(np.int32)
+        origins = pa.StructArray.from_arrays([docs["key"].take(owners), numbers], ["key", "line"])
+        yield pa.record_batch({"origin": origins, "text": lines.take(filled)})
+
+
 def _sign(matching: LineMatching, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     width, rows = matching.shingle_characters, matching.band_rows
     bands = minhash.bands_needed(matching.threshold, rows, matching.miss_rate)
     bins = bands * rows
     lenders = minhash.lender_table(bins)
-    for batch in arrays.slices_by_size(batches, "text", 1 << 17):
+    for batch in arrays.slices_by_size(_filled_lines(batches), "text", 1 << 17):
         lines = list(map(matching.comparable, batch["text"].to_pylist()))
         lengths = np.array(list(map(len, lines)))
         hashes = arrays.window_hashes(arrays.code_points("".join(lines)), width)
-        cells = np.repeat(np.arange(len(lines)) * bins, lengths)[: len(hashes)]
-        cells += ((hashes >> 32) * bins >> 32).view(np.int64)
+        cells = (hashes >> 32).view(np.int64)
+        cells *= bins
+        cells >>= 32
+        cells += np.repeat(np.arange(len(lines)) * bins, lengths)[: len(hashes)]
         # Shingles that run from one line into the next never win a bin.
         hashes[np.cumsum(lengths[:-1])[:, None] - np.arange(1, width)] = minhash.EMPTY
         minima = minhash.bin_minima(cells, hashes, len(lines), bins)
@@ -93,15 +134,11 @@ def _first_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
         matching.shingles,
         corpus.exact_share(matching.threshold),
         block_shingles=matching.block_shingles,
+        overlap=matching.overlap,
     )
     texts = corpus.keyed_texts(docs)
-    signatures = (
-        texts.select("key", F.posexplode(_lines(F.col("text"))).alias("line", "raw"))
-        .select(F.struct("key", "line").alias("origin"), _trimmed(F.col("raw")).alias("text"))
-        .where("text != ''")
-        .mapInArrow(partial(_sign, matching), SIGNATURES)
-        .withColumn("sketch", F.lit(b""))
-    )
+    signed = texts.mapInArrow(partial(_sign, matching), SIGNATURES)
+    signatures = signed.withColumn("sketch", F.lit(b""))
 
     def with_text(rows: DataFrame) -> DataFrame:
         wanted = rows.groupBy("origin.key").agg(F.collect_list(F.struct("*")).alias("rows"))
@@ -123,7 +160,7 @@ def _first_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
 def _rewritten(docs: DataFrame, matching: LineMatching) -> DataFrame:
     """Each ``row`` with its new ``text`` and its counts of lines that are not blank."""
     lines = F.col("lines")
-    blank = F.transform(lines, lambda line, number: F.when(_trimmed(line) == "", number))
+    blank = F.transform(lines, lambda line, number: F.when(_is_blank(line), number))
     staying = F.sort_array(F.concat("firsts", "blank"))
     n_lines = (F.size(lines) - F.size("blank")).cast("bigint")
     return (

@@ -47,13 +47,15 @@ class Similarity:
     """Texts are linked if the Jaccard similarity of their ``shingles`` reaches ``threshold``.
 
     ``screen`` may spare verifications. Given one member's sketch bytes and size, and those of its
-    rivals, it tells which rivals are worth verifying.
+    rivals, it tells which rivals are worth verifying. ``overlap`` may speed up blocks of just two
+    texts, the most common kind: it gives the exact sizes of their intersection and their union.
     """
 
     shingles: Callable[[str], set]
     threshold: Fraction
     screen: Screen | None = None
     block_shingles: int = BLOCK_SHINGLES
+    overlap: Callable[[str, str], tuple[int, int]] | None = None
 
 
 def spanning_links(
@@ -64,6 +66,13 @@ def spanning_links(
     Each set is held as its difference from the first, which is small for near copies and leaves
     the difference between any two unchanged.
     """
+    share, whole = similarity.threshold.as_integer_ratio()
+    if similarity.overlap and len(labels) == 2:
+        shared, either = similarity.overlap(*texts)
+        if shared * whole >= either * share:
+            yield labels[0], labels[1]
+        return
+
     base = similarity.shingles(texts[0])
     sizes, changes = [len(base)], [set()]
     for shingles in map(similarity.shingles, texts[1:]):
@@ -74,7 +83,6 @@ def spanning_links(
     changes = [change & recurring for change in changes]
     n_recurring = np.array(list(map(len, changes)))
 
-    share, whole = similarity.threshold.as_integer_ratio()
     sizes, groups = np.array(sizes), np.array(labels)
     sketched = np.frombuffer(b"".join(sketches), np.uint8).reshape(len(labels), len(sketches[0]))
     for one in range(len(labels) - 1):

@@ -51,10 +51,14 @@ def densified(signatures: np.ndarray, empty: int, lenders: np.ndarray) -> np.nda
     return filled.reshape(signatures.shape)
 
 
-def band_keys(signatures: np.ndarray, bands: int, rows: int) -> pa.ListArray:
-    """Per signature, one 64-bit key for each band of ``rows`` consecutive bins."""
+def band_keys(signatures: np.ndarray, bands: int, rows: int) -> pa.BinaryArray:
+    """Per signature, one 64-bit key for each band of ``rows`` consecutive bins.
+
+    The keys stand end to end in one value, which Spark moves far more cheaply than an array.
+    """
     keys = np.arange(1, bands + 1, dtype=np.uint64)
     for row in range(rows):
         keys = mixed(keys * GOLDEN_GAMMA + signatures[:, row : bands * rows : rows])
-    offsets = np.arange(len(signatures) + 1, dtype=np.int32) * bands
-    return pa.ListArray.from_arrays(offsets, keys.ravel().view(np.int64))
+    offsets = np.arange(len(signatures) + 1, dtype=np.int32) * bands * keys.itemsize
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(keys.astype("<u8").tobytes())]
+    return pa.Array.from_buffers(pa.binary(), len(signatures), buffers)

@@ -27,9 +27,7 @@ MISS_RATE = 1e-6
 # A candidate is verified unless its estimate is this many standard errors below the threshold.
 SCREEN_ERRORS = 6
 
-PROFILES = (
-    f"origin {corpus.KEY_TYPE}, digest BINARY, size BIGINT, bands ARRAY<BIGINT>, sketch BINARY"
-)
+PROFILES = f"origin {corpus.KEY_TYPE}, digest BINARY, size BIGINT, bands BINARY, sketch BINARY"
 
 
 def word_shingles(width: int, text: str) -> set[bytes]:

@@ -1,5 +1,8 @@
 from fractions import Fraction
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from shelfscout.llm import queries
 from shelfscout.llm.line_dedup import LineMatching, deduplicate_lines
 from tests.llm.samples import bag, documents, edited, id_order, leaders, odd_documents, prose
@@ -26,6 +29,16 @@ def by_all_pairs(rows):
         yield row[0], filled, len(lines(row)) - len(staying), "\n".join(staying)
 
 
+@settings(max_examples=1000, deadline=None)
+@given(st.lists(st.text("abAİ語", max_size=12), min_size=4, max_size=4), st.integers(1, 7))
+def test_overlap_equals_that_of_the_full_sets(parts, width):
+    head, mine, theirs, tail = parts
+    lines = head + mine + tail, head + theirs + tail
+    matching = LineMatching(width)
+    one, other = map(matching.shingles, lines)
+    assert matching.overlap(*lines) == (len(one & other), len(one | other))
+
+
 def test_the_first_of_similar_lines_stays(spark, scattered):
     footer, sentence = prose(1, 12), prose(2, 40)
     rows = [

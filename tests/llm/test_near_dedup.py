@@ -84,8 +84,9 @@ def test_estimates_are_unbiased(union, common):
 @pytest.mark.parametrize("union", [7, 20, 200, 2000])
 def test_bands_find_every_pair_at_the_threshold(union):
     lenders = minhash.lender_table(hyperminhash.BUCKETS)
-    one, other = (
-        minhash.band_keys(minhash.densified(side, 0, lenders), 36, 7).values.to_numpy()
+    packed = (
+        minhash.band_keys(minhash.densified(side, 0, lenders), 36, 7)
         for side in sketched_pairs(union, -(-union * 85 // 100), 2000)
     )
+    one, other = (np.frombuffer(b"".join(keys.to_pylist()), "<u8") for keys in packed)
     assert (one == other).reshape(-1, 36).any(axis=1).all()
