@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from shelfscout.llm import arrays
 
@@ -24,7 +25,7 @@ _WORD_LEAD_BYTES = {
     *range(0xE4, 0xF5),
 }
 
-Encoder = Callable[[list[str]], list[list[int]]]
+Encoder = Callable[[list[str]], list[list[int]] | pa.LargeListArray]
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -52,6 +53,11 @@ def cut_into_pieces(texts: pa.Array) -> pa.LargeListArray:
     is_cut[:-2] = kinds == 1
     is_cut[offsets - 1] = False
     is_cut[1:-1] |= kinds == 2
+    # An accented letter is 0xC3 and one more byte, unless that makes a times or division sign.
+    leads = np.flatnonzero(data[:-2] == 0xC3)
+    closes_accent = _pairs_of(set(range(0x80, 0xC0)) - {0x97, 0xB7}, b".,")
+    closed = closes_accent.take(data[leads + 1].astype(np.uint16) << 8 | data[leads + 2])
+    is_cut[leads[closed > 0] + 2] = True
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
@@ -62,14 +68,20 @@ def _recalled(pieces: pa.Array, encode: Encoder, memory: dict) -> pa.LargeListAr
     """The ids of every piece, calling ``encode`` for those that ``memory`` does not hold."""
     known = memory.get("pieces", pa.array([], pieces.type))
     ids = memory.get("ids", pa.array([], ID_LISTS))
-    numbered = pa.concat_arrays([known, pieces]).dictionary_encode()
-    new = numbered.dictionary[len(known) :]
+    # The batch has far fewer pieces than the memory, so it is the side that gets a hash table.
+    numbered = pieces.dictionary_encode()
+    matches = pc.index_in(known, numbered.dictionary)
+    places = np.full(len(numbered.dictionary), -1)
+    places[matches.drop_null()] = np.flatnonzero(matches.is_valid())
+    new = numbered.dictionary.filter(is_new := places < 0)
+    places[is_new] = len(known) + np.arange(len(new))
+    known = pa.concat_arrays([known, new])
     parts = (new[first : first + 8192].to_pylist() for first in range(0, len(new), 8192))
     ids = pa.concat_arrays([ids, *(pa.array(encode(part), ID_LISTS) for part in parts)])
     # Frequent words are met early, so the older half is the one worth keeping.
-    size = len(ids) // (1 + (numbered.dictionary.nbytes + ids.nbytes) // MEMORY_BYTES)
-    memory.update(pieces=numbered.dictionary[:size], ids=ids[:size])
-    return ids.take(numbered.indices[len(known) :])
+    size = len(ids) // (1 + (known.nbytes + ids.nbytes) // MEMORY_BYTES)
+    memory.update(pieces=known[:size], ids=ids[:size])
+    return ids.take(places[numbered.indices])
 
 
 def encode_by_piece(

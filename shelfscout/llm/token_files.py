@@ -9,7 +9,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import chain
+from itertools import chain, compress, product
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, CharDelimiterSplit
 
 from shelfscout.llm import arrays, corpus, pieces
 from shelfscout.llm.shard_format import ShardReader, encode_shard
@@ -34,11 +35,49 @@ DOCUMENTS = "doc_id BIGINT, start BIGINT, n_tokens BIGINT, token_ids BINARY"
 # A text with every kind of cut and fold, to see whether they change a tokenizer's ids.
 _PROBE = "The Quick fox,  it's U.S. made...\n\nNaïve 12,5 (Éé), e.g.,x.'s  \n END."
 
+# Words of Latin-1 and basic Cyrillic letters, which NFC leaves alone: in lower and in any case.
+_PLAIN_WORD = "^[a-zß-öø-ÿа-џ]+$"
+_CASED_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿЀ-џ]+$"
+
 
 def _fold_words(parts: pa.Array) -> pa.Array:
-    """Drop the blanks around each purely alphabetic piece, and lower-case its A-Z."""
+    """Drop the blanks around each purely alphabetic piece, and lower-case the plain ones."""
     words = pc.ascii_trim(parts, " \n")
-    return pc.if_else(pc.utf8_is_alpha(words), pc.ascii_lower(words), parts)
+    lowered = pc.if_else(pc.match_substring_regex(words, _CASED_WORD), pc.utf8_lower(words), words)
+    return pc.if_else(pc.utf8_is_alpha(words), lowered, parts)
+
+
+def _word_encoders(tokenizer: Tokenizer, encode: pieces.Encoder) -> Iterator[pieces.Encoder]:
+    """``encode``, preceded by a faster form if the vocabulary marks the ends of words.
+
+    That form hands all plain words to the model as one text, past the normaliser and the patterns.
+    """
+    if suffix := getattr(tokenizer.model, "end_of_word_suffix", None):
+        closing = [n for token, n in tokenizer.get_vocab().items() if token.endswith(suffix)]
+        spelling = ByteLevel(add_prefix_space=False, use_regex=False)
+        # The characters of one and two bytes hold every byte that a plain word can have.
+        alphabet = "".join(map(chr, range(0x800)))
+        [(spelled, _)] = spelling.pre_tokenize_str(alphabet)
+        symbols = np.zeros(256, "<u4")
+        symbols[list(alphabet.encode())] = arrays.code_points(spelled)
+        model = Tokenizer(tokenizer.model)
+        model.pre_tokenizer = CharDelimiterSplit(chr(symbols[ord(" ")]))
+        closes_word = np.isin(np.arange(tokenizer.get_vocab_size()), closing)
+
+        def encode_words(texts: list[str]) -> pa.LargeListArray:
+            plain = np.asarray(pc.match_substring_regex(pa.array(texts), _PLAIN_WORD))
+            joined = np.frombuffer(" ".join(compress(texts, plain)).encode(), np.uint8)
+            [found] = model.encode_batch_fast([symbols[joined].tobytes().decode("utf-32-le")])
+            ids = np.array(found.ids, np.uint32)
+            words = pa.LargeListArray.from_arrays(np.r_[0, closes_word[ids].nonzero()[0] + 1], ids)
+            if len(words) != plain.sum():
+                return pa.array(encode(texts), pieces.ID_LISTS)
+            others = pa.array(encode(list(compress(texts, ~plain))), pieces.ID_LISTS)
+            places = np.where(plain, plain.cumsum(), len(words) + (~plain).cumsum()) - 1
+            return pa.concat_arrays([words, others]).take(places)
+
+        yield encode_words
+    yield encode
 
 
 def _text_encoder(tokenizer: Tokenizer, memory: dict) -> Callable[[pa.Array], pa.LargeListArray]:
@@ -49,9 +88,9 @@ def _text_encoder(tokenizer: Tokenizer, memory: dict) -> Callable[[pa.Array], pa
 
     added = tokenizer.get_added_tokens_decoder().values()
     probes = [_PROBE, *(f"a {token} b\n\n{token}" for token in added)]
-    for fold in (_fold_words, None):
-        if pieces.encode_by_piece(pa.array(probes), encode, {}, fold).to_pylist() == encode(probes):
-            return partial(pieces.encode_by_piece, encode=encode, memory=memory, fold=fold)
+    for fold, way in product((_fold_words, None), _word_encoders(tokenizer, encode)):
+        if pieces.encode_by_piece(pa.array(probes), way, {}, fold).to_pylist() == encode(probes):
+            return partial(pieces.encode_by_piece, encode=way, memory=memory, fold=fold)
     return lambda texts: pa.array(encode(texts.to_pylist()), pieces.ID_LISTS)
 
 
