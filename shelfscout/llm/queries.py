@@ -12,6 +12,7 @@ from shelfscout.llm.bpe import ByteLevelBpe
 from shelfscout.llm.decontamination import contamination
 from shelfscout.llm.exact_dedup import exact_duplicates
 from shelfscout.llm.language_id import identify_languages, train_language_model
+from shelfscout.llm.license_scan import BASE_NOTICES, scan_licenses
 from shelfscout.llm.line_dedup import deduplicate_lines
 from shelfscout.llm.near_dedup import near_duplicates
 from shelfscout.llm.pieces import tokenizer_file
@@ -39,9 +40,35 @@ FROM folded
 WINDOW equal AS (PARTITION BY content)
 """
 
+# The columns of ``license_scan`` that its three base notices fix, in DuckDB's SQL.
+BASE_NOTICES_SQL = r"""
+WITH split AS MATERIALIZED (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words, row_number() OVER () AS line
+    FROM documents
+), placed AS (
+    SELECT line, unnest(words) AS word, unnest(range(len(words))) AS place FROM split
+), labelled AS (
+    SELECT line, place, CASE
+        WHEN [word, lead(word) OVER text] = ['cc', 'by'] THEN 'cc-by'
+        ELSE CASE concat_ws(' ', word, lead(word) OVER text, lead(word, 2) OVER text)
+            WHEN 'general public license' THEN 'gpl'
+            WHEN 'all rights reserved' THEN 'reserved' END END AS label
+    FROM placed
+    WINDOW text AS (PARTITION BY line ORDER BY place)
+    QUALIFY label IS NOT NULL
+)
+SELECT doc_id, any_value(len(words)) AS n_words, count(label) AS n_base,
+    min(place) AS first_word, max(place) AS last_word,
+    coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
+FROM split LEFT JOIN labelled USING (line)
+GROUP BY line, doc_id
+"""
+
 
 def read_table(spark: SparkSession, sf_dir: str, table: str) -> DataFrame:
-    """The table ``documents``, ``pages`` or ``benchmark`` of a folder."""
+    """A table of a folder, such as ``documents``, ``pages`` or ``benchmark``."""
     return spark.read.parquet(f"{sf_dir}/{table}.parquet")
 
 
@@ -149,3 +176,24 @@ def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
 def decontamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Name the benchmark items that have leaked into each document."""
     return contamination(_documents(spark, sf_dir), read_table(spark, sf_dir, "benchmark"))
+
+
+def license_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Label each document with the licences that it names, and tell how freely it may be used."""
+
+    def listed(findings: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(F.flatten(findings["labels"]))), ",")
+
+    base = F.filter("findings", lambda finding: finding.phrase.isin(*BASE_NOTICES))
+    return scan_licenses(_documents(spark, sf_dir)).select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("bigint").alias("n_base"),
+        F.array_min(base["word"]).alias("first_word"),
+        F.array_max(base["word"]).alias("last_word"),
+        listed(base).alias("base_labels"),
+        listed(F.col("findings")).alias("labels"),
+        "score",
+        "category",
+        "licence",
+    )
