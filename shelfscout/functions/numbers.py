@@ -13,7 +13,7 @@ WIDE_DECIMAL = "decimal(38,6)"
 # How marketplaces display amounts.
 PLAIN_NUMBER = r"[+-]?[0-9]+(?:\.[0-9]+)?"
 PRICE_PATTERN = r"([0-9]+\.?[0-9]*)"
-SALES_PATTERN = r"([0-9]+)\s*sold"
+SALES_PATTERN = r"(?<![0-9])([0-9]++)\s*+sold"
 RATING_PATTERN = rf"\A\s*({PLAIN_NUMBER})(?!\S)"
 
 

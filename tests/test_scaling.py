@@ -1,15 +1,18 @@
 """The tools that spread hot groups give plain results, and really do spread them."""
 
 import random
+import time
 from dataclasses import replace
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from shelfscout.functions.numbers import normalize_sales_count
 from shelfscout.operators.competition import competition_levels, similar_products
 from shelfscout.operators.near_titles import near_title_matches
 from shelfscout.queries import reports, scoring
+from shelfscout.queries.collection import extract_shopify_products
 from shelfscout.rules import DEFAULT_RULES
 from shelfscout.scaling import ordering
 from shelfscout.scaling.scratch import checkpointed
@@ -140,3 +143,16 @@ def test_reports_push_filters_and_columns_down_to_the_scan(spark, sample, capsys
 def test_matching_needs_no_python_and_no_nested_loop(spark, sample, capsys):
     plan = _final_plan(scoring.similar_products(spark, sample.folder), capsys)
     assert not any(step in plan for step in ("Python", "NestedLoop", "Cartesian"))
+
+
+def test_a_store_feed_is_parsed_once(spark, sample):
+    listings = extract_shopify_products(spark, sample.folder)
+    plan = listings._jdf.queryExecution().optimizedPlan().toString()
+    assert (plan.count("from_json("), plan.count("md5(")) == (1, 1)
+
+
+def test_a_very_long_number_is_read_in_linear_time(spark):
+    texts = spark.range(2).selectExpr("repeat('7', 200000) || IF(id = 0, ' x', ' x 12 sold') AS text")
+    started = time.monotonic()
+    assert texts.select(normalize_sales_count(F.col("text"))).collect() == [(0,), (12,)]
+    assert time.monotonic() - started < 10
