@@ -16,10 +16,11 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscout.functions.text import distinct_words, fold
+from shelfscout.learning.naive_bayes import DECIMALS, most_likely_categories
 from shelfscout.operators.history import latest_analyses
 from shelfscout.operators.reports import is_winner
 from shelfscout.operators.scoring import profit_potential
@@ -34,9 +35,6 @@ HASHED_FEATURES = 1 << 16
 # The count that naive Bayes adds to every token in every category.
 SMOOTHING = 0.1
 
-# Probabilities are rounded, because their last digits depend on the order in which tasks finish.
-DECIMALS = 6
-
 # Products whose id is divisible by this are held out.
 HOLD_OUT_EVERY = 5
 
@@ -158,26 +156,8 @@ class CategoryPredictor(Predictor[DataFrame]):
             return known.selectExpr(
                 "*", "string(NULL) AS predicted_category", "double(NULL) AS confidence"
             )
-        tokens = examples.selectExpr("product_id", "explode(tokens) AS token")
-        # Words that no category knows say nothing, and must not count against the large ones.
-        familiar = lookup(tokens, model.select("token").distinct(), ["token"], "left_semi")
-        product = Window.partitionBy("product_id")
-        likelihood = F.expr("first(prior + words * per_word) + sum(evidence)")
-        best = F.min(F.struct(-F.col("score"), "category"))["category"]
-        guesses = (
-            familiar.withColumn("words", F.count("*").over(product) - 1)
-            .transform(lookup, model, ["token"])
-            .repartition("product_id")
-            .groupBy("product_id", "category")
-            .agg(F.round(likelihood, DECIMALS).alias("score"))
-            .withColumn("odds", F.exp(F.col("score") - F.max("score").over(product)))
-            .groupBy("product_id")
-            .agg(
-                best.alias("predicted_category"),
-                F.round(1 / F.sum("odds"), DECIMALS).alias("confidence"),
-            )
-        )
-        return known.join(guesses, "product_id")
+        guesses = most_likely_categories(model, examples)
+        return known.join(guesses.withColumnRenamed("category", "predicted_category"), "product_id")
 
     def quality(self, held_out: DataFrame) -> float | None:
         return held_out.selectExpr("avg(int(predicted_category = known_category))").first()[0]

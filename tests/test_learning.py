@@ -8,12 +8,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shelfscout.learning import naive_bayes
 from shelfscout.learning.predictors import PREDICTORS
 from shelfscout.plans.learning import apply_predictor, find_niches, train_predictor
 from shelfscout.queries.snapshot import Snapshot
 from shelfscout.sources.warehouse import Replace
 from tests.support.compare import assert_same_rows
 from tests.support.tables import frame, rows_of
+from tests.support.work import measured
 
 QUERIES = (
     "predict_category",
@@ -190,3 +192,34 @@ def test_a_word_seen_once_still_moves_the_price(spark):
     examples = predictor.examples(frame(spark, "products", *rows))
     prices = _by_product(rows_of(predictor.predict(predictor.train(examples), examples)))
     assert prices[5]["expected_price"] > 3 * prices[10]["expected_price"]
+
+
+@pytest.mark.parametrize("room", [0, 1_000_000])
+def test_categories_are_the_same_whatever_is_broadcast(spark, awkward, monkeypatch, room):
+    monkeypatch.setattr(naive_bayes, "MAX_BROADCAST_WEIGHTS", room)
+    predictor = PREDICTORS["category"]
+    examples = predictor.examples(Snapshot(spark, awkward.folder)["products"])
+    weights = rows_of(model := predictor.train(examples))
+    found = _by_product(rows_of(predictor.predict(model, examples)))
+    for example in rows_of(examples):
+        own = [weight for weight in weights if weight["token"] in example["tokens"]]
+        words = len({weight["token"] for weight in own}) - 1
+        scores = {it["category"]: it["prior"] + words * it["per_word"] for it in own}
+        for weight in own:
+            scores[weight["category"]] += weight["evidence"]
+        best = min(scores, key=lambda category: (-round(scores[category], 6), category))
+        confidence = 1 / sum(math.exp(score - scores[best]) for score in scores.values())
+        guess = found[example["product_id"]]
+        assert guess["predicted_category"] == best
+        assert guess["confidence"] == pytest.approx(confidence, abs=1e-5)
+
+
+def test_a_word_of_all_categories_does_not_pair_them_with_all_products(spark, tmp_path):
+    predictor = PREDICTORS["category"]
+    products = spark.range(6003).selectExpr(
+        "id", "'shared w' || id % 2001 AS title", "string(id % 2001) AS category"
+    )
+    examples = predictor.examples(products)
+    with measured(spark, tmp_path) as work:
+        accuracy = predictor.quality(predictor.predict(predictor.train(examples), examples))
+    assert accuracy == 1 and work["rows_shuffled"] < 30 * 6003
