@@ -70,5 +70,5 @@ def distinct_words(text: Column | str) -> Column:
 
 
 def without_markup(text: Column | str) -> Column:
-    """Replace HTML tags and entities with spaces."""
-    return F.regexp_replace(text, r"<[^<>]*>|&#?\w+;", " ")
+    """Replace HTML tags with spaces."""
+    return F.regexp_replace(text, "<[^<>]*>", " ")

@@ -319,4 +319,23 @@ def awkward_tables(seed: int = 0) -> dict[str, list[Row]]:
         "model_replies": make.with_copies(replies),
         "keywords": keywords,
         "research_sessions": sessions,
+        "word_vectors": _word_vectors(random.Random(seed)),
     }
+
+
+def _word_vectors(rng: random.Random) -> list[Row]:
+    """Vectors for some of the words: broken ones, repeated ones, and two that cancel out."""
+
+    def vector() -> list[float]:
+        return [rng.gauss(0, 1) for _ in range(32)]
+
+    broken = [None, [], vector()[1:], *([odd, *vector()[1:]] for odd in (None, float("nan")))]
+    known = ("red", "ring", "RING", "earring", "Café", "steel", "4k", "кружка", "12", "tired")
+    entries = [
+        *(("red", odd) for odd in broken),
+        *((word, vector()) for word in known),
+        ("wool", [1e38 * x / 9 for x in vector()]),
+        ("mug", mug := vector()),
+        ("lamp", [-x for x in mug]),
+    ]
+    return [{"word_id": n, "word": word, "vector": it} for n, (word, it) in enumerate(entries)]
