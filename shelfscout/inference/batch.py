@@ -10,6 +10,7 @@ import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime, time
+from time import sleep
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -22,7 +23,7 @@ from shelfscout.inference.models import Model
 from shelfscout.inference.prompts import render_prompts
 from shelfscout.scaling.ordering import numbered
 from shelfscout.scaling.scratch import checkpointed, written
-from shelfscout.scaling.skew import first_per_group, lookup
+from shelfscout.scaling.skew import first_per_group, keep_where, lookup
 from shelfscout.session import shuffle_partitions
 from shelfscout.sources.tables import as_table
 from shelfscout.sources.warehouse import Append, Warehouse
@@ -69,29 +70,63 @@ def _key_ranges(parts: int) -> Iterator[Column]:
         yield key >= start if end is None else (key >= start) & (key < end)
 
 
-def batch_inference(
+def _ask(warehouse: Warehouse, due: DataFrame, calls: int, model: Model, attempt: int) -> None:
+    """Make one attempt at each prompt of a table, and commit the results in parts."""
+    tasks = shuffle_partitions(warehouse.spark)
+    for in_range in _key_ranges(max(1, math.ceil(calls / (tasks * model.calls_per_commit)))):
+        share = due.where(in_range).repartition(tasks, "prompt_key")
+        answers = _call_model(share, model.at_attempt(attempt))
+        warehouse.commit(Append(ANSWERS_TABLE, answers.withColumn("attempt", F.lit(attempt))))
+
+
+def _unsettled(warehouse: Warehouse, prompts: DataFrame, attempts: int) -> DataFrame:
+    """The prompts that have no answer and attempts left, with the number already ``made``."""
+    if not warehouse.has(ANSWERS_TABLE):
+        return prompts.withColumn("made", F.lit(0))
+    spent = F.expr(f"max(IF(error_text IS NULL, {attempts}, attempt)) AS made")
+    earlier = warehouse.table(ANSWERS_TABLE).groupBy("prompt_key").agg(spent)
+    counted = prompts.join(earlier, "prompt_key", "left").fillna({"made": 0})
+    return counted.where(F.col("made") < attempts)
+
+
+def every_attempt(
     warehouse: Warehouse, prompts: DataFrame, model: Model, occasion: str = ""
 ) -> DataFrame:
-    """Add ``response`` and ``error_text`` to rows that have a ``system_text`` and a ``prompt``.
+    """Like ``batch_inference``, but with one row for each ``attempt`` at a row's prompt.
 
-    Only prompts without a stored result for this model and ``occasion`` are asked. A new occasion,
-    such as the day of an analysis, asks everything afresh. A failure is a result too, and affects
-    no other prompt.
+    Attempts are made in rounds. Each round asks only the prompts that failed in the one before, and
+    is committed before the next starts, so a restart goes on where the calls stopped.
     """
     keyed = prompts.withColumn("prompt_key", _prompt_key(model, occasion))
     distinct = keyed.select("prompt_key", "system_text", "prompt").distinct()
-    unasked = warehouse.unseen(ANSWERS_TABLE, distinct, ["prompt_key"])
     # Sorted files let each commit's range of keys skip the rest of the table.
-    pending = written(unasked.sortWithinPartitions("prompt_key"))
-
-    tasks = shuffle_partitions(warehouse.spark)
-    commits = max(1, math.ceil(pending.count() / (tasks * model.calls_per_commit)))
-    for in_range in _key_ranges(commits):
-        share = pending.where(in_range).repartition(tasks, "prompt_key")
-        warehouse.commit(Append(ANSWERS_TABLE, _call_model(share, model)))
+    unsettled = _unsettled(warehouse, distinct, model.attempts)
+    pending = written(unsettled.sortWithinPartitions("prompt_key"))
+    unasked = pending.where("made = 0")
+    _ask(warehouse, unasked, unasked.count(), model, attempt=1)
+    for made in range(1, model.attempts):
+        failed = warehouse.table(ANSWERS_TABLE).where(f"attempt = {made} AND error_text IS NOT NULL")
+        again = pending.where(f"made <= {made}").join(failed, "prompt_key", "left_semi")
+        due = written(again.sortWithinPartitions("prompt_key"))
+        if calls := due.count():
+            sleep(model.pause * 2 ** (made - 1))
+            _ask(warehouse, due, calls, model, made + 1)
     return lookup(keyed, warehouse.table(ANSWERS_TABLE), ["prompt_key"]).drop("prompt_key")
 
 
+def batch_inference(
+    warehouse: Warehouse, prompts: DataFrame, model: Model, occasion: str = ""
+) -> DataFrame:
+    """Add ``response`` and ``error_text`` to rows that have a ``system_text`` and a ``prompt``.
+
+    Only prompts without a stored result for this model and ``occasion`` are asked. A new occasion,
+    such as the day of an analysis, asks everything afresh. A failure affects no other prompt, and
+    is the result once the model's ``attempts`` are used up.
+    """
+    is_last = f"attempt = {model.attempts} OR attempt < {model.attempts} AND error_text IS NULL"
+    return keep_where(every_attempt(warehouse, prompts, model, occasion), is_last).drop("attempt")
+
+
 def no_replies(products: DataFrame, tasks: Sequence[str]) -> DataFrame:
     """The reply source for working without a model: all opinions are neutral, none gives advice."""
     return as_table(products.sparkSession.range(0), REPLIES_TABLE).limit(0)
@@ -107,6 +142,15 @@ class StoredReplies:
         return self.log
 
 
+def log_entries(warehouse: Warehouse, replies: DataFrame, now: datetime) -> Append:
+    """The change that adds replies to ``model_replies``, by their ``attempt`` if they have one."""
+    order = [name for name in ("product_id", "task", "attempt") if name in replies.columns]
+    first_id = warehouse.next_id({REPLIES_TABLE: "reply_id"})
+    shown = replies.select(*order, "response", "error_text", moment(now).alias("replied_at"))
+    entries = numbered(shown, order, "reply_id", start=first_id)
+    return Append(REPLIES_TABLE, as_table(entries, REPLIES_TABLE))
+
+
 def _log_replies(warehouse: Warehouse, replies: DataFrame, now: datetime) -> None:
     """Add replies to ``model_replies``, unless the day's last entry already says the same."""
     unlogged = replies
@@ -115,10 +159,7 @@ def _log_replies(warehouse: Warehouse, replies: DataFrame, now: datetime) -> Non
         recent = warehouse.table(REPLIES_TABLE).where(F.col("replied_at") >= moment(midnight))
         last = first_per_group(recent, ["product_id", "task"], [F.desc("reply_id")])
         unlogged = lookup(replies, last, replies.columns, "left_anti")
-    first_id = warehouse.next_id({REPLIES_TABLE: "reply_id"})
-    entries = numbered(unlogged, ["product_id", "task"], "reply_id", start=first_id)
-    dated = entries.withColumn("replied_at", moment(now))
-    warehouse.commit(Append(REPLIES_TABLE, as_table(dated, REPLIES_TABLE)))
+    warehouse.commit(log_entries(warehouse, unlogged, now))
 
 
 def live_replies(

@@ -7,6 +7,8 @@ is rehearsed too.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
+from functools import partial
 
 from shelfscout.inference.models import Model, Sampling
 from shelfscout.inference.prompts import FACTS_SEPARATOR
@@ -22,6 +24,22 @@ def _dry_run_model(name: str, digest: Callable[[bytes], int], answers: Sequence[
     return Model(name, generate, calls_per_commit=1_000_000)
 
 
+def slow_to_answer(model: Model) -> Model:
+    """For rehearsing retries: each prompt times out 0 to 3 times before it reaches the model."""
+
+    def generate(attempt: int, system_text: str, prompt: str, sampling: Sampling) -> str:
+        if attempt <= len(prompt.partition(FACTS_SEPARATOR)[2].encode()) % 4:
+            raise TimeoutError("timed out")
+        return model.generate(system_text, prompt, sampling)
+
+    return replace(
+        model,
+        name=f"slow-{model.name}",
+        generate=partial(generate, 1),
+        retry_with=lambda attempt: partial(generate, attempt),
+    )
+
+
 DRY_RUN_SCORER = _dry_run_model("dry-run-scorer", len, [f"Score: {n}" for n in range(1, 11)])
 DRY_RUN_ADVISER = _dry_run_model(
     "dry-run-adviser", sum, ["Highly Recommended", "Recommended", "Caution", "Avoid"]

@@ -6,7 +6,8 @@ import json
 import urllib.request
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from functools import partial
 
 
 @dataclass(frozen=True)
@@ -18,6 +19,9 @@ class Sampling:
     max_tokens: int = 1000
 
 
+Generate = Callable[[str, str, Sampling], str]
+
+
 @dataclass(frozen=True)
 class Model:
     """A language model, of which nothing is assumed but that it answers or raises.
@@ -26,13 +30,30 @@ class Model:
     answers of different models apart. ``concurrency`` is the number of calls that one task keeps
     in flight, for models that wait on a network. ``calls_per_commit`` is the number that it makes
     before its answers are committed, and so the most work that a crash can cost it.
+
+    A prompt that fails is asked again, up to ``attempts`` times in all. The second round of calls
+    starts after ``pause`` seconds, and each further one after twice the pause before it.
+    ``retry_with(attempt)`` may give another function for those rounds, such as a more patient one.
     """
 
     name: str
-    generate: Callable[[str, str, Sampling], str]
+    generate: Generate
     sampling: Sampling = field(default_factory=Sampling)
     concurrency: int = 1
     calls_per_commit: int = 2000
+    attempts: int = 1
+    pause: float = 0
+    retry_with: Callable[[int], Generate] | None = None
+
+    def __post_init__(self) -> None:
+        if self.attempts < 1:
+            raise ValueError(f"A model needs at least one attempt, not {self.attempts}.")
+
+    def at_attempt(self, attempt: int) -> Model:
+        """The model as it is called for an attempt, counted from 1."""
+        if attempt == 1 or self.retry_with is None:
+            return self
+        return replace(self, generate=self.retry_with(attempt))
 
     def answer(self, system_text: str, prompt: str) -> tuple[str | None, str | None]:
         """A response and an error text, exactly one of which is None."""
@@ -59,14 +80,31 @@ def _storable(text: str) -> str:
     return text.encode(errors="replace").decode()
 
 
-def chat_endpoint(url: str, name: str, timeout: float = 30, concurrency: int = 4) -> Model:
-    """A model behind the chat-completions HTTP API that most model servers offer."""
+def chat_endpoint(
+    url: str,
+    name: str,
+    timeout: float = 30,
+    concurrency: int = 4,
+    attempts: int = 3,
+    pause: float = 10,
+) -> Model:
+    """A model behind the chat-completions HTTP API that most model servers offer.
+
+    The n-th attempt at a prompt waits n times ``timeout`` seconds for its reply.
+    """
 
-    def generate(system_text: str, prompt: str, sampling: Sampling) -> str:
+    def generate(attempt: int, system_text: str, prompt: str, sampling: Sampling) -> str:
         messages = [{"role": "system", "content": system_text}, {"role": "user", "content": prompt}]
         body = json.dumps({"model": name, "messages": messages, **vars(sampling)}).encode()
         request = urllib.request.Request(url, body, {"Content-Type": "application/json"})
-        with urllib.request.urlopen(request, timeout=timeout) as reply:
+        with urllib.request.urlopen(request, timeout=attempt * timeout) as reply:
             return json.load(reply)["choices"][0]["message"]["content"]
 
-    return Model(name, generate, concurrency=concurrency)
+    return Model(
+        name,
+        partial(generate, 1),
+        concurrency=concurrency,
+        attempts=attempts,
+        pause=pause,
+        retry_with=lambda attempt: partial(generate, attempt),
+    )

@@ -72,6 +72,9 @@ TASKS = {
     ),
 }
 
+# The tasks that can be asked before a product is scored.
+TASKS_WITHOUT_SCORES = ("trend", "demand", "keywords")
+
 
 def _facts(task: Task) -> Column:
     lines = (F.expr(f"'{label}: ' || CAST({FACTS[label]} AS STRING)") for label in task.labels)

@@ -7,6 +7,8 @@ for a task, the one with the highest id counts.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +29,17 @@ def good_replies(replies: DataFrame, *tasks: str) -> DataFrame:
     return succeeded.where(F.col("task").isin(*tasks))
 
 
+def unanswered_tasks(replies: DataFrame, tasks: Iterable[str]) -> DataFrame:
+    """Each ``product_id`` and ``task`` that has calls, but none that succeeded."""
+    return (
+        replies.where(F.col("task").isin(*tasks))
+        .groupBy("product_id", "task")
+        .agg(F.count(_good_response()).alias("answers"))
+        .where("answers = 0")
+        .drop("answers")
+    )
+
+
 def with_latest_reply(products: DataFrame, replies: DataFrame, task: str, name: str) -> DataFrame:
     """Add each product's latest good reply to a task as the column ``name``; null without one."""
     latest = first_per_group(good_replies(replies, task), ["product_id"], [F.desc("reply_id")])

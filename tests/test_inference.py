@@ -6,7 +6,9 @@ The models and their replies are made up for the tests.
 import io
 import json
 import uuid
+from dataclasses import replace
 from datetime import timedelta
+from functools import partial
 
 import pytest
 
@@ -69,6 +71,29 @@ def test_restart_asks_only_what_was_not_stored(
     assert calls.value == 40
 
 
+def test_only_failed_prompts_are_asked_again(warehouse, prompts, calls, monkeypatch):
+    def generate(attempt, system_text, prompt, sampling):
+        calls.add(1)
+        if attempt <= int(prompt) % 4:
+            raise TimeoutError(f"attempt {attempt}")
+        return f"attempt {attempt}"
+
+    def outcomes(attempts):
+        answers = rows_of(batch_inference(warehouse, prompts, replace(model, attempts=attempts)))
+        assert len(answers) == 120
+        return {(int(row["prompt"]) % 4, row["response"], row["error_text"]) for row in answers}
+
+    pauses = []
+    monkeypatch.setattr("shelfscout.inference.batch.sleep", pauses.append)
+    model = Model("slow", partial(generate, 1), pause=5, retry_with=partial(partial, generate))
+    early = {(0, "attempt 1", None), (1, "attempt 2", None)}
+    assert outcomes(2) == early | {(2, None, "attempt 2"), (3, None, "attempt 2")}
+    assert calls.value == 40 + 30
+    for _ in range(2):
+        assert outcomes(3) == early | {(2, "attempt 3", None), (3, None, "attempt 3")}
+    assert (calls.value, pauses) == (40 + 30 + 20, [5, 10])
+
+
 def test_concurrent_calls_keep_their_order_and_repair_cut_characters():
     model = Model("echo", lambda system_text, prompt, sampling: prompt, concurrency=3)
     answers = model.answer_all(["role"] * 3, ["a", "b\ud83d", "c"])
