@@ -6,25 +6,30 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from shelfscout.functions.json_values import to_message
 from shelfscout.functions.times import utc_now
 from shelfscout.inference.batch import ReplySource, StoredReplies, live_replies, no_replies
-from shelfscout.inference.models import chat_endpoint
+from shelfscout.inference.models import Model, chat_endpoint
 from shelfscout.learning.predictors import PREDICTORS
 from shelfscout.plans import analysis, ingest, learning, maintenance, publishing, research, setup
 from shelfscout.plans.backfill import backfill_schedule
+from shelfscout.plans.indexing import INDEXES, build_indexes
+from shelfscout.plans.reporting import VIEWS, LiveReports
+from shelfscout.plans.rescoring import import_and_rescore, retry_failed_calls
 from shelfscout.queries.index import all_queries
 from shelfscout.rules import RETENTION_DAYS, STANDING_PLANS, SearchPlan
 from shelfscout.session import build_session
-from shelfscout.sources.schemas import RESEARCH_TABLES
+from shelfscout.sources.schemas import FEED_SCHEMAS, RESEARCH_TABLES
 from shelfscout.sources.tables import scan_checked
 from shelfscout.sources.warehouse import Replace, Warehouse
 from shelfscout.streaming import alerts, catalogue, scores, sightings
-from shelfscout.streaming.feeds import FOLLOWED_TABLES, Feed, own_feed, update_feeds
+from shelfscout.streaming.feeds import Feed, own_feed
 
 Job = Callable[[Warehouse, Namespace], None]
 
@@ -37,9 +42,19 @@ STREAMS = {
     "price-drops": (sightings.stream_price_drops, ["listings"]),
     "reply-scoring": (scores.stream_reply_scoring, ["model_replies"]),
     "upsert-metrics": (scores.stream_upsert_metrics, ["metric_updates"]),
+    "store-scorings": (
+        scores.stream_store_scorings,
+        ["products", "product_metrics", "metric_updates"],
+    ),
     "alerts": (alerts.stream_alerts, ["products", "product_metrics"]),
+    "product-alerts": (alerts.stream_product_alerts, ["products", "product_metrics"]),
     "unscored": (alerts.stream_unscored_products, ["products", "product_metrics", "clock_ticks"]),
 }
+FOLLOWERS = ("alerts", "product-alerts", "unscored")
+
+
+def _minutes(text: str) -> timedelta:
+    return timedelta(minutes=float(text))
 
 
 def _utc_time(text: str) -> datetime:
@@ -57,11 +72,20 @@ _OPTIONS = {
     "--categories": {"help": "comma-separated category labels"},
     "--replies": {"help": "a Parquet log of model replies to use in place of a model"},
     "--model": {"nargs": 2, "metavar": ("URL", "NAME"), "help": "a chat-completions endpoint"},
+    "--attempts": {"type": int, "default": 3, "help": "the most calls per prompt (default: 3)"},
     "--limit": {"type": int, "help": "analyse only this many of the newest due products"},
     "--days": {"type": int, "default": RETENTION_DAYS, "help": "days to keep (default: 30)"},
     "--every": {"help": "keep running with this interval, such as '1 minute'"},
     "--max-files": {"type": int, "help": "the most files per feed in one batch"},
     "--follow": {"action": "store_true", "help": "read products and analyses from the warehouse"},
+    "--lateness": {
+        "type": _minutes,
+        "default": alerts.LATENESS,
+        "help": "minutes that 'unscored' waits for a delayed score (default: 60)",
+    },
+    "--rows": {"type": int, "default": 20, "help": "the most rows to print (default: 20)"},
+    "--output": {"help": "a new folder for all rows as Parquet, in place of printing"},
+    "view": {"choices": (*VIEWS, "market_report")},
     "predictor": {"choices": PREDICTORS},
     "table": {"help": "a table of the warehouse"},
     "stream": {"choices": STREAMS},
@@ -70,7 +94,9 @@ _OPTIONS = {
     "snapshot": {"help": "a folder that holds <table>.parquet"},
 }
 _SEARCH = ("--plan", "--keywords", "--categories")
-_MODEL = ("--as-of", "--replies", "--model")
+_REPLIES = ("--replies", "--model", "--attempts")
+_MODEL = ("--as-of", *_REPLIES)
+_STREAMING = ("--follow", "--every", "--max-files", "--lateness")
 
 _COMMANDS: dict[str, tuple[Job, Sequence[str]]] = {}
 
@@ -93,13 +119,17 @@ def _plan(args: Namespace) -> SearchPlan:
     return STANDING_PLANS.get(args.plan) or SearchPlan.parse(args.keywords, args.categories)
 
 
+def _model(args: Namespace) -> Model:
+    return chat_endpoint(*args.model, attempts=args.attempts)
+
+
 def _replies(
     warehouse: Warehouse, args: Namespace, clock: Callable[[], datetime] | None = None
 ) -> ReplySource:
     if args.model and args.replies:
         raise SystemExit("Give either --model or --replies.")
     if args.model:
-        return live_replies(warehouse, chat_endpoint(*args.model), clock or (lambda: args.as_of))
+        return live_replies(warehouse, _model(args), clock or (lambda: args.as_of))
     if args.replies:
         return StoredReplies(scan_checked(warehouse.spark, args.replies, "model_replies"))
     return no_replies
@@ -156,6 +186,23 @@ def _import_exports(warehouse: Warehouse, args: Namespace) -> None:
     ingest.store_products(warehouse, imported, args.as_of, ingest.IMPORTS)
 
 
+@_command("import-and-rescore", "--input", *_MODEL)
+def _import_and_rescore(warehouse: Warehouse, args: Namespace) -> None:
+    """Import exported JSON lines, and score the products whose competition that changes."""
+    exports = _input(warehouse, args, "listing_exports")
+    import_and_rescore(warehouse, exports, args.as_of, _replies(warehouse, args)).show()
+
+
+@_command("retry", "--as-of", "--model", "--attempts")
+def _retry(warehouse: Warehouse, args: Namespace) -> None:
+    """Ask the model again for the logged calls that never succeeded."""
+    if not args.model:
+        raise SystemExit("Retrying needs --model.")
+    retried = retry_failed_calls(warehouse, _model(args), args.as_of)
+    warehouse.commit(Replace("retried_calls", retried))
+    warehouse.table("retried_calls").show()
+
+
 @_command("analyze", *_MODEL, "--limit")
 def _analyze(warehouse: Warehouse, args: Namespace) -> None:
     """Score the due products."""
@@ -184,6 +231,18 @@ def _report(warehouse: Warehouse, args: Namespace) -> None:
     publishing.publish_market_report(warehouse, args.as_of)
 
 
+@_command("view", "view", "--as-of", "--rows", "--output")
+def _view(warehouse: Warehouse, args: Namespace) -> None:
+    """Give a view or the market report from the working tables, as JSON lines or as Parquet."""
+    live = LiveReports(warehouse.spark, warehouse.root)
+    rows = live.view(args.view) if args.view in VIEWS else live.market_report(args.as_of)
+    if args.output:
+        rows.write.parquet(args.output)
+        return
+    for (line,) in rows.limit(args.rows).select(to_message(F.struct("*"))).collect():
+        print(line)
+
+
 @_command("monitor", "--as-of")
 def _monitor(warehouse: Warehouse, args: Namespace) -> None:
     """Raise an alert if products added in the last hour score very well."""
@@ -220,6 +279,12 @@ def _compact(warehouse: Warehouse, args: Namespace) -> None:
     maintenance.compact(warehouse, args.table)
 
 
+@_command("index")
+def _index(warehouse: Warehouse, args: Namespace) -> None:
+    """Build the inverted tables through which small jobs read the catalogue."""
+    build_indexes(warehouse, *INDEXES)
+
+
 @_command("train", "predictor")
 def _train(warehouse: Warehouse, args: Namespace) -> None:
     """Train and save a predictor, and store its predictions."""
@@ -238,18 +303,22 @@ def _niches(warehouse: Warehouse, args: Namespace) -> None:
     learning.find_niches(warehouse)
 
 
-@_command("stream", "stream", "feeds", "--follow", "--every", "--max-files", "--replies", "--model")
+@_command("stream", "stream", "feeds", *_STREAMING, *_REPLIES)
 def _stream(warehouse: Warehouse, args: Namespace) -> None:
     """Run a streaming job until it has caught up or, with --every, for good."""
+    if args.follow and args.stream not in FOLLOWERS:
+        raise SystemExit(f"Only these streams can follow the warehouse: {', '.join(FOLLOWERS)}.")
 
     def feed(table: str) -> Feed:
-        if args.follow and table in FOLLOWED_TABLES:
+        if args.follow and table in FEED_SCHEMAS:
             return own_feed(warehouse, table)
         return Feed(warehouse.spark, f"{args.feeds}/{table}", table, args.max_files)
 
     start, tables = STREAMS[args.stream]
     if tables == ["raw_pages"]:
         start = partial(start, replies=_replies(warehouse, args, utc_now))
+    if args.stream == "unscored":
+        start = partial(start, lateness=args.lateness)
     streams = (feed(table).stream() for table in tables)
     start(*streams, warehouse, interval=args.every).awaitTermination()
 
@@ -293,6 +362,4 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("shelfscout").setLevel(logging.INFO)
-    warehouse = Warehouse(build_session(), args.warehouse)
-    args.job(warehouse, args)
-    update_feeds(warehouse)
+    args.job(Warehouse(build_session(), args.warehouse), args)

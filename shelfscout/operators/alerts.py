@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscout.functions.json_values import to_message
@@ -22,6 +22,11 @@ ALERT_TYPE = "high_opportunity"
 ALERT_FIELDS = ("title", "platform", "opportunity_score", "ai_recommendation")
 
 
+def in_first_hour(added_at: str, scored_at: str) -> Column:
+    """Whether a score was given while its product was new; both ends of the hour count."""
+    return F.col(scored_at).between(F.col(added_at), F.col(added_at) + ALERT_WINDOW)
+
+
 def high_scores(metrics: DataFrame) -> DataFrame:
     """The analyses that score high enough for an alert."""
     return metrics.where(F.col("opportunity_score") >= ALERT_SCORE).selectExpr(

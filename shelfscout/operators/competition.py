@@ -25,17 +25,23 @@ SIMILAR_PRODUCTS_SHOWN = 100
 def _match_totals(searching: DataFrame, catalogue: DataFrame, *kept: str) -> DataFrame:
     """The ``matches`` of each search per ``market`` and per value of the ``kept`` columns."""
     alike = catalogue.groupBy(letter_runs("title").alias("title"), "category", "platform", *kept)
+    products = "sum(nvl(copies, 1))" if "copies" in catalogue.columns else "count(*)"
     return (
-        matching_candidates(searching, alike.count())
+        matching_candidates(searching, alike.agg(F.expr(f"{products} AS count")))
         .groupBy(*SEARCH_KEY, "market", *kept)
         .agg(F.sum("count").alias("matches"))
     )
 
 
+def capped(matches: Column, rules: ScoringRules = DEFAULT_RULES) -> Column:
+    """How many of a product's matches count as its competitors."""
+    if rules.competitor_cap is None:
+        return matches
+    return F.least(matches, F.lit(rules.competitor_cap)).cast("int")
+
+
 def _with_levels(counted: DataFrame, rules: ScoringRules) -> DataFrame:
-    competitors = F.col("match_count")
-    if rules.competitor_cap is not None:
-        competitors = F.least(competitors, F.lit(rules.competitor_cap)).cast("int")
+    competitors = capped(F.col("match_count"), rules)
     return counted.withColumns(
         {
             "competitor_count": competitors,
@@ -50,7 +56,7 @@ def competitor_counts(
     """Add ``match_count``, ``competitor_count`` and ``competition_level`` to the probes.
 
     Matches are counted once per search and platform, and a probe takes its search's total less
-    the matches on its own platform.
+    the matches on its own platform. A row of the catalogue may stand for several ``copies``.
     """
     searching = with_search(probes)
     per_search = (

@@ -13,7 +13,9 @@ from shelfscout.functions.times import moment
 from shelfscout.operators.scoring import newest_first
 from shelfscout.rules import DEFAULT_RULES, STALE_AFTER, ScoringRules
 from shelfscout.scaling.ordering import numbered, scan_groups, slice_groups, top
+from shelfscout.scaling.scratch import checkpointed
 from shelfscout.scaling.skew import first_per_group, lookup
+from shelfscout.scaling.skipping import KeySet
 from shelfscout.sources.schemas import ANALYSIS_KEY
 from shelfscout.sources.tables import as_table
 
@@ -27,6 +29,10 @@ RESULT_COLUMNS = (
     "opportunity_score",
 )
 
+# A rationed run first looks among this many of the newest products for each that it wants.
+NEWEST_PER_WANTED = 20
+MAX_NEWEST = 100_000
+
 
 def with_product(rows: DataFrame, products: DataFrame, *columns: str) -> DataFrame:
     """Add columns of the product that each row names; rows without a known product drop out."""
@@ -67,6 +73,20 @@ def next_analysis_batch(due: DataFrame, size: int = 100) -> DataFrame:
     return top(due, newest_first(), size)
 
 
+def newest_due(products: DataFrame, metrics: DataFrame, as_of: datetime, size: int) -> DataFrame:
+    """The ``next_analysis_batch`` of all due products, as a checkpoint.
+
+    The newest products nearly always hold enough due ones, and then neither table is shuffled.
+    """
+    if (reach := size * NEWEST_PER_WANTED) <= MAX_NEWEST:
+        newest = checkpointed(products.orderBy(*newest_first()).limit(reach))
+        their_analyses = KeySet(newest, "id").rows_of(metrics, "product_id")
+        batch = checkpointed(next_analysis_batch(products_due(newest, their_analyses, as_of), size))
+        if batch.count() == size:
+            return batch
+    return checkpointed(next_analysis_batch(products_due(products, metrics, as_of), size))
+
+
 def latest_analyses(metrics: DataFrame) -> DataFrame:
     """Each product's newest analysis. Null times count as oldest; ties go to the highest id."""
     newest = [F.desc_nulls_last("created_at"), F.desc("id")]
@@ -183,6 +203,34 @@ def winning_updates(updates: DataFrame) -> DataFrame:
     )
 
 
+def winners_after(updates: DataFrame, merged: DataFrame | None) -> DataFrame:
+    """Like ``winning_updates``, for updates that follow others, and with each winner's ``version``.
+
+    ``merged`` is what this gave for the earlier ones, less the result. Where one of those still
+    wins, the result is null, because the history has it already.
+    """
+    contenders = updates.select(
+        *ANALYSIS_KEY,
+        F.struct("saved_at", "update_id").alias("version"),
+        F.col("saved_at").alias("first_saved_at"),
+        F.struct(*RESULT_COLUMNS).alias("result"),
+    )
+    if merged is not None:
+        contenders = contenders.unionByName(merged, allowMissingColumns=True)
+    return contenders.groupBy(*ANALYSIS_KEY).agg(
+        F.max("version").alias("version"),
+        F.min("first_saved_at").alias("first_saved_at"),
+        F.max_by("result", F.struct("version", F.isnull("result"))).alias("result"),
+    )
+
+
+def scorings(given: DataFrame, history: DataFrame) -> DataFrame:
+    """Updates or other scores with a ``saved_at``, each with the analysis it was merged into."""
+    ids = history.groupBy(*ANALYSIS_KEY).agg(F.min("id").alias("id"))
+    timed = given.withColumnRenamed("saved_at", "created_at")
+    return as_table(lookup(timed, ids, ANALYSIS_KEY, "inner"), "scorings")
+
+
 def as_results(advised: DataFrame, saved_at: Column) -> DataFrame:
     """Scored and advised products in the form of ``winning_updates``."""
     return advised.select(
@@ -218,7 +266,8 @@ def upsert_metrics(
             F.col("id") >= redate_from_id, F.least("created_at", "first_saved_at")
         ).otherwise(F.col("created_at"))
     stored = lookup(metrics, results, ANALYSIS_KEY).withColumns(merged)
-    unmatched = results.join(metrics.select(*ANALYSIS_KEY).distinct(), ANALYSIS_KEY, "left_anti")
+    keys = metrics.select(*ANALYSIS_KEY).distinct()
+    unmatched = results.where("result IS NOT NULL").join(keys, ANALYSIS_KEY, "left_anti")
     return as_table(stored, "product_metrics").union(new_analyses(unmatched, first_id))
 
 

@@ -29,9 +29,11 @@ SEARCH_KEY = ["pattern", "scope"]
 # Terms are looked up by this many leading letters, which keeps long words linear in their length.
 _STEM_LENGTH = 12
 
-# A batch is screened by this many letters of each probe's longest term, if it has few of those.
+# Titles are screened for some leading letters of each pattern's longest term if the patterns are
+# few, and those that pass are screened for all terms if they are very few.
 _SCREEN_LENGTH = 6
-MAX_SCREEN_STEMS = 50_000
+MAX_SCREENED = 5_000
+MAX_SCREENED_IN_FULL = 500
 
 # A term's place in a 64-bit summary of a set of terms.
 _TERM_BIT = "shiftleft(1L, hash(term) & 63)"
@@ -66,18 +68,23 @@ def without_unrelated_titles(catalogue: DataFrame, probes: DataFrame) -> DataFra
     The products stay, since a probe without terms matches them, but they now collapse into one
     row per category and platform before any shuffle. Many probes leave the catalogue as it is.
     """
-    longest = "array_max(transform(terms, term -> struct(length(term), term AS word))).word"
-    asked = with_search(probes).selectExpr(f"left({longest}, {_SCREEN_LENGTH}) AS stem").dropna()
-    stems = [stem for (stem,) in asked.distinct().limit(MAX_SCREEN_STEMS + 1).collect()]
-    if len(stems) > MAX_SCREEN_STEMS:
+    asked = with_search(probes).where("scope IS NOT NULL AND size(terms) > 0").select("pattern")
+    patterns = [row.pattern.split() for row in asked.distinct().limit(MAX_SCREENED + 1).collect()]
+    if len(patterns) > MAX_SCREENED:
         return catalogue
+    stems = {max(terms, key=len)[:_SCREEN_LENGTH] for terms in patterns}
     screens = [
         f"exists(regexp_extract_all(lower(title), '(?=([a-z]{{{length}}}))'),"
         f" piece -> piece IN ({', '.join(map(repr, of_length))}))"
         for length, of_length in groupby(sorted(stems, key=len), len)
     ]
     may_match = " OR ".join(screens) or "false"
-    return catalogue.withColumn("title", F.expr(f"IF({may_match}, title, '')"))
+    if 0 < len(patterns) <= MAX_SCREENED_IN_FULL:
+        listed = ", ".join(f"array({', '.join(map(repr, terms))})" for terms in patterns)
+        holds_all = f"exists(array({listed}), terms -> forall(terms, it -> contains(text, it)))"
+        may_match = f"({may_match}) AND exists(array(lower(title)), text -> {holds_all})"
+    # The explosion keeps the optimiser from copying the screen into the steps that follow.
+    return catalogue.withColumn("title", F.expr(f"explode(array(IF({may_match}, title, '')))"))
 
 
 def matching_candidates(probes: DataFrame, catalogue: DataFrame) -> DataFrame:

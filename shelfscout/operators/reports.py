@@ -19,7 +19,6 @@ from shelfscout.rules import WINNING_SCORE
 from shelfscout.scaling.ordering import top
 from shelfscout.scaling.scratch import checkpointed
 from shelfscout.scaling.skew import top_per_group
-from shelfscout.session import side_by_side
 
 OPPORTUNITIES_SHOWN = 20
 CATEGORIES_SHOWN = 15
@@ -84,8 +83,21 @@ def top_opportunities(
     )
 
 
-def segment_totals(products: DataFrame, metrics: DataFrame) -> DataFrame:
-    """Counts and sums per platform and category, from which all summaries are derived."""
+def best_of_each_day(products: DataFrame, metrics: DataFrame) -> DataFrame:
+    """The ``top_opportunities`` of every ``date_analyzed``; those of all days are among them."""
+    winners = metrics.where(is_winner()).withColumnRenamed("id", "metric_id")
+    known = with_product(winners, products)
+    # The calendar bounds the number of days, and so what is broadcast.
+    chosen = F.broadcast(top_per_group(known, ["date_analyzed"], best_first(), OPPORTUNITIES_SHOWN))
+    described = with_product(chosen, products, "title", "platform", "category", "price")
+    return described.select("date_analyzed", "product_id", "metric_id", *OPPORTUNITY_FIELDS)
+
+
+def segment_totals(products: DataFrame, metrics: DataFrame, *apart: str) -> DataFrame:
+    """Counts and sums per platform and category, from which all summaries are derived.
+
+    They are kept ``apart`` by any further columns of the analyses, which changes no summary.
+    """
     totals = {
         "pairs": F.count("*"),
         "winners": F.count_if(is_winner()),
@@ -94,12 +106,12 @@ def segment_totals(products: DataFrame, metrics: DataFrame) -> DataFrame:
         "trend_count": F.count("trend_score"),
         "trend_total": F.sum("trend_score"),
     }
-    per_product = metrics.groupBy("product_id").agg(
+    per_product = metrics.groupBy("product_id", *apart).agg(
         *(total.alias(name) for name, total in totals.items())
     )
     return (
         with_product(per_product, products, "platform", "category", "price")
-        .groupBy("platform", "category")
+        .groupBy(*apart, "platform", "category")
         .agg(
             *(F.sum(name).alias(name) for name in totals),
             F.expr("sum(IF(price IS NULL, 0, pairs)) AS price_count"),
@@ -157,15 +169,14 @@ def trending_categories(
     return ranked.select("category", "place", "product_count", *means)
 
 
-def market_report(products: DataFrame, metrics: DataFrame, as_of: datetime) -> DataFrame:
-    """One row: the best opportunities, the platform ranking, trending categories and a summary."""
-    segments, best = side_by_side(
-        products.sparkSession,
-        lambda: checkpointed(segment_totals(products, metrics)),
-        lambda: checkpointed(top_opportunities(products, metrics)),
-    )
+def market_report(segments: DataFrame, opportunities: DataFrame, as_of: datetime) -> DataFrame:
+    """One row: the best opportunities, the platform ranking, trending categories and a summary.
+
+    It is put together from ``segment_totals`` and from opportunities that include the best.
+    """
+    best = top(opportunities.drop("place"), best_first(), OPPORTUNITIES_SHOWN)
     rankings = {
-        "top_opportunities": best.drop("product_id", "metric_id"),
+        "top_opportunities": best.select("place", *OPPORTUNITY_FIELDS),
         "platform_performance": platform_performance(segments),
         "trending_categories": trending_categories(segments),
     }

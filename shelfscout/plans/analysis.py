@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,29 +15,33 @@ from shelfscout.inference.batch import ReplySource, StoredReplies, batch_inferen
 from shelfscout.inference.models import Model
 from shelfscout.inference.prompts import render_prompts
 from shelfscout.operators import history, keywords, scoring
+from shelfscout.operators.matching import without_unrelated_titles
 from shelfscout.operators.opinions import OPINION_TASKS
+from shelfscout.plans.indexing import stored_rivals
 from shelfscout.plans.setup import next_id
 from shelfscout.rules import DEFAULT_RULES, ScoringRules
 from shelfscout.scaling.scratch import checkpointed
 from shelfscout.session import side_by_side
-from shelfscout.sources.tables import days_in, single_row
+from shelfscout.sources.layouts import partitions_in
+from shelfscout.sources.schemas import ANALYSIS_KEY
+from shelfscout.sources.tables import single_row
 from shelfscout.sources.warehouse import Append, Change, Replace, Warehouse
 
 logger = logging.getLogger(__name__)
 
 
 def history_change(
-    warehouse: Warehouse,
-    results: DataFrame,
-    days: Sequence[str] | None = None,
-    redate_from_id: int | None = None,
+    warehouse: Warehouse, results: DataFrame, days: Sequence[str], updates: DataFrame | None = None
 ) -> Change:
-    """The change that upserts results into the score history; it replaces only their ``days``."""
-    days = days_in(results, "product_metrics") if days is None else days
+    """The change that upserts results into the score history; it replaces only their ``days``.
+
+    Followers learn of each result, or of all the ``updates`` from which the results were chosen.
+    """
     stored = warehouse.table("product_metrics", days)
-    first_id = next_id(warehouse, "product_metrics")
-    merged = history.upsert_metrics(stored, results, first_id, redate_from_id)
-    return Replace("product_metrics", merged, days)
+    merged = history.upsert_metrics(stored, results, next_id(warehouse, "product_metrics"))
+    if updates is None:
+        updates = results.selectExpr(*ANALYSIS_KEY, "result.*", "first_saved_at AS saved_at")
+    return Replace("product_metrics", merged, days, news=history.scorings(updates, merged))
 
 
 def merge_metric_updates(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
@@ -45,17 +50,27 @@ def merge_metric_updates(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
         warehouse.spark,
         lambda: checkpointed(history.winning_updates(updates)),
         lambda: next_id(warehouse, "product_metrics"),
-        lambda: days_in(updates, "product_metrics"),
+        lambda: partitions_in(updates, "product_metrics"),
     )
-    warehouse.commit(history_change(warehouse, results, days))
+    warehouse.commit(history_change(warehouse, results, days, updates))
     return history.merge_outcomes(warehouse.table("product_metrics"), results, first_id)
 
 
-def _due(products: DataFrame, metrics: DataFrame, as_of: datetime, limit: int | None) -> DataFrame:
-    due = history.products_due(products, metrics, as_of)
-    if limit is not None:
-        due = history.next_analysis_batch(due, limit)
-    return due.select(*scoring.SCORING_INPUTS, "created_at")
+def _positioned_due(
+    products: DataFrame,
+    metrics: DataFrame,
+    as_of: datetime,
+    limit: int | None,
+    rules: ScoringRules,
+    rivals: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """The due products with their market position. A few of them meet only their ``rivals``."""
+    probes = products.select(*scoring.SCORING_INPUTS, "created_at")
+    if limit is None:
+        due = history.products_due(probes, metrics, as_of).select(*probes.columns)
+        return scoring.market_position(due, products, rules)
+    due = history.newest_due(probes, metrics, as_of, limit).select(*probes.columns)
+    return scoring.market_position(due, rivals(due), rules)
 
 
 def _ready_for(replies: ReplySource, products: DataFrame) -> DataFrame:
@@ -89,13 +104,13 @@ def score_due_products(
     rules: ScoringRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Score the due products, or the ``limit`` newest of them, against the whole catalogue."""
-    due = _due(products, metrics, as_of, limit)
-    return _scored(scoring.market_position(due, products, rules), replies, rules)
+    rivals = partial(without_unrelated_titles, products)
+    return _scored(_positioned_due(products, metrics, as_of, limit, rules, rivals), replies, rules)
 
 
 def _prepare_merge(warehouse: Warehouse) -> None:
     """Do the part of a merge into the history that does not depend on the results."""
-    warehouse.lay_out_by_day("product_metrics")
+    warehouse.partition("product_metrics")
     next_id(warehouse, "product_metrics")
 
 
@@ -107,11 +122,11 @@ def analysis_changes(
     rules: ScoringRules = DEFAULT_RULES,
 ) -> tuple[list[Change], dict[str, int]]:
     """The changes that an analysis of the due products makes, and its counts per tier."""
-    products = warehouse.table("products")
-    due = _due(products, warehouse.table("product_metrics"), as_of, limit)
+    tables = warehouse.table("products"), warehouse.table("product_metrics")
+    due = partial(_positioned_due, *tables, as_of, limit, rules, partial(stored_rivals, warehouse))
     advised, _ = side_by_side(
         warehouse.spark,
-        lambda: consult_model(scoring.market_position(due, products, rules), replies, rules),
+        lambda: consult_model(due(), replies, rules),
         lambda: _prepare_merge(warehouse),
     )
     results = history.as_results(advised, moment(as_of))

@@ -20,14 +20,15 @@ from shelfscout.operators.listings import (
     validate_exports,
     validate_listings,
 )
+from shelfscout.plans.indexing import index_changes, known_offers
 from shelfscout.plans.setup import next_product_id
 from shelfscout.rules import SearchPlan
 from shelfscout.scaling.scratch import checkpointed
-from shelfscout.scaling.skew import Narrowing, whole_table, without_copies
+from shelfscout.scaling.skew import without_copies
 from shelfscout.session import side_by_side
 from shelfscout.sources.exports import read_exports
 from shelfscout.sources.schemas import LISTING_FIELDS, OFFER_KEY
-from shelfscout.sources.tables import as_table, single_row
+from shelfscout.sources.tables import as_table, single_row, spans
 from shelfscout.sources.warehouse import Append, Change, Replace, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -43,6 +44,11 @@ class ListingSource:
     arrival: Sequence[str]
     quarantine: str
 
+    @property
+    def origin(self) -> str:
+        """The id of the page, line or sighting that a listing comes from."""
+        return next(name for name in self.arrival if name.endswith("_id"))
+
 
 SIGHTINGS = ListingSource(["listing_id"], "rejected_listings")
 IMPORTS = ListingSource(["export_id"], "rejected_imports")
@@ -83,42 +89,46 @@ def screen_listings(warehouse: Warehouse, listings: DataFrame) -> None:
     )
 
 
-def import_listing_exports(warehouse: Warehouse, exports: DataFrame) -> None:
-    """Add each line to ``imported_listings`` or, with its raw text, to ``rejected_exports``."""
+def sort_exports(exports: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The listings of the acceptable lines, and the other lines with their ``reject_reason``."""
     lines = checkpointed(validate_exports(read_exports(exports)))
     listings = conform_listings(accepted(lines)).select("export_id", *LISTING_FIELDS)
-    refused = rejected(lines).select(*exports.columns, "reject_reason")
+    return listings, rejected(lines).select(*exports.columns, "reject_reason")
+
+
+def import_listing_exports(warehouse: Warehouse, exports: DataFrame) -> None:
+    """Add each line to ``imported_listings`` or, with its raw text, to ``rejected_exports``."""
+    listings, refused = sort_exports(exports)
     warehouse.commit(
         warehouse.append_once("imported_listings", listings, ["export_id"]),
         warehouse.append_once("rejected_exports", refused, ["export_id"]),
     )
 
 
+def _quarantined(warehouse: Warehouse, invalid: DataFrame, source: ListingSource) -> Append:
+    """The change that sets listings aside, once. Their ids rise, so few files need reading."""
+    refused = without_copies(invalid, source.arrival)
+    if warehouse.has(source.quarantine):
+        (in_range,) = spans(invalid, source.origin)
+        earlier = warehouse.table(source.quarantine).where(in_range)
+        refused = refused.join(earlier, list(source.arrival), "left_anti").select(*refused.columns)
+    return Append(source.quarantine, refused)
+
+
 def storage_changes(
-    warehouse: Warehouse,
-    listings: DataFrame,
-    source: ListingSource,
-    created_at: Column,
-    narrow: Narrowing = whole_table,
+    warehouse: Warehouse, listings: DataFrame, source: ListingSource, created_at: Column
 ) -> tuple[list[Change], DataFrame]:
     """The changes that store listings, and the new products with their listings' columns."""
     validated = validate_listings(listings)
-    inserted = new_products(
-        accepted(validated),
-        narrow(warehouse.table("products"), OFFER_KEY),
-        source.arrival,
-        next_product_id(warehouse),
-        created_at,
+    known, first_id, quarantined = side_by_side(
+        warehouse.spark,
+        lambda: known_offers(warehouse, validated),
+        lambda: next_product_id(warehouse),
+        lambda: _quarantined(warehouse, rejected(validated), source),
     )
-    refused = without_copies(rejected(validated), source.arrival)
-    if warehouse.has(source.quarantine):
-        earlier = narrow(warehouse.table(source.quarantine), source.arrival)
-        refused = refused.join(earlier, list(source.arrival), "left_anti").select(*refused.columns)
-    changes = [
-        Append("products", as_table(inserted, "products")),
-        Append(source.quarantine, refused),
-    ]
-    return changes, inserted
+    inserted = new_products(accepted(validated), known, source.arrival, first_id, created_at)
+    stored = Append("products", as_table(inserted, "products"))
+    return [stored, quarantined, *index_changes(warehouse, inserted)], inserted
 
 
 def _valid_and_rejected(listings: DataFrame, source: ListingSource) -> tuple[int, int]:

@@ -6,33 +6,50 @@ import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfscout.functions.times import moment
 from shelfscout.operators import catalogue
+from shelfscout.plans.indexing import INDEXES, build_indexes, index_changes
 from shelfscout.rules import RETENTION_DAYS
 from shelfscout.scaling.scratch import checkpointed
 from shelfscout.scaling.skew import lookup
+from shelfscout.scaling.skipping import KeySet
+from shelfscout.session import side_by_side
+from shelfscout.sources.layouts import partitions_in
 from shelfscout.sources.tables import as_table
 from shelfscout.sources.warehouse import Append, Replace, Warehouse
 
 logger = logging.getLogger(__name__)
 
 
+def _without(
+    warehouse: Warehouse, table: str, column: str, expired: DataFrame, ids: KeySet
+) -> Replace:
+    """The change that takes expired products out of the partitions of a table that name any."""
+    touched = partitions_in(ids.rows_of(warehouse.table(table), column), table)
+    gone = expired.select(F.col("product_id").alias(column))
+    return Replace(table, lookup(warehouse.table(table, touched), gone, [column], "anti"), touched)
+
+
 def apply_retention(warehouse: Warehouse, as_of: datetime, days: int = RETENTION_DAYS) -> int:
     """Delete old products that never won, with their analyses; return how many went.
 
-    Both tables change together, and ``deleted_products`` records what was removed.
+    Both tables change together, and ``deleted_products`` records what was removed. Only the days
+    on which such products were added or analysed are written again.
     """
     products, metrics = warehouse.table("products"), warehouse.table("product_metrics")
     expired = checkpointed(catalogue.expired_products(products, metrics, as_of, days))
     deleted = expired.count()
     changes = [Append("deleted_products", expired.withColumn("deleted_at", moment(as_of)))]
     if deleted:
-        ids = expired.selectExpr("product_id AS id")
-        changes += [
-            Replace("products", products.join(ids, "id", "left_anti")),
-            Replace("product_metrics", lookup(metrics, expired, ["product_id"], "left_anti")),
-        ]
+        ids = KeySet(expired, "product_id")
+        changes += index_changes(warehouse, ids.rows_of(products, "id"), sign=-1)
+        changes += side_by_side(
+            warehouse.spark,
+            lambda: _without(warehouse, "products", "id", expired, ids),
+            lambda: _without(warehouse, "product_metrics", "product_id", expired, ids),
+        )
     warehouse.commit(*changes)
     logger.info("Deleted %d products older than %d days", deleted, days)
     return deleted
@@ -52,10 +69,16 @@ def repair_duplicates(warehouse: Warehouse) -> DataFrame:
         Replace("products", products.join(removed, "id", "left_anti")),
         Replace("product_metrics", as_table(repaired.where("kept"), "product_metrics")),
         Append("merged_products", duplicates),
+        *index_changes(warehouse, products.join(removed, "id", "left_semi"), sign=-1),
     )
     return repaired.selectExpr("id AS metric_id", "old_product_id", "product_id", "kept")
 
 
 def compact(warehouse: Warehouse, table: str) -> None:
     """Rewrite a table that many small commits have built up as one folder of well-sized files."""
-    warehouse.commit(Replace(table, warehouse.table(table).hint("rebalance")))
+    if table in INDEXES:
+        build_indexes(warehouse, table)
+        return
+    rows = warehouse.table(table)
+    still_current = index_changes(warehouse, rows.limit(0)) if table == "products" else []
+    warehouse.commit(Replace(table, rows.hint("rebalance")), *still_current)

@@ -7,8 +7,8 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from shelfscout.operators import reports
 from shelfscout.operators.catalogue import audit_columns
+from shelfscout.plans.reporting import LiveReports
 from shelfscout.sources.schemas import RESEARCH_TABLES, ddl
 from shelfscout.sources.tables import scan_checked
 from shelfscout.sources.warehouse import Replace, Warehouse
@@ -45,12 +45,16 @@ def load_research_tables(warehouse: Warehouse, paths: Mapping[str, str]) -> None
         warehouse.commit(*missing)
 
 
-def register_views(warehouse: Warehouse) -> None:
-    """Offer ``winning_products`` and ``platform_summary`` to SQL, as of the current version."""
-    products, metrics = warehouse.table("products"), warehouse.table("product_metrics")
-    reports.winning_products(products, metrics).createOrReplaceTempView("winning_products")
-    summary = reports.platform_summary(reports.segment_totals(products, metrics))
-    summary.createOrReplaceTempView("platform_summary")
+def register_views(warehouse: Warehouse) -> LiveReports:
+    """Offer ``winning_products`` and ``platform_summary`` to SQL, and keep them current.
+
+    They move on with every commit of this application. Statements that go through the returned
+    object's ``sql`` see those of other applications as well.
+    """
+    live = LiveReports(warehouse.spark, warehouse.root)
+    warehouse.on_commit("views", live.register)
+    live.register()
+    return live
 
 
 def audit_research_tables(warehouse: Warehouse) -> DataFrame:

@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscout.inference import batch, prompts
-from shelfscout.inference.dry_run import DRY_RUN_ADVISER, DRY_RUN_SCORER
+from shelfscout.inference.dry_run import DRY_RUN_ADVISER, DRY_RUN_SCORER, slow_to_answer
 from shelfscout.inference.models import Model
 from shelfscout.operators import history, keywords, opinions, scoring
-from shelfscout.plans import analysis
+from shelfscout.plans import analysis, rescoring
 from shelfscout.queries.snapshot import AS_OF, Snapshot
 from shelfscout.scaling.skew import spread
 
-_TASKS_WITHOUT_SCORES = ("trend", "demand", "keywords")
+RETRY_ATTEMPTS = 3
 
 
 def render_prompts(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,13 +25,13 @@ def render_prompts(spark: SparkSession, folder: str) -> DataFrame:
     products = data["products"].select(*scoring.SCORING_INPUTS)
     scored = scoring.score_products(products, products, data["model_replies"])
     advice = prompts.render_prompts(scored, ["recommendation"])
-    return prompts.render_prompts(data["products"], _TASKS_WITHOUT_SCORES).union(advice)
+    return prompts.render_prompts(data["products"], prompts.TASKS_WITHOUT_SCORES).union(advice)
 
 
 def batch_inference(spark: SparkSession, folder: str, model: Model = DRY_RUN_SCORER) -> DataFrame:
     """A model's reply or error for every product's trend, demand and keyword prompt."""
     data = Snapshot(spark, folder)
-    questions = prompts.render_prompts(spread(data["products"]), _TASKS_WITHOUT_SCORES)
+    questions = prompts.render_prompts(spread(data["products"]), prompts.TASKS_WITHOUT_SCORES)
     answered = batch.batch_inference(data.warehouse(), questions, model)
     return answered.select("product_id", "task", "response", "error_text")
 
@@ -65,6 +66,25 @@ def live_model_analysis(
     )
 
 
+def retry_failed_calls(
+    spark: SparkSession,
+    folder: str,
+    model: Model | None = None,
+    attempts: int = RETRY_ATTEMPTS,
+    as_of: datetime = AS_OF,
+) -> DataFrame:
+    """Ask again for the calls that never succeeded, and show what that does to each score.
+
+    Without a model, the dry-run ones answer after a few timeouts.
+    """
+    scorer, adviser = (
+        replace(model or slow_to_answer(dry_run), attempts=attempts)
+        for dry_run in (DRY_RUN_SCORER, DRY_RUN_ADVISER)
+    )
+    warehouse = Snapshot(spark, folder).warehouse("products", "model_replies")
+    return rescoring.retry_failed_calls(warehouse, scorer, as_of, adviser)
+
+
 def reply_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The score in every trend or demand reply."""
     return opinions.reply_scores(spread(Snapshot(spark, folder)["model_replies"]))

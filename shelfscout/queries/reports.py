@@ -5,9 +5,10 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfscout.operators import alerts, history, keywords, reports
-from shelfscout.plans import publishing
+from shelfscout.plans import analysis, maintenance, publishing, reporting
 from shelfscout.queries.snapshot import AS_OF, Snapshot
 from shelfscout.scaling.ordering import numbered
 
@@ -27,6 +28,34 @@ def market_report(spark: SparkSession, folder: str, as_of: datetime = AS_OF) ->
     return publishing.publish_market_report(warehouse, as_of)
 
 
+def updated_market_report(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The market report after the day's updates, from the stored figures of all other days."""
+    data = Snapshot(spark, folder)
+    warehouse = data.warehouse("products", "product_metrics")
+    warehouse.partition("product_metrics")
+    reporting.store_daily_figures(warehouse)
+    todays = data["metric_updates"].where(F.col("date_analyzed") == as_of.date())
+    analysis.merge_metric_updates(warehouse, todays)
+    return publishing.publish_market_report(warehouse, as_of)
+
+
+def live_reports(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Each platform as both views show it after loading, after a merge and after a clean-up."""
+    data = Snapshot(spark, folder)
+    warehouse = data.warehouse("products", "product_metrics")
+    live = reporting.LiveReports(spark, warehouse.root)
+
+    def standings(stage: str) -> DataFrame:
+        views = live.view("platform_summary"), live.view("winning_products")
+        return reporting.platform_standings(*views).select(F.lit(stage).alias("stage"), "*")
+
+    loaded = standings("loaded")
+    analysis.merge_metric_updates(warehouse, data["metric_updates"])
+    merged = standings("merged")
+    maintenance.apply_retention(warehouse, as_of)
+    return loaded.union(merged).union(standings("cleaned"))
+
+
 def top_opportunities(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 best opportunities in the score history."""
     return reports.top_opportunities(*_catalogue_and_history(spark, folder))

@@ -6,6 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from shelfscout.functions.times import moment
 from shelfscout.inference.batch import live_replies
@@ -13,12 +14,12 @@ from shelfscout.inference.dry_run import DRY_RUN_ADVISER, DRY_RUN_SCORER
 from shelfscout.inference.models import Model
 from shelfscout.operators import history
 from shelfscout.operators.alerts import best_alerts_per_hour
-from shelfscout.plans.setup import next_id
+from shelfscout.plans.setup import load_research_tables, next_id
 from shelfscout.queries.snapshot import AS_OF, Snapshot
 from shelfscout.scaling.scratch import scratch_folder
 from shelfscout.sources.schemas import ANALYSIS_KEY
 from shelfscout.streaming import alerts, catalogue, scores, sightings
-from shelfscout.streaming.feeds import Feed, clock_tick, in_batches, replay
+from shelfscout.streaming.feeds import Feed, clock_tick, in_batches, own_feed, replay
 
 BATCHES = 3
 
@@ -157,6 +158,32 @@ def stream_alerts(spark: SparkSession, folder: str, batches: int = BATCHES) -> D
     return best_alerts_per_hour(warehouse.table("live_alert_outbox"))
 
 
+def stream_rescore_alerts(spark: SparkSession, folder: str, batches: int = BATCHES) -> DataFrame:
+    """The one alert of each product that an analysis or an update took to 8.0 in its first hour.
+
+    One stream stores and merges, and another follows what it commits. Updates start to arrive in
+    the batch in which analyses end.
+    """
+    data = Snapshot(spark, folder)
+    warehouse = data.warehouse()
+    load_research_tables(warehouse, {})
+    followed = [own_feed(warehouse, table).stream() for table in ("products", "product_metrics")]
+
+    def store_then_alert(*streams: DataFrame) -> StreamingQuery:
+        scores.stream_store_scorings(*streams, warehouse).awaitTermination()
+        return alerts.stream_product_alerts(*followed, warehouse)
+
+    middle = batches // 2
+    analyses = in_batches(data["product_metrics"], "id", middle + 1)
+    updates = in_batches(data["metric_updates"], "update_id", batches - middle)
+    scorings = {
+        _feed(data, "product_metrics"): analyses + [None] * (len(updates) - 1),
+        _feed(data, "metric_updates"): [None] * middle + updates,
+    }
+    replay(store_then_alert, _deliveries(data, batches, products="id") | scorings)
+    return warehouse.table("product_alert_outbox")
+
+
 def stream_unscored_products(
     spark: SparkSession, folder: str, batches: int = BATCHES, as_of: datetime = AS_OF
 ) -> DataFrame:

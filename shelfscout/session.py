@@ -11,6 +11,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+PUSHED_LIST_LENGTH = "spark.sql.parquet.pushdown.inFilterThreshold"
 
 # Settings that can only be made before the session starts.
 STARTUP_SETTINGS = {
@@ -30,6 +31,8 @@ STARTUP_SETTINGS = {
 DEFAULT_SETTINGS = {
     # Split a hot join partition even when the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Parquet skips pages value by value for lists up to this length; for longer ones, by range.
+    PUSHED_LIST_LENGTH: "128",
 }
 
 

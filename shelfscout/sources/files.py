@@ -12,9 +12,9 @@ from pyspark.sql import SparkSession
 _RENAMING = threading.Lock()
 
 
-def draft_name() -> str:
-    """An unused name that readers ignore."""
-    return f"_draft-{uuid.uuid4().hex}"
+def draft_name(name: str | None = None) -> str:
+    """A name that readers ignore: that of the draft for ``name``, or else an unused one."""
+    return f"_draft-{name or uuid.uuid4().hex}"
 
 
 class Folder:
@@ -39,6 +39,10 @@ class Folder:
         found = (status.getPath().getName() for status in self._files.listStatus(self._path))
         return [name for name in found if not name.startswith(("_", "."))]
 
+    def size(self) -> int:
+        """The bytes in the folder and all below it."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def read(self, name: str) -> str:
         """The text of a file."""
         stream = self._files.open(self._child(name))

@@ -126,6 +126,21 @@ SCHEMAS: dict[str, dict[str, str]] = {
         "word": "string",
         "vector": "array<float>",
     },
+    "added_products": {
+        "id": "bigint",
+        "title": "string",
+        "platform": "string",
+        "created_at": "timestamp_ntz",
+    },
+    # A score at the time it was given, with its analysis and, if it came as one, its update.
+    "scorings": {
+        "id": "bigint",
+        "update_id": "bigint",
+        "product_id": "bigint",
+        "opportunity_score": "decimal(5,2)",
+        "ai_recommendation": "string",
+        "created_at": "timestamp_ntz",
+    },
     "clock_ticks": {
         "complete_until": "timestamp_ntz",
     },
@@ -154,8 +169,9 @@ SCHEMAS: dict[str, dict[str, str]] = {
 # The tables that a warehouse starts with.
 RESEARCH_TABLES = ("products", "product_metrics", "keywords", "research_sessions")
 
-# The tables that are partitioned by day, each with the column that gives the day.
-DAY_COLUMNS = {"product_metrics": "date_analyzed", "collection_counts": "hour_start"}
+# The tables that streams can follow, each with the schema of its feed. A commit's scores are handed
+# on before its products, so that no follower sees a product without the score it was stored with.
+FEED_SCHEMAS = {"product_metrics": "scorings", "products": "added_products"}
 
 # What a listing says about an offer, in the catalogue's types.
 LISTING_FIELDS = {

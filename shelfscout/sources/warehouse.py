@@ -3,7 +3,8 @@
 Spark writes every change to a new folder. Only then does a small numbered manifest, which lists
 the folders of each table, make the change visible. A job that dies earlier leaves nothing that a
 reader can see, and adding rows to a table never rewrites the rows it already has. Tables that are
-updated in place are written with one folder per day, and a replaced day leaves the manifest.
+updated in place are written with one folder per partition (see ``layouts``), and a replaced one
+leaves the manifest. New products and scores also go to plain folders that streams can follow.
 """
 
 from __future__ import annotations
@@ -12,7 +13,8 @@ import json
 import threading
 import uuid
 from bisect import bisect_left
-from collections.abc import Collection, Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from typing import Any
@@ -21,14 +23,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscout.session import session_settings, side_by_side
-from shelfscout.sources.files import Folder
-from shelfscout.sources.schemas import DAY_COLUMNS, ddl
-from shelfscout.sources.tables import SchemaMismatchError, day_of
+from shelfscout.sources.files import Folder, draft_name
+from shelfscout.sources.layouts import PARTITIONINGS, partition_of, write_partitioned, write_whole
+from shelfscout.sources.schemas import FEED_SCHEMAS, ddl
+from shelfscout.sources.tables import SchemaMismatchError, as_table
+
+# Once a table or a partition has this many folders, the next append takes in the smallest.
+MAX_FOLDERS = 32
 
 # A year of daily folders is listed faster here than by a Spark job.
 _LISTING = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "400"}
 _LISTING_TURN = threading.Lock()
 
+# By name, the root of a warehouse and what to call when this application has committed to it.
+_LISTENERS: dict[str, tuple[str, Callable[[], None]]] = {}
+
 
 @dataclass(frozen=True)
 class Append:
@@ -40,11 +49,15 @@ class Append:
 
 @dataclass(frozen=True)
 class Replace:
-    """Put rows in the place of a whole table, or of some ``days`` of a partitioned one."""
+    """Put rows in the place of a whole table, or of some of its ``partitions``.
+
+    ``news`` is what the table's followers are to learn of it.
+    """
 
     table: str
     rows: DataFrame
-    days: Sequence[str] | None = None
+    partitions: Sequence[str] | None = None
+    news: DataFrame | None = None
 
 
 Change = Append | Replace
@@ -78,27 +91,38 @@ class Warehouse:
         """Tell whether a table exists."""
         return table in self._manifest["tables"]
 
-    def table(self, table: str, days: Sequence[str] | None = None) -> DataFrame:
-        """A table's rows, or those of some days. Later commits do not change the DataFrame."""
+    def changed_at(self, table: str) -> int:
+        """The version that last changed a table; 0 if it does not exist."""
+        return self._manifest["tables"][table]["version"] if self.has(table) else 0
+
+    def folders(self, table: str, version: int | None = None) -> dict[str, str | None]:
+        """Each folder of a table, now or in an earlier version, with its partition if it is one."""
+        manifest = self._manifest if version is None else self._read(version)
+        return manifest["tables"].get(table, {}).get("folders", {})
+
+    def table(self, table: str, partitions: Sequence[str] | None = None) -> DataFrame:
+        """A table's rows, or those of some partitions. Later commits do not change them."""
         if not self.has(table):
             raise LookupError(f"The warehouse at {self.root} has no table {table!r}.")
-        folders = self._folders(table)
-        if days is None:
+        folders = self.folders(table)
+        if partitions is None:
             return self._scan(table, folders)
-        wanted = [folder for folder, day in folders.items() if day is None or day in days]
-        return self._scan(table, wanted).where(day_of(table).isin(*days))
+        wanted = [folder for folder, part in folders.items() if part is None or part in partitions]
+        return self._scan(table, wanted).where(partition_of(table).isin(*partitions))
 
     def next_id(self, ids: Mapping[str, str]) -> int:
         """The lowest positive id above those that ``ids`` names, as one SQL expression per table.
 
-        Folders never change, so a repeated call reads only those that were added since.
+        Folders never change, so a repeated call reads only those that were added since. A first
+        call starts with the newest, and Parquet's statistics then rule out nearly all the rest.
         """
         highest, known = self._highest.get(tuple(ids.items()), (0, set()))
-        added = {table: new for table in ids if (new := self._folders(table).keys() - known)}
+        added = {table: new for table in ids if (new := self.folders(table).keys() - known)}
+        leading = next(iter(ids))
+        if len(added.get(leading, ())) > 1:
+            highest = self._highest_id(ids, {leading: list(self.folders(leading))[-1:]}, highest)
         if added:
-            used = (self._scan(table, added[table]).selectExpr(ids[table]) for table in added)
-            (found,) = reduce(DataFrame.union, used).toDF("id").agg(F.max("id")).first()
-            highest = max(highest, found or 0)
+            highest = self._highest_id(ids, added, highest)
         self._highest[tuple(ids.items())] = highest, known.union(*added.values())
         return highest + 1
 
@@ -117,33 +141,74 @@ class Warehouse:
     def attach(self, paths: Mapping[str, str]) -> None:
         """Start declared tables from existing files, which are read in place and never changed.
 
-        Such a table is laid out by day, once, when some of its days are first replaced.
+        Such a table is partitioned, once, when some of its partitions are first replaced.
         """
         tables = {
             table: {"schema": ddl(table), "folders": {Folder(self.spark, path).uri: None}}
             for table, path in paths.items()
             if not self.has(table)
         }
-        self._publish({"tables": tables})
+        self._publish(tables, {})
 
-    def lay_out_by_day(self, table: str) -> None:
+    def partition(self, table: str) -> None:
         """Partition an attached table now, ahead of its first merge. Its rows stay as they are."""
-        if None in self._folders(table).values():
-            self.commit(Replace(table, self._scan(table, []), days=[]))
-
-    def commit(self, *changes: Change, progress: Mapping[str, Any] | None = None) -> None:
-        """Apply changes to different tables, all or none, and record ``progress`` with them."""
+        if None in self.folders(table).values():
+            self.commit(Replace(table, self._scan(table, []), partitions=[]))
+
+    def commit(
+        self,
+        *changes: Change,
+        progress: Mapping[str, Any] | None = None,
+        unchanged: Collection[str] = (),
+    ) -> None:
+        """Apply changes to different tables, all or none, and record ``progress`` with them.
+
+        ``unchanged`` names tables that were only read, but that no other job may have changed.
+        """
         if len({change.table for change in changes}) < len(changes):
             raise ValueError("A commit takes one change per table.")
-        writes = (partial(self._write, change) for change in changes)
-        entries = side_by_side(self.spark, *writes)
-        tables = {change.table: entry for change, entry in zip(changes, entries, strict=True)}
+        followed = [change for change in changes if _news(change) is not None]
+        written = side_by_side(
+            self.spark,
+            *(partial(self._write, change) for change in changes),
+            *(partial(self._draft_news, change) for change in followed),
+        )
+        tables = {change.table: entry for change, entry in zip(changes, written)}
+        notes = json.loads(json.dumps(progress or {})) | dict(written[len(changes) :])
         with self._publishing:
-            self._publish({"tables": tables, "progress": json.loads(json.dumps(progress or {}))})
-
-    def _folders(self, table: str) -> dict[str, str | None]:
-        """Each folder of a table, with its day if it is a partition."""
-        return self._manifest["tables"][table]["folders"] if self.has(table) else {}
+            self.release_news()
+            self._publish(tables, notes, unchanged)
+            self.release_news()
+        for root, listener in list(_LISTENERS.values()):
+            if root == self.root:
+                listener()
+
+    def on_commit(self, name: str, listener: Callable[[], None]) -> None:
+        """Call a function after this application's commits here, until another takes its name."""
+        _LISTENERS[name] = self.root, listener
+
+    def feed_folder(self, table: str) -> Folder:
+        """Where the new and changed rows of a followed table appear once they are committed."""
+        return Folder(self.spark, f"{self.root}/feeds/{table}")
+
+    def release_news(self) -> None:
+        """Let followers see what the last commits drafted for them, also if their job has died."""
+        for table in FEED_SCHEMAS:
+            name = self.progress(f"feeds/{table}")
+            if name and (feed := self.feed_folder(table)).exists(draft_name(name)):
+                feed.release(draft_name(name), name)
+
+    def _draft_news(self, change: Change) -> tuple[str, str]:
+        name, rows = uuid.uuid4().hex, as_table(_news(change), FEED_SCHEMAS[change.table])
+        rows.write.parquet(f"{self.feed_folder(change.table).uri}/{draft_name(name)}")
+        return f"feeds/{change.table}", name
+
+    def _highest_id(
+        self, ids: Mapping[str, str], folders: Mapping[str, Collection[str]], at_least: int
+    ) -> int:
+        used = (self._scan(table, folders[table]).selectExpr(ids[table]) for table in folders)
+        higher = reduce(DataFrame.union, used).toDF("id").where(F.col("id") > at_least)
+        return higher.agg(F.max("id")).first()[0] or at_least
 
     def _scan(self, table: str, folders: Collection[str]) -> DataFrame:
         schema = self._manifest["tables"][table]["schema"]
@@ -160,24 +225,48 @@ class Warehouse:
         if stored != schema:
             raise SchemaMismatchError(f"{table} holds ({stored}), not ({schema})")
 
-        folders = self._folders(table)
-        whole = [folder for folder, day in folders.items() if day is None]
-        by_day = table in DAY_COLUMNS and not whole
-        if isinstance(change, Replace) and change.days is None:
-            folders = {}
-        elif isinstance(change, Replace):
-            by_day = True
-            rows = rows.union(self._scan(table, whole).where(~day_of(table).isin(*change.days)))
-            folders = {old: day for old, day in folders.items() if day and day not in change.days}
+        folders = self.folders(table)
+        whole = [folder for folder, part in folders.items() if part is None]
+        in_parts = table in PARTITIONINGS and not whole
+        if isinstance(change, Append):
+            if replaced := list(self._small_folders(folders)):
+                rows = rows.union(self._scan(table, replaced)).hint("rebalance")
+        elif change.partitions is None:
+            replaced = list(folders)
+        else:
+            in_parts = True
+            replaced = whole + [old for old, part in folders.items() if part in change.partitions]
+            if whole:
+                is_replaced = partition_of(table).isin(*change.partitions)
+                rows = rows.union(self._scan(table, whole).where(~is_replaced))
 
         path = f"{self.root}/tables/{table}/{uuid.uuid4().hex}"
-        if not by_day:
-            rows.write.parquet(path)
-            return {"schema": schema, "folders": {**folders, path: None}}
-        dated = rows.withColumn("day", day_of(table)).hint("rebalance", "day")
-        dated.write.partitionBy("day").parquet(path)
-        days = (name.removeprefix("day=") for name in Folder(self.spark, path).names())
-        return {"schema": schema, "folders": folders | {f"{path}/day={day}": day for day in days}}
+        if in_parts:
+            write_partitioned(rows, table, path)
+            names = sorted(Folder(self.spark, path).names())
+            added = {f"{path}/{name}": name.partition("=")[2] for name in names}
+        else:
+            write_whole(rows, table, path)
+            added = {path: None}
+        kept = {folder: part for folder, part in folders.items() if folder not in replaced}
+        return {"schema": schema, "folders": kept | added}
+
+    def _small_folders(self, folders: Mapping[str, str | None]) -> Iterator[str]:
+        """Of each crowded partition, the smaller half and any that those together outweigh."""
+        for part, count in Counter(folders.values()).items():
+            if count < MAX_FOLDERS:
+                continue
+            own = (folder for folder in folders if folders[folder] == part)
+            by_size, gathered = sorted((Folder(self.spark, it).size(), it) for it in own), 0
+            for place, (size, folder) in enumerate(by_size):
+                if place < count // 2 or size <= gathered:
+                    gathered += size
+                    yield folder
+
+    def _read(self, version: int) -> dict[str, dict[str, Any]]:
+        if version == 0:
+            return {"tables": {}, "progress": {}}
+        return json.loads(self._manifests.read(_manifest_name(version)))
 
     def _read_latest(self) -> dict[str, dict[str, Any]]:
         """Find the newest manifest by a doubling search, which needs no listing of the folder."""
@@ -189,24 +278,36 @@ class Warehouse:
         while not is_unused(reach):
             reach *= 2
         self.version += bisect_left(range(1, reach), True, key=is_unused)
-        if self.version == 0:
-            return {"tables": {}, "progress": {}}
-        return json.loads(self._manifests.read(_manifest_name(self.version)))
-
-    def _publish(self, updates: Mapping[str, Mapping[str, Any]]) -> None:
+        return self._read(self.version)
+
+    def _publish(
+        self,
+        tables: Mapping[str, dict[str, Any]],
+        progress: Mapping[str, Any],
+        unchanged: Collection[str] = (),
+    ) -> None:
         """Put entries into the next manifest, unless another job has changed one of them."""
         while True:
             latest = self._read_latest()
-            for section, entries in updates.items():
-                for name in entries:
+            for section, names in {"tables": [*tables, *unchanged], "progress": progress}.items():
+                for name in names:
                     if latest[section].get(name) != self._manifest[section].get(name):
                         raise ConcurrentCommitError(f"Another job changed {name} in {self.root}.")
-                latest[section].update(entries)
+            dated = {name: {**entry, "version": self.version + 1} for name, entry in tables.items()}
+            latest["tables"].update(dated)
+            latest["progress"].update(progress)
             if self._manifests.publish(_manifest_name(self.version + 1), json.dumps(latest)):
                 break
         self.version += 1
-        for section, entries in updates.items():
-            self._manifest[section].update(entries)
+        self._manifest["tables"].update(dated)
+        self._manifest["progress"].update(progress)
+
+
+def _news(change: Change) -> DataFrame | None:
+    """The rows that a change hands to the followers of its table."""
+    if change.table not in FEED_SCHEMAS:
+        return None
+    return change.rows if isinstance(change, Append) else change.news
 
 
 def _manifest_name(version: int) -> str:

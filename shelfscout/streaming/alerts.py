@@ -1,7 +1,8 @@
 """Streams that follow new products through their first hour.
 
-Both use watermarks, so their state covers a few hours whatever the age of the catalogue. Rows
-that trail their stream by more than ``lateness`` may be dropped.
+A watermark would drop what arrives behind it, such as a backlog of old pages. These streams instead
+join each batch with tables of what has come before. Those are sorted by product, so a batch reads
+only the pages that hold its own products, and a row counts however late it is.
 """
 
 from __future__ import annotations
@@ -13,66 +14,119 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfscout.functions.times import event_time
-from shelfscout.operators.alerts import ALERT_FIELDS
+from shelfscout.operators.alerts import ALERT_FIELDS, in_first_hour
 from shelfscout.rules import ALERT_SCORE, ALERT_WINDOW
-from shelfscout.scaling.skew import keep_where
-from shelfscout.sources.warehouse import Append, Warehouse
+from shelfscout.scaling.scratch import checkpointed
+from shelfscout.scaling.skew import first_per_group, lookup, without_copies
+from shelfscout.scaling.skipping import KeySet
+from shelfscout.session import side_by_side
+from shelfscout.sources.tables import as_table
+from shelfscout.sources.warehouse import Append, Change, Replace, Warehouse
 from shelfscout.streaming.sink import commit_batches
 
 LATENESS = timedelta(hours=1)
 
 
-def _duration(span: timedelta) -> str:
-    return f"{span // timedelta(milliseconds=1)} milliseconds"
+def _arrivals(products: DataFrame, scorings: DataFrame) -> DataFrame:
+    """Both streams as one, with the ``kind`` of each row."""
+    added = products.selectExpr(
+        "'product' AS kind", "id AS product_id", "title", "platform", "created_at AS added_at"
+    )
+    scored = as_table(scorings, "scorings").withColumn("kind", F.lit("scoring"))
+    scored = scored.withColumnsRenamed({"id": "metric_id", "created_at": "scored_at"})
+    return added.unionByName(scored, allowMissingColumns=True)
+
+
+def _remembered(warehouse: Warehouse, table: str, products: KeySet, like: DataFrame) -> DataFrame:
+    """What a table holds on some products; before its first batch, no rows."""
+    if not warehouse.has(table):
+        return like.limit(0)
+    return products.rows_of(warehouse.table(table), "product_id")
 
 
-def _appending_to(table: str) -> Callable[[DataFrame], list[Append]]:
-    return lambda batch: [Append(table, batch)]
+def _alerting(
+    warehouse: Warehouse, job: str, outbox: str, key: str, choose: Callable[[DataFrame], DataFrame]
+) -> Callable[[DataFrame], list[Change]]:
+    """Pairs the high scorings of a batch with their products, whichever of the two comes first.
+
+    ``choose`` turns the pairs within a first hour into alerts, one for each ``key``.
+    """
+    seen, waiting = f"{job}_products", f"{job}_waiting"
+
+    def changes_for(batch: DataFrame) -> list[Change]:
+        is_high = F.col("opportunity_score") >= ALERT_SCORE
+        batch = checkpointed(batch.where((F.col("kind") == "product") | is_high))
+        described = ["title", "platform", "added_at"]
+        added = batch.where("kind = 'product'").select("product_id", *described)
+        scored = batch.dropna(subset=["product_id", "scored_at"]).drop("kind", *described)
+        added_ids, scored_ids = side_by_side(
+            warehouse.spark, lambda: KeySet(added, "product_id"), lambda: KeySet(scored, "product_id")
+        )
+        known = added.union(_remembered(warehouse, seen, scored_ids, added))
+        known = without_copies(known, ["product_id"])
+        early = _remembered(warehouse, waiting, added_ids, scored)
+        pairs = lookup(scored.union(early), known, ["product_id"], "inner")
+        alerts = choose(pairs.where(in_first_hour("added_at", "scored_at")))
+        for products in (added_ids, scored_ids):
+            alerts = lookup(alerts, _remembered(warehouse, outbox, products, alerts), [key], "anti")
+        return [
+            Append(outbox, alerts),
+            Append(seen, added),
+            Append(waiting, lookup(scored, known, ["product_id"], "anti")),
+        ]
+
+    return changes_for
 
 
 def stream_alerts(
-    products: DataFrame,
-    metrics: DataFrame,
-    warehouse: Warehouse,
-    lateness: timedelta = LATENESS,
-    salts: int = 4,
-    interval: str | None = None,
+    products: DataFrame, metrics: DataFrame, warehouse: Warehouse, interval: str | None = None
+) -> StreamingQuery:
+    """Add each analysis that scores high in its product's first hour to ``live_alert_outbox``.
+
+    Either side may arrive first, at any time and any number of times. An analysis that comes again
+    with a better score raises its alert then, and none raises two.
+    """
+
+    def one_per_analysis(pairs: DataFrame) -> DataFrame:
+        first = first_per_group(pairs, ["metric_id"], ["scored_at", "update_id"])
+        return first.selectExpr(
+            "scored_at AS analyzed_at", "product_id", "metric_id", *ALERT_FIELDS
+        )
+
+    changes_for = _alerting(warehouse, "alerts", "live_alert_outbox", "metric_id", one_per_analysis)
+    arrivals = _arrivals(products, metrics)
+    return commit_batches(arrivals, warehouse, "alerts", changes_for, interval=interval)
+
+
+def stream_product_alerts(
+    products: DataFrame, scorings: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
-    """Add each high-scoring analysis made in its product's first hour to ``live_alert_outbox``.
+    """Add each product that scores high in its first hour to ``product_alert_outbox``, once.
 
-    Either side may arrive first. One product's analyses are spread over ``salts`` state
-    partitions; the number must not change once the stream has a checkpoint.
+    The first such scoring raises the alert, be it an analysis or an update, and a later score never
+    withdraws it. Within a batch, analyses come before updates, each in the order of their ids.
     """
-    added = (
-        products.where("created_at IS NOT NULL")
-        .select(
-            F.col("id").alias("product_id"),
+
+    def one_per_product(pairs: DataFrame) -> DataFrame:
+        in_order = ["update_id", "metric_id", "scored_at"]
+        return first_per_group(pairs, ["product_id"], in_order).selectExpr(
+            "product_id",
             "title",
             "platform",
-            event_time(F.col("created_at")).alias("added"),
-            F.explode(F.lit(list(range(salts)))).alias("salt"),
+            "IF(update_id IS NULL, 'analysis', 'update') AS source",
+            "nvl(update_id, metric_id) AS source_id",
+            "scored_at",
+            "opportunity_score",
+            "ai_recommendation",
         )
-        .withWatermark("added", _duration(lateness))
-    )
-    # Every analysis moves the watermark, or state would grow for as long as none scores high.
-    timed = (
-        metrics.where("created_at IS NOT NULL")
-        .withColumn("scored", event_time(F.col("created_at")))
-        .withWatermark("scored", _duration(lateness))
-    )
-    scored = (
-        keep_where(timed, f"opportunity_score >= {ALERT_SCORE}")
-        .withColumnsRenamed({"id": "metric_id", "created_at": "analyzed_at"})
-        .withColumn("salt", F.pmod(F.hash("metric_id"), F.lit(salts)))
-    )
-    alerts = (
-        scored.join(added, ["product_id", "salt"])
-        .where(f"scored >= added AND scored <= added + INTERVAL {_duration(ALERT_WINDOW)}")
-        .select("analyzed_at", "product_id", "metric_id", *ALERT_FIELDS)
-    )
-    to_outbox = _appending_to("live_alert_outbox")
-    return commit_batches(alerts, warehouse, "alerts", to_outbox, interval=interval)
+
+    job, arrivals = "product_alerts", _arrivals(products, scorings)
+    changes_for = _alerting(warehouse, job, "product_alert_outbox", "product_id", one_per_product)
+    return commit_batches(arrivals, warehouse, job, changes_for, interval=interval)
+
+
+def _with_stored(warehouse: Warehouse, table: str, rows: DataFrame) -> DataFrame:
+    return rows.union(warehouse.table(table)) if warehouse.has(table) else rows
 
 
 def stream_unscored_products(
@@ -85,47 +139,56 @@ def stream_unscored_products(
 ) -> StreamingQuery:
     """Add each product that got no score in its first hour to ``unscored_queue``, once.
 
-    A product's first hour covers the rest of one clock hour and the start of the next. So it was
-    scored in time if the last score of the one came after it was added, or the first score of the
-    other by its deadline. That makes this an aggregation with two times of state per product, which
-    is decided at the first full hour after the deadline.
-
-    ``ticks`` is a ``clock_ticks`` stream; it lets time pass while products or analyses are idle.
+    A product waits in ``unscored_pending`` until a score comes or its deadline has passed. That is
+    when both streams are more than ``lateness`` beyond it, or when ``ticks``, a ``clock_ticks``
+    stream, says so. A product that arrives after its deadline is judged at once, by all the scores
+    that have come so far.
     """
-    clock = ticks.select((F.col("complete_until") + lateness).alias("created_at"))
-
-    def timed(rows: DataFrame) -> DataFrame:
-        return (
-            rows.where("created_at IS NOT NULL")
-            .unionByName(clock, allowMissingColumns=True)
-            .withColumn("time", event_time(F.col("created_at")))
-            .withWatermark("time", _duration(lateness))
-        )
 
-    additions = products.selectExpr("id AS product_id", "platform", "created_at", "true AS is_new")
-    scorings = metrics.dropna(subset=["product_id", "opportunity_score"]).selectExpr(
-        "product_id", "CAST(NULL AS STRING) AS platform", "created_at", "false AS is_new"
-    )
-    two_hours = F.window("time", _duration(2 * ALERT_WINDOW), _duration(ALERT_WINDOW))
-    scored_at = F.when(~F.col("is_new"), F.col("created_at"))
-    in_first = event_time(F.col("created_at")) < F.col("hours.start") + ALERT_WINDOW
-    overdue = (
-        timed(additions)
-        .union(timed(scorings))
-        .select(two_hours.alias("hours"), "product_id", "platform", "created_at", "is_new")
-        .groupBy("hours", "product_id")
-        .agg(
-            F.max("platform").alias("platform"),
-            F.max(F.when(in_first & F.col("is_new"), F.col("created_at"))).alias("added_at"),
-            F.max(F.when(in_first, scored_at)).alias("last_early_score"),
-            F.min(F.when(~in_first, scored_at)).alias("first_late_score"),
+    def changes_for(batch: DataFrame) -> list[Change]:
+        time = F.coalesce("added_at", "scored_at", "complete_until").alias("time")
+        batch = checkpointed(
+            batch.select("kind", "product_id", "platform", "opportunity_score", time)
+        ).dropna(subset="time")
+        added = batch.where("kind = 'product'").selectExpr(
+            "product_id", "platform", "time AS created_at"
         )
-        .where("added_at IS NOT NULL")
-        .withColumn("deadline", F.col("added_at") + ALERT_WINDOW)
-        .where("(last_early_score >= added_at OR first_late_score <= deadline) IS NOT TRUE")
-        .selectExpr("product_id", "platform", "added_at AS created_at", "deadline")
-    )
-    to_queue = _appending_to("unscored_queue")
-    return commit_batches(
-        overdue, warehouse, "unscored_products", to_queue, interval=interval, idle_batches=True
-    )
+        scored = batch.dropna(subset=["product_id", "opportunity_score"]).selectExpr(
+            "product_id", "time AS scored_at"
+        )
+        times = _with_stored(warehouse, "unscored_clock", batch.select("kind", "time"))
+        added_ids, latest = side_by_side(
+            warehouse.spark,
+            lambda: KeySet(added, "product_id"),
+            lambda: checkpointed(times.groupBy("kind").agg(F.max("time").alias("time"))),
+        )
+        watched = _with_stored(warehouse, "unscored_pending", added).distinct()
+        scores = scored.union(_remembered(warehouse, "scoring_times", added_ids, scored))
+        in_time = lookup(scores, watched, ["product_id"], "inner").where(
+            in_first_hour("created_at", "scored_at")
+        )
+        unscored = checkpointed(
+            watched.join(in_time.select("product_id").distinct(), "product_id", "anti")
+            .withColumn("deadline", F.col("created_at") + ALERT_WINDOW)
+            .withColumn("now", _complete_until(latest, lateness).scalar())
+        )
+        is_overdue = F.expr("nvl(deadline < now, false)")
+        overdue = unscored.where(is_overdue).drop("now")
+        queued = _remembered(warehouse, "unscored_queue", added_ids, overdue)
+        return [
+            Append("unscored_queue", lookup(overdue, queued, ["product_id"], "anti")),
+            Append("scoring_times", scored),
+            Replace("unscored_pending", unscored.where(~is_overdue).select(*added.columns)),
+            Replace("unscored_clock", latest),
+        ]
+
+    clock = ticks.withColumn("kind", F.lit("tick"))
+    arrivals = _arrivals(products, metrics).unionByName(clock, allowMissingColumns=True)
+    return commit_batches(arrivals, warehouse, "unscored_products", changes_for, interval=interval)
+
+
+def _complete_until(latest: DataFrame, lateness: timedelta) -> DataFrame:
+    """From the latest ``time`` of each ``kind`` of row, the time before which all have arrived."""
+    in_both = "IF(count_if(kind != 'tick') = 2, min(IF(kind != 'tick', time, NULL)), NULL)"
+    by_tick = "max(IF(kind = 'tick', time, NULL))"
+    return latest.agg(F.greatest(F.expr(in_both) - lateness, F.expr(by_tick)))

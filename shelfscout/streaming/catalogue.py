@@ -1,6 +1,7 @@
 """Streams that grow the catalogue.
 
-An offer is stored once for all time, so the catalogue itself is the state of these jobs.
+An offer is stored once for all time, so the catalogue itself is the state of these jobs. They read
+it through its inverted tables, so a batch costs what its own offers and their rivals cost.
 """
 
 from __future__ import annotations
@@ -8,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,35 +18,26 @@ from shelfscout.inference.batch import ReplySource, no_replies
 from shelfscout.operators import history, scoring
 from shelfscout.operators.alerts import high_scores
 from shelfscout.operators.competition import competitor_counts_over_time
-from shelfscout.operators.matching import without_unrelated_titles
 from shelfscout.operators.searches import collect_pages
 from shelfscout.plans.analysis import consult_model
-from shelfscout.plans.ingest import (
-    FETCHED_LISTINGS,
-    PAGE_LISTINGS,
-    SIGHTINGS,
-    ListingSource,
-    storage_changes,
-)
+from shelfscout.plans.indexing import INDEXES, ensure_indexes, rivals_after
+from shelfscout.plans.ingest import FETCHED_LISTINGS, PAGE_LISTINGS, SIGHTINGS, storage_changes
 from shelfscout.plans.setup import next_id
 from shelfscout.rules import DEFAULT_RULES, ScoringRules
 from shelfscout.scaling.scratch import checkpointed
-from shelfscout.scaling.skew import narrowing_to
+from shelfscout.session import side_by_side
 from shelfscout.sources.warehouse import Append, Change, Warehouse
 from shelfscout.streaming.sink import commit_batches
 
 
-def store_batch(
-    warehouse: Warehouse, listings: DataFrame, source: ListingSource, created_at: Column
-) -> tuple[list[Change], DataFrame]:
-    """``storage_changes`` for a micro-batch: only the products that it names are shuffled."""
-    return storage_changes(warehouse, listings, source, created_at, narrowing_to(listings))
-
-
-def rivals_of(warehouse: Warehouse, inserted: DataFrame) -> DataFrame:
-    """The catalogue and a batch's new products, as far as they can matter to those."""
-    stored = without_unrelated_titles(warehouse.table("products"), inserted)
-    return stored.unionByName(inserted, allowMissingColumns=True)
+def _collected(warehouse: Warehouse, pages: DataFrame, *kept: str) -> DataFrame:
+    """The listings of a batch of pages. Meanwhile the inverted tables are built, if need be."""
+    listings, _ = side_by_side(
+        warehouse.spark,
+        lambda: checkpointed(collect_pages(pages, *kept)),
+        lambda: ensure_indexes(warehouse, *INDEXES),
+    )
+    return listings
 
 
 def _analyses(warehouse: Warehouse, advised: DataFrame) -> DataFrame:
@@ -62,7 +54,8 @@ def stream_store_products(
     """
 
     def changes_for(batch: DataFrame) -> list[Change]:
-        changes, inserted = store_batch(warehouse, batch, SIGHTINGS, F.col("collected_at"))
+        ensure_indexes(warehouse, "offer_keys")
+        changes, inserted = storage_changes(warehouse, batch, SIGHTINGS, F.col("collected_at"))
         origins = inserted.selectExpr("id AS product_id", "listing_id")
         return [*changes, Append("product_sightings", origins)]
 
@@ -84,12 +77,12 @@ def stream_research(
     """
 
     def changes_for(batch: DataFrame) -> list[Change]:
-        listings = checkpointed(collect_pages(batch))
-        changes, inserted = store_batch(warehouse, listings, PAGE_LISTINGS, moment(clock()))
+        listings = _collected(warehouse, batch)
+        changes, inserted = storage_changes(warehouse, listings, PAGE_LISTINGS, moment(clock()))
         if warehouse.has("page_discoveries") and inserted.isEmpty():
             return changes
         probes = inserted.select(*scoring.SCORING_INPUTS, "created_at", *PAGE_LISTINGS.arrival)
-        positioned = scoring.market_position(probes, rivals_of(warehouse, probes), rules)
+        positioned = scoring.market_position(probes, rivals_after(warehouse, probes, probes), rules)
         advised = consult_model(positioned, replies, rules)
         discoveries = advised.selectExpr(
             "id AS product_id", *PAGE_LISTINGS.arrival, "competitor_count"
@@ -117,13 +110,14 @@ def stream_research_alerts(
     """
 
     def changes_for(batch: DataFrame) -> list[Change]:
-        listings = checkpointed(collect_pages(batch, "fetched_at"))
-        changes, inserted = store_batch(warehouse, listings, FETCHED_LISTINGS, F.col("fetched_at"))
+        listings, fetched_at = _collected(warehouse, batch, "fetched_at"), F.col("fetched_at")
+        changes, inserted = storage_changes(warehouse, listings, FETCHED_LISTINGS, fetched_at)
         if warehouse.has("research_alert_outbox") and inserted.isEmpty():
             return changes
         step = F.struct("fetched_at", "page_id").alias("step")
         probes = inserted.select(*scoring.SCORING_INPUTS, "created_at", "page_id", step)
-        counted = competitor_counts_over_time(probes, rivals_of(warehouse, probes), rules)
+        rivals = rivals_after(warehouse, probes, probes)
+        counted = competitor_counts_over_time(probes, rivals, rules)
         advised = consult_model(scoring.profit_potential(counted, rules), replies, rules)
         analyses = _analyses(warehouse, advised)
         shown = ("title", "platform", "page_id", "created_at", "competition_level")

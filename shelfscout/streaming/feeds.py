@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -12,14 +12,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfscout.functions.times import moment
 from shelfscout.sources.files import Folder, draft_name
-from shelfscout.sources.schemas import ddl
-from shelfscout.sources.tables import scan_table, single_row
+from shelfscout.sources.schemas import FEED_SCHEMAS, ddl
+from shelfscout.sources.tables import as_table, single_row
 from shelfscout.sources.warehouse import Warehouse
 
-# The warehouse tables that streams can follow. New rows of these get ever higher ids.
-FOLLOWED_TABLES = ("products", "product_metrics")
-
-_FIRST_DELIVERY = "first"
+_STARTING_ROWS = "start"
 
 
 @dataclass(frozen=True)
@@ -43,41 +40,19 @@ class Feed:
         rows.write.mode("append").parquet(self.folder)
 
 
-def _feed_folder(warehouse: Warehouse, table: str) -> Folder:
-    return Folder(warehouse.spark, f"{warehouse.root}/feeds/{table}")
-
-
-def _relay(warehouse: Warehouse, table: str) -> None:
-    """Deliver the committed rows whose ids are above all that the table's feed holds.
+def own_feed(warehouse: Warehouse, table: str) -> Feed:
+    """What all jobs add to ``products``, or every score that they give in ``product_metrics``.
 
-    A delivery appears whole and is named by the id it starts after, so none is made twice.
+    The first call adds the table as it stands, for the rows that it was loaded with. Followers
+    therefore see some rows twice.
     """
-    folder, rows = _feed_folder(warehouse, table), warehouse.table(table)
-    name = _FIRST_DELIVERY
-    if names := folder.names():
-        latest = max(set(names) - {_FIRST_DELIVERY}, key=int, default=_FIRST_DELIVERY)
-        delivered = scan_table(warehouse.spark, f"{folder.uri}/{latest}", table)
-        (highest,) = delivered.agg(F.max("id")).first()
-        name, rows = str(highest), rows.where(F.col("id") > highest)
-    if not rows.isEmpty():
-        rows.write.parquet(f"{folder.uri}/{(draft := draft_name())}")
-        folder.release(draft, name)
-
-
-def own_feed(warehouse: Warehouse, table: str) -> Feed:
-    """The rows of one of the ``FOLLOWED_TABLES`` as a feed, which ``update_feeds`` keeps going."""
-    folder = _feed_folder(warehouse, table)
-    folder.make()
-    _relay(warehouse, table)
-    return Feed(warehouse.spark, folder.uri, table)
-
-
-def update_feeds(warehouse: Warehouse, tables: Collection[str] = FOLLOWED_TABLES) -> None:
-    """Hand the newly committed rows of some tables to their own feeds, where there are any."""
-    feeds = Folder(warehouse.spark, f"{warehouse.root}/feeds")
-    for table in FOLLOWED_TABLES:
-        if table in tables and feeds.exists(table):
-            _relay(warehouse, table)
+    folder, schema = warehouse.feed_folder(table), FEED_SCHEMAS[table]
+    warehouse.release_news()
+    if not folder.exists(_STARTING_ROWS):
+        draft = draft_name()
+        as_table(warehouse.table(table), schema).write.parquet(f"{folder.uri}/{draft}")
+        folder.release(draft, _STARTING_ROWS)
+    return Feed(warehouse.spark, folder.uri, schema)
 
 
 def clock_tick(spark: SparkSession, complete_until: datetime) -> DataFrame:

@@ -1,7 +1,7 @@
 """Streams that keep scores current as model replies and finished analyses arrive.
 
-Both are streaming aggregations whose result is the same for late and repeated rows. They are
-combined on the map side, so a much-updated product is no bottleneck.
+Their results are the same for late and repeated rows. Rows are combined on the map side, so a
+much-updated product is no bottleneck.
 """
 
 from __future__ import annotations
@@ -12,14 +12,24 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfscout.operators import history, scoring
 from shelfscout.operators.opinions import latest_opinions
-from shelfscout.plans.analysis import history_change
+from shelfscout.plans.indexing import index_changes
 from shelfscout.plans.setup import next_id
 from shelfscout.rules import DEFAULT_RULES, ScoringRules
 from shelfscout.scaling.scratch import checkpointed
-from shelfscout.scaling.skew import first_per_group, narrowing_to
+from shelfscout.scaling.skew import without_copies
+from shelfscout.scaling.skipping import KeySet
+from shelfscout.session import side_by_side
+from shelfscout.sources.layouts import partitions_in
 from shelfscout.sources.warehouse import Append, Change, Replace, Warehouse
-from shelfscout.streaming.sink import commit_batches, logged, next_batch
+from shelfscout.streaming.sink import commit_batches
 
+# About this many products share a partition of ``current_scores``.
+PRODUCTS_PER_RANGE = 1_000_000
+
+# Where analyses arrive with ids of their own, the rows that updates add are numbered from here.
+FIRST_RESERVED_ID = 1 << 62
+
+_ID_RANGE_WIDTH = "reply_scoring.id_range_width"
 _FIRST_STREAMED_ID = "upsert_metrics.first_id"
 
 
@@ -32,13 +42,19 @@ def refresh_market_positions(warehouse: Warehouse, rules: ScoringRules = DEFAULT
     warehouse.commit(Replace("market_positions", positions))
 
 
-def _newest(scores: DataFrame) -> DataFrame:
-    return first_per_group(scores, ["product_id"], [F.desc("batch")])
+def _id_range_width(warehouse: Warehouse) -> int:
+    """The ids per partition of ``current_scores``, fixed once by how sparse they are."""
+    if warehouse.progress(_ID_RANGE_WIDTH) is None:
+        mean_gap = "nvl(ceil((double(max(id)) - min(id)) / nullif(count(*), 0)), 1)"
+        (gap,) = warehouse.table("products").selectExpr(mean_gap).first()
+        width = min(max(gap, 1) * PRODUCTS_PER_RANGE, FIRST_RESERVED_ID)
+        warehouse.commit(progress={_ID_RANGE_WIDTH: width})
+    return warehouse.progress(_ID_RANGE_WIDTH)
 
 
 def current_scores(warehouse: Warehouse) -> DataFrame:
     """The latest score that ``stream_reply_scoring`` has given each product."""
-    return _newest(warehouse.table("score_changes")).drop("batch")
+    return warehouse.table("current_scores").drop("id_range")
 
 
 def stream_reply_scoring(
@@ -49,45 +65,119 @@ def stream_reply_scoring(
 ) -> StreamingQuery:
     """Score a product once both its opinions have arrived, and again whenever a newer one comes.
 
-    Each batch adds its scores to the log ``score_changes``; read it with ``current_scores``.
-    Competition and profit are worked out at the first start; call ``refresh_market_positions``
-    after the catalogue has changed.
+    The table ``current_scores`` has one row per product, and a batch rewrites only the ranges of
+    ids that it touches. Competition and profit are worked out at the first start; call
+    ``refresh_market_positions`` after the catalogue has changed.
     """
     if not warehouse.has("market_positions"):
         refresh_market_positions(warehouse, rules)
+    width = _id_range_width(warehouse)
     complete = latest_opinions(replies).dropna(subset=["trend_reply_id", "demand_reply_id"])
 
     def changes_for(changed: DataFrame) -> list[Change]:
-        opinions = checkpointed(changed).withColumn("product_id", F.col("id"))
-        positions = narrowing_to(opinions)(warehouse.table("market_positions"), ["id"])
-        scores = scoring.combine_components(positions.join(opinions, "id"), rules).select(
-            "product_id",
+        opinions = checkpointed(changed).withColumn("id_range", F.expr(f"id DIV {width}"))
+        positions = KeySet(opinions, "id").rows_of(warehouse.table("market_positions"), "id")
+        scores = scoring.combine_components(positions.join(opinions, "id"), rules).selectExpr(
+            "id AS product_id",
             "trend_reply_id",
             "demand_reply_id",
             "trend_score",
             "market_demand",
             "opportunity_score",
             "tier",
-            F.lit(next_batch(warehouse, "reply_scoring")).cast("bigint").alias("batch"),
+            "id_range",
         )
-        return [logged(warehouse, "reply_scoring", Append("score_changes", scores), _newest)]
+        if not warehouse.has("current_scores"):
+            return [Replace("current_scores", scores)]
+        ranges = partitions_in(opinions, "current_scores")
+        stored = warehouse.table("current_scores", ranges)
+        others = stored.join(opinions.selectExpr("id AS product_id"), "product_id", "left_anti")
+        return [Replace("current_scores", others.union(scores), ranges)]
 
     return commit_batches(complete, warehouse, "reply_scoring", changes_for, "update", interval)
 
 
+def _merge_changes(
+    warehouse: Warehouse, updates: DataFrame, own_ids_from: int, analyses: DataFrame | None = None
+) -> list[Change]:
+    """The changes that add some analyses to the history and then merge a batch of updates in.
+
+    ``merged_updates`` remembers which update holds each product and day. It is partitioned like the
+    history, so a batch reads the days that it names, however old, and no others.
+    """
+    dated = updates.select("date_analyzed")
+    if analyses is not None:
+        dated = dated.union(analyses.select("date_analyzed"))
+    days, free_id = side_by_side(
+        warehouse.spark,
+        lambda: partitions_in(dated, "product_metrics"),
+        lambda: next_id(warehouse, "product_metrics"),
+    )
+    stored = warehouse.table("product_metrics", days)
+    analyses = stored.limit(0) if analyses is None else analyses
+    earlier = warehouse.table("merged_updates", days) if warehouse.has("merged_updates") else None
+    winners = checkpointed(history.winners_after(updates, earlier))
+    first_id = max(free_id, own_ids_from)
+    merged = history.upsert_metrics(stored.union(analyses), winners, first_id, own_ids_from)
+    news = history.scorings(updates, merged).unionByName(analyses, allowMissingColumns=True)
+    return [
+        Replace("product_metrics", merged, days, news),
+        Replace("merged_updates", winners.drop("result"), days),
+    ]
+
+
 def stream_upsert_metrics(
     updates: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
     """Merge a stream of finished analyses into ``product_metrics``, one result per product and day.
 
-    After every batch the history is what the batch merge gives for all updates so far.
+    After every batch the history is what the batch merge gives for all updates so far. The stream
+    keeps no state, so a day costs nothing once its updates have stopped coming.
     """
     if warehouse.progress(_FIRST_STREAMED_ID) is None:
         warehouse.commit(progress={_FIRST_STREAMED_ID: next_id(warehouse, "product_metrics")})
 
-    def changes_for(changed: DataFrame) -> list[Change]:
-        first_id = warehouse.progress(_FIRST_STREAMED_ID)
-        return [history_change(warehouse, checkpointed(changed), redate_from_id=first_id)]
+    def changes_for(batch: DataFrame) -> list[Change]:
+        return _merge_changes(warehouse, batch, warehouse.progress(_FIRST_STREAMED_ID))
+
+    return commit_batches(updates, warehouse, "upsert_metrics", changes_for, interval=interval)
+
 
-    results = history.winning_updates(updates)
-    return commit_batches(results, warehouse, "upsert_metrics", changes_for, "update", interval)
+def _unstored(warehouse: Warehouse, table: str, rows: DataFrame) -> DataFrame:
+    """Each row whose id a table lacks, once. A repeat has the same day as its original."""
+    stored = warehouse.table(table, partitions_in(rows, table))
+    known = KeySet(rows, "id").rows_of(stored, "id")
+    return checkpointed(without_copies(rows, ["id"]).join(known, "id", "left_anti"))
+
+
+def stream_store_scorings(
+    products: DataFrame,
+    metrics: DataFrame,
+    updates: DataFrame,
+    warehouse: Warehouse,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Store arriving products and analyses under their own ids, and merge updates into the history.
+
+    Rows may come late or twice, and a product after its scores. An update applies to the analyses
+    that have arrived by its batch. Streams that follow the warehouse see every score given.
+    """
+
+    def changes_for(batch: DataFrame) -> list[Change]:
+        def part(table: str) -> DataFrame:
+            return batch.dropna(subset=table).select(f"{table}.*")
+
+        added, analyses = side_by_side(
+            warehouse.spark,
+            lambda: _unstored(warehouse, "products", part("products")),
+            lambda: _unstored(warehouse, "product_metrics", part("metrics")),
+        )
+        changes = [Append("products", added), *index_changes(warehouse, added)]
+        if part("updates").isEmpty():
+            return [*changes, Append("product_metrics", analyses)]
+        return changes + _merge_changes(warehouse, part("updates"), FIRST_RESERVED_ID, analyses)
+
+    arrivals = products.select(F.struct("*").alias("products"))
+    for name, rows in {"metrics": metrics, "updates": updates}.items():
+        arrivals = arrivals.unionByName(rows.select(F.struct("*").alias(name)), True)
+    return commit_batches(arrivals, warehouse, "store_scorings", changes_for, interval=interval)

@@ -16,10 +16,11 @@ from shelfscout.operators.offers import (
     priced_sightings,
 )
 from shelfscout.scaling.scratch import checkpointed
-from shelfscout.scaling.skew import first_per_group, lookup, narrowing_to
-from shelfscout.sources.tables import days_in, spans
+from shelfscout.scaling.skew import first_per_group, lookup
+from shelfscout.scaling.skipping import KeySet
+from shelfscout.sources.layouts import partitions_in
 from shelfscout.sources.warehouse import Append, Change, Replace, Warehouse
-from shelfscout.streaming.sink import commit_batches, logged
+from shelfscout.streaming.sink import commit_batches
 
 
 def stream_collection_counts(
@@ -46,9 +47,8 @@ def stream_collection_counts(
         counts = fresh = arrivals.withColumn("listing_count", F.lit(1))
         days = None
         if warehouse.has("counted_listings"):
-            (ids,), days = spans(arrivals, "listing_id"), days_in(arrivals, "collection_counts")
-            in_range = warehouse.table("counted_listings").where(ids)
-            counted = narrowing_to(arrivals)(in_range, ["listing_id"])
+            ids, days = KeySet(arrivals, "listing_id"), partitions_in(arrivals, "collection_counts")
+            counted = ids.rows_of(warehouse.table("counted_listings"), "listing_id")
             fresh = fresh.join(counted, "listing_id", "left_anti")
             stored = warehouse.table("collection_counts", days)
             counts = fresh.unionByName(stored, allowMissingColumns=True)
@@ -80,26 +80,26 @@ def stream_price_drops(
 
     Listings must arrive in time order. One that is older than its offer's last cannot be compared
     any more, and goes to ``stale_sightings``. Per-key stream state would send all sightings of a
-    promoted offer to one task, so each batch is sliced like a table and the log ``last_sightings``
-    carries the state.
+    promoted offer to one task, so each batch is sliced like a table. It adds the sighting with which
+    each offer leaves it to ``last_sightings``, where later batches look up only their own offers.
     """
+    series = F.xxhash64(*PRICE_SERIES_KEY)
 
     def changes_for(batch: DataFrame) -> list[Change]:
         arrived = checkpointed(priced_sightings(batch.where("price > 0 AND currency IS NOT NULL")))
         fresh, stale, compared = arrived, arrived.limit(0), arrived
         if warehouse.has("last_sightings"):
-            narrow = narrowing_to(arrived)
-            remembered = narrow(warehouse.table("last_sightings"), PRICE_SERIES_KEY)
-            last = checkpointed(_last_per_series(remembered))
+            remembered = KeySet(arrived, series).rows_of(warehouse.table("last_sightings"), "key")
+            last = checkpointed(_last_per_series(remembered.drop("key")))
             fresh, stale = _after_and_before(arrived, last)
-            reported = narrow(warehouse.table("stale_sightings"), ["listing_id"])
+            stale_ids = KeySet(stale, "listing_id")
+            reported = stale_ids.rows_of(warehouse.table("stale_sightings"), "listing_id")
             stale = stale.join(reported, "listing_id", "left_anti")
             compared = checkpointed(fresh.unionByName(last))
-        newest = Append("last_sightings", _last_per_series(fresh))
         return [
             Append("price_drop_outbox", price_drops(compared)),
             Append("stale_sightings", stale),
-            logged(warehouse, "price_drops", newest, _last_per_series),
+            Append("last_sightings", _last_per_series(fresh).withColumn("key", series)),
         ]
 
     return commit_batches(listings, warehouse, "price_drops", changes_for, interval=interval)

@@ -9,11 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfscout.session import SHUFFLE_PARTITIONS, session_settings, shuffle_partitions
-from shelfscout.sources.warehouse import Append, Change, Replace, Warehouse
-from shelfscout.streaming.feeds import update_feeds
-
-# How often a log of changes is rewritten without its superseded rows.
-BATCHES_PER_PRUNING = 50
+from shelfscout.sources.warehouse import Change, Warehouse
 
 # Some jobs must remember a key for ever, so state lives on disk unless the session says otherwise.
 STATE_DEFAULTS = {
@@ -28,21 +24,6 @@ STATE_DEFAULTS = {
 _STARTING = threading.Lock()
 
 
-def next_batch(warehouse: Warehouse, job: str) -> int:
-    """The number of the batch that a job is about to commit."""
-    committed = warehouse.progress(job)
-    return 0 if committed is None else committed + 1
-
-
-def logged(
-    warehouse: Warehouse, job: str, change: Append, current: Callable[[DataFrame], DataFrame]
-) -> Change:
-    """Add a batch's rows to a log, and now and then reduce the log to its ``current`` rows."""
-    if next_batch(warehouse, job) % BATCHES_PER_PRUNING or not warehouse.has(change.table):
-        return change
-    return Replace(change.table, current(warehouse.table(change.table).unionByName(change.rows)))
-
-
 def commit_batches(
     stream: DataFrame,
     warehouse: Warehouse,
@@ -64,13 +45,11 @@ def commit_batches(
         warehouse.refresh()
         committed = warehouse.progress(job)
         if committed is None or batch_number > committed:
-            changes = changes_for(batch)
-            warehouse.commit(*changes, progress={job: batch_number})
-            update_feeds(warehouse, [change.table for change in changes])
+            warehouse.commit(*changes_for(batch), progress={job: batch_number})
         elif batch_number == committed:
             # State is saved only for a batch that was read to its end.
             batch.write.format("noop").mode("append").save()
-            update_feeds(warehouse)
+            warehouse.release_news()
         else:
             raise RuntimeError(f"The checkpoint of {job} is older than the warehouse.")
 

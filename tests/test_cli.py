@@ -1,5 +1,6 @@
 """The command line, from an empty warehouse to a finished run."""
 
+import json
 import re
 from datetime import datetime
 from pathlib import Path
@@ -42,6 +43,15 @@ def test_commands_work_on_one_warehouse(spark, awkward, warehouse, tmp_path, cap
     run("stream", "store-products", str(tmp_path))
     assert warehouse.table("products").where("title = 'Streamed Mug'").count() == 1
 
+    capsys.readouterr()
+    version = warehouse.version
+    run("view", "platform_summary")
+    shown = map(json.loads, capsys.readouterr().out.splitlines())
+    assert sum(platform["total_products"] for platform in shown) == 5
+    run("view", "market_report", "--output", str(tmp_path / "report"))
+    assert spark.read.parquet(str(tmp_path / "report")).count() == 1
+    assert warehouse.version == version
+
     run("query", "top_opportunities", awkward.folder)
     assert warehouse.table("query_top_opportunities").count() == 20
     run("query", "recent_high_opportunities", awkward.folder, "--as-of", "2024-01-31T12:00")
@@ -53,5 +63,7 @@ def test_commands_work_on_one_warehouse(spark, awkward, warehouse, tmp_path, cap
         run("query", "live_model_analysis", awkward.folder)
     with pytest.raises(SystemExit, match="either --plan or"):
         run("collect", *pages, "--plan", "daily", "--keywords", "mug")
+    with pytest.raises(SystemExit, match="can follow"):
+        run("stream", "store-scorings", str(tmp_path), "--follow")
     with pytest.raises(SystemExit, match="come from a model"):
         run("keywords")

@@ -8,16 +8,17 @@ from pyspark.errors import StreamingQueryException
 
 from shelfscout.inference.batch import live_replies
 from shelfscout.inference.models import Model
+from shelfscout.operators.matching import without_unrelated_titles
 from shelfscout.operators.scoring import trend_scores
+from shelfscout.plans.analysis import merge_metric_updates
 from shelfscout.plans.setup import load_research_tables
 from shelfscout.queries.snapshot import AS_OF
-from shelfscout.scaling.skew import narrowing_to
-from shelfscout.session import session_settings
 from shelfscout.sources.tables import as_table
 from shelfscout.sources.warehouse import Append, Warehouse
-from shelfscout.streaming import alerts, catalogue, scores, sightings, sink
+from shelfscout.streaming import alerts, catalogue, scores, sightings
 from shelfscout.streaming.feeds import Feed, own_feed, replay
 from tests.support.tables import frame
+from tests.support.work import measured
 
 MUG = {"title": "Mug", "platform": "Etsy", "currency": "USD"}
 
@@ -106,8 +107,7 @@ def test_a_page_that_comes_again_adds_no_product_and_no_analysis(deliver, wareho
         assert _stored(warehouse, "rejected_page_listings", "reject_reason") == [("null_title",)]
 
 
-def test_price_drops_span_batches_and_ignore_repeats(deliver, warehouse, monkeypatch):
-    monkeypatch.setattr(sink, "BATCHES_PER_PRUNING", 2)
+def test_price_drops_span_batches_and_ignore_repeats(deliver, warehouse):
     seen = [
         {**MUG, "listing_id": number, "collected_at": _at(number), "price": Decimal(price)}
         for number, price in enumerate(["100", "90", "81.0001", "50"])
@@ -116,7 +116,7 @@ def test_price_drops_span_batches_and_ignore_repeats(deliver, warehouse, monkeyp
         deliver(sightings.stream_price_drops, listings=batch)
     drops = _stored(warehouse, "price_drop_outbox", "listing_id", "previous_price")
     assert drops == [(1, 100), (3, Decimal("81.0001"))]
-    assert _stored(warehouse, "last_sightings", "listing_id") == [(3,)]
+    assert _stored(warehouse, "last_sightings", "listing_id") == [(0,), (2,), (3,)]
     assert _stored(warehouse, "stale_sightings", "listing_id") == [(0,), (1,)]
 
 
@@ -143,6 +143,24 @@ def test_upserts_survive_a_crash_around_the_commit(deliver, warehouse, monkeypat
     assert history == [(1, None, _at(10))]
 
 
+def test_a_month_of_updates_leaves_no_state_and_late_ones_still_merge(spark, warehouse, tmp_path):
+    def on_day(day, number, minute, score):
+        update = _update(number, 1440 * day + minute, score)
+        return {**update, "date_analyzed": update["saved_at"].date()}
+
+    load_research_tables(warehouse, {})
+    feed = Feed(spark, str(tmp_path / "updates"), "metric_updates")
+    month = [on_day(day, day, 20, 5) for day in range(30)]
+    for batch in (month, [on_day(0, 40, 10, 1), on_day(1, 41, 30, 9), month[2]]):
+        before = warehouse.folders("merged_updates").items()
+        feed.deliver(frame(spark, "metric_updates", *batch))
+        (query := scores.stream_upsert_metrics(feed.stream(), warehouse)).awaitTermination()
+        assert not query.lastProgress["stateOperators"]
+    assert len(warehouse.folders("merged_updates").items() - before) == 3
+    history = _stored(warehouse, "product_metrics", "created_at", "opportunity_score")
+    assert (len(history), history[:3]) == (30, [(_at(10), 5), (_at(1460), 9), (_at(2900), 5)])
+
+
 def test_a_product_is_scored_once_both_opinions_are_in_and_rescored_later(
     spark, deliver, warehouse
 ):
@@ -159,7 +177,26 @@ def test_a_product_is_scored_once_both_opinions_are_in_and_rescored_later(
         deliver(scores.stream_reply_scoring, model_replies=arrival)
         current = scores.current_scores(warehouse).select("trend_score", "market_demand")
         assert current.collect() == expected
-    assert _stored(warehouse, "score_changes", "batch") == [(1,), (2,)]
+        assert warehouse.table("current_scores").count() == len(expected)
+
+
+def test_a_new_reply_rewrites_only_its_own_range_of_ids(spark, deliver, warehouse, monkeypatch):
+    def replies(first_id, product_id, score):
+        # These model replies are made up for the test.
+        reply = {"product_id": product_id, "response": f"score {score}"}
+        tasks = enumerate(["trend", "demand"], first_id)
+        return [{**reply, "reply_id": number, "task": task} for number, task in tasks]
+
+    monkeypatch.setattr(scores, "PRODUCTS_PER_RANGE", 2)
+    products = frame(spark, "products", *({**MUG, "id": key} for key in range(4)))
+    warehouse.commit(Append("products", products))
+    first = [reply for key in range(4) for reply in replies(2 * key, key, 4)]
+    deliver(scores.stream_reply_scoring, model_replies=first)
+    before = warehouse.folders("current_scores").items()
+    deliver(scores.stream_reply_scoring, model_replies=replies(10, 3, 9))
+    assert {part for _, part in warehouse.folders("current_scores").items() ^ before} == {"1"}
+    current = _stored(warehouse, "current_scores", "product_id", "trend_score")
+    assert current == [(0, 4), (1, 4), (2, 4), (3, 9)]
 
 
 def _analysis(number, product_id, time, score=8):
@@ -203,19 +240,68 @@ def test_times_up_to_the_epoch_are_not_late(deliver, warehouse):
     assert _stored(warehouse, "unscored_queue", "product_id") == [(2,)]
 
 
-def test_alert_state_stays_level_while_nothing_scores_high(spark, warehouse, tmp_path):
-    feeds = [Feed(spark, str(tmp_path / name), name) for name in ("products", "product_metrics")]
-    counting = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"}
-    state_rows = []
-    for day in range(4):
-        now = AS_OF + timedelta(days=day)
-        feeds[0].deliver(frame(spark, "products", {**MUG, "id": day, "created_at": now}))
-        feeds[1].deliver(frame(spark, "product_metrics", _analysis(day, day, now, score=3)))
-        with session_settings(spark, counting):
-            query = alerts.stream_alerts(*(feed.stream() for feed in feeds), warehouse)
-        query.awaitTermination()
-        state_rows.append(query.lastProgress["stateOperators"][0]["numRowsTotal"])
-    assert state_rows[1] == state_rows[2] == state_rows[3] > 0
+def test_an_alert_reads_little_of_all_that_came_before(spark, deliver, warehouse, tmp_path):
+    products = [{**MUG, "id": key, "created_at": _at(-key)} for key in range(50_000)]
+    low = [_analysis(key, key, _at(-key), score=3) for key in range(50_000)]
+    deliver(alerts.stream_alerts, products=products, product_metrics=low)
+    with measured(spark, tmp_path) as work:
+        month_late = _analysis(-1, 45_000, _at(-45_000))
+        deliver(alerts.stream_alerts, products=[], product_metrics=[month_late])
+    assert _stored(warehouse, "live_alert_outbox", "product_id") == [(45_000,)]
+    assert work["rows_read"] < 2000 and warehouse.table("alerts_waiting").isEmpty()
+
+
+def test_followers_miss_neither_a_backlog_nor_a_rescoring(spark, warehouse, tmp_path):
+    load_research_tables(warehouse, {})
+    feeds = [own_feed(warehouse, table).stream() for table in ("products", "product_metrics")]
+    ticks = Feed(spark, str(tmp_path / "ticks"), "clock_ticks").stream()
+
+    def store(*entries):
+        products = [{**MUG, "id": key, "created_at": _at(minute)} for key, minute, _ in entries]
+        analyses = [
+            {**_analysis(key, key, _at(minute), score), "date_analyzed": AS_OF.date()}
+            for key, minute, score in entries
+        ]
+        warehouse.commit(
+            Append("products", frame(spark, "products", *products)),
+            Append("product_metrics", frame(spark, "product_metrics", *analyses)),
+        )
+
+    def follow():
+        for query in (
+            alerts.stream_alerts(*feeds, Warehouse(spark, warehouse.root)),
+            alerts.stream_product_alerts(*feeds, Warehouse(spark, warehouse.root)),
+            alerts.stream_unscored_products(*feeds, ticks, Warehouse(spark, warehouse.root)),
+        ):
+            query.awaitTermination()
+        warehouse.refresh()
+
+    store((1, 0, 5), (2, 0, 9))
+    follow()
+    store((3, -180, 9), (4, -180, None))
+    rescorings = frame(spark, "metric_updates", _update(7, 30, Decimal("9.5")), _update(8, 40, 2))
+    merge_metric_updates(warehouse, rescorings)
+    follow()
+    merge_metric_updates(warehouse, frame(spark, "metric_updates", _update(9, 50, 10)))
+    follow()
+    raised = [(1, Decimal("9.5")), (2, 9), (3, 9)]
+    assert _stored(warehouse, "live_alert_outbox", "metric_id", "opportunity_score") == raised
+    assert _stored(warehouse, "product_alert_outbox", "product_id", "opportunity_score") == raised
+    assert _stored(warehouse, "unscored_queue", "product_id") == [(4,)]
+
+
+def test_stored_scorings_wait_for_their_product_and_are_merged(deliver, warehouse):
+    feeds = [own_feed(warehouse, table).stream() for table in ("products", "product_metrics")]
+    analysis = {**_analysis(5, 1, _at(1), score=3), "date_analyzed": AS_OF.date()}
+    updates = [_update(1, 10, 9), _update(2, 20, 4), {**_update(3, 20, 9), "product_id": 2}]
+    for products in ([], [{**MUG, "id": 1, "created_at": AS_OF}] * 2):
+        scorings = {"product_metrics": [analysis], "metric_updates": updates}
+        deliver(scores.stream_store_scorings, products=products, **scorings)
+        alerts.stream_product_alerts(*feeds, warehouse).awaitTermination()
+    assert _stored(warehouse, "product_alert_outbox", "source", "source_id") == [("update", 1)]
+    history = _stored(warehouse, "product_metrics", "id", "opportunity_score")
+    assert history == [(5, 4), (scores.FIRST_RESERVED_ID, 9)]
+    assert _stored(warehouse, "products", "id") == [(1,)]
 
 
 def _store_feed(number, title):
@@ -245,12 +331,9 @@ def test_unrelated_products_never_reach_the_shuffles_of_a_batch(spark, warehouse
     )
     related = frame(spark, "products", {**MUG, "id": 1}, {**MUG, "id": 2, "title": "Smug Cat"})
     warehouse.commit(Append("products", as_table(unrelated, "products").union(related)))
-    batch = frame(spark, "products", MUG)
+    batch = frame(spark, "products", {**MUG, "category": "Home"})
 
-    known = narrowing_to(batch)(warehouse.table("products"), ["title", "platform"])
-    rivals = catalogue.rivals_of(warehouse, batch)
-    assert [row.id for row in known.collect()] == [1]
+    rivals = without_unrelated_titles(warehouse.table("products"), batch)
     assert {title for (title,) in rivals.select("title").collect()} == {"", "Mug", "Smug Cat"}
-    known.explain()
     rivals.explain()
     assert "partitioning" not in capsys.readouterr().out

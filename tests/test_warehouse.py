@@ -12,6 +12,7 @@ from shelfscout.plans.maintenance import compact
 from shelfscout.plans.setup import load_research_tables
 from shelfscout.queries.snapshot import AS_OF
 from shelfscout.scaling import scratch
+from shelfscout.sources import warehouse as storage
 from shelfscout.sources.tables import SchemaMismatchError, spans
 from shelfscout.sources.warehouse import Append, ConcurrentCommitError, Replace, Warehouse
 from tests.support.tables import frame
@@ -111,6 +112,34 @@ def test_compaction_leaves_one_folder(warehouse, numbers):
     assert len({Path(file).parent for file in warehouse.table("a").inputFiles()}) == 1
 
 
+def test_small_appends_do_not_pile_up_folders(spark, warehouse, numbers, monkeypatch):
+    monkeypatch.setattr(storage, "MAX_FOLDERS", 4)
+    warehouse.commit(Append("a", spark.range(10, 20_000).selectExpr("int(id) AS n")))
+    (large,) = warehouse.folders("a")
+    for value in range(10):
+        warehouse.commit(Append("a", numbers(value)))
+        assert large in warehouse.folders("a") and len(warehouse.folders("a")) <= 4
+    assert _stored(warehouse, "a") == list(range(20_000))
+
+
+def test_followers_see_exactly_what_was_committed(spark, warehouse, monkeypatch):
+    def add(job, key):
+        job.commit(Append("products", frame(spark, "products", {"id": key})))
+
+    def followed():
+        feed = warehouse.feed_folder("products").uri
+        return spark.read.schema("id BIGINT").parquet(feed, recursiveFileLookup=True).collect()
+
+    loser, dying = (Warehouse(spark, warehouse.root) for _ in range(2))
+    monkeypatch.setattr(dying, "release_news", lambda: None)
+    add(dying, 1)
+    with pytest.raises(ConcurrentCommitError):
+        add(loser, 2)
+    assert followed() == []
+    add(Warehouse(spark, warehouse.root), 3)
+    assert sorted(followed()) == [(1,), (3,)]
+
+
 def test_the_next_id_needs_only_the_folders_added_since_the_last(warehouse, numbers, tmp_path):
     assert warehouse.next_id({"a": "n"}) == 1
     warehouse.commit(Append("a", numbers(7)))
