@@ -1,8 +1,9 @@
 """Operators that turn a raw text corpus into training data.
 
-They read the columns ``doc_id`` and ``text`` and treat odd rows alike:
+Those on documents read the columns ``doc_id`` and ``text``, and treat odd rows alike:
 
 * A null text is an empty text, and a text of any length is processed whole.
+* Where a text is read as characters, U+FFFD stands in for bytes that are not UTF-8.
 * A null id is an id like any other, and ranks below all others.
 * Rows that share an id but not a text are different documents.
 * Other columns, whatever their names, play no part. Reports leave them out, and filters hand

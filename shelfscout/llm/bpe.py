@@ -204,7 +204,7 @@ class ByteLevelBpe:
         ``decoded`` text of the ids.
         """
         columns = f"{ENCODED}, decoded STRING" if round_trip else ENCODED
-        texts = docs.select(corpus.doc_id(), corpus.text())
+        texts = docs.select(corpus.doc_id(), corpus.readable_text())
         return texts.mapInArrow(partial(_encode_batches, self._shared, round_trip), columns)
 
     def decode(self, encoded: DataFrame) -> DataFrame:

@@ -20,6 +20,11 @@ def text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
 
 
+def readable_text() -> Column:
+    """The text for Python to read: U+FFFD stands in for bytes that are not UTF-8."""
+    return F.make_valid_utf8(text()).alias("text")
+
+
 def document_key() -> Column:
     """A value that identifies a document and sorts by id, even if ids are null or used twice."""
     return F.struct(doc_id(), F.hash(text()).alias("variant")).alias("key")
@@ -30,9 +35,9 @@ def tie_breaker() -> Column:
     return F.spark_partition_id().alias("tie_breaker")
 
 
-def keyed_texts(docs: DataFrame) -> DataFrame:
-    """The ``key`` and ``text`` of every row."""
-    return docs.select(document_key(), text())
+def keyed_texts(docs: DataFrame, readable: bool = False) -> DataFrame:
+    """The ``key`` and ``text`` of every row, on request as a ``readable_text``."""
+    return docs.select(document_key(), readable_text() if readable else text())
 
 
 def keyed_rows(docs: DataFrame) -> DataFrame:
