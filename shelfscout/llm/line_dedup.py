@@ -136,9 +136,8 @@ def _first_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
         block_shingles=matching.block_shingles,
         overlap=matching.overlap,
     )
-    texts = corpus.keyed_texts(docs)
-    signed = texts.mapInArrow(partial(_sign, matching), SIGNATURES)
-    signatures = signed.withColumn("sketch", F.lit(b""))
+    texts = corpus.keyed_texts(docs, readable=True)
+    signatures = texts.mapInArrow(partial(_sign, matching), SIGNATURES)
 
     def with_text(rows: DataFrame) -> DataFrame:
         wanted = rows.groupBy("origin.key").agg(F.collect_list(F.struct("*")).alias("rows"))
@@ -188,11 +187,18 @@ def deduplicate_lines(docs: DataFrame, matching: LineMatching = LineMatching())
     return _rewritten(docs, matching).drop("row")
 
 
-def drop_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
-    """The rows with the text of ``deduplicate_lines``, but for those that lost all their lines."""
+def drop_repeated_lines(
+    docs: DataFrame, matching: LineMatching = LineMatching(), min_left: float = 0.0
+) -> DataFrame:
+    """The rows with the text of ``deduplicate_lines``, but for those that lost all their lines.
+
+    A row also goes if less than the share ``min_left`` of its bytes is left. What remains of a near
+    copy is its few edited lines, which resemble nothing any more and make no sense alone.
+    """
     text = F.when(F.col("n_removed") > 0, F.col("text")).otherwise(F.col("row.text"))
+    enough = f"n_removed < n_lines AND octet_length(text) >= {min_left}D * octet_length(row.text)"
     return (
-        keep_where(_rewritten(docs, matching), "n_removed = 0 OR n_removed < n_lines")
+        keep_where(_rewritten(docs, matching), f"n_removed = 0 OR {enough}")
         .select(F.col("row").withField("text", text).alias("row"))
         .select("row.*")
     )

@@ -8,36 +8,31 @@
    full shingle sets and returns only a spanning forest, which union-find joins across tasks.
 4. In a circle of several blocks, members that ended outside its largest component are compared
    with all other blocks, so that no link is lost. Where such outsiders are many, as under a
-   common boilerplate, those with too many shingles of their own to match anyone are excused.
+   common template, ``crowds`` first splits the circles by their members' rarest shingles.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
-from itertools import chain, groupby
+from itertools import chain, compress, groupby
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscout.llm import arrays
+from shelfscout.llm import arrays, crowds
 from shelfscout.llm.buckets import shared_bands
 from shelfscout.llm.workspace import Workspace
 from shelfscout.scaling.components import connected_components
 from shelfscout.scaling.skew import first_per_group, lookup, without_copies
+from shelfscout.session import shuffle_partitions
 
-# The shingles in a block. A member counts as at least MIN_WEIGHT, which bounds their number too.
+# The shingles in a block.
 BLOCK_SHINGLES = 1 << 18
-MIN_WEIGHT = 256
-
-# Up to this many blocks of outsiders, comparing them costs less than counting their shingles.
-FEW_BLOCKS = 4
 
 Screen = Callable[[np.ndarray, int, np.ndarray, np.ndarray], np.ndarray]
 
@@ -47,8 +42,9 @@ class Similarity:
     """Texts are linked if the Jaccard similarity of their ``shingles`` reaches ``threshold``.
 
     ``screen`` may spare verifications. Given one member's sketch bytes and size, and those of its
-    rivals, it tells which rivals are worth verifying. ``overlap`` may speed up blocks of just two
-    texts, the most common kind: it gives the exact sizes of their intersection and their union.
+    rivals, it tells which rivals are worth verifying; a member without any leaves its circle before
+    its text is fetched. ``overlap`` may speed up blocks of just two texts, the most common kind: it
+    gives the exact sizes of their intersection and their union.
     """
 
     shingles: Callable[[str], set]
@@ -58,13 +54,27 @@ class Similarity:
     overlap: Callable[[str, str], tuple[int, int]] | None = None
 
 
+def _parities(sets: Sequence[set], words: int) -> np.ndarray:
+    """Per set, a column of 64-bit words in which every element has flipped one bit.
+
+    Two columns never differ in more bits than their sets do in elements.
+    """
+    hashes = np.fromiter(map(hash, chain.from_iterable(sets)), np.int64).view(np.uint64)
+    owners = np.arange(len(sets)).repeat(list(map(len, sets)))
+    cells = ((hashes >> 6) % words).view(np.int64) * len(sets) + owners
+    parities = np.zeros(words * len(sets), np.uint64)
+    np.bitwise_xor.at(parities, cells, 1 << (hashes & 63))
+    return parities.reshape(words, len(sets))
+
+
 def spanning_links(
-    labels: Sequence[int], texts: Sequence[str], sketches: Sequence[bytes], similarity: Similarity
+    labels: Sequence[int], texts: Sequence[str], similarity: Similarity
 ) -> Iterator[tuple[int, int]]:
     """Enough links between labels to connect all members of a block that are similar.
 
     Each set is held as its difference from the first, which is small for near copies and leaves
-    the difference between any two unchanged.
+    the difference between any two unchanged. Parities rule out nearly all pairs that are too far
+    apart, a whole row at a time, and only the others are compared as sets.
     """
     share, whole = similarity.threshold.as_integer_ratio()
     if similarity.overlap and len(labels) == 2:
@@ -78,27 +88,21 @@ def spanning_links(
     for shingles in map(similarity.shingles, texts[1:]):
         sizes.append(len(shingles))
         changes.append(shingles ^ base)
-    recurring = {shingle for shingle, n in Counter(chain.from_iterable(changes)).items() if n > 1}
-    n_changes = np.array(list(map(len, changes)))
-    changes = [change & recurring for change in changes]
-    n_recurring = np.array(list(map(len, changes)))
-
-    sizes, groups = np.array(sizes), np.array(labels)
-    sketched = np.frombuffer(b"".join(sketches), np.uint8).reshape(len(labels), len(sketches[0]))
+    sizes, groups, parities = np.array(sizes), np.array(labels), None
+    distances = np.array(list(map(len, changes[1:])))
     for one in range(len(labels) - 1):
-        rivals = one + 1 + np.flatnonzero(groups[one + 1 :] != groups[one])
-        if not len(rivals):
-            continue
+        later = slice(one + 1, None)
+        if not (is_apart := groups[later] != groups[one]).any():
+            return
         tolerated = (sizes[one] + sizes) * (whole - share) // (whole + share)
-        excess = n_changes[one] + n_changes - tolerated
-        rivals = rivals[2 * np.minimum(n_recurring[one], n_recurring[rivals]) >= excess[rivals]]
-        if similarity.screen and len(rivals):
-            worth = similarity.screen(sketched[one], sizes[one], sketched[rivals], sizes[rivals])
-            rivals = rivals[worth]
-        for other in rivals.tolist():
+        if one > 0:
+            if parities is None:
+                parities = _parities(changes, 2 + int(sizes.mean()) * (whole - share) // whole // 8)
+            distances = np.bitwise_count(parities[:, later] ^ parities[:, one, None]).sum(axis=0)
+        for other in (one + 1 + np.flatnonzero(is_apart & (distances <= tolerated[later]))).tolist():
             if groups[other] == groups[one]:
                 continue
-            if 2 * len(changes[one] & changes[other]) >= excess[other]:
+            if one == 0 or len(changes[one] ^ changes[other]) <= tolerated[other]:
                 groups[groups == groups[other]] = groups[one]
                 yield labels[one], labels[other]
 
@@ -116,9 +120,9 @@ def _links(members: DataFrame, tiles: Column, similarity: Similarity) -> DataFra
     """Send each member to the given ``tiles`` of its circle, and verify every tile."""
     return (
         members.withColumn("tile", F.explode(tiles))
-        .repartition("hub", "tile")
+        .repartition(shuffle_partitions(members.sparkSession), "hub", "tile")
         .sortWithinPartitions("hub", "tile", F.col("node") != F.col("hub"), "node")
-        .select("hub", "tile", "label", "text", "sketch")
+        .select("hub", "tile", "label", "text")
         .mapInArrow(partial(_verify_tiles, similarity), "one BIGINT, other BIGINT")
     )
 
@@ -142,85 +146,77 @@ def _circles(nodes: DataFrame, work: Workspace) -> DataFrame:
     )
 
 
-def _blocks_for(similarity: Similarity, members: str = "true") -> Column:
-    """The aggregate that counts the blocks needed for the members that meet a condition."""
-    weight = f"sum(IF({members}, greatest(size, {MIN_WEIGHT}), 0))"
-    return F.expr(f"least(ceil({weight} / {similarity.block_shingles}), count_if({members}))")
+def _screen_circles(screen: Screen, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def promising(hubs: tuple, nodes: tuple, sizes: tuple, sketches: tuple) -> Iterator[tuple]:
+        sketched = np.frombuffer(b"".join(sketches), np.uint8).reshape(len(nodes), -1)
+        sizes, has_rival = np.array(sizes), np.zeros(len(nodes), bool)
+        for one in range(len(nodes)):
+            if not has_rival[one]:
+                # Those before it that have no rival were already held against it.
+                rivals = np.flatnonzero(has_rival | (np.arange(len(nodes)) > one))
+                rivals = rivals[screen(sketched[one], sizes[one], sketched[rivals], sizes[rivals])]
+                has_rival[rivals] = has_rival[one] = len(rivals) > 0
+        return compress(zip(hubs, nodes), has_rival)
 
+    circles = (zip(*rows) for _, rows in groupby(arrays.rows_of(batches), lambda row: row[0]))
+    seats = chain.from_iterable(promising(*circle) for circle in circles)
+    for batch in arrays.in_batches(seats, len, 30_000):
+        yield pa.record_batch(list(np.array(batch, np.int64).T), ["hub", "node"])
 
-def _hash_shingles(
-    similarity: Similarity, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for batch in arrays.slices_by_size(batches, "text", 1 << 18):
-        hashes = [
-            [xxhash.xxh3_64_intdigest(repr(shingle).encode()) >> 1 for shingle in shingles]
-            for shingles in map(similarity.shingles, batch["text"].to_pylist())
-        ]
-        column = pa.array(hashes, pa.list_(pa.int64()))
-        yield batch.select(["hub", "node"]).append_column("shingles", column)
-
-
-def _without_loners(members: DataFrame, hubs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Drop the members of the given circles that share too little with it to match anyone."""
-    private = (
-        lookup(members, hubs, ["hub"], "left_semi")
-        .select("hub", "node", "text")
-        .repartition("node")
-        .mapInArrow(
-            partial(_hash_shingles, similarity), "hub BIGINT, node BIGINT, shingles ARRAY<BIGINT>"
-        )
-        .select("hub", "node", F.explode("shingles").alias("shingle"))
-        .groupBy("hub", "shingle")
-        .agg(F.min("node").alias("node"), F.count("*").alias("holders"))
-        .where("holders = 1")
-        .groupBy("hub", "node")
-        .agg(F.count("*").alias("private"))
+
+def _crowded(seats: DataFrame, similarity: Similarity) -> DataFrame:
+    """The circles that need several ``blocks``."""
+    blocks = crowds.blocks_for(similarity.block_shingles).alias("blocks")
+    return seats.groupBy("hub").agg(blocks).where("blocks > 1")
+
+
+def _screened(
+    circles: DataFrame, nodes: DataFrame, similarity: Similarity, work: Workspace
+) -> DataFrame:
+    """The ``hubs`` in whose circles a node's sketch finds a rival, or that fill several blocks."""
+    seats = work.table(circles.join(nodes.select("node", "size", "sketch"), "node")).select(
+        F.explode("hubs").alias("hub"), "node", "size", "sketch"
     )
-    share, whole = similarity.threshold.as_integer_ratio()
-    return (
-        members.join(private, ["hub", "node"], "left")
-        .where(f"(size - nvl(private, 0)) * {whole} >= size * {share}")
-        .drop("private")
+    placed = lookup(seats, _crowded(seats, similarity), ["hub"])
+    promising = (
+        placed.where("blocks IS NULL")
+        .drop("blocks")
+        .repartition("hub")
+        .sortWithinPartitions("hub")
+        .mapInArrow(partial(_screen_circles, similarity.screen), "hub BIGINT, node BIGINT")
     )
+    kept = promising.union(placed.where("blocks IS NOT NULL").select("hub", "node"))
+    return kept.groupBy("node").agg(F.collect_list("hub").alias("hubs"))
 
 
 def _links_across_blocks(
-    crowded: DataFrame, components: DataFrame, similarity: Similarity, work: Workspace
+    crowded: DataFrame,
+    texts: DataFrame,
+    components: DataFrame,
+    similarity: Similarity,
+    work: Workspace,
 ) -> DataFrame:
     """The links between components that the blocks of crowded circles could not see."""
-    labelled = crowded.join(components, "node", "left").withColumn(
-        "label", F.coalesce("component", "node")
+    labelled = crowded.join(components, "node", "left").selectExpr(
+        "hub", "node", "nvl(component, node) AS label", "size"
     )
-    largest = (
-        labelled.groupBy("hub", "label")
-        .count()
-        .groupBy("hub")
-        .agg(F.max(F.struct("count", "label"))["label"].alias("main"), F.count("*").alias("n"))
-        .where("n > 1")
-    )
-    members = work.table(
-        lookup(labelled, largest, ["hub"], "inner").selectExpr(
-            "hub", "node", "label", "size", "text", "sketch", "label != main AS outside"
-        )
+    seats = crowds.split_crowds(
+        work.table(crowds.with_outsiders(labelled)),
+        texts,
+        similarity.shingles,
+        similarity.threshold,
+        similarity.block_shingles,
+        work,
     )
     outer, inner, outside = F.col("outer"), F.col("inner"), F.col("outside")
 
-    def layouts(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("hub").agg(
-            _blocks_for(similarity, "outside").alias("outer"),
-            _blocks_for(similarity, "NOT outside").alias("inner"),
-        )
-
-    if not (costly := layouts(members).where(outer > FEW_BLOCKS)).isEmpty():
-        members = work.table(_without_loners(members, costly, similarity))
-
     # Outsiders fill the first blocks. A tile is two blocks, at least one of them of outsiders.
     spot = F.xxhash64("node")
     block = F.when(outside, F.pmod(spot, outer)).otherwise(outer + F.pmod(spot, inner))
     partners = F.sequence(F.lit(0), F.when(outside, outer + inner).otherwise(outer) - 1)
     tiles = F.transform(partners, lambda p: F.greatest(p, block) * outer + F.least(p, block))
-    placed = lookup(members, layouts(members).where(outer > 0), ["hub"], "inner")
-    return _links(placed, tiles, similarity)
+    placed = lookup(seats, crowds.layouts(seats, similarity.block_shingles), ["hub"], "inner")
+    return _links(lookup(placed, texts, ["node"], "inner"), tiles, similarity)
 
 
 def group_leaders(
@@ -232,34 +228,36 @@ def group_leaders(
     """Per distinct content: its ``digest``, its first ``origin``, and the ``leader`` of its group.
 
     ``items`` has an ``origin`` by which they are ordered, the ``digest`` of the content, a ``size``
-    no smaller than the shingle set's, its ``bands`` and its ``sketch``. ``with_text`` adds the
-    ``text`` to rows that have an origin; only candidates are looked up, and each is verified once,
-    however often its origin was delivered. The leader is the first origin that links reach. The
-    result reads tables in ``work``.
+    no smaller than the shingle set's, its ``bands`` and, for a screen, its ``sketch``.
+    ``with_text`` adds the ``text`` to rows that have an origin; only candidates are looked up, and
+    each is verified once, however often its origin was delivered. The leader is the first origin
+    that links reach. The result reads tables in ``work``.
     """
     nodes = work.table(
         first_per_group(items, ["digest"], ["origin"]).withColumn(
             "node", F.monotonically_increasing_id()
         )
     )
-    wanted = nodes.select("node", "origin", "size", "sketch").join(_circles(nodes, work), "node")
-    members = work.table(
-        without_copies(with_text(wanted), ["node"]).select("node", "hubs", "size", "text", "sketch")
-    ).withColumns({"hub": F.explode("hubs"), "label": F.col("node")})
-    crowds = work.table(
-        members.groupBy("hub").agg(_blocks_for(similarity).alias("blocks")).where("blocks > 1")
+    circles = _circles(nodes, work)
+    if similarity.screen:
+        circles = _screened(circles, nodes, similarity, work)
+    wanted = nodes.select("node", "origin", "size").join(circles, "node")
+    candidates = work.table(
+        without_copies(with_text(wanted), ["node"]).select("node", "hubs", "size", "text")
     )
+    members = candidates.withColumns({"hub": F.explode("hubs"), "label": F.col("node")})
+    crowded = work.table(_crowded(members, similarity))
 
     own_block = F.expr(
         "CASE WHEN blocks IS NULL THEN array(0L) WHEN node = hub THEN sequence(0L, blocks - 1)"
         " ELSE array(pmod(xxhash64(node), blocks)) END"
     )
     components = connected_components(
-        _links(lookup(members, crowds, ["hub"]), own_block, similarity)
+        _links(lookup(members, crowded, ["hub"]), own_block, similarity)
     )
-    if not crowds.isEmpty():
-        crowded = lookup(members, crowds, ["hub"], "left_semi")
-        further = _links_across_blocks(crowded, components, similarity, work)
+    if not crowded.isEmpty():
+        seats, texts = lookup(members, crowded, ["hub"], "semi"), candidates.select("node", "text")
+        further = _links_across_blocks(seats, texts, components, similarity, work)
         components = connected_components(further.union(components.select("node", "component")))
 
     origins = nodes.select("node", "digest", "origin")

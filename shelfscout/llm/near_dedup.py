@@ -87,7 +87,7 @@ def _leaders(docs: DataFrame, width: int, threshold: float, block_shingles: int)
         partial(_worth_verifying, threshold),
         block_shingles,
     )
-    texts = corpus.keyed_texts(docs)
+    texts = corpus.keyed_texts(docs, readable=True)
 
     def with_text(rows: DataFrame) -> DataFrame:
         return rows.join(texts.withColumnRenamed("key", "origin"), "origin")

@@ -87,3 +87,13 @@ def runs_python(rows: DataFrame) -> bool:
     """Tell whether a plan hands rows to Python workers."""
     plan = rows._jdf.queryExecution().executedPlan().toString()
     return any(word in plan for word in ("Python", "Pandas", "Arrow"))
+
+
+def templated(count: int, words: int, slots: int, values: int) -> list[str]:
+    """Texts of one template, with one of some values in each of its evenly spaced slots."""
+    rng, template = random.Random(count), prose(words, words).split()
+    fillings = {place: prose(place, values).split() for place in range(3, words, words // slots)}
+    return [
+        " ".join(rng.choice(fillings.get(place, [word])) for place, word in enumerate(template))
+        for _ in range(count)
+    ]

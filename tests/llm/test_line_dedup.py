@@ -1,3 +1,5 @@
+import random
+from collections import Counter, defaultdict
 from fractions import Fraction
 
 from hypothesis import given, settings
@@ -79,5 +81,41 @@ def test_sample_keeps_each_line_at_most_once(spark, corpus_folder, corpus_rows):
     assert 0.9 * len(set(before)) < len(after) < len(set(before))
 
 
+def test_sample_agrees_with_an_exact_search(spark, corpus_folder, corpus_rows):
+    every = [(doc_id, line) for doc_id, text in sorted(corpus_rows) for line in text.split("\n")]
+    sets = [shingles(line) for _, line in every]
+    rarity, holders = Counter(it for own in sets for it in own), defaultdict(list)
+    leader = list(range(len(every)))
+
+    def first(line):
+        return line if leader[line] == line else first(leader[line])
+
+    # Lines that share four fifths of their shingles share one among the rarest fifth of each.
+    for line, own in enumerate(sets):
+        rarest = sorted(own, key=lambda it: (rarity[it], it))[: len(own) // 5 + 1]
+        for other in {other for it in rarest for other in holders[it]}:
+            sizes = len(own), len(sets[other])
+            if 5 * min(sizes) >= 4 * max(sizes) and 9 * len(own & sets[other]) >= 4 * sum(sizes):
+                earlier, later = sorted([first(line), first(other)])
+                leader[later] = earlier
+        for it in rarest:
+            holders[it].append(line)
+    expected = Counter(doc_id for line, (doc_id, _) in enumerate(every) if leader[line] != line)
+    result = queries.line_dedup(spark, corpus_folder)
+    removed = Counter(dict(result.select("doc_id", "n_removed").collect()))
+    print(removed.total(), expected.total())
+    assert removed <= expected and removed.total() >= 0.998 * expected.total()
+
+
+def test_boilerplate_with_recurring_parts_loses_no_link(spark):
+    pick = random.Random(0).randint
+    rows = [
+        (i, f"Posted to the forum on 2024-{pick(1, 4)}-{pick(10, 28)} by member {pick(100, 140)}")
+        for i in range(700)
+    ]
+    matching = LineMatching(miss_rate=1e-6, block_shingles=1024)
+    assert bag(deduplicate_lines(documents(spark, rows), matching)) == bag(by_all_pairs(rows))
+
+
 def test_empty_table(spark):
     assert deduplicate_lines(documents(spark, [])).collect() == []

@@ -4,9 +4,18 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
-from shelfscout.llm import hyperminhash, minhash, queries
+from shelfscout.llm import crowds, hyperminhash, linking, minhash, queries
 from shelfscout.llm.near_dedup import near_duplicates
-from tests.llm.samples import bag, documents, edited, id_order, leaders, odd_documents, prose
+from tests.llm.samples import (
+    bag,
+    documents,
+    edited,
+    id_order,
+    leaders,
+    odd_documents,
+    prose,
+    templated,
+)
 
 
 def shingles(text, width):
@@ -49,6 +58,38 @@ def test_crowded_families_and_boilerplate_lose_no_link(spark):
     assert bag(result) == by_all_pairs(rows)
 
 
+def test_a_templated_crowd_is_split_by_rare_shingles_and_loses_no_link(spark, monkeypatch):
+    split_crowds, costs = crowds.split_crowds, []
+
+    def watched(seats, *rest):
+        finer = split_crowds(seats, *rest)
+        for rows in (seats, finer):
+            costs.append(sum(circle.cost for circle in crowds.layouts(rows, 2560).collect()))
+        return finer
+
+    monkeypatch.setattr(crowds, "split_crowds", watched)
+    rows = [(i, text + " etc" * (i % 3)) for i, text in enumerate(templated(700, 100, 7, 9))]
+    expected = by_all_pairs(rows)
+    assert 20 < sum(not kept for *_, kept in expected) < 300
+    assert bag(near_duplicates(documents(spark, rows), 3, 0.85, block_shingles=2560)) == expected
+    assert costs[1] < costs[0] / 4
+
+
+def test_candidates_that_the_estimate_rules_out_are_not_verified(spark, monkeypatch):
+    screened = spark.sparkContext.accumulator(0)
+    estimate_jaccard = hyperminhash.estimate_jaccard
+
+    def counted(sketch, size, others, other_sizes):
+        screened.add(len(others))
+        return estimate_jaccard(sketch, size, others, other_sizes)
+
+    monkeypatch.setattr(hyperminhash, "estimate_jaccard", counted)
+    monkeypatch.setattr(linking, "spanning_links", None)
+    rows = [(i, f"{prose(1, 200)} {prose(10 + i, 100)}") for i in range(40)]
+    assert near_duplicates(documents(spark, rows), 3, 0.85).where("kept").count() == 40
+    assert screened.value > 0
+
+
 def test_sample(spark, corpus_folder, corpus_rows):
     assert bag(queries.near_dedup(spark, corpus_folder)) == by_all_pairs(corpus_rows)
 
