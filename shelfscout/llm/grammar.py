@@ -1,7 +1,9 @@
 """Re-Pair compression of token ids (Larsson and Moffat, "Off-line dictionary-based compression").
 
 Frequent pairs of adjacent symbols are replaced by new symbols, again and again. One pass makes
-many replacements at once: all those that no more frequent pair overlaps.
+many replacements at once: all those that no more frequent pair overlaps. Passes go on until no pair
+is worth a rule. A rare pair can never become frequent, whatever its two symbols turn into, so each
+pass looks only at the places whose pairs were still frequent in the one before.
 """
 
 from __future__ import annotations
@@ -15,8 +17,8 @@ from shelfscout.llm import arrays
 # A rule takes about the room of four symbols, so rarer pairs are not worth one.
 MIN_USES = 4
 
-# Passes end when one of them shortens the sequence by less than this share.
-MIN_GAIN = 0.05
+# An odd factor, which puts 32-bit numbers into another order.
+_SHUFFLER = arrays.GOLDEN_GAMMA >> 32
 
 
 @dataclass(frozen=True)
@@ -54,41 +56,61 @@ class Grammar:
         return ids
 
 
-def _replace_pairs(sequence: np.ndarray, symbols: int) -> tuple[np.ndarray, np.ndarray]:
-    """One pass: the shorter sequence, and the pairs behind the symbols from ``symbols`` on."""
-    pairs, positions = arrays.sorted_with_order(sequence[:-1] * symbols + sequence[1:])
+def _countable(symbols: np.ndarray, is_open: np.ndarray) -> np.ndarray:
+    """Where the open pairs start. In a run of one symbol, every second pair overlaps the last."""
+    twins = np.flatnonzero(is_open[:-1] & (symbols[:-1] == symbols[1:]))
+    firsts = arrays.run_starts(twins - np.arange(len(twins)))
+    into_run = twins - twins[firsts].repeat(np.diff(firsts, append=len(twins)))
+    countable = is_open.copy()
+    countable[twins[into_run % 2 == 1]] = False
+    return np.flatnonzero(countable)
+
+
+def _choose_pairs(
+    symbols: np.ndarray, is_open: np.ndarray, alphabet: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """One pass: the new rules, and the places and numbers of their uses. Rare pairs are closed."""
+    starts = _countable(symbols, is_open)
+    pairs, order = arrays.sorted_with_order((symbols[:-1] * alphabet + symbols[1:]).take(starts))
     firsts = arrays.run_starts(pairs)
     counts = np.diff(firsts, append=len(pairs))
-    pair_at = np.empty(len(pairs), np.int32)
-    pair_at[positions] = np.repeat(np.arange(len(firsts), dtype=np.int32), counts)
-
-    # Even positions win ties, so a run of one symbol is replaced in full, two at a time.
-    priority = (2 * counts).astype(np.int32).take(pair_at)
-    priority[::2] += 1
-    wins = priority >= 2 * MIN_USES
-    wins[1:] &= priority[1:] > priority[:-1]
-    wins[:-1] &= priority[:-1] > priority[1:]
-    places = np.flatnonzero(wins)
-    winners = pair_at[places]
-    pays = np.bincount(winners, minlength=len(firsts)) >= MIN_USES
-    paying = np.flatnonzero(pays.take(winners))
-    places = places[paying]
-
-    sequence[places] = (symbols - 1 + np.cumsum(pays)).take(winners[paying])
-    stays = np.ones(len(sequence), bool)
-    stays[places + 1] = False
-    return sequence.compress(stays), np.column_stack(np.divmod(pairs[firsts[pays]], symbols))
+    is_frequent = counts >= MIN_USES
+    is_open[starts] = False
+    starts = starts.take(order.compress(is_frequent.repeat(counts)))
+    is_open[starts] = True
+    pairs, counts = pairs.take(firsts.compress(is_frequent)), counts.compress(is_frequent)
+
+    # Ties are broken by pair and not by place, so that all copies of a passage are treated alike.
+    numbers = np.arange(len(pairs))
+    ranks = np.empty(len(pairs), np.int32)
+    ranks[np.argsort(counts << 32 | numbers * _SHUFFLER & 0xFFFFFFFF)] = numbers + 1
+    priority = np.zeros(len(symbols) + 2, np.int32)
+    priority[1:][starts] = ranks.repeat(counts)
+    wins = ((priority[1:-1] > priority[:-2]) & (priority[1:-1] > priority[2:])).take(starts)
+    starts, winners = starts.compress(wins), numbers.repeat(counts).compress(wins)
+    pays = np.bincount(winners, minlength=len(pairs)) >= MIN_USES
+    is_paid = pays.take(winners)
+    rules = np.column_stack(np.divmod(pairs[pays], alphabet))
+    return rules, starts.compress(is_paid), (pays.cumsum() - 1).take(winners.compress(is_paid))
 
 
 def compress(ids: np.ndarray) -> tuple[Grammar, np.ndarray]:
     """A grammar, and the sequence of its symbols that expands to ``ids``."""
-    sequence = ids.astype(np.int64)
+    sequence, stays = ids.astype(np.int64), np.ones(len(ids), bool)
     terminals = int(sequence.max(initial=0)) + 1
-    rules, sizes = [np.empty((0, 2), np.int64)], np.ones(terminals, np.int64)
-    while (before := len(sequence)) > 1:
-        sequence, pairs = _replace_pairs(sequence, len(sizes))
+    rules, sizes = [], np.ones(terminals, np.int64)
+    # The symbols that may still be replaced, their places, and whether each may pair with the next.
+    symbols, places = sequence.copy(), np.arange(len(ids), dtype=np.int32)
+    is_open = places < len(ids) - 1
+    while not rules or len(rules[-1]):
+        pairs, starts, numbers = _choose_pairs(symbols, is_open, len(sizes))
+        sequence[places.take(starts)] = symbols[starts] = len(sizes) + numbers
+        stays[places.take(ends := starts + 1)] = False
+        is_open[starts] = is_open.take(ends)
+        is_live = is_open | np.roll(is_open, 1)
+        is_live[ends] = False
+        live = np.flatnonzero(is_live)
+        symbols, places, is_open = symbols.take(live), places.take(live), is_open.take(live)
         rules.append(pairs)
         sizes = np.concatenate([sizes, sizes[pairs].sum(axis=1)])
-        if before - len(sequence) < MIN_GAIN * before:
-            break
-    return Grammar(terminals, np.concatenate(rules), sizes[terminals:]), sequence
+    return Grammar(terminals, np.concatenate(rules), sizes[terminals:]), sequence.compress(stays)

@@ -1,11 +1,14 @@
 """The layout of a grammar-compressed shard of token ids. A file is such shards, end to end.
 
-All numbers are little-endian. A symbol takes the fewest bytes that hold the largest one.
+All numbers are little-endian. The terminals are the token ids that occur in the shard, numbered in
+ascending order. A symbol, and likewise a length, takes the fewest bits that hold the largest one.
 
 ========== ======================================================================
-header     magic, and the counts of terminals, rules, symbols, ids and documents
+header     magic; the counts of possible ids, rules, symbols, ids and documents;
+           and the bits of a length
+terminals  one bit per possible id: whether it occurs
 rules      two symbols per rule
-lengths    uint32 per rule: the ids that it expands to
+lengths    per rule, the ids that it expands to
 marks      int64 per ``MARK_SYMBOLS`` symbols: the ids before that symbol
 sequence   the symbols
 documents  per document: its id (int64), whether that is null, where its ids end
@@ -22,29 +25,45 @@ import pyarrow as pa
 from shelfscout.llm import arrays
 from shelfscout.llm.grammar import Grammar, compress
 
-MAGIC = b"REPAIR01"
-HEADER = "<8s5Q"
+MAGIC = b"REPAIR02"
+HEADER = "<8s6Q"
 MARK_SYMBOLS = 1024
 DOCUMENT = np.dtype([("id", "<i8"), ("is_null", "?"), ("end", "<i8")])
 
 
-def _symbol_bytes(symbols: int) -> int:
-    return (symbols.bit_length() + 7) // 8
+def _bytes_for(count: int, bits: int) -> int:
+    return -(-count * bits // 8)
 
 
-def encode_shard(doc_ids: pa.Array, ids: np.ndarray, ends: np.ndarray) -> bytes:
-    """The shard for documents whose token ``ids`` lie end to end and stop at ``ends``."""
-    grammar, sequence = compress(ids)
-    width = _symbol_bytes(grammar.terminals + len(grammar.rules))
+def _packed(values: np.ndarray, bits: int) -> np.ndarray:
+    """The bytes of values of so many bits each, end to end."""
+    spread = np.unpackbits(values.astype("<u4").ravel().view(np.uint8), bitorder="little")
+    return np.packbits(spread.reshape(-1, 32)[:, :bits], bitorder="little")
+
 
-    def narrowed(symbols: np.ndarray) -> np.ndarray:
-        return symbols.astype("<u4").reshape(-1, 1).view(np.uint8)[:, :width]
+def _unpacked(data: bytes, count: int, bits: int) -> np.ndarray:
+    """The values that ``_packed`` gave the bytes for."""
+    words = np.ndarray(len(data) + 1, "<i8", data + bytes(8), strides=1)
+    places = np.arange(count) * bits
+    return words[places >> 3] >> (places & 7) & (1 << bits) - 1
 
+
+def encode_shard(doc_ids: pa.Array, ids: np.ndarray, ends: np.ndarray) -> bytes:
+    """The shard for documents whose token ``ids`` lie end to end and stop at ``ends``."""
+    occurs = np.bincount(ids) > 0
+    grammar, sequence = compress((occurs.cumsum() - 1).take(ids))
+    bits = (grammar.terminals + len(grammar.rules)).bit_length()
+    length_bits = int(grammar.lengths.max(initial=1)).bit_length()
     documents = np.rec.fromarrays([doc_ids.fill_null(0), doc_ids.is_null(), ends], DOCUMENT)
-    marks = arrays.offsets_of(grammar.sizes()[sequence])[:-1:MARK_SYMBOLS].astype("<i8")
-    counts = (grammar.terminals, len(grammar.rules), len(sequence), len(ids), len(documents))
-    lengths = grammar.lengths.astype("<u4")
-    sections = (narrowed(grammar.rules), lengths, marks, narrowed(sequence), documents)
+    sections = (
+        _packed(occurs, 1),
+        _packed(grammar.rules, bits),
+        _packed(grammar.lengths, length_bits),
+        arrays.offsets_of(grammar.sizes().take(sequence))[:-1:MARK_SYMBOLS].astype("<i8"),
+        _packed(sequence, bits),
+        documents,
+    )
+    counts = (len(occurs), len(grammar.rules), len(sequence), len(ids), len(documents), length_bits)
     return struct.pack(HEADER, MAGIC, *counts) + b"".join(part.tobytes() for part in sections)
 
 
@@ -57,16 +76,17 @@ class ShardReader:
         magic, *counts = struct.unpack(HEADER, file.read(struct.calcsize(HEADER)))
         if magic != MAGIC:
             raise ValueError(f"There is no token shard at offset {offset}.")
-        terminals, rules, self._length, self.n_tokens, self._n_documents = counts
-        self._width = _symbol_bytes(terminals + rules)
-        pairs = self._read_symbols(2 * rules).reshape(rules, 2)
-        self._grammar = Grammar(terminals, pairs, self._read("<u4", rules))
+        possible, rules, self._length, self.n_tokens, self._n_documents, length_bits = counts
+        self._ids = np.flatnonzero(self._read_packed(possible, 1)).astype(np.uint32)
+        self._bits = (len(self._ids) + rules).bit_length()
+        pairs = self._read_packed(2 * rules, self._bits).reshape(rules, 2)
+        self._grammar = Grammar(len(self._ids), pairs, self._read_packed(rules, length_bits))
         self._marks = self._read("<i8", -(-self._length // MARK_SYMBOLS))
         self._sequence_offset = file.tell()
 
     def documents(self) -> tuple[pa.Array, np.ndarray]:
         """The ids of the documents, and the offsets that delimit their tokens."""
-        self._file.seek(self._sequence_offset + self._length * self._width)
+        self._file.seek(self._sequence_offset + _bytes_for(self._length, self._bits))
         table = self._read(DOCUMENT, self._n_documents)
         doc_ids = pa.array(table["id"].copy(), mask=table["is_null"].copy())
         return doc_ids, np.append(0, table["end"])
@@ -76,14 +96,13 @@ class ShardReader:
         if not 0 <= start < stop <= self.n_tokens:
             raise IndexError(f"The shard has {self.n_tokens} ids, not those of {start}:{stop}.")
         first, end = np.searchsorted(self._marks, [start + 1, stop]) - [1, 0]
-        self._file.seek(self._sequence_offset + first * MARK_SYMBOLS * self._width)
-        symbols = self._read_symbols(min(end * MARK_SYMBOLS, self._length) - first * MARK_SYMBOLS)
-        return self._grammar.expand(symbols, start - self._marks[first], stop - self._marks[first])
+        skipped, before = first * MARK_SYMBOLS, self._marks[first]
+        self._file.seek(self._sequence_offset + _bytes_for(skipped, self._bits))
+        symbols = self._read_packed(min(end * MARK_SYMBOLS, self._length) - skipped, self._bits)
+        return self._ids.take(self._grammar.expand(symbols, start - before, stop - before))
 
     def _read(self, kind: np.dtype | str, count: int) -> np.ndarray:
         return np.frombuffer(self._file.read(count * np.dtype(kind).itemsize), kind, count)
 
-    def _read_symbols(self, count: int) -> np.ndarray:
-        wide = np.zeros((count, 8), np.uint8)
-        wide[:, : self._width] = self._read("u1", count * self._width).reshape(count, self._width)
-        return wide.view("<i8").ravel()
+    def _read_packed(self, count: int, bits: int) -> np.ndarray:
+        return _unpacked(self._file.read(_bytes_for(count, bits)), count, bits)

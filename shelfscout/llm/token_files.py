@@ -6,10 +6,12 @@ A folder holds ``data``, with one file of shards per range of ids, and the Parqu
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import chain, compress, product
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +34,18 @@ SHARD_TOKENS = 1 << 19
 SHARDS = "file STRING, offset BIGINT, n_documents BIGINT, n_tokens BIGINT, start BIGINT"
 DOCUMENTS = "doc_id BIGINT, start BIGINT, n_tokens BIGINT, token_ids BINARY"
 
-# A text with every kind of cut and fold, to see whether they change a tokenizer's ids.
-_PROBE = "The Quick fox,  it's U.S. made...\n\nNaïve 12,5 (Éé), e.g.,x.'s  \n END."
+# The two declared ways of cutting a text for which shortcuts are known to keep the ids: the usual
+# byte-level pattern, and lower-cased words that have lost the blanks between them.
+_BYTES = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True}
+_BYTE_LEVEL_STEPS = [{**_BYTES, "use_regex": True}]
+_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_WORD_LEVEL_STEPS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+    {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
+    {**_BYTES, "use_regex": False},
+]
 
 # Words of Latin-1 and basic Cyrillic letters, which NFC leaves alone: in lower and in any case.
 _PLAIN_WORD = "^[a-zß-öø-ÿа-џ]+$"
@@ -47,37 +59,51 @@ def _fold_words(parts: pa.Array) -> pa.Array:
     return pc.if_else(pc.utf8_is_alpha(words), lowered, parts)
 
 
-def _word_encoders(tokenizer: Tokenizer, encode: pieces.Encoder) -> Iterator[pieces.Encoder]:
-    """``encode``, preceded by a faster form if the vocabulary marks the ends of words.
+def _word_encoder(tokenizer: Tokenizer, encode: pieces.Encoder) -> pieces.Encoder:
+    """``encode``, in a faster form if the vocabulary marks the ends of words.
 
     That form hands all plain words to the model as one text, past the normaliser and the patterns.
     """
-    if suffix := getattr(tokenizer.model, "end_of_word_suffix", None):
-        closing = [n for token, n in tokenizer.get_vocab().items() if token.endswith(suffix)]
-        spelling = ByteLevel(add_prefix_space=False, use_regex=False)
-        # The characters of one and two bytes hold every byte that a plain word can have.
-        alphabet = "".join(map(chr, range(0x800)))
-        [(spelled, _)] = spelling.pre_tokenize_str(alphabet)
-        symbols = np.zeros(256, "<u4")
-        symbols[list(alphabet.encode())] = arrays.code_points(spelled)
-        model = Tokenizer(tokenizer.model)
-        model.pre_tokenizer = CharDelimiterSplit(chr(symbols[ord(" ")]))
-        closes_word = np.isin(np.arange(tokenizer.get_vocab_size()), closing)
-
-        def encode_words(texts: list[str]) -> pa.LargeListArray:
-            plain = np.asarray(pc.match_substring_regex(pa.array(texts), _PLAIN_WORD))
-            joined = np.frombuffer(" ".join(compress(texts, plain)).encode(), np.uint8)
-            [found] = model.encode_batch_fast([symbols[joined].tobytes().decode("utf-32-le")])
-            ids = np.array(found.ids, np.uint32)
-            words = pa.LargeListArray.from_arrays(np.r_[0, closes_word[ids].nonzero()[0] + 1], ids)
-            if len(words) != plain.sum():
-                return pa.array(encode(texts), pieces.ID_LISTS)
-            others = pa.array(encode(list(compress(texts, ~plain))), pieces.ID_LISTS)
-            places = np.where(plain, plain.cumsum(), len(words) + (~plain).cumsum()) - 1
-            return pa.concat_arrays([words, others]).take(places)
-
-        yield encode_words
-    yield encode
+    if not (suffix := getattr(tokenizer.model, "end_of_word_suffix", None)):
+        return encode
+    closing = [n for token, n in tokenizer.get_vocab().items() if token.endswith(suffix)]
+    spelling = ByteLevel(add_prefix_space=False, use_regex=False)
+    # The characters of one and two bytes hold every byte that a plain word can have.
+    alphabet = "".join(map(chr, range(0x800)))
+    [(spelled, _)] = spelling.pre_tokenize_str(alphabet)
+    symbols = np.zeros(256, "<u4")
+    symbols[list(alphabet.encode())] = arrays.code_points(spelled)
+    model = Tokenizer(tokenizer.model)
+    model.pre_tokenizer = CharDelimiterSplit(chr(symbols[ord(" ")]))
+    closes_word = np.isin(np.arange(tokenizer.get_vocab_size()), closing)
+
+    def encode_words(texts: list[str]) -> pa.LargeListArray:
+        plain = np.asarray(pc.match_substring_regex(pa.array(texts), _PLAIN_WORD))
+        joined = np.frombuffer(" ".join(compress(texts, plain)).encode(), np.uint8)
+        [found] = model.encode_batch_fast([symbols[joined].tobytes().decode("utf-32-le")])
+        ids = np.array(found.ids, np.uint32)
+        words = pa.LargeListArray.from_arrays(np.r_[0, closes_word[ids].nonzero()[0] + 1], ids)
+        if len(words) != plain.sum():
+            return pa.array(encode(texts), pieces.ID_LISTS)
+        others = pa.array(encode(list(compress(texts, ~plain))), pieces.ID_LISTS)
+        places = np.where(plain, plain.cumsum(), len(words) + (~plain).cumsum()) - 1
+        return pa.concat_arrays([words, others]).take(places)
+
+    return encode_words
+
+
+def _declared_steps(tokenizer: Tokenizer) -> list[dict] | None:
+    """What a tokenizer does to a text ahead of its model; None if its added tokens span pieces."""
+    for added in tokenizer.get_added_tokens_decoder().values():
+        reaches_out = added.lstrip or added.rstrip or added.single_word
+        if reaches_out or not re.fullmatch(r"<[^\s.,]*>", added.content):
+            return None
+    steps = []
+    for part in (tokenizer.normalizer, tokenizer.pre_tokenizer):
+        if part is not None:
+            declared = json.loads(part.__getstate__())
+            steps += declared.get("normalizers", declared.get("pretokenizers", [declared]))
+    return steps
 
 
 def _text_encoder(tokenizer: Tokenizer, memory: dict) -> Callable[[pa.Array], pa.LargeListArray]:
@@ -86,11 +112,11 @@ def _text_encoder(tokenizer: Tokenizer, memory: dict) -> Callable[[pa.Array], pa
     def encode(texts: list[str]) -> list[list[int]]:
         return [found.ids for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    added = tokenizer.get_added_tokens_decoder().values()
-    probes = [_PROBE, *(f"a {token} b\n\n{token}" for token in added)]
-    for fold, way in product((_fold_words, None), _word_encoders(tokenizer, encode)):
-        if pieces.encode_by_piece(pa.array(probes), way, {}, fold).to_pylist() == encode(probes):
-            return partial(pieces.encode_by_piece, encode=way, memory=memory, fold=fold)
+    steps, by_piece = _declared_steps(tokenizer), partial(pieces.encode_by_piece, memory=memory)
+    if steps == _WORD_LEVEL_STEPS:
+        return partial(by_piece, encode=_word_encoder(tokenizer, encode), fold=_fold_words)
+    if steps == _BYTE_LEVEL_STEPS:
+        return partial(by_piece, encode=encode)
     return lambda texts: pa.array(encode(texts.to_pylist()), pieces.ID_LISTS)
 
 
@@ -145,7 +171,7 @@ def write_token_files(
 
     with Workspace(spark) as work:
         shards = work.table(
-            corpus.keyed_texts(docs)
+            corpus.keyed_texts(docs, readable=True)
             .select("key.*", "text", corpus.tie_breaker())
             .repartitionByRange("doc_id", "variant", "tie_breaker")
             .sortWithinPartitions("doc_id", "variant")

@@ -4,7 +4,7 @@ import hashlib
 import random
 import sys
 import zlib
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +15,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 
 from shelfscout.llm import queries
 from shelfscout.llm.bpe import ByteLevelBpe, load_vocabulary
-from shelfscout.llm.grammar import compress
+from shelfscout.llm.grammar import MIN_USES, compress
 from shelfscout.llm.pieces import tokenizer_file
 from shelfscout.llm.shard_format import ShardReader, encode_shard
 from shelfscout.llm.token_files import read_token_files, read_token_range, write_token_files
@@ -103,6 +103,17 @@ def test_repetition_becomes_nested_rules():
     assert grammar.lengths.max() >= 50
 
 
+@pytest.mark.parametrize("vocabulary", [1, 2, 30, 3000])
+def test_no_pair_that_is_worth_a_rule_is_left(vocabulary):
+    rng = np.random.default_rng(vocabulary)
+    passages = [rng.zipf(1.3, size) % vocabulary for size in rng.integers(1, 400, 150)]
+    ids = np.concatenate([passages[number % 150] for number in rng.zipf(1.2, 500)])
+    grammar, sequence = compress(ids)
+    assert (grammar.expand(sequence, 0, len(ids)) == ids).all()
+    spelled = "".join(map(chr, sequence))
+    assert max(map(spelled.count, set(map("".join, pairwise(spelled))))) < MIN_USES
+
+
 def check_files(spark, folder, tokenizer, rows):
     result = read_token_files(spark, folder).orderBy("start").collect()
     expected = [(row[0], packed([*ids, 1])) for row, ids in zip(rows, ids_of(tokenizer, rows))]
