@@ -1,30 +1,35 @@
 """Language identification by multinomial naive Bayes over hashed character n-grams.
 
 Tasks count the n-grams of all labelled texts, and Spark adds up the counts. The model is a matrix
-of languages by hash buckets, so its size does not depend on the corpus and it can be broadcast.
+of languages by hash buckets, so its size does not depend on the corpus. It is broadcast in slices of
+bounded size, and with more languages than fit into one, each slice takes its own pass over the texts.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscout.llm import arrays, corpus
+from shelfscout.llm.workspace import Workspace, stored
+from shelfscout.scaling.skew import keep_where, lookup
 
 UNDETERMINED = "und"
 
 # The prior odds that a text is in none of the learned languages.
 FOREIGN_ODDS = 0.01
 
-# The most cells that a model may have. More labels than fit are an error, never dropped.
-MAX_MODEL_CELLS = 1 << 25
+# The most cells of the matrix that a task or the driver holds at a time, but at least one language.
+SLICE_CELLS = 1 << 23
 
 _PIECE_CHARACTERS = 1 << 16
 _BATCH_NGRAMS = 1 << 18
@@ -38,6 +43,11 @@ class NgramFeatures:
     orders: tuple[int, ...] = (1, 2, 3, 4)
     bits: int = 17
 
+    @property
+    def slice_languages(self) -> int:
+        """How many languages share a slice of the matrix."""
+        return max(SLICE_CELLS >> self.bits, 1)
+
     def of(self, text: str) -> Iterator[np.ndarray]:
         """The bucket of every n-gram, a bounded piece at a time; nothing without a letter."""
         if not any(map(str.isalpha, text)):
@@ -46,71 +56,86 @@ class NgramFeatures:
         for first in range(0, len(padded), _PIECE_CHARACTERS):
             piece = arrays.code_points(padded[first : first + _PIECE_CHARACTERS + max(self.orders)])
             hashes = [arrays.window_hashes(piece, n)[:_PIECE_CHARACTERS] for n in self.orders]
+            for order, own in zip(self.orders, hashes):
+                # Without this, 'abc' and 'abbc' would always share a bucket.
+                own ^= order * arrays.GOLDEN_GAMMA % (1 << 64)
             if len(buckets := np.concatenate(hashes) >> (64 - self.bits)):
                 yield buckets.view(np.int64)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Per language, the log prior and the log probability of each bucket."""
+    """The languages in order, their log priors, and a table of ``lang``, ``bucket`` and count ``n``."""
 
     features: NgramFeatures
     languages: tuple[str, ...]
     log_priors: np.ndarray
-    log_likelihoods: np.ndarray
+    counts: DataFrame
+    smoothing: float
+
+    def slices(self) -> list[slice]:
+        """The ranges of languages that are scored together; one, if there is no language."""
+        step = self.features.slice_languages
+        return [slice(first, first + step) for first in range(0, len(self.languages) or 1, step)]
+
+    def log_likelihoods(self, part: slice) -> np.ndarray:
+        """The log probability of each bucket in some of the languages."""
+        names = self.languages[part]
+        own = self.counts.where(F.col("lang").isin(*names) & (F.col("bucket") != _DOCUMENT_COUNT))
+        seen = own.toArrow()
+        rows = pc.index_in(seen["lang"], pa.array(names, pa.string())).to_numpy()
+        matrix = np.full((len(names), 1 << self.features.bits), float(self.smoothing))
+        matrix[rows, seen["bucket"].to_numpy()] += seen["n"].to_numpy()
+        matrix /= matrix.sum(axis=1, keepdims=True)
+        return np.log(matrix, out=matrix).astype(np.float32)
 
 
 def _count_ngrams(
     features: NgramFeatures, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """A task's counts per language and bucket, and its documents per language."""
-    counts = defaultdict(lambda: np.zeros(1 << features.bits, np.int64))
-    documents = Counter()
-    for lang, text in arrays.rows_of(batches):
-        for piece, buckets in enumerate(features.of(text)):
-            documents[lang] += piece == 0
-            np.add.at(counts[lang], buckets, 1)
-    for lang, row in counts.items():
-        used = np.flatnonzero(row)
-        yield pa.record_batch(
+    """Partial counts per language and bucket, and of documents per language."""
+    counts, documents = {}, Counter()
+
+    def handed_on(lang: str) -> pa.RecordBatch:
+        used = np.flatnonzero(row := counts.pop(lang))
+        return pa.record_batch(
             {
                 "lang": pa.repeat(lang, len(used) + 1),
                 "bucket": np.append(used, _DOCUMENT_COUNT),
-                "n": np.append(row[used], documents[lang]),
+                "n": np.append(row[used], documents.pop(lang)),
             }
         )
 
+    for lang, text in arrays.rows_of(batches):
+        for piece, buckets in enumerate(features.of(text)):
+            if lang not in counts:
+                if len(counts) == features.slice_languages:
+                    yield handed_on(min(counts, key=documents.get))
+                counts[lang] = np.zeros(1 << features.bits, np.int64)
+            documents[lang] += piece == 0
+            np.add.at(counts[lang], buckets, 1)
+    yield from map(handed_on, list(counts))
+
 
 def train_language_model(
     docs: DataFrame, features: NgramFeatures = NgramFeatures(), smoothing: float = 0.1
 ) -> LanguageModel:
-    """Learn from the whole ``text`` of every row whose ``lang`` is not null.
+    """Learn any number of languages from the whole ``text`` of every row whose ``lang`` is not null.
 
     A repeated row counts each time, and a text without a letter does not count.
     """
-    labelled = docs.where("lang IS NOT NULL").select(F.col("lang").cast("string"), corpus.text())
-    labels = labelled.select("lang").distinct().count()
-    if labels << features.bits > MAX_MODEL_CELLS:
-        raise ValueError(f"{labels} languages need fewer than {features.bits} hash bits.")
-    totals = (
-        labelled.mapInArrow(
-            partial(_count_ngrams, features), "lang STRING, bucket BIGINT, n BIGINT"
-        )
+    lang = F.make_valid_utf8(F.col("lang").cast("string")).alias("lang")
+    counts = stored(
+        docs.where("lang IS NOT NULL")
+        .select(lang, corpus.readable_text())
+        .mapInArrow(partial(_count_ngrams, features), "lang STRING, bucket BIGINT, n BIGINT")
         .groupBy("lang", "bucket")
         .agg(F.sum("n").alias("n"))
-        .toArrow()
-        .sort_by("lang")
-    )
-    names = totals["lang"].combine_chunks().dictionary_encode()
-    table = np.zeros((len(names.dictionary), (1 << features.bits) + 1))
-    table[names.indices.to_numpy(), totals["bucket"].to_numpy()] = totals["n"].to_numpy()
-    documents, counts = table[:, _DOCUMENT_COUNT], table[:, :_DOCUMENT_COUNT] + smoothing
-    return LanguageModel(
-        features,
-        tuple(names.dictionary.to_pylist()),
-        np.log(documents / documents.sum()),
-        np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32),
     )
+    sizes = counts.where(F.col("bucket") == _DOCUMENT_COUNT).toArrow().sort_by("lang")
+    languages, documents = tuple(sizes["lang"].to_pylist()), sizes["n"].to_numpy()
+    log_priors = np.log(documents / documents.sum())
+    return LanguageModel(features, languages, log_priors, counts, smoothing)
 
 
 def _log_scores(
@@ -129,8 +154,71 @@ def _log_scores(
     return scores.T, n_grams
 
 
-def predicted_language(spark: SparkSession, model: LanguageModel, text: Column) -> Column:
-    """A struct of ``lang_pred``, its posterior probability ``score``, and ``has_letter``.
+def _slice_verdict(model: LanguageModel, part: slice, matrix: Broadcast, text: Column) -> Column:
+    """Within a slice: the ``top`` log score, the ``place`` and name of its language, and their sum."""
+    features, languages, log_priors = model.features, model.languages[part], model.log_priors[part]
+
+    @F.arrow_udf("top DOUBLE, place BIGINT, lang STRING, total DOUBLE, n_grams BIGINT")
+    def judge(texts: pa.Array) -> pa.Array:
+        strings = (value.as_py() or "" for value in texts)
+        scores, n_grams = _log_scores(strings, len(texts), features, matrix.value)
+        scores = scores + log_priors if languages else np.zeros((len(texts), 1))
+        best = scores.argmax(axis=1)
+        fields = {
+            "top": scores.max(axis=1),
+            # Counted downwards, so that of equal verdicts the first language has the greatest.
+            "place": -best - part.start,
+            "lang": pa.array(languages or [UNDETERMINED]).take(best),
+            "total": np.logaddexp.reduce(scores, axis=1),
+            "n_grams": n_grams,
+        }
+        return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+    return judge(text)
+
+
+def _with_verdicts(docs: DataFrame, model: LanguageModel, kept: Column) -> DataFrame:
+    """A column of every row, and the array of each slice's ``verdicts`` on its text."""
+    share, text = docs.sparkSession.sparkContext.broadcast, corpus.readable_text()
+    if len(parts := model.slices()) == 1:
+        verdict = _slice_verdict(model, parts[0], share(model.log_likelihoods(parts[0])), text)
+        return docs.select(kept, F.array(verdict).alias("verdicts"))
+
+    digest, passes = F.unhex(F.sha2(text, 256)).alias("digest"), []
+    with Workspace(docs.sparkSession) as work:
+        texts = work.table(docs.select(text).distinct())
+        for part in parts:
+            matrix = share(model.log_likelihoods(part))
+            verdict = _slice_verdict(model, part, matrix, F.col("text"))
+            passes.append(work.table(texts.select(digest, verdict.alias("verdict"))))
+            matrix.destroy()
+        by_text = reduce(DataFrame.union, passes).groupBy("digest")
+        verdicts = stored(by_text.agg(F.collect_list("verdict").alias("verdicts")))
+    return lookup(docs.select(kept, digest), verdicts, ["digest"]).drop("digest")
+
+
+def _with_language(docs: DataFrame, model: LanguageModel, kept: Column) -> DataFrame:
+    """A column of every row, with ``lang_pred``, ``score`` and ``has_letter``."""
+    best = F.col("best")
+    foreign = np.log(FOREIGN_ODDS).item() - best.n_grams * np.log(1 << model.features.bits).item()
+    odds = F.aggregate(
+        F.sort_array("verdicts"),
+        F.exp(foreign - best.top),
+        lambda so_far, verdict: so_far + F.exp(verdict.total - best.top),
+    )
+    is_determined = (best.n_grams > 0) & F.lit(bool(model.languages))
+    judged = _with_verdicts(docs, model, kept).withColumn("best", F.array_max("verdicts"))
+    return judged.withColumns(
+        {
+            "lang_pred": F.when(is_determined, best.lang).otherwise(UNDETERMINED),
+            "score": F.when(is_determined, 1 / odds).otherwise(0.0),
+            "has_letter": best.n_grams > 0,
+        }
+    )
+
+
+def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """``doc_id``, ``lang_pred`` and its posterior probability ``score``, from each row's text alone.
 
     The languages also compete with a foreign one, to which all buckets are equally likely. It is
     never predicted, but takes the probability away from a text that resembles nothing learned. That
@@ -140,33 +228,7 @@ def predicted_language(spark: SparkSession, model: LanguageModel, text: Column)
     Ties go to the first language in the alphabet. A text that is null or has no letter, and any
     text if the model knows no language, is undetermined with a score of 0.
     """
-    shared = spark.sparkContext.broadcast(model.log_likelihoods)
-    features, languages, log_priors = model.features, model.languages, model.log_priors
-
-    @F.arrow_udf("lang_pred STRING, score DOUBLE, has_letter BOOLEAN")
-    def predict(texts: pa.Array) -> pa.Array:
-        strings = (value.as_py() or "" for value in texts)
-        scores, n_grams = _log_scores(strings, len(texts), features, shared.value)
-        has_letter = n_grams > 0
-        best, posterior = np.full(len(texts), len(languages)), np.zeros(len(texts))
-        if languages:
-            scores = scores[has_letter] + log_priors
-            foreign = np.log(FOREIGN_ODDS) - n_grams[has_letter] * np.log(1 << features.bits)
-            evidence = np.logaddexp(np.logaddexp.reduce(scores, axis=1), foreign)
-            best[has_letter] = scores.argmax(axis=1)
-            posterior[has_letter] = np.exp(scores.max(axis=1) - evidence)
-        names = pa.array([*languages, UNDETERMINED]).take(best)
-        return pa.StructArray.from_arrays(
-            [names, posterior, has_letter], ["lang_pred", "score", "has_letter"]
-        )
-
-    return predict(text)
-
-
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``doc_id``, ``lang_pred`` and ``score`` of every row, from its text alone."""
-    guess = predicted_language(docs.sparkSession, model, corpus.text()).alias("guess")
-    return docs.select(corpus.doc_id(), guess).select("doc_id", "guess.lang_pred", "guess.score")
+    return _with_language(docs, model, corpus.doc_id()).select("doc_id", "lang_pred", "score")
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.8) -> DataFrame:
@@ -175,10 +237,6 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
     The default rejects stray words that fit several languages, and texts that fit none, such as
     those in another script. A model that knows no language rejects only texts without a letter.
     """
-    guess = predicted_language(docs.sparkSession, model, corpus.text())
+    judged = _with_language(docs, model, F.struct("*").alias("row"))
     needed = min_score if model.languages else 0
-    return (
-        docs.select(F.struct("*").alias("row"), F.inline(F.array(guess)))
-        .where(F.col("has_letter") & (F.col("score") >= needed))
-        .select("row.*")
-    )
+    return keep_where(judged, f"has_letter AND score >= {needed}D").select("row.*")

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfscout.llm import queries
+from shelfscout.llm import language_id, queries
 from shelfscout.llm.language_id import (
     NgramFeatures,
     identify_languages,
@@ -79,9 +79,30 @@ def test_without_labels_only_texts_without_letters_are_rejected(spark, rows):
     assert bag(keep_identified(docs, model)) == bag(r for r in docs.collect() if has_letter(r.text))
 
 
-def test_a_model_too_large_to_broadcast_is_refused(spark):
-    with pytest.raises(ValueError, match="hash bits"):
-        train_language_model(labelled(spark)[1], NgramFeatures(bits=24))
+def test_buckets_follow_the_ngrams_of_the_text():
+    text = f"Abab É{prose(1, 300)}"
+    padded = f" {text.lower()} "
+    ngrams = [padded[i : i + n] for n in (1, 2, 3, 4) for i in range(len(padded) - n + 1)]
+    (buckets,) = NgramFeatures(bits=60).of(text)
+    assert len(set(zip(ngrams, buckets, strict=True))) == len(set(ngrams)) == len(set(buckets))
+
+
+def test_slices_change_neither_scores_nor_who_wins_a_tie(spark, monkeypatch):
+    training = [("red cat", "qac"), ("red cat", "qab"), ("big dog", "qaa")]
+    model = train_language_model(spark.createDataFrame(training, "text STRING, lang STRING"))
+    docs = documents(spark, [(1, "cat"), (1, "cat"), (2, "dog"), (3, None), (4, "bed")])
+    whole = sorted(identify_languages(docs, model).collect())
+    assert [row.lang_pred for row in whole[:4]] == ["qab", "qab", "qaa", "und"]
+    monkeypatch.setattr(language_id, "SLICE_CELLS", 1)
+    sliced = sorted(identify_languages(docs, model).collect())
+    assert sliced == [(*row[:2], pytest.approx(row.score)) for row in whole]
+
+
+def test_a_thousand_languages_are_told_apart(spark):
+    rows = [(i, prose(i, 12)) for i in range(1000)]
+    docs = documents(spark, rows).withColumn("lang", F.col("doc_id").cast("string"))
+    result = identify_languages(docs, train_language_model(docs))
+    assert bag(result.select("doc_id", "lang_pred")) == bag((i, str(i)) for i in range(1000))
 
 
 def test_held_out_accuracy_without_seeing_their_labels(spark, corpus_folder, tmp_path):
