@@ -30,7 +30,8 @@ ALPHABETS = {
     "base64url": _BASE62 + "-_",
 }
 
-SYMBOL_CLASSES = ("[0-9]", "[A-Z]", "[a-z]", "[^0-9A-Za-z]")
+# Digits, capitals, the small letters that words mostly consist of, the other ones, and signs.
+SYMBOL_CLASSES = ("[0-9]", "[A-Z]", "[aeilnorst]", "[bcdfghjkmpquvwxyz]", "[^0-9A-Za-z]")
 
 # The constants of formula 7.1.26 in Abramowitz and Stegun, which approximates erfc.
 _ERFC_SCALE = 0.3275911
@@ -88,7 +89,7 @@ def symbol_uniformity(token: Column, alphabet: Column) -> Column:
 
 
 def class_uniformity(token: Column, alphabet: Column) -> Column:
-    """Chi-squared test of digits, capitals, small letters and signs; it suits short tokens."""
+    """Chi-squared test of the counts of the ``SYMBOL_CLASSES``; it suits short tokens."""
 
     def deviation(pattern: str) -> Column:
         share = F.regexp_count(alphabet, F.lit(pattern)) / F.length(alphabet)

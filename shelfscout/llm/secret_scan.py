@@ -1,11 +1,14 @@
 """Finding credentials in texts, with built-in functions only and without a shuffle.
 
-Known patterns give the base spans. Beyond these, every long token is put through a battery of
-randomness tests, and those that cannot be told from a random draw are reported too.
+Known patterns give the base spans. Beyond these, every long run of the symbols of an encoding is put
+through a battery of randomness tests, and those that cannot be told from a random draw are reported
+too. So a key is found behind a prefix or at the end of a path, where the whole would look regular.
 """
 
 from __future__ import annotations
 
+import operator
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -36,17 +39,27 @@ BASE_PATTERNS = {
 }
 
 # Shorter tokens carry too little evidence for the battery.
-TOKEN = Pattern(r"[A-Za-z0-9+/_-]{20,}", min_length=20)
+MIN_TOKEN = 20
+
+# Runs of base 62, of base 64 and of its form for URLs.
+TOKENS = [Pattern(rf"[A-Za-z0-9{signs}]{{{MIN_TOKEN},}}", MIN_TOKEN) for signs in ("", "+/", "_-")]
+
+# Hexadecimal groups, as in a UUID. They are tested without their hyphens.
+GROUPS = Pattern(r"(?<![A-Za-z0-9])[0-9A-Fa-f]{4,}+(?:-[0-9A-Fa-f]{4,}+){2,}+", MIN_TOKEN + 4)
+
+_ANY_TOKEN = rf"[A-Za-z0-9+/_-]{{{MIN_TOKEN}}}"
 
 KINDS = (*BASE_PATTERNS, "random")
 
 
-def _running_totals(values: Column) -> Column:
-    """The prefix sums of an array, by doubling, so that n values take n log n steps."""
+def _running_totals(
+    values: Column, combine: Callable[[Column, Column], Column] = operator.add
+) -> Column:
+    """The prefix sums of non-negative values, by doubling, so that n of them take n log n steps."""
 
     def widen(sums: Column, level: Column) -> Column:
         reach = F.pow(2, level).cast("int")
-        return F.transform(sums, lambda x, i: x + F.coalesce(F.get(sums, i - reach), F.lit(0)))
+        return F.transform(sums, lambda x, i: combine(x, F.nvl(F.get(sums, i - reach), F.lit(0))))
 
     return F.aggregate(F.sequence(F.lit(0), F.ceil(F.log2(F.size(values)))), values, widen)
 
@@ -69,6 +82,32 @@ def _matches(text: Column, pattern: Pattern) -> Column:
     return F.filter(matches, lambda match: F.length(match.value) >= pattern.min_length)
 
 
+def _tokens(text: Column) -> Column:
+    """Everything that may be a key, once, by its start and then the longest first."""
+
+    def sortable(token: Column, value: Column) -> Column:
+        fields = {"start": token.start, "order": -token.end, "end": token.end, "value": value}
+        return F.struct(*(field.alias(name) for name, field in fields.items()))
+
+    runs = F.concat(*(_matches(text, pattern) for pattern in TOKENS))
+    found = F.concat(
+        F.transform(runs, lambda it: sortable(it, it.value)),
+        F.transform(_matches(text, GROUPS), lambda it: sortable(it, F.translate(it.value, "-", ""))),
+    )
+    return let(
+        F.when(text.rlike(_ANY_TOKEN), F.sort_array(found)).otherwise(F.array()),
+        lambda tokens: F.filter(tokens, lambda it, i: ~it.eqNullSafe(F.get(tokens, i - 1))),
+    )
+
+
+def _outermost(tokens: Column) -> Column:
+    """Of tokens in the order of ``_tokens``, those that lie inside no other."""
+    return let(
+        _running_totals(F.array_prepend(tokens["end"], 0), F.greatest),
+        lambda covered: F.filter(tokens, lambda token, i: token.end > covered[i]),
+    )
+
+
 def not_dismissed(tokens: Column, false_discovery_rate: float) -> Column:
     """Of tokens with ``start``, ``end`` and ``p_value``, those that still look random.
 
@@ -100,12 +139,11 @@ def secret_spans(text: Column, false_discovery_rate: float = 0.01) -> Column:
     tokens of one text are one family of tests, so no result depends on the rest of the corpus.
     """
     tested = F.transform(
-        _matches(text, TOKEN),
-        lambda token: token.withField("p_value", randomness_p_value(token.value)),
+        _tokens(text), lambda token: token.withField("p_value", randomness_p_value(token.value))
     )
     found = [
         *(_matches(text, pattern) for pattern in BASE_PATTERNS.values()),
-        let(tested, lambda tokens: not_dismissed(tokens, false_discovery_rate)),
+        let(let(tested, lambda tokens: not_dismissed(tokens, false_discovery_rate)), _outermost),
     ]
 
     def sortable(kind: int) -> Column:

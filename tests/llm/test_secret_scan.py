@@ -1,8 +1,11 @@
 """All credentials in these tests are made up."""
 
 import hashlib
+import math
 import random
 import re
+import uuid
+from itertools import pairwise
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -88,6 +91,60 @@ def test_the_battery_keeps_keys_and_dismisses_ordinary_tokens(spark):
     assert len(reported) >= 0.97 * len(keys)
 
 
+def test_keys_are_found_behind_prefixes_in_paths_and_in_groups(spark):
+    rng = random.Random(2)
+
+    def drawn(alphabet):
+        return "".join(rng.choices(randomness.ALPHABETS[alphabet], k=40))
+
+    forms = {
+        "key_{}": lambda: drawn("base36"),
+        "made_up-live-{}": lambda: drawn("base64"),
+        "https://example.org/api/hooks/{}": lambda: drawn("base64url"),
+        "id_{}": lambda: str(uuid.UUID(int=rng.getrandbits(128), version=4)),
+    }
+    keys = [(form, draw()) for form, draw in forms.items() for _ in range(200)]
+    texts = [f"see {form.format(key)} now" for form, key in keys]
+    found = dict(scan_secrets(documents(spark, list(enumerate(texts)))).collect())
+    caught = [
+        form
+        for number, (form, key) in enumerate(keys)
+        if any(key in texts[number][span.start : span.end] for span in found[number])
+    ]
+    print([caught.count(form) for form in forms])
+    assert min(map(caught.count, forms)) >= 0.95 * 200
+
+
+def plain_p_value(token, alphabet):
+    def chi_squared(classes):
+        due = [len(token) * len(symbols) / len(alphabet) for symbols in classes]
+        seen = [sum(map(token.count, symbols)) for symbols in classes]
+        statistic, freedom = sum((a - b) ** 2 / b for a, b in zip(seen, due)), len(classes) - 1
+        z = (math.cbrt(statistic / freedom) - 1 + 2 / 9 / freedom) / math.sqrt(2 / 9 / freedom)
+        return math.erfc(z / math.sqrt(2)) / 2
+
+    classes = [found for it in randomness.SYMBOL_CLASSES if (found := re.findall(it, alphabet))]
+    tests = [chi_squared(cells) for cells in (alphabet, classes) if len(cells) > 1]
+    middle, variance = (len(alphabet) - 1) / 2, (len(alphabet) ** 2 - 1) / 12
+    products = [(a - middle) * (b - middle) for a, b in pairwise(map(alphabet.index, token))]
+    for total in (sum(math.copysign(1, it) for it in products), sum(products) / variance):
+        tests.append(math.erfc(abs(total) / math.sqrt(2 * len(products))))
+    return min(min(tests) * len(tests), 1)
+
+
+def test_p_values_equal_a_plain_version(spark):
+    rng, expected = random.Random(3), {}
+    for alphabet in randomness.ALPHABETS.values():
+        for length in range(0, 200, 10):
+            # With all its symbols in it, a token fits no smaller alphabet.
+            symbols = [*alphabet, *rng.choices(alphabet[: rng.randint(8, 64)], k=length)]
+            token = "".join(rng.sample(symbols, len(symbols)))
+            expected[token] = plain_p_value(token, alphabet)
+    tokens = spark.createDataFrame(pa.table({"token": list(expected)}))
+    found = tokens.select("token", randomness.randomness_p_value(F.col("token")))
+    assert dict(found.collect()) == pytest.approx(expected, abs=1e-6)
+
+
 @pytest.mark.parametrize(
     ("token", "failing"),
     [
