@@ -1,6 +1,9 @@
 """From raw documents to token ids: language, repeated lines, near copies, leaks, encoding.
 
 Each stage takes the documents that the one before it kept, and all but the last return documents.
+In every stage a text of any length is processed whole, a null id ranks below all others, and an empty
+table gives an empty one. Further columns, whatever their names, are handed on unchanged by the
+filters and left out by the encoding.
 """
 
 from __future__ import annotations
@@ -17,35 +20,52 @@ from shelfscout.llm.pieces import tokenizer_file
 from shelfscout.llm.queries import BYTE_VOCABULARY, read_table
 from shelfscout.llm.workspace import Workspace, stored
 
+# The share of its text that a document must keep when repeated lines are taken out.
+MIN_TEXT_LEFT = 0.5
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop those that fit none clearly.
 
-    Null and empty texts, and others without a letter, go too.
+    Null and empty texts, and others without a letter, go too, as does a text that fits two languages
+    equally. A null ``lang`` teaches nothing, and repeated rows stay or go together.
     """
     return keep_identified(docs, train_language_model(docs))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of all similar lines, and drop the documents that this leaves without any."""
-    shortened = drop_repeated_lines(docs)
+    """Keep the first of all similar lines, and drop the documents of which little is then left.
+
+    Those are copies, which the next stage could no longer recognise by their remains. The first
+    line is that of the smallest id. Null and empty texts stay, and repeated rows are one document.
+    """
+    shortened = drop_repeated_lines(docs, min_left=MIN_TEXT_LEFT)
     if "n_chars" not in docs.columns:
         return shortened
     return shortened.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of the document with the smallest id in each group of near copies."""
+    """Keep one row of the document with the smallest id in each group of near copies.
+
+    Repeated rows become one. Null and empty texts resemble nothing, and stay.
+    """
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
 def remove_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's benchmark."""
+    """Drop the documents that hold an item of the folder's benchmark.
+
+    Null and empty texts hold none, and stay. Repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document's token ids, and the digest of the text that they decode to."""
+    """Give each document's token ids, and the digest of the text that they decode to.
+
+    A null or empty text has no tokens, and a repeated row is encoded each time.
+    """
     tokenizer = ByteLevelBpe(spark, tokenizer_file(BYTE_VOCABULARY))
     encoded = tokenizer.encode(docs, round_trip=True)
     return encoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")

@@ -3,6 +3,7 @@ import hashlib
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from shelfscout.llm import queries
 from tests.llm.samples import CLASHING, bag, documents, odd_documents, prose
 
 QUESTION = prose(1, 30)
@@ -21,6 +22,7 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
     story, footer = prose(2, 200), prose(3, 10)
     # Broken into other lines, the story passes line dedup but is still a near copy.
     rewrapped = "\n".join(" ".join(story.split()[i : i + 20]) for i in range(0, 200, 20))
+    verses = [prose(seed, 12) for seed in range(100, 120)]
     rows = [
         *odd_documents(),
         (1, f"{story}\n{footer}"),
@@ -29,6 +31,8 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
         (4, footer),
         (5, rewrapped),
         (6, f"{prose(5, 90)} {QUESTION}"),
+        (7, "\n".join(verses)),
+        (8, "\n".join([*verses[:9], prose(6, 12), *verses[10:]])),
     ]
     write_folder(spark, tmp_path, rows)
     docs = source = spark.read.parquet(f"{tmp_path}/documents.parquet")
@@ -40,7 +44,7 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
         dropped[name] = {i for (i,) in bag(before.select("doc_id")) - bag(docs.select("doc_id"))}
     assert dropped == {
         "language_id": {None, -5, -4, -3, 3, 9001},
-        "line_dedup": {-1, 4},
+        "line_dedup": {-1, 4, 8},
         "near_dedup": {5, 9002},
         "decontamination": {6},
     }
@@ -51,6 +55,19 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
     assert bag(encoded) == bag(digests)
 
 
+def test_bytes_that_are_not_utf8_stop_no_stage(spark, tmp_path):
+    write_folder(spark, tmp_path / "sound", [(2, prose(1, 40)), (4, prose(1, 41)), (6, prose(2, 40))])
+    # The byte FF is put there to corrupt the texts.
+    for table in ("documents", "benchmark"):
+        rows = queries.read_table(spark, str(tmp_path / "sound"), table)
+        broken = rows.withColumn("text", F.expr("text || string(X'FF')"))
+        broken.write.parquet(f"{tmp_path}/{table}.parquet")
+    digest = hashlib.sha256(f"{prose(2, 40)}\ufffd".encode()).hexdigest()
+    encoded = corpus_pipeline.run(spark, str(tmp_path))
+    assert encoded.select("doc_id", "decoded_sha256").collect() == [(6, digest)]
+    assert queries.token_files(spark, str(tmp_path)).count() == 3
+
+
 def test_empty_table(spark, tmp_path):
     write_folder(spark, tmp_path, [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
