@@ -53,11 +53,13 @@ def with_outsiders(seats: DataFrame) -> DataFrame:
         seats.groupBy("hub", "label")
         .count()
         .groupBy("hub")
-        .agg(F.max(F.struct("count", "label"))["label"].alias("main"), F.count("*").alias("n"))
-        .where("n > 1")
+        .agg(F.max(F.struct("count", "label")).alias("main"), F.sum("count").alias("members"))
+        .where("main.count < members")
     )
+    # Blocks of its own pay only for a component that fills a good part of the circle.
+    is_outside = "label != main.label OR 4 * main.count < members"
     marked = lookup(seats, largest, ["hub"], "inner")
-    return marked.selectExpr(*seats.columns, "label != main AS outside")
+    return marked.selectExpr(*seats.columns, f"{is_outside} AS outside")
 
 
 def layouts(seats: DataFrame, block_shingles: int, *kept: str) -> DataFrame:

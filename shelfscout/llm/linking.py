@@ -28,7 +28,7 @@ from shelfscout.llm import arrays, crowds
 from shelfscout.llm.buckets import shared_bands
 from shelfscout.llm.workspace import Workspace
 from shelfscout.scaling.components import connected_components
-from shelfscout.scaling.skew import first_per_group, lookup, without_copies
+from shelfscout.scaling.skew import first_per_group, lookup, spread, without_copies
 from shelfscout.session import shuffle_partitions
 
 # The shingles in a block.
@@ -174,14 +174,13 @@ def _screened(
     circles: DataFrame, nodes: DataFrame, similarity: Similarity, work: Workspace
 ) -> DataFrame:
     """The ``hubs`` in whose circles a node's sketch finds a rival, or that fill several blocks."""
-    seats = work.table(circles.join(nodes.select("node", "size", "sketch"), "node")).select(
-        F.explode("hubs").alias("hub"), "node", "size", "sketch"
-    )
+    sketched = work.table(circles.join(nodes.select("node", "size", "sketch"), "node"))
+    seats = spread(sketched).select(F.explode("hubs").alias("hub"), "node", "size", "sketch")
     placed = lookup(seats, _crowded(seats, similarity), ["hub"])
     promising = (
         placed.where("blocks IS NULL")
         .drop("blocks")
-        .repartition("hub")
+        .repartition(shuffle_partitions(nodes.sparkSession), "hub")
         .sortWithinPartitions("hub")
         .mapInArrow(partial(_screen_circles, similarity.screen), "hub BIGINT, node BIGINT")
     )
@@ -245,7 +244,7 @@ def group_leaders(
     candidates = work.table(
         without_copies(with_text(wanted), ["node"]).select("node", "hubs", "size", "text")
     )
-    members = candidates.withColumns({"hub": F.explode("hubs"), "label": F.col("node")})
+    members = spread(candidates).withColumns({"hub": F.explode("hubs"), "label": F.col("node")})
     crowded = work.table(_crowded(members, similarity))
 
     own_block = F.expr(
