@@ -33,11 +33,12 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def _pairs_of(firsts: Iterable[int], seconds: Iterable[int]) -> np.ndarray:
-    """A table that tells, for two adjacent bytes as one number, whether they are such a pair."""
-    table = np.zeros((256, 256), np.uint8)
-    table[np.ix_(list(firsts), list(seconds))] = 1
-    return table.ravel()
+def _kinds_of(data: np.ndarray, *kinds: Iterable[int]) -> np.ndarray:
+    """For every byte, the number from 1 of the kind that it is among, or 0."""
+    table = np.zeros(256, np.uint8)
+    for number, members in enumerate(kinds, 1):
+        table[list(members)] = number
+    return np.frombuffer(data.tobytes().translate(table.tobytes()), np.uint8)
 
 
 def cut_into_pieces(texts: pa.Array) -> pa.LargeListArray:
@@ -46,17 +47,17 @@ def cut_into_pieces(texts: pa.Array) -> pa.LargeListArray:
     The usual word patterns always split there, whatever comes before or after.
     """
     data, offsets = arrays.byte_view(texts)
-    opens_word = _pairs_of(b" \n", _WORD_LEAD_BYTES)
-    closes_word = _pairs_of(string.ascii_letters.encode(), b".,")
-    kinds = (opens_word + 2 * closes_word).take(data[:-1].astype(np.uint16) << 8 | data[1:])
+    # Two adjacent bytes of the first kind open a word, and two of the second close one.
+    firsts = _kinds_of(data[:-1], b" \n", string.ascii_letters.encode())
+    kinds = firsts & _kinds_of(data[1:], _WORD_LEAD_BYTES, b".,")
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[:-2] = kinds == 1
     is_cut[offsets - 1] = False
     is_cut[1:-1] |= kinds == 2
     # An accented letter is 0xC3 and one more byte, unless that makes a times or division sign.
     leads = np.flatnonzero(data[:-2] == 0xC3)
-    closes_accent = _pairs_of(set(range(0x80, 0xC0)) - {0x97, 0xB7}, b".,")
-    closed = closes_accent.take(data[leads + 1].astype(np.uint16) << 8 | data[leads + 2])
+    accents = _kinds_of(data[leads + 1], set(range(0x80, 0xC0)) - {0x97, 0xB7})
+    closed = accents & _kinds_of(data[leads + 2], b".,")
     is_cut[leads[closed > 0] + 2] = True
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
