@@ -21,7 +21,7 @@ from shelfscout.llm.queries import BYTE_VOCABULARY, read_table
 from shelfscout.llm.workspace import Workspace, stored
 
 # The share of its text that a document must keep when repeated lines are taken out.
-MIN_TEXT_LEFT = 0.5
+MIN_TEXT_LEFT = 1 / 3
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

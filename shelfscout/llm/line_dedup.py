@@ -25,6 +25,9 @@ from shelfscout.scaling.skew import keep_where
 
 BLANKS = " \t\r\f\v"
 
+# A short text that loses no more than this has only lost a footer or the like.
+BOILERPLATE_BYTES = 250
+
 SIGNATURES = (
     f"origin STRUCT<key: {corpus.KEY_TYPE}, line: INT>, digest BINARY, size BIGINT, bands BINARY"
 )
@@ -188,17 +191,23 @@ def deduplicate_lines(docs: DataFrame, matching: LineMatching = LineMatching())
 
 
 def drop_repeated_lines(
-    docs: DataFrame, matching: LineMatching = LineMatching(), min_left: float = 0.0
+    docs: DataFrame,
+    matching: LineMatching = LineMatching(),
+    min_left: float = 0.0,
+    boilerplate_bytes: int = BOILERPLATE_BYTES,
 ) -> DataFrame:
     """The rows with the text of ``deduplicate_lines``, but for those that lost all their lines.
 
-    A row also goes if less than the share ``min_left`` of its bytes is left. What remains of a near
-    copy is its few edited lines, which resemble nothing any more and make no sense alone.
+    A row also goes if less than the share ``min_left`` of its bytes is left, unless it lost no more
+    than ``boilerplate_bytes``. What remains of a near copy is its few edited lines, which resemble
+    nothing any more and make no sense alone.
     """
     text = F.when(F.col("n_removed") > 0, F.col("text")).otherwise(F.col("row.text"))
-    enough = f"n_removed < n_lines AND octet_length(text) >= {min_left}D * octet_length(row.text)"
+    before, left = "octet_length(row.text)", "octet_length(text)"
+    is_stub = f"{left} < {min_left}D * {before} AND {before} - {left} > {boilerplate_bytes}"
+    stays = f"n_removed = 0 OR n_removed < n_lines AND NOT ({is_stub})"
     return (
-        keep_where(_rewritten(docs, matching), f"n_removed = 0 OR {enough}")
+        keep_where(_rewritten(docs, matching), stays)
         .select(F.col("row").withField("text", text).alias("row"))
         .select("row.*")
     )

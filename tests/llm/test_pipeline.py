@@ -33,6 +33,7 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
         (6, f"{prose(5, 90)} {QUESTION}"),
         (7, "\n".join(verses)),
         (8, "\n".join([*verses[:9], prose(6, 12), *verses[10:]])),
+        (9, f"{prose(7, 3)}\n{footer}"),
     ]
     write_folder(spark, tmp_path, rows)
     docs = source = spark.read.parquet(f"{tmp_path}/documents.parquet")
