@@ -16,7 +16,7 @@ MAX_LISTED_KEYS = 2_000_000
 MAX_LISTS = 200
 
 # Looking up a key pays only in a table that has more than this many bytes for each.
-BYTES_PER_LOOKUP = 1 << 13
+BYTES_PER_LOOKUP = 1 << 15
 
 
 def _any_of(column: str, keys: Sequence[int], per_list: int) -> str:

@@ -7,10 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Small pages and row groups, whose statistics let a lookup skip all but those that hold its keys.
-# A dictionary would have to be read along with every page.
+# Pages of about one buffered read and small row groups, whose statistics let a lookup skip all but
+# those that hold its keys. A dictionary would have to be read along with every page.
 LOOKUP_OPTIONS = {
-    "parquet.page.row.count.limit": "200",
+    "parquet.page.row.count.limit": "2000",
     "parquet.block.size": str(4 << 20),
     "parquet.enable.dictionary": "false",
 }

@@ -83,7 +83,7 @@ def test_a_streamed_batch_reads_no_more_among_ten_times_as_many_products(spark,
         assert found.select("card_position", "competitor_count").collect() == [(1, 0), (2, 0), (1, 2)]
     few, many = costs
     print(costs)
-    assert many["rows_read"] < 1.5 * few["rows_read"] < 10_000
+    assert many["rows_read"] < 1.25 * few["rows_read"]
     assert many["bytes_read"] < 2 * few["bytes_read"]
 
 

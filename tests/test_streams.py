@@ -248,7 +248,7 @@ def test_an_alert_reads_little_of_all_that_came_before(spark, deliver, warehouse
         month_late = _analysis(-1, 45_000, _at(-45_000))
         deliver(alerts.stream_alerts, products=[], product_metrics=[month_late])
     assert _stored(warehouse, "live_alert_outbox", "product_id") == [(45_000,)]
-    assert work["rows_read"] < 2000 and warehouse.table("alerts_waiting").isEmpty()
+    assert work["rows_read"] < 10_000 and warehouse.table("alerts_waiting").isEmpty()
 
 
 def test_followers_miss_neither_a_backlog_nor_a_rescoring(spark, warehouse, tmp_path):
