@@ -1,9 +1,9 @@
 """From raw documents to token ids: language, repeated lines, near copies, leaks, encoding.
 
 Each stage takes the documents that the one before it kept, and all but the last return documents.
-In every stage a text of any length is processed whole, a null id ranks below all others, and an empty
-table gives an empty one. Further columns, whatever their names, are handed on unchanged by the
-filters and left out by the encoding.
+In every stage a text of any length is processed whole, a null id ranks below all others, and an
+empty table gives an empty one. Further columns, whatever their names, are handed on unchanged by
+the filters and left out by the encoding.
 """
 
 from __future__ import annotations
@@ -27,8 +27,8 @@ MIN_TEXT_LEFT = 1 / 3
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop those that fit none clearly.
 
-    Null and empty texts, and others without a letter, go too, as does a text that fits two languages
-    equally. A null ``lang`` teaches nothing, and repeated rows stay or go together.
+    Null and empty texts, and others without a letter, go too, as does a text that fits two
+    languages equally. A null ``lang`` teaches nothing, and repeated rows stay or go together.
     """
     return keep_identified(docs, train_language_model(docs))
 

@@ -63,7 +63,7 @@ def with_outsiders(seats: DataFrame) -> DataFrame:
 
 
 def layouts(seats: DataFrame, block_shingles: int, *kept: str) -> DataFrame:
-    """Each circle's ``outer`` and ``inner`` blocks, and the ``cost`` in shingles of pairing them."""
+    """Each circle's ``outer`` and ``inner`` blocks, and the ``cost`` of pairing them."""
     return (
         seats.groupBy("hub", *kept)
         .agg(

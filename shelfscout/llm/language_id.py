@@ -1,8 +1,9 @@
 """Language identification by multinomial naive Bayes over hashed character n-grams.
 
 Tasks count the n-grams of all labelled texts, and Spark adds up the counts. The model is a matrix
-of languages by hash buckets, so its size does not depend on the corpus. It is broadcast in slices of
-bounded size, and with more languages than fit into one, each slice takes its own pass over the texts.
+of languages by hash buckets, so its size does not depend on the corpus. It is broadcast in slices
+of bounded size, and with more languages than fit into one, each slice takes its own pass over the
+texts.
 """
 
 from __future__ import annotations
@@ -65,7 +66,7 @@ class NgramFeatures:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The languages in order, their log priors, and a table of ``lang``, ``bucket`` and count ``n``."""
+    """The languages in order, their log priors, and the count ``n`` per ``lang`` and ``bucket``."""
 
     features: NgramFeatures
     languages: tuple[str, ...]
@@ -120,7 +121,7 @@ def _count_ngrams(
 def train_language_model(
     docs: DataFrame, features: NgramFeatures = NgramFeatures(), smoothing: float = 0.1
 ) -> LanguageModel:
-    """Learn any number of languages from the whole ``text`` of every row whose ``lang`` is not null.
+    """Learn any number of languages from the whole ``text`` of every row that has a ``lang``.
 
     A repeated row counts each time, and a text without a letter does not count.
     """
@@ -155,7 +156,7 @@ def _log_scores(
 
 
 def _slice_verdict(model: LanguageModel, part: slice, matrix: Broadcast, text: Column) -> Column:
-    """Within a slice: the ``top`` log score, the ``place`` and name of its language, and their sum."""
+    """A slice's ``top`` log score with its language, and the log of its ``total`` probability."""
     features, languages, log_priors = model.features, model.languages[part], model.log_priors[part]
 
     @F.arrow_udf("top DOUBLE, place BIGINT, lang STRING, total DOUBLE, n_grams BIGINT")
@@ -218,7 +219,7 @@ def _with_language(docs: DataFrame, model: LanguageModel, kept: Column) -> DataF
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``doc_id``, ``lang_pred`` and its posterior probability ``score``, from each row's text alone.
+    """``doc_id``, ``lang_pred`` and its posterior probability ``score``, from the text alone.
 
     The languages also compete with a foreign one, to which all buckets are equally likely. It is
     never predicted, but takes the probability away from a text that resembles nothing learned. That

@@ -99,7 +99,8 @@ def spanning_links(
             if parities is None:
                 parities = _parities(changes, 2 + int(sizes.mean()) * (whole - share) // whole // 8)
             distances = np.bitwise_count(parities[:, later] ^ parities[:, one, None]).sum(axis=0)
-        for other in (one + 1 + np.flatnonzero(is_apart & (distances <= tolerated[later]))).tolist():
+        rivals = one + 1 + np.flatnonzero(is_apart & (distances <= tolerated[later]))
+        for other in rivals.tolist():
             if groups[other] == groups[one]:
                 continue
             if one == 0 or len(changes[one] ^ changes[other]) <= tolerated[other]:

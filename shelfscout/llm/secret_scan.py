@@ -1,8 +1,9 @@
 """Finding credentials in texts, with built-in functions only and without a shuffle.
 
-Known patterns give the base spans. Beyond these, every long run of the symbols of an encoding is put
-through a battery of randomness tests, and those that cannot be told from a random draw are reported
-too. So a key is found behind a prefix or at the end of a path, where the whole would look regular.
+Known patterns give the base spans. Beyond these, every long run of the symbols of an encoding is
+put through a battery of randomness tests, and those that cannot be told from a random draw are
+reported too. So a key is found behind a prefix or at the end of a path, where the whole would look
+regular.
 """
 
 from __future__ import annotations
@@ -89,10 +90,10 @@ def _tokens(text: Column) -> Column:
         fields = {"start": token.start, "order": -token.end, "end": token.end, "value": value}
         return F.struct(*(field.alias(name) for name, field in fields.items()))
 
-    runs = F.concat(*(_matches(text, pattern) for pattern in TOKENS))
+    runs, grouped = F.concat(*(_matches(text, run) for run in TOKENS)), _matches(text, GROUPS)
     found = F.concat(
         F.transform(runs, lambda it: sortable(it, it.value)),
-        F.transform(_matches(text, GROUPS), lambda it: sortable(it, F.translate(it.value, "-", ""))),
+        F.transform(grouped, lambda it: sortable(it, F.translate(it.value, "-", ""))),
     )
     return let(
         F.when(text.rlike(_ANY_TOKEN), F.sort_array(found)).otherwise(F.array()),

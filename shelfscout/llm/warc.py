@@ -102,7 +102,9 @@ def write_archive(
 
     Of equal payloads of at least ``min_revisit_bytes``, the one with the largest page id is a
     response and the others revisit it; a null id is the smallest. Null html is empty, a null or
-    empty URL is "about:blank", and a row delivered twice is archived once. Returns the index.
+    empty URL is "about:blank", and a row delivered twice is archived once. A page of any length is
+    archived whole, other columns play no part, and an empty table gives an archive without records.
+    Returns the index.
     """
     folder = Folder(pages.sparkSession, folder).uri
     in_utc = captured_at.astimezone(UTC) if captured_at.tzinfo else captured_at

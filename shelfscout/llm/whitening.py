@@ -130,7 +130,7 @@ def usual_dimensions(rows: DataFrame, column: str) -> int:
 def fit_whitening(
     rows: DataFrame, column: str = "embedding", components: int = 16, dimensions: int | None = None
 ) -> Whitening:
-    """Learn a whitening from the vectors of all rows; pass distinct ones if copies are not to weigh.
+    """Learn a whitening from the vectors of all rows; a repeated vector weighs each time.
 
     Vectors play no part if they are null, have an entry that is null or not finite, or have another
     length than ``dimensions``, which is by default the most common one. Other columns are ignored.

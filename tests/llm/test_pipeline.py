@@ -57,7 +57,8 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
 
 
 def test_bytes_that_are_not_utf8_stop_no_stage(spark, tmp_path):
-    write_folder(spark, tmp_path / "sound", [(2, prose(1, 40)), (4, prose(1, 41)), (6, prose(2, 40))])
+    sound = [(2, prose(1, 40)), (4, prose(1, 41)), (6, prose(2, 40))]
+    write_folder(spark, tmp_path / "sound", sound)
     # The byte FF is put there to corrupt the texts.
     for table in ("documents", "benchmark"):
         rows = queries.read_table(spark, str(tmp_path / "sound"), table)

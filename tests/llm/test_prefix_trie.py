@@ -38,7 +38,8 @@ def _branching(count):
     rng, made = random.Random(1), [[]]
     for _ in range(count):
         stem = rng.choice(made)
-        made.append(stem[: rng.randint(len(stem) // 2, 12)] + rng.choices(TURNS, k=rng.randint(0, 3)))
+        shared = stem[: rng.randint(len(stem) // 2, 12)]
+        made.append(shared + rng.choices(TURNS, k=rng.randint(0, 3)))
     return dict(zip(rng.sample(range(-50, 2000), len(made)), made))
 
 

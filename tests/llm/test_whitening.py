@@ -68,7 +68,8 @@ def test_whitening_far_from_the_origin_with_odd_rows(spark, scattered, monkeypat
     result = whiten(rows, model)
     found = [row.embedding for row in result.orderBy("vec_id").collect()]
     assert (result.columns, model.count, found[:7]) == (rows.columns, 350, [None] * 7)
-    assert np.array(found[7:]) * np.sign(found[7] * expected[0]) == pytest.approx(expected, abs=1e-6)
+    signs = np.sign(found[7] * expected[0])
+    assert found[7:] * signs == pytest.approx(expected, abs=1e-6)
     assert model.explained == pytest.approx(values[:1:-1] / values.sum())
     assert identity_error(rows, model) < 1e-7
     assert identity_error(_table(spark, (2 * good).tolist()), model) == pytest.approx(3)
