@@ -24,6 +24,7 @@ from shelfscout.inference.prompts import render_prompts
 from shelfscout.scaling.ordering import numbered
 from shelfscout.scaling.scratch import checkpointed, written
 from shelfscout.scaling.skew import first_per_group, keep_where, lookup
+from shelfscout.scaling.skipping import KeySet
 from shelfscout.session import shuffle_partitions
 from shelfscout.sources.tables import as_table
 from shelfscout.sources.warehouse import Append, Warehouse
@@ -70,21 +71,29 @@ def _key_ranges(parts: int) -> Iterator[Column]:
         yield key >= start if end is None else (key >= start) & (key < end)
 
 
-def _ask(warehouse: Warehouse, due: DataFrame, calls: int, model: Model, attempt: int) -> None:
+def _ask(
+    warehouse: Warehouse, due: DataFrame, calls: int, model: Model, occasion: str, attempt: int
+) -> None:
     """Make one attempt at each prompt of a table, and commit the results in parts."""
     tasks = shuffle_partitions(warehouse.spark)
+    marks = {"occasion": F.lit(occasion), "attempt": F.lit(attempt)}
     for in_range in _key_ranges(max(1, math.ceil(calls / (tasks * model.calls_per_commit)))):
         share = due.where(in_range).repartition(tasks, "prompt_key")
         answers = _call_model(share, model.at_attempt(attempt))
-        warehouse.commit(Append(ANSWERS_TABLE, answers.withColumn("attempt", F.lit(attempt))))
+        warehouse.commit(Append(ANSWERS_TABLE, answers.withColumns(marks)))
 
 
-def _unsettled(warehouse: Warehouse, prompts: DataFrame, attempts: int) -> DataFrame:
+def _answers(warehouse: Warehouse, occasion: str) -> DataFrame:
+    """The stored results of an occasion. Parquet's statistics skip the files of all others."""
+    return warehouse.table(ANSWERS_TABLE).where(F.col("occasion") == occasion).drop("occasion")
+
+
+def _unsettled(warehouse: Warehouse, prompts: DataFrame, occasion: str, attempts: int) -> DataFrame:
     """The prompts that have no answer and attempts left, with the number already ``made``."""
     if not warehouse.has(ANSWERS_TABLE):
         return prompts.withColumn("made", F.lit(0))
     spent = F.expr(f"max(IF(error_text IS NULL, {attempts}, attempt)) AS made")
-    earlier = warehouse.table(ANSWERS_TABLE).groupBy("prompt_key").agg(spent)
+    earlier = _answers(warehouse, occasion).groupBy("prompt_key").agg(spent)
     counted = prompts.join(earlier, "prompt_key", "left").fillna({"made": 0})
     return counted.where(F.col("made") < attempts)
 
@@ -100,18 +109,18 @@ def every_attempt(
     keyed = prompts.withColumn("prompt_key", _prompt_key(model, occasion))
     distinct = keyed.select("prompt_key", "system_text", "prompt").distinct()
     # Sorted files let each commit's range of keys skip the rest of the table.
-    unsettled = _unsettled(warehouse, distinct, model.attempts)
+    unsettled = _unsettled(warehouse, distinct, occasion, model.attempts)
     pending = written(unsettled.sortWithinPartitions("prompt_key"))
     unasked = pending.where("made = 0")
-    _ask(warehouse, unasked, unasked.count(), model, attempt=1)
+    _ask(warehouse, unasked, unasked.count(), model, occasion, attempt=1)
     for made in range(1, model.attempts):
-        failed = warehouse.table(ANSWERS_TABLE).where(f"attempt = {made} AND error_text IS NOT NULL")
+        failed = _answers(warehouse, occasion).where(f"attempt = {made} AND error_text IS NOT NULL")
         again = pending.where(f"made <= {made}").join(failed, "prompt_key", "left_semi")
         due = written(again.sortWithinPartitions("prompt_key"))
         if calls := due.count():
             sleep(model.pause * 2 ** (made - 1))
-            _ask(warehouse, due, calls, model, made + 1)
-    return lookup(keyed, warehouse.table(ANSWERS_TABLE), ["prompt_key"]).drop("prompt_key")
+            _ask(warehouse, due, calls, model, occasion, made + 1)
+    return lookup(keyed, _answers(warehouse, occasion), ["prompt_key"]).drop("prompt_key")
 
 
 def batch_inference(
@@ -157,7 +166,8 @@ def _log_replies(warehouse: Warehouse, replies: DataFrame, now: datetime) -> Non
     if warehouse.has(REPLIES_TABLE):
         midnight = datetime.combine(now.date(), time.min)
         recent = warehouse.table(REPLIES_TABLE).where(F.col("replied_at") >= moment(midnight))
-        last = first_per_group(recent, ["product_id", "task"], [F.desc("reply_id")])
+        own = KeySet(replies, "product_id").rows_of(recent, "product_id")
+        last = first_per_group(own, ["product_id", "task"], [F.desc("reply_id")])
         unlogged = lookup(replies, last, replies.columns, "left_anti")
     warehouse.commit(log_entries(warehouse, unlogged, now))
 
