@@ -22,7 +22,7 @@ def with_json_object(rows: DataFrame, text: str, fields: str, name: str) -> Data
     enclosed = F.concat(F.lit("["), text, F.lit(',{"_seal":"'), "_seal", F.lit('"}]'))
     pair = F.from_json(enclosed, f"ARRAY<STRUCT<{fields}, _seal STRING>>", _STRICT_JSON)
     is_sealed = (F.size(name) == 2) & (F.get(name, 1)["_seal"] == F.col("_seal"))
-    # The optimiser copies a plain column into every filter on it, but computes an exploded one once.
+    # The optimiser copies a plain column into every filter on it, but not an exploded one.
     return (
         rows.withColumn("_seal", F.explode(F.array(F.md5(text))))
         .withColumn(name, F.explode(F.array(pair)))

@@ -1,11 +1,12 @@
 """Inverted tables of the catalogue, through which a small batch finds what concerns it.
 
-``offer_keys`` tells whether an offer is stored. ``title_words`` leads from a word to the titles that
-hold it. A key term also matches inside a longer word, so ``word_stems`` leads from every run of three
-to six letters to the words that contain it.
+``offer_keys`` tells whether an offer is stored. ``title_words`` leads from a word to the titles
+that hold it. A key term also matches inside a longer word, so ``word_stems`` leads from every run
+of three to six letters to the words that contain it.
 
-Each table has a hashed ``key``, by which it is sorted, and counts products in ``copies``. Counts add
-up, so the entries of new products are simply appended, and those of deleted ones with a minus sign.
+Each table has a hashed ``key``, by which it is sorted, and counts products in ``copies``. Counts
+add up, so the entries of new products are simply appended, and those of deleted ones with a minus
+sign.
 """
 
 from __future__ import annotations

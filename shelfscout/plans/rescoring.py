@@ -102,7 +102,8 @@ def retry_failed_calls(
         first_id = warehouse.next_id({REPLIES_TABLE: "reply_id"})
         run = {"as_of": as_of.isoformat(), "first_id": first_id, "tasks": []}
     is_earlier = F.col("reply_id") < run["first_id"]
-    wanting = checkpointed(unanswered_tasks(warehouse.table(REPLIES_TABLE).where(is_earlier), TASKS))
+    earlier_calls = warehouse.table(REPLIES_TABLE).where(is_earlier)
+    wanting = checkpointed(unanswered_tasks(earlier_calls, TASKS))
     ids = KeySet(wanting, "product_id")
     products = checkpointed(ids.rows_of(warehouse.table("products"), "id"))
     positioned = checkpointed(

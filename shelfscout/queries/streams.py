@@ -187,7 +187,7 @@ def stream_rescore_alerts(spark: SparkSession, folder: str, batches: int = BATCH
 def stream_unscored_products(
     spark: SparkSession, folder: str, batches: int = BATCHES, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """The products whose first hour had passed without a score by the full hour ``as_of``."""
+    """The products whose first hour had passed without a score by ``as_of``."""
     data = Snapshot(spark, folder)
     warehouse = data.warehouse()
     ticks = [*[None] * (batches - 1), clock_tick(spark, as_of)]

@@ -60,7 +60,9 @@ def _alerting(
         added = batch.where("kind = 'product'").select("product_id", *described)
         scored = batch.dropna(subset=["product_id", "scored_at"]).drop("kind", *described)
         added_ids, scored_ids = side_by_side(
-            warehouse.spark, lambda: KeySet(added, "product_id"), lambda: KeySet(scored, "product_id")
+            warehouse.spark,
+            lambda: KeySet(added, "product_id"),
+            lambda: KeySet(scored, "product_id"),
         )
         known = added.union(_remembered(warehouse, seen, scored_ids, added))
         known = without_copies(known, ["product_id"])

@@ -80,8 +80,9 @@ def stream_price_drops(
 
     Listings must arrive in time order. One that is older than its offer's last cannot be compared
     any more, and goes to ``stale_sightings``. Per-key stream state would send all sightings of a
-    promoted offer to one task, so each batch is sliced like a table. It adds the sighting with which
-    each offer leaves it to ``last_sightings``, where later batches look up only their own offers.
+    promoted offer to one task, so each batch is sliced like a table. It adds the sighting with
+    which each offer leaves it to ``last_sightings``, where later batches look up only their own
+    offers.
     """
     series = F.xxhash64(*PRICE_SERIES_KEY)
 

@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 
 @contextmanager
 def measured(spark: SparkSession, scratch: Path) -> Iterator[Counter]:
-    """After the block, the counter holds its ``bytes_read``, ``rows_read`` and ``rows_shuffled``."""
+    """Afterwards the counter holds the ``bytes_read``, ``rows_read`` and ``rows_shuffled``."""
     jvm, context, work = spark._jvm, spark._jsc.sc(), Counter()
     (folder := scratch / uuid.uuid4().hex).mkdir()
     settings = context.getConf().set("spark.eventLog.compress", "false")

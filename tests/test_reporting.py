@@ -80,6 +80,7 @@ def test_views_are_set_up_once_and_show_every_later_commit(spark, three_days):
     # A commit that nobody is told of stands for one by another application.
     writer.on_commit("views", lambda: None)
     writer.commit(Append("products", frame(spark, "products", {**MUG, "id": 2})))
-    assert live.sql("SELECT opportunity_score FROM winning_products").collect() == [(9,), (8,), (7,)]
+    best_first = live.sql("SELECT opportunity_score FROM winning_products")
+    assert best_first.collect() == [(9,), (8,), (7,)]
     assert (live.market_report(AS_OF).first().total_high_opportunities, earlier.count()) == (3, 1)
     assert Warehouse(spark, writer.root).version == writer.version

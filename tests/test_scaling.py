@@ -152,7 +152,7 @@ def test_a_store_feed_is_parsed_once(spark, sample):
 
 
 def test_a_very_long_number_is_read_in_linear_time(spark):
-    texts = spark.range(2).selectExpr("repeat('7', 200000) || IF(id = 0, ' x', ' x 12 sold') AS text")
+    texts = spark.range(2).selectExpr("repeat('7', 200000) || IF(id = 0, '', ' 12 sold') AS text")
     started = time.monotonic()
     assert texts.select(normalize_sales_count(F.col("text"))).collect() == [(0,), (12,)]
     assert time.monotonic() - started < 10

@@ -80,7 +80,8 @@ def test_a_streamed_batch_reads_no_more_among_ten_times_as_many_products(spark,
             run(_store_page(2, "Jug", "Vase"), _search_page(3, "Steel Mug"))
         costs.append(work)
         found = Warehouse(spark, root).table("page_discoveries").orderBy("page_id")
-        assert found.select("card_position", "competitor_count").collect() == [(1, 0), (2, 0), (1, 2)]
+        cards = found.select("card_position", "competitor_count")
+        assert cards.collect() == [(1, 0), (2, 0), (1, 2)]
     few, many = costs
     print(costs)
     assert many["rows_read"] < 1.25 * few["rows_read"]
@@ -100,7 +101,8 @@ def test_a_rationed_analysis_shuffles_no_unrelated_product(spark, tmp_path):
 
 
 def _counts(probes, catalogue):
-    return rows_of(competitor_counts(probes, catalogue).selectExpr("id AS product_id", "match_count"))
+    counted = competitor_counts(probes, catalogue)
+    return rows_of(counted.selectExpr("id AS product_id", "match_count"))
 
 
 def _stated_counts(awkward, warehouse):
