@@ -37,6 +37,16 @@ def byte_view(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def readable(texts: pa.Array) -> pa.Array:
+    """Strings in which U+FFFD stands in for bytes that are not UTF-8; Arrow checks that fastest."""
+    try:
+        texts.validate(full=True)
+    except pa.ArrowInvalid:
+        raw = texts.cast(pa.large_binary()).to_pylist()
+        return pa.array([text.decode(errors="replace") for text in raw], texts.type)
+    return texts
+
+
 def slices_by_size(
     batches: Iterable[pa.RecordBatch], column: str, limit: int
 ) -> Iterator[pa.RecordBatch]:

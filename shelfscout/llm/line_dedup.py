@@ -95,7 +95,7 @@ def _is_blank(line: Column) -> Column:
 def _filled_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The ``origin`` and the trimmed ``text`` of every line that is not blank."""
     for docs in arrays.slices_by_size(batches, "text", 1 << 22):
-        split = pc.split_pattern(docs["text"], "\n")
+        split = pc.split_pattern(arrays.readable(docs["text"]), "\n")
         lines = pc.ascii_trim(split.flatten(), BLANKS)
         filled = np.flatnonzero(pc.binary_length(lines))
         owners = split.value_parent_indices().to_numpy()[filled]
@@ -139,16 +139,16 @@ def _first_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
         block_shingles=matching.block_shingles,
         overlap=matching.overlap,
     )
-    texts = corpus.keyed_texts(docs, readable=True)
+    texts = corpus.keyed_texts(docs)
     signatures = texts.mapInArrow(partial(_sign, matching), SIGNATURES)
 
+    def with_line(row: Column) -> Column:
+        return row.withField("text", _trimmed(F.make_valid_utf8(F.col("lines")[row.origin.line])))
+
     def with_text(rows: DataFrame) -> DataFrame:
         wanted = rows.groupBy("origin.key").agg(F.collect_list(F.struct("*")).alias("rows"))
-        filled = F.transform(
-            "rows", lambda row: row.withField("text", _trimmed(F.col("lines")[row.origin.line]))
-        )
         split = texts.join(wanted, "key").withColumn("lines", _lines(F.col("text")))
-        return split.select(F.inline(filled))
+        return split.select(F.inline(F.transform("rows", with_line)))
 
     with Workspace(docs.sparkSession) as work:
         return stored(

@@ -128,7 +128,7 @@ def _shards(
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     encode = _text_encoder(*shared.value)
     for batch in arrays.slices_by_size(batches, "text", pieces.BATCH_BYTES):
-        encoded = encode(batch["text"])
+        encoded = encode(arrays.readable(batch["text"]))
         offsets = encoded.offsets.to_numpy()
         ids = np.insert(encoded.values.to_numpy(), offsets[1:], end_id)
         offsets = offsets + np.arange(len(offsets))
@@ -171,7 +171,7 @@ def write_token_files(
 
     with Workspace(spark) as work:
         shards = work.table(
-            corpus.keyed_texts(docs, readable=True)
+            corpus.keyed_texts(docs)
             .select("key.*", "text", corpus.tie_breaker())
             .repartitionByRange("doc_id", "variant", "tie_breaker")
             .sortWithinPartitions("doc_id", "variant")
