@@ -13,7 +13,7 @@ steps does not depend on the depth of the trie.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import groupby
 
@@ -30,8 +30,8 @@ from shelfscout.scaling.skew import lookup
 
 BLOCK_TURNS = 4
 
-# What adds up along a conversation: the two halves of the digest, and the tokens.
-_ADDITIVE = {"high": "DECIMAL(38,0)", "low": "DECIMAL(38,0)", "tokens": "BIGINT"}
+# What all members know alike about a node. ``tokens_above`` are those of its ancestors.
+_NODE = ("depth", "node", "parent", "n_tokens", "tokens_above")
 
 
 @dataclass(frozen=True)
@@ -63,127 +63,119 @@ def _digested(turns: DataFrame, tokens: Column | None) -> DataFrame:
     )
 
 
-def _node_key(high: str, low: str) -> str:
-    return f"unhex(md5(concat_ws(' ', {high}, {low})))"
+def _paths(turns: DataFrame) -> DataFrame:
+    """The ``_NODE`` that each turn leads its conversation to, and whether that ``goes_on``."""
 
+    def salted(half: str) -> Column:
+        return F.expr(f"CAST(xxhash64(position, {half}) AS DECIMAL(20,0))")
 
-def _blocks(turns: DataFrame, ids: DataFrame, block_turns: int, work: Workspace) -> DataFrame:
-    """Per conversation and block, its ``steps`` and the ``digest`` of all turns up to its end.
+    def key(high: str, low: str) -> str:
+        return f"unhex(md5(concat_ws(' ', {high}, {low})))"
 
-    Block 0 is the root, as a step that adds nothing.
-    """
-    numbered = scan_groups(
-        slice_groups(turns, ["conv_id"], ["turn", "digest", "tokens"]), ["conv_id"]
-    ).selectExpr(
-        "conv_id",
-        "position AS depth",
-        "xxhash64(position, substr(_order.digest, 1, 16)) AS high",
-        "xxhash64(position, substr(_order.digest, 17)) AS low",
-        "tokens",
+    numbered = scan_groups(slice_groups(turns, ["conv_id"], ["turn", "digest"]), ["conv_id"])
+    hashed = numbered.select(
+        *("conv_id", "tokens", "_slice", "_order"),
+        salted("substr(_order.digest, 1, 16)").alias("high"),
+        salted("substr(_order.digest, 17)").alias("low"),
     )
-    own = {name: F.sum(F.col(name).cast(kind)).alias(name) for name, kind in _ADDITIVE.items()}
-    cut = work.table(
-        numbered.union(ids.selectExpr("conv_id", "0L", "0L", "0L", "0L"))
-        .groupBy("conv_id", F.expr(f"(depth + {block_turns - 1}) DIV {block_turns} AS block"))
-        .agg(F.sort_array(F.collect_list(F.struct("depth", *own))).alias("steps"), *own.values())
-    )
-    running = {f"{name}_so_far": F.col(name) for name in own}
-    chained = scan_groups(slice_groups(cut, ["conv_id"], ["block"]), ["conv_id"], totals=running)
-    return chained.selectExpr(
+    running = {f"{name}_so_far": F.col(name) for name in ("high", "low", "tokens")}
+    return scan_groups(hashed, ["conv_id"], totals=running).selectExpr(
         "conv_id",
-        "steps",
-        f"{_node_key('high_so_far', 'low_so_far')} AS digest",
-        f"struct({', '.join(f'{name}_so_far - {name} AS {name}' for name in own)}) AS before",
-        "IF(position = group_size, tokens_so_far, NULL) AS final_tokens",
+        "position < group_size AS goes_on",
+        "position AS depth",
+        f"{key('high_so_far', 'low_so_far')} AS node",
+        f"IF(position = 1, X'', {key('high_so_far - high', 'low_so_far - low')}) AS parent",
+        "tokens AS n_tokens",
+        "tokens_so_far - tokens AS tokens_above",
     )
 
 
-def _chains(blocks: DataFrame, work: Workspace) -> DataFrame:
-    """Each distinct block with its members, its ``nodes``, and whether a sibling ``diverges``."""
-
-    def after(name: str, steps: str) -> str:
-        """SQL for a sum over the conversation up to some steps into the block."""
-        return f"aggregate(slice(steps, 1, {steps}), before.{name}, (sum, it) -> sum + it.{name})"
+def _blocks(turns: DataFrame, ids: DataFrame, block_turns: int) -> DataFrame:
+    """The blocks of each conversation, the first of which is the root alone.
 
-    key = _node_key(after("high", "n"), after("low", "n"))
-    nodes = (
-        "transform(steps, (step, n) -> struct(keys[n + 1] AS node,"
-        " IF(step.depth > 0, keys[n], NULL) AS parent, step.depth AS depth,"
-        f" step.tokens AS n_tokens, {after('tokens', 'n')} AS tokens_above))"
-    )
-    chains = work.table(
-        blocks.groupBy("digest")
+    A block has its ``nodes``, and the ``opening`` and ``digest`` that name the first and the last.
+    """
+    roots = turns.selectExpr("conv_id", "true AS goes_on").union(ids.selectExpr("conv_id", "false"))
+    return (
+        _paths(turns)
+        .union(roots.selectExpr("*", "0L", "X''", "NULL", "0L", "0L"))
+        .groupBy("conv_id", F.expr(f"(depth + {block_turns - 1}) DIV {block_turns}"))
         .agg(
-            F.any_value("steps").alias("steps"),
-            F.any_value("before").alias("before"),
-            F.min("conv_id").alias("smallest"),
-            F.count("*").alias("n_convs"),
+            F.sort_array(F.collect_set(F.struct(*_NODE))).alias("nodes"),
+            F.expr("max(struct(depth, goes_on)).goes_on AS goes_on"),
+        )
+        .selectExpr(
+            *("conv_id", "goes_on", "nodes"),
+            "nodes[0].node AS opening",
+            "element_at(nodes, -1).node AS digest",
         )
-        .withColumn("keys", F.expr(f"transform(sequence(0, size(steps)), n -> {key})"))
-        .selectExpr("digest", "smallest", "n_convs", "keys[1] AS opening", f"{nodes} AS nodes")
     )
-    forks = chains.groupBy("opening").agg((F.count("*") > 1).alias("diverges")).where("diverges")
-    return lookup(chains, forks, ["opening"]).fillna({"diverges": False})
 
 
-def _per_node(chains: DataFrame, aggregates: Sequence[Column]) -> DataFrame:
-    """From blocks to their nodes. Only where siblings diverge are members joined by turn."""
-    fields = chains.schema["nodes"].dataType.elementType.names
-    nodes = chains.select("*", F.inline("nodes"))
-    refined = nodes.where("diverges").groupBy(*fields).agg(*aggregates)
-    return refined.union(nodes.where("NOT diverges").select(*refined.columns))
+def _forks(blocks: DataFrame) -> DataFrame:
+    """The openings after which sibling blocks diverge."""
+    siblings = blocks.groupBy("opening").agg(F.expr("min(digest) < max(digest) AS diverges"))
+    return siblings.where("diverges")
 
 
-def _shape(chains: DataFrame, work: Workspace) -> DataFrame:
-    """Every node with its smallest member ``conv_id``, ``n_convs`` and ``n_children``."""
-    members = [F.min("smallest").alias("smallest"), F.sum("n_convs").alias("n_convs")]
-    nodes = work.table(_per_node(chains, members).withColumnRenamed("smallest", "conv_id"))
-    children = nodes.groupBy(F.col("parent").alias("node")).agg(F.count("*").alias("n_children"))
-    return nodes.join(children, "node", "left").fillna({"n_children": 0})
+def _by_block(blocks: DataFrame, forks: DataFrame, *aggregates: Column) -> DataFrame:
+    """Aggregate the members of each distinct block, and repeat that for each ``step`` into it."""
+    distinct = blocks.groupBy("digest", "opening", "nodes").agg(*aggregates)
+    steps = lookup(distinct, forks, ["opening"]).selectExpr("*", "posexplode(nodes) AS (step, it)")
+    return steps.select("*", "it.*")
 
 
-def _endings(blocks: DataFrame, shape: DataFrame) -> DataFrame:
-    """Each conversation's last node, its reused tokens, and 1 ``n_leaves`` if it names a leaf."""
-    named = shape.groupBy("conv_id").agg(
-        F.sum("n_tokens").alias("new_tokens"), F.expr("count_if(n_children = 0) AS n_leaves")
-    )
-    last = blocks.where("final_tokens IS NOT NULL").withColumnRenamed("digest", "node")
+def _refined(steps: DataFrame, *aggregates: Column) -> DataFrame:
+    """One row per node. Only where siblings diverge do the members of several blocks meet."""
+    shared = steps.where("diverges").groupBy(*_NODE).agg(*aggregates)
+    return shared.union(steps.where("diverges IS NULL").select(*shared.columns))
+
+
+def _branches(blocks: DataFrame, forks: DataFrame) -> DataFrame:
+    """What each conversation adds to the trie of those with smaller ids.
+
+    It is the smallest member of its nodes from ``own_from`` to ``n_turns``, if of any. The tokens
+    above those are ``reused_tokens``, and ``n_leaves`` is 1 if they end in a leaf.
+    """
+    members = F.min("conv_id").alias("conv_id"), F.max("goes_on").alias("goes_on")
+    steps = _by_block(blocks, forks, *members)
+    nodes = _refined(steps.withColumn("goes_on", F.expr("goes_on OR node != digest")), *members)
+    ends = blocks.where("NOT goes_on").selectExpr("conv_id", "inline(slice(nodes, -1, 1))")
     return (
-        lookup(last, shape.selectExpr("node", "conv_id AS node_conv_id", "depth"), ["node"])
-        .join(named, "conv_id", "left")
-        .selectExpr(
-            "conv_id",
-            "node_conv_id",
-            "depth",
-            "final_tokens - nvl(new_tokens, 0) AS reused_tokens",
-            "nvl(n_leaves, 0) AS n_leaves",
+        nodes.select("conv_id", "depth", "tokens_above", "goes_on")
+        .union(ends.selectExpr("conv_id", "depth + 1", "tokens_above + n_tokens", "true"))
+        .groupBy("conv_id")
+        .agg(
+            F.min("depth").alias("own_from"),
+            (F.max("depth") - 1).alias("n_turns"),
+            F.min("tokens_above").alias("reused_tokens"),
+            F.expr("count_if(NOT goes_on) AS n_leaves"),
         )
     )
 
 
-def _with_subtrees(
-    shape: DataFrame, blocks: DataFrame, chains: DataFrame, endings: DataFrame
-) -> DataFrame:
-    """Sum over subtrees without walking them, as sums over members.
+def _nodes(blocks: DataFrame, forks: DataFrame, branches: DataFrame, block_turns: int) -> DataFrame:
+    """Every node with its subtree's figures, which are sums over its members and need no walk.
 
-    Each leaf below a node is named by one of the node's members. Each member but the smallest
-    reuses all tokens above the node, and whatever else it reuses is saved within the subtree.
+    Each child and each leaf below a node is added by one of its members. Each member but the
+    smallest reuses all tokens above the node, and whatever else it reuses is saved in the subtree.
     """
-    totals = [F.sum(name).alias(name) for name in ("n_leaves", "reused_tokens")]
-    per_block = lookup(blocks, endings, ["conv_id"]).groupBy("digest").agg(*totals)
-    summed = _per_node(chains.join(per_block, "digest"), totals)
-    by_smallest = endings.selectExpr("conv_id", "reused_tokens AS reused_by_smallest")
-    parents = shape.selectExpr("node AS parent", "conv_id AS parent_conv_id")
-    nodes = shape.join(summed.select("node", "n_leaves", "reused_tokens"), "node")
-    return lookup(lookup(nodes, by_smallest, ["conv_id"]), parents, ["parent"]).selectExpr(
-        "conv_id",
-        "depth",
-        "parent_conv_id",
-        "n_convs",
-        "n_children",
-        "n_leaves",
-        "reused_tokens - reused_by_smallest - (n_convs - 1) * tokens_above AS saved_tokens",
-        "n_tokens",
+    members = (
+        F.min("conv_id").alias("conv_id"),
+        F.min_by("reused_by_smallest", "conv_id").alias("reused_by_smallest"),
+        *(F.sum(name).alias(name) for name in ("n_convs", "n_leaves", "reused_tokens")),
+    )
+    children = (
+        F.expr(f"count_if(nodes[0].depth + {step + 1} BETWEEN own_from AND n_turns)")
+        for step in range(block_turns)
+    )
+    described = lookup(blocks, branches, ["conv_id"]).selectExpr(
+        "*", "1L AS n_convs", "reused_tokens AS reused_by_smallest"
+    )
+    steps = _by_block(described, forks, *members, F.array(*children).alias("children"))
+    counted = steps.withColumn("n_children", F.expr("children[step]"))
+    return _refined(counted, *members, F.sum("n_children").alias("n_children")).withColumn(
+        "saved_tokens", F.expr("reused_tokens - reused_by_smallest - (n_convs - 1) * tokens_above")
     )
 
 
@@ -205,17 +197,24 @@ def build_prefix_trie(
     """
     if block_turns < 1:
         raise ValueError(f"A block needs at least one turn, not {block_turns}.")
+    named = turns.limit(0) if conversations is None else conversations
+    ids = named.select(F.col("conv_id").cast("bigint")).dropna()
     with Workspace(turns.sparkSession) as work:
         digested = work.table(_digested(turns, tokens).dropna(subset="conv_id"))
-        ids = digested.select("conv_id")
-        if conversations is not None:
-            ids = ids.union(conversations.select(F.col("conv_id").cast("bigint")).dropna())
-        blocks = work.table(_blocks(digested, ids.distinct(), block_turns, work))
-        chains = _chains(blocks, work)
-        shape = work.table(_shape(chains, work))
-        endings = stored(_endings(blocks, shape))
-        nodes = stored(_with_subtrees(shape, blocks, chains, endings))
-    return PrefixTrie(nodes, endings.drop("n_leaves"))
+        blocks = work.table(_blocks(digested, ids, block_turns))
+        forks = work.table(_forks(blocks))
+        branches = work.table(_branches(blocks, forks))
+        nodes = work.table(_nodes(blocks, forks, branches, block_turns))
+
+        parents = nodes.selectExpr("node AS parent", "conv_id AS parent_conv_id")
+        linked = lookup(nodes, parents, ["parent"]).select(
+            *("conv_id", "depth", "parent_conv_id", "n_convs"),
+            *("n_children", "n_leaves", "saved_tokens", "n_tokens"),
+        )
+        last = nodes.selectExpr("node AS digest", "conv_id AS node_conv_id", "depth")
+        endings = lookup(blocks.where("NOT goes_on"), last, ["digest"]).join(branches, "conv_id")
+        endings = endings.select("conv_id", "node_conv_id", "depth", "reused_tokens")
+        return PrefixTrie(stored(linked), stored(endings))
 
 
 def _spell_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
