@@ -39,6 +39,11 @@ def priced_sightings(listings: DataFrame) -> DataFrame:
     )
 
 
+def last_per_series(sightings: DataFrame) -> DataFrame:
+    """The latest sighting of each offer in each currency."""
+    return first_per_group(sightings, PRICE_SERIES_KEY, [*map(F.desc, SIGHTING_ORDER)])
+
+
 def price_history(listings: DataFrame) -> DataFrame:
     """Each offer's periods of unchanged price and currency, in time order."""
     sliced = slice_groups(checkpointed(priced_sightings(listings)), OFFER_KEY, SIGHTING_ORDER)

@@ -21,6 +21,7 @@ from shelfscout.plans.indexing import stored_rivals
 from shelfscout.plans.setup import next_id
 from shelfscout.rules import DEFAULT_RULES, ScoringRules
 from shelfscout.scaling.scratch import checkpointed
+from shelfscout.scaling.skipping import KeySet
 from shelfscout.session import side_by_side
 from shelfscout.sources.layouts import partitions_in
 from shelfscout.sources.schemas import ANALYSIS_KEY
@@ -56,21 +57,27 @@ def merge_metric_updates(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
     return history.merge_outcomes(warehouse.table("product_metrics"), results, first_id)
 
 
-def _positioned_due(
+def _due_with_replies(
     products: DataFrame,
     metrics: DataFrame,
     as_of: datetime,
+    replies: ReplySource,
     limit: int | None,
     rules: ScoringRules,
     rivals: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
-    """The due products with their market position. A few of them meet only their ``rivals``."""
+) -> tuple[DataFrame, ReplySource]:
+    """The due products with their market position, and where to get their replies.
+
+    With a ``limit``, only their own ``rivals`` and stored replies are shuffled.
+    """
     probes = products.select(*scoring.SCORING_INPUTS, "created_at")
     if limit is None:
         due = history.products_due(probes, metrics, as_of).select(*probes.columns)
-        return scoring.market_position(due, products, rules)
+        return scoring.market_position(due, products, rules), replies
     due = history.newest_due(probes, metrics, as_of, limit).select(*probes.columns)
-    return scoring.market_position(due, rivals(due), rules)
+    if isinstance(replies, StoredReplies):
+        replies = StoredReplies(KeySet(due, "id").rows_of(replies.log, "product_id"))
+    return scoring.market_position(due, rivals(due), rules), replies
 
 
 def _ready_for(replies: ReplySource, products: DataFrame) -> DataFrame:
@@ -105,7 +112,8 @@ def score_due_products(
 ) -> DataFrame:
     """Score the due products, or the ``limit`` newest of them, against the whole catalogue."""
     rivals = partial(without_unrelated_titles, products)
-    return _scored(_positioned_due(products, metrics, as_of, limit, rules, rivals), replies, rules)
+    due, replies = _due_with_replies(products, metrics, as_of, replies, limit, rules, rivals)
+    return _scored(due, replies, rules)
 
 
 def _prepare_merge(warehouse: Warehouse) -> None:
@@ -123,10 +131,11 @@ def analysis_changes(
 ) -> tuple[list[Change], dict[str, int]]:
     """The changes that an analysis of the due products makes, and its counts per tier."""
     tables = warehouse.table("products"), warehouse.table("product_metrics")
-    due = partial(_positioned_due, *tables, as_of, limit, rules, partial(stored_rivals, warehouse))
+    rivals = partial(stored_rivals, warehouse)
+    due = partial(_due_with_replies, *tables, as_of, replies, limit, rules, rivals)
     advised, _ = side_by_side(
         warehouse.spark,
-        lambda: consult_model(due(), replies, rules),
+        lambda: consult_model(*due(), rules),
         lambda: _prepare_merge(warehouse),
     )
     results = history.as_results(advised, moment(as_of))

@@ -1,8 +1,8 @@
 """Keeping the catalogue's inverted tables in step with it, and reading through them.
 
-The streams build them at their first batch. From then on, every job that adds or deletes products
-extends them in the same commit. One that has fallen behind, because the catalogue was changed in
-another way, is never read, and the next stream batch builds it again.
+The first job that stores products builds ``offer_keys``, and the research streams build the other
+two. From then on, every job that adds or deletes products extends them in the same commit. One that
+has fallen behind, because the catalogue was changed in another way, is never read but built again.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfscout.operators import title_index
 from shelfscout.operators.matching import without_unrelated_titles
+from shelfscout.sources.tables import as_table
 from shelfscout.sources.warehouse import Append, Change, Replace, Warehouse
 
 INDEXES = {
@@ -50,6 +51,16 @@ def index_changes(warehouse: Warehouse, products: DataFrame, sign: int = 1) -> l
     return [Append(index, _entries(index, products, sign)) for index in current]
 
 
+def adding(warehouse: Warehouse, products: DataFrame) -> list[Change]:
+    """The changes that add products to the catalogue, and leave ``offer_keys`` current."""
+    added = as_table(products, "products")
+    changes = [Append("products", added), *index_changes(warehouse, added)]
+    if not is_current(warehouse, "offer_keys"):
+        grown = warehouse.table("products").union(added)
+        changes.append(Replace("offer_keys", _entries("offer_keys", grown, 1)))
+    return changes
+
+
 def known_offers(warehouse: Warehouse, listings: DataFrame) -> DataFrame:
     """Stored titles and platforms, among them all that some listings name."""
     if is_current(warehouse, "offer_keys"):

@@ -20,15 +20,15 @@ from shelfscout.operators.listings import (
     validate_exports,
     validate_listings,
 )
-from shelfscout.plans.indexing import index_changes, known_offers
+from shelfscout.plans.indexing import adding, known_offers
 from shelfscout.plans.setup import next_product_id
 from shelfscout.rules import SearchPlan
 from shelfscout.scaling.scratch import checkpointed
 from shelfscout.scaling.skew import without_copies
 from shelfscout.session import side_by_side
 from shelfscout.sources.exports import read_exports
-from shelfscout.sources.schemas import LISTING_FIELDS, OFFER_KEY
-from shelfscout.sources.tables import as_table, single_row, spans
+from shelfscout.sources.schemas import LISTING_FIELDS
+from shelfscout.sources.tables import single_row, spans
 from shelfscout.sources.warehouse import Append, Change, Replace, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -127,8 +127,7 @@ def storage_changes(
         lambda: _quarantined(warehouse, rejected(validated), source),
     )
     inserted = new_products(accepted(validated), known, source.arrival, first_id, created_at)
-    stored = Append("products", as_table(inserted, "products"))
-    return [stored, quarantined, *index_changes(warehouse, inserted)], inserted
+    return [*adding(warehouse, inserted), quarantined], inserted
 
 
 def _valid_and_rejected(listings: DataFrame, source: ListingSource) -> tuple[int, int]:

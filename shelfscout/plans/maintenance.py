@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscout.functions.times import moment
-from shelfscout.operators import catalogue
+from shelfscout.operators import catalogue, offers
 from shelfscout.plans.indexing import INDEXES, build_indexes, index_changes
 from shelfscout.rules import RETENTION_DAYS
 from shelfscout.scaling.scratch import checkpointed
@@ -75,10 +75,15 @@ def repair_duplicates(warehouse: Warehouse) -> DataFrame:
 
 
 def compact(warehouse: Warehouse, table: str) -> None:
-    """Rewrite a table that many small commits have built up as one folder of well-sized files."""
+    """Rewrite a table that many small commits have built up as one folder of well-sized files.
+
+    The inverted tables and ``last_sightings`` also lose the rows that later ones made needless.
+    """
     if table in INDEXES:
         build_indexes(warehouse, table)
         return
     rows = warehouse.table(table)
+    if table == "last_sightings":
+        rows = offers.last_per_series(rows)
     still_current = index_changes(warehouse, rows.limit(0)) if table == "products" else []
     warehouse.commit(Replace(table, rows.hint("rebalance")), *still_current)

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfscout.functions.times import moment
 from shelfscout.operators import catalogue, history
 from shelfscout.operators.listings import validate_listings
 from shelfscout.plans import analysis, ingest, maintenance, setup
 from shelfscout.queries.snapshot import AS_OF, Snapshot
 from shelfscout.rules import RETENTION_DAYS
 from shelfscout.sources.schemas import RESEARCH_TABLES
+from shelfscout.sources.tables import single_row
+
+NIGHTS = 3
 
 
 def load_research_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,6 +38,21 @@ def store_products(spark: SparkSession, folder: str, as_of: datetime = AS_OF) ->
     return warehouse.table("products").where(F.col("id") >= first_id)
 
 
+def todays_new_offers(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Store all earlier listings and then the day's, and return the products that those add.
+
+    The second step looks its offers up by key, as every small delivery to a large catalogue does.
+    """
+    data = Snapshot(spark, folder)
+    warehouse = data.warehouse("products")
+    is_todays = (F.col("collected_at").cast("date") >= as_of.date()).eqNullSafe(True)
+    ingest.store_products(warehouse, data["listings"].where(~is_todays), as_of - timedelta(days=1))
+    first_id = setup.next_product_id(warehouse)
+    ingest.store_products(warehouse, data["listings"].where(is_todays), as_of)
+    added = warehouse.table("products").where(F.col("id") >= first_id)
+    return added.select("title", "platform", "category", "price")
+
+
 def storage_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per session, the listings that would be stored, rejected and really new."""
     data = Snapshot(spark, folder)
@@ -60,6 +80,30 @@ def retention_cleanup(
     return deleted.union(kept.selectExpr("id", "false", "0L", "nvl(count, 0)"))
 
 
+def nightly_retention(
+    spark: SparkSession, folder: str, as_of: datetime = AS_OF, nights: int = NIGHTS
+) -> DataFrame:
+    """Clean up on each of the last days, and show what went and how many days were rewritten."""
+    tables = {"products": "product_days", "product_metrics": "history_days"}
+    warehouse = Snapshot(spark, folder).warehouse(*tables)
+    for table in tables:
+        warehouse.partition(table)
+    runs = []
+    for run_at in (as_of - timedelta(days=back) for back in reversed(range(nights))):
+        before = {table: warehouse.folders(table).items() for table in tables}
+        maintenance.apply_retention(warehouse, run_at)
+        rewritten = {
+            name: F.lit(len({day for _, day in before[table] ^ warehouse.folders(table).items()}))
+            for table, name in tables.items()
+        }
+        runs.append(single_row(spark, run_at=moment(run_at), **rewritten))
+    deleted = warehouse.table("deleted_products").groupBy(F.col("deleted_at").alias("run_at"))
+    counts = deleted.agg(
+        F.count("*").alias("products_deleted"), F.sum("analysis_count").alias("metrics_deleted")
+    )
+    return reduce(DataFrame.union, runs).join(counts, "run_at", "left").fillna(0)
+
+
 def repair_duplicate_products(spark: SparkSession, folder: str) -> DataFrame:
     """Merge duplicate products and analyses, and show what happened to each analysis."""
     warehouse = Snapshot(spark, folder).warehouse("products", "product_metrics")

@@ -158,6 +158,18 @@ def stream_alerts(spark: SparkSession, folder: str, batches: int = BATCHES) -> D
     return best_alerts_per_hour(warehouse.table("live_alert_outbox"))
 
 
+def stream_backlog_alerts(spark: SparkSession, folder: str, batches: int = BATCHES) -> DataFrame:
+    """Every alert when a backlog of products is worked off newest first, weeks behind its time."""
+    data = Snapshot(spark, folder)
+    warehouse = data.warehouse()
+    backlog = {_feed(data, "products"): in_batches(data["products"], "created_at", batches)[::-1]}
+    replay(
+        lambda products, metrics: alerts.stream_alerts(products, metrics, warehouse),
+        backlog | _deliveries(data, batches, product_metrics="id"),
+    )
+    return warehouse.table("live_alert_outbox")
+
+
 def stream_rescore_alerts(spark: SparkSession, folder: str, batches: int = BATCHES) -> DataFrame:
     """The one alert of each product that an analysis or an update took to 8.0 in its first hour.
 

@@ -20,7 +20,7 @@ from shelfscout.operators.alerts import high_scores
 from shelfscout.operators.competition import competitor_counts_over_time
 from shelfscout.operators.searches import collect_pages
 from shelfscout.plans.analysis import consult_model
-from shelfscout.plans.indexing import INDEXES, ensure_indexes, rivals_after
+from shelfscout.plans.indexing import TITLE_INDEXES, ensure_indexes, rivals_after
 from shelfscout.plans.ingest import FETCHED_LISTINGS, PAGE_LISTINGS, SIGHTINGS, storage_changes
 from shelfscout.plans.setup import next_id
 from shelfscout.rules import DEFAULT_RULES, ScoringRules
@@ -35,7 +35,7 @@ def _collected(warehouse: Warehouse, pages: DataFrame, *kept: str) -> DataFrame:
     listings, _ = side_by_side(
         warehouse.spark,
         lambda: checkpointed(collect_pages(pages, *kept)),
-        lambda: ensure_indexes(warehouse, *INDEXES),
+        lambda: ensure_indexes(warehouse, *TITLE_INDEXES),
     )
     return listings
 
@@ -54,7 +54,6 @@ def stream_store_products(
     """
 
     def changes_for(batch: DataFrame) -> list[Change]:
-        ensure_indexes(warehouse, "offer_keys")
         changes, inserted = storage_changes(warehouse, batch, SIGHTINGS, F.col("collected_at"))
         origins = inserted.selectExpr("id AS product_id", "listing_id")
         return [*changes, Append("product_sightings", origins)]

@@ -12,11 +12,12 @@ from shelfscout.operators.listings import reject_reason
 from shelfscout.operators.offers import (
     PRICE_SERIES_KEY,
     SIGHTING_ORDER,
+    last_per_series,
     price_drops,
     priced_sightings,
 )
 from shelfscout.scaling.scratch import checkpointed
-from shelfscout.scaling.skew import first_per_group, lookup
+from shelfscout.scaling.skew import lookup
 from shelfscout.scaling.skipping import KeySet
 from shelfscout.sources.layouts import partitions_in
 from shelfscout.sources.warehouse import Append, Change, Replace, Warehouse
@@ -69,10 +70,6 @@ def _added_up(counts: DataFrame) -> DataFrame:
     )
 
 
-def _last_per_series(sightings: DataFrame) -> DataFrame:
-    return first_per_group(sightings, PRICE_SERIES_KEY, [*map(F.desc, SIGHTING_ORDER)])
-
-
 def stream_price_drops(
     listings: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
@@ -91,7 +88,7 @@ def stream_price_drops(
         fresh, stale, compared = arrived, arrived.limit(0), arrived
         if warehouse.has("last_sightings"):
             remembered = KeySet(arrived, series).rows_of(warehouse.table("last_sightings"), "key")
-            last = checkpointed(_last_per_series(remembered.drop("key")))
+            last = checkpointed(last_per_series(remembered.drop("key")))
             fresh, stale = _after_and_before(arrived, last)
             stale_ids = KeySet(stale, "listing_id")
             reported = stale_ids.rows_of(warehouse.table("stale_sightings"), "listing_id")
@@ -100,7 +97,7 @@ def stream_price_drops(
         return [
             Append("price_drop_outbox", price_drops(compared)),
             Append("stale_sightings", stale),
-            Append("last_sightings", _last_per_series(fresh).withColumn("key", series)),
+            Append("last_sightings", last_per_series(fresh).withColumn("key", series)),
         ]
 
     return commit_batches(listings, warehouse, "price_drops", changes_for, interval=interval)

@@ -138,9 +138,8 @@ def test_opportunity_tier(check):
 
 def test_times_in_the_hour_that_the_session_time_zone_skips(check):
     time, skipped = F.col("text").cast("timestamp_ntz"), "2023-03-12 02:30:00.000001"
-    epoch = times.event_time(F.lit("1970-01-01").cast("timestamp_ntz"))
-    since_epoch = F.unix_micros(times.event_time(time)) - F.unix_micros(epoch)
-    check(since_epoch, {skipped: 1678588200_000001})
+    since_epoch = times.seconds_between(F.lit("1970-01-01").cast("timestamp_ntz"), time)
+    check((since_epoch * 1_000_000).cast("bigint"), {skipped: 1678588200_000001})
     check(times.hour_start(time).cast("string"), {skipped: "2023-03-12 02:00:00"})
     check(times.week_start(time).cast("string"), {skipped: "2023-03-06"})
 

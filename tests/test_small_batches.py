@@ -15,7 +15,7 @@ from shelfscout.queries.snapshot import AS_OF, Snapshot
 from shelfscout.scaling import skipping
 from shelfscout.scaling.skipping import KeySet
 from shelfscout.sources.tables import as_table
-from shelfscout.sources.warehouse import Append, ConcurrentCommitError, Replace, Warehouse
+from shelfscout.sources.warehouse import Append, ConcurrentCommitError, Warehouse
 from shelfscout.streaming.catalogue import stream_research
 from shelfscout.streaming.feeds import Feed, replay
 from tests.support.compare import assert_same_rows
@@ -88,6 +88,20 @@ def test_a_streamed_batch_reads_no_more_among_ten_times_as_many_products(spark,
     assert many["bytes_read"] < 2 * few["bytes_read"]
 
 
+def test_storing_a_few_listings_does_not_scan_the_catalogues_keys(spark, tmp_path):
+    def store(*titles):
+        listings = ({**MUG, "listing_id": n, "title": title} for n, title in enumerate(titles))
+        opened = Warehouse(spark, root)
+        return ingest.store_products(opened, frame(spark, "listings", *listings), AS_OF)
+
+    root = _crowded(spark, tmp_path / "warehouse", 100_000).root
+    assert store("Jug", "Steel Mug").products_inserted == 1
+    with measured(spark, tmp_path) as work:
+        assert store("Jug", "Steel Mug", "steel mug").products_inserted == 1
+    print(work)
+    assert work["rows_read"] < 20_000
+
+
 def test_a_rationed_analysis_shuffles_no_unrelated_product(spark, tmp_path):
     shuffled = []
     for unrelated in (5_000, 50_000):
