@@ -103,7 +103,6 @@ def test_sample_agrees_with_an_exact_search(spark, corpus_folder, corpus_rows):
     expected = Counter(doc_id for line, (doc_id, _) in enumerate(every) if leader[line] != line)
     result = queries.line_dedup(spark, corpus_folder)
     removed = Counter(dict(result.select("doc_id", "n_removed").collect()))
-    print(removed.total(), expected.total())
     assert removed <= expected and removed.total() >= 0.998 * expected.total()
 
 

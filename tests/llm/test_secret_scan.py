@@ -111,7 +111,6 @@ def test_keys_are_found_behind_prefixes_in_paths_and_in_groups(spark):
         for number, (form, key) in enumerate(keys)
         if any(key in texts[number][span.start : span.end] for span in found[number])
     ]
-    print([caught.count(form) for form in forms])
     assert min(map(caught.count, forms)) >= 0.95 * 200
 
 
