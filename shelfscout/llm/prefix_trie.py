@@ -74,9 +74,11 @@ def _paths(turns: DataFrame) -> DataFrame:
 
     numbered = scan_groups(slice_groups(turns, ["conv_id"], ["turn", "digest"]), ["conv_id"])
     hashed = numbered.select(
-        *("conv_id", "tokens", "_slice", "_order"),
-        salted("substr(_order.digest, 1, 16)").alias("high"),
-        salted("substr(_order.digest, 17)").alias("low"),
+        *("conv_id", "tokens", "_slice"),
+        # Repeated rows tie in the first order, but no longer have equal hashes.
+        F.col("position").alias("_order"),
+        salted("substr(digest, 1, 16)").alias("high"),
+        salted("substr(digest, 17)").alias("low"),
     )
     running = {f"{name}_so_far": F.col(name) for name in ("high", "low", "tokens")}
     return scan_groups(hashed, ["conv_id"], totals=running).selectExpr(
