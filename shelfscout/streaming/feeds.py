@@ -43,16 +43,17 @@ class Feed:
 def own_feed(warehouse: Warehouse, table: str) -> Feed:
     """What all jobs add to ``products``, or every score that they give in ``product_metrics``.
 
-    The first call adds the table as it stands, for the rows that it was loaded with. Followers
-    therefore see some rows twice.
+    The first call adds the rows that the feed lacks, because the table was loaded with them.
     """
-    folder, schema = warehouse.feed_folder(table), FEED_SCHEMAS[table]
+    spark, folder, schema = warehouse.spark, warehouse.feed_folder(table), FEED_SCHEMAS[table]
+    folder.make()
     warehouse.release_news()
     if not folder.exists(_STARTING_ROWS):
-        draft = draft_name()
-        as_table(warehouse.table(table), schema).write.parquet(f"{folder.uri}/{draft}")
+        delivered = spark.read.schema(ddl(schema)).parquet(folder.uri, recursiveFileLookup=True)
+        loaded = warehouse.table(table).join(delivered.select("id").distinct(), "id", "left_anti")
+        as_table(loaded, schema).write.parquet(f"{folder.uri}/{(draft := draft_name())}")
         folder.release(draft, _STARTING_ROWS)
-    return Feed(warehouse.spark, folder.uri, schema)
+    return Feed(spark, folder.uri, schema)
 
 
 def clock_tick(spark: SparkSession, complete_until: datetime) -> DataFrame:

@@ -11,6 +11,8 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from shelfscout.session import session_settings
+
 
 @contextmanager
 def measured(spark: SparkSession, scratch: Path) -> Iterator[Counter]:
@@ -28,7 +30,9 @@ def measured(spark: SparkSession, scratch: Path) -> Iterator[Counter]:
     listener.start()
     context.addSparkListener(listener)
     try:
-        yield work
+        # Spark does not count the bytes that Parquet fetches by vectored reads.
+        with session_settings(spark, {"parquet.hadoop.vectored.io.enabled": "false"}):
+            yield work
     finally:
         context.listenerBus().waitUntilEmpty(60_000)
         context.removeSparkListener(listener)

@@ -67,3 +67,27 @@ def test_commands_work_on_one_warehouse(spark, awkward, warehouse, tmp_path, cap
         run("stream", "store-scorings", str(tmp_path), "--follow")
     with pytest.raises(SystemExit, match="come from a model"):
         run("keywords")
+
+
+def test_an_import_and_a_later_rescoring_reach_a_following_stream(spark, warehouse, tmp_path):
+    def run(*arguments):
+        main([*arguments, "--warehouse", warehouse.root])
+        warehouse.refresh()
+
+    def as_input(table, row):
+        frame(spark, table, row).write.parquet(str(tmp_path / table))
+        return "--input", str(tmp_path / table)
+
+    # This export is made up for the test.
+    line = {"export_id": 1, "record_text": '{"title": "Mug", "platform": "Amazon"}'}
+    now = datetime(2024, 1, 31, 12, 30)
+    update = {"update_id": 7, "product_id": 1, "date_analyzed": now.date(), "saved_at": now}
+    run("setup")
+    run("index")
+    run("import-and-rescore", *as_input("listing_exports", line), "--as-of", "2024-01-31T12:00")
+    run("merge-updates", *as_input("metric_updates", {**update, "opportunity_score": 9}))
+    run("stream", "product-alerts", str(tmp_path), "--follow")
+    run("stream", "unscored", str(tmp_path), "--follow", "--lateness", "5")
+    (alert,) = rows_of(warehouse.table("product_alert_outbox"))
+    assert (alert["title"], alert["source"], alert["source_id"]) == ("Mug", "update", 7)
+    assert warehouse.table("unscored_queue").isEmpty()

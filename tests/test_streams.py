@@ -11,6 +11,7 @@ from shelfscout.inference.models import Model
 from shelfscout.operators.matching import without_unrelated_titles
 from shelfscout.operators.scoring import trend_scores
 from shelfscout.plans.analysis import merge_metric_updates
+from shelfscout.plans.maintenance import compact
 from shelfscout.plans.setup import load_research_tables
 from shelfscout.queries.snapshot import AS_OF
 from shelfscout.sources.tables import as_table
@@ -117,6 +118,8 @@ def test_price_drops_span_batches_and_ignore_repeats(deliver, warehouse):
     drops = _stored(warehouse, "price_drop_outbox", "listing_id", "previous_price")
     assert drops == [(1, 100), (3, Decimal("81.0001"))]
     assert _stored(warehouse, "last_sightings", "listing_id") == [(0,), (2,), (3,)]
+    compact(warehouse, "last_sightings")
+    assert _stored(warehouse, "last_sightings", "listing_id") == [(3,)]
     assert _stored(warehouse, "stale_sightings", "listing_id") == [(0,), (1,)]
 
 
