@@ -34,6 +34,9 @@ PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 ENCODED = "doc_id BIGINT, n_tokens BIGINT, token_ids BINARY"
 
 _DECODED_BYTES = 1 << 20
+
+# The text encoded at a time. A worker needs some twenty times as much memory for it.
+_ENCODED_BYTES = 2 << 20
 _GONE = -1
 
 
@@ -168,7 +171,7 @@ def _encode_batches(
 ) -> Iterator[pa.RecordBatch]:
     vocabulary, memory = shared.value
     encoder, tokens = _piece_encoder(vocabulary), _token_table(vocabulary)
-    for batch in arrays.slices_by_size(batches, "text", pieces.BATCH_BYTES):
+    for batch in arrays.slices_by_size(batches, "text", _ENCODED_BYTES):
         ids = pieces.encode_by_piece(batch["text"], encoder, memory)
         encoded = pa.record_batch(
             {
@@ -181,6 +184,8 @@ def _encode_batches(
             if round_trip:
                 part = part.append_column("decoded", _decoded(part["token_ids"], tokens))
             yield part
+        # Arrow would keep what it has freed for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
 
 
 def _decode_batches(
