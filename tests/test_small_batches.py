@@ -65,7 +65,7 @@ def _search_page(number, title):
     return {"page_id": number, "platform": "eBay", "page_rank": 1, "status_code": 200, "body": body}
 
 
-def test_a_streamed_batch_reads_no_more_among_ten_times_as_many_products(spark, tmp_path):
+def test_a_streamed_batch_reads_little_more_among_ten_times_as_many_products(spark, tmp_path):
     costs = []
     for unrelated in (10_000, 100_000):
         root = _crowded(spark, tmp_path / str(unrelated), unrelated).root
@@ -83,7 +83,6 @@ def test_a_streamed_batch_reads_no_more_among_ten_times_as_many_products(spark,
         cards = found.select("card_position", "competitor_count")
         assert cards.collect() == [(1, 0), (2, 0), (1, 2)]
     few, many = costs
-    print(costs)
     assert many["rows_read"] < 1.25 * few["rows_read"]
     assert many["bytes_read"] < 2 * few["bytes_read"]
 
@@ -98,7 +97,6 @@ def test_storing_a_few_listings_does_not_scan_the_catalogues_keys(spark, tmp_pat
     assert store("Jug", "Steel Mug").products_inserted == 1
     with measured(spark, tmp_path) as work:
         assert store("Jug", "Steel Mug", "steel mug").products_inserted == 1
-    print(work)
     assert work["rows_read"] < 20_000
 
 
@@ -110,7 +108,6 @@ def test_a_rationed_analysis_shuffles_no_unrelated_product(spark, tmp_path):
             counts = analysis.analyze_due_products(warehouse, AS_OF, no_replies, limit=200)
         assert counts["total_analyzed"] == 200
         shuffled.append(work["rows_shuffled"])
-    print(shuffled)
     assert shuffled[1] < 1.1 * shuffled[0]
 
 
