@@ -8,61 +8,101 @@ eigenvalue problem", chapters 3 and 4).
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 
 _EPSILON = float(np.finfo(np.float64).eps)
+_LEAST_PIVOT = _EPSILON**4
 
 # Every step either converges cubically or halves an interval, so a few dozen always suffice.
 _MAX_STEPS = 200
 
 
-class Inertia:
-    """Counts the eigenvalues of a symmetric matrix of norm about 1 that lie above any shift.
+class Tridiagonal:
+    """A symmetric matrix of norm about 1, reflected into a basis in which it is tridiagonal.
 
-    The matrix is reflected once into a basis in which it is tridiagonal. There LDLᵀ needs no
-    pivoting to be stable, and takes linear time.
+    That takes cubic time once. Every count of eigenvalues and every step of an inverse iteration
+    then takes linear time, and LDLᵀ needs no pivoting for its signs to be right.
     """
 
     def __init__(self, matrix: np.ndarray) -> None:
         rest = matrix.copy()
-        self._diagonal, self._squares = [float(rest[0, 0])], [0.0]
+        self.size = len(matrix)
+        self._diagonal, self._beside, self._mirrors = [float(rest[0, 0])], [], []
         while len(rest) > 1:
             mirror, rest = rest[1:, 0].copy(), rest[1:, 1:]
-            length = np.linalg.norm(mirror)
-            if length > _EPSILON**2:
-                mirror[0] += np.copysign(length, mirror[0])
+            length = math.copysign(np.linalg.norm(mirror), mirror[0])
+            if abs(length) > _EPSILON**2:
+                mirror[0] += length
                 mirror /= np.linalg.norm(mirror)
                 image = rest @ mirror
-                update = np.outer(2 * mirror, image - (mirror @ image) * mirror)
-                rest -= update + update.T
+                image = 2 * (image - (mirror @ image) * mirror)
+                rest -= np.column_stack([mirror, image]) @ np.vstack([image, mirror])
+                self._mirrors.append(mirror)
             self._diagonal.append(float(rest[0, 0]))
-            self._squares.append(float(length**2))
+            self._beside.append(-length)
 
     def above(self, shift: float) -> int:
         """The number of positive entries of D, where the matrix less the shift is LDLᵀ."""
         count, pivot = 0, 1.0
-        for entry, square in zip(self._diagonal, self._squares, strict=True):
-            pivot = entry - shift - square / pivot
-            if abs(pivot) < _EPSILON**4:
-                pivot = -(_EPSILON**4)
+        for entry, beside in zip(self._diagonal, [0.0, *self._beside], strict=True):
+            pivot = entry - shift - beside * beside / pivot
+            if abs(pivot) < _LEAST_PIVOT:
+                pivot = -_LEAST_PIVOT
             count += pivot > 0
         return count
 
+    def times(self, vector: np.ndarray) -> np.ndarray:
+        """The product with a vector of the new basis."""
+        product = vector * self._diagonal
+        product[1:] += vector[:-1] * self._beside
+        product[:-1] += vector[1:] * self._beside
+        return product
+
+    def solve(self, shift: float, vector: np.ndarray) -> np.ndarray:
+        """What the matrix less the shift maps to a vector, by elimination with row exchanges."""
+        shifted = (entry - shift for entry in self._diagonal)
+        # A row is its three entries from the column being eliminated on, and its right-hand side.
+        rows = zip([0.0, *self._beside], shifted, [*self._beside, 0.0], vector.tolist())
+        left_over, upper = next(rows), []
+        for row in rows:
+            held = (left_over[1], left_over[2], 0.0, left_over[3])
+            pivot, other = (row, held) if abs(row[0]) > abs(held[0]) else (held, row)
+            factor = other[0] / pivot[0] if pivot[0] else 0.0
+            left_over = [mine - factor * theirs for mine, theirs in zip(other, pivot)]
+            upper.append(pivot)
+        upper.append((left_over[1], 0.0, 0.0, left_over[3]))
+        backwards = [0.0, 0.0]
+        for lead, second, third, value in reversed(upper):
+            # Where the shift is an eigenvalue to the last bit, one just beside it does as well.
+            lead = math.copysign(max(abs(lead), _EPSILON), lead)
+            backwards.append((value - second * backwards[-1] - third * backwards[-2]) / lead)
+        return np.array(backwards[:1:-1])
+
+    def restored(self, vectors: np.ndarray) -> np.ndarray:
+        """Row vectors of the new basis, in the basis of the given matrix."""
+        vectors = vectors.copy()
+        for mirror in reversed(self._mirrors):
+            moved = vectors[:, -len(mirror) :]
+            moved -= np.outer(moved @ mirror, 2 * mirror)
+        return vectors
+
 
 class _Slice:
     """An interval that holds the eigenvalue of some ``number``, counted from the largest."""
 
-    def __init__(self, inertia: Inertia, number: int, size: int) -> None:
-        self._inertia, self._number = inertia, number
+    def __init__(self, matrix: Tridiagonal, number: int) -> None:
+        self._matrix, self._number = matrix, number
         self.low, self.high = -2.0, 2.0
-        self._above_low, self._above_high = size, 0
+        self._above_low, self._above_high = matrix.size, 0
 
     @property
     def middle(self) -> float:
         return (self.low + self.high) / 2
 
     def halve(self) -> None:
-        if (count := self._inertia.above(self.middle)) >= self._number:
+        if (count := self._matrix.above(self.middle)) >= self._number:
             self.low, self._above_low = self.middle, count
         else:
             self.high, self._above_high = self.middle, count
@@ -73,33 +113,25 @@ class _Slice:
             self.halve()
 
 
-def _inverse_step(matrix: np.ndarray, shift: float, vector: np.ndarray) -> np.ndarray:
-    try:
-        return np.linalg.solve(matrix - shift * np.eye(len(matrix)), vector)
-    except np.linalg.LinAlgError:
-        # The shift is an eigenvalue to the last bit, and one just beside it does as well.
-        return _inverse_step(matrix, shift + 4 * _EPSILON, vector)
-
-
 def _next_eigenpair(
-    matrix: np.ndarray, inertia: Inertia, known: np.ndarray, tolerance: float
+    matrix: Tridiagonal, known: np.ndarray, tolerance: float
 ) -> tuple[float, np.ndarray]:
     """The eigenpair that follows those whose vectors are the rows of ``known``."""
     number = len(known) + 1
-    interval = _Slice(inertia, number, len(matrix))
+    interval = _Slice(matrix, number)
     interval.isolate(tolerance / 4)
-    vector = np.random.default_rng(number).standard_normal(len(matrix))
+    vector = np.random.default_rng(number).standard_normal(matrix.size)
     shift, was_close = interval.middle, False
     for _ in range(_MAX_STEPS):
-        vector = _inverse_step(matrix, shift, vector)
+        vector = matrix.solve(shift, vector)
         # Equal eigenvalues must get different vectors; the second sweep removes rounding errors.
         for _ in range(2):
             vector -= (known @ vector) @ known
             vector /= np.linalg.norm(vector)
-        value = float(vector @ matrix @ vector)
-        is_close = np.linalg.norm(matrix @ vector - value * vector) <= number * tolerance
+        value = float(vector @ (image := matrix.times(vector)))
+        is_close = np.linalg.norm(image - value * vector) <= number * tolerance
         margin = 2 * number * tolerance
-        in_place = inertia.above(value + margin) < number <= inertia.above(value - margin)
+        in_place = matrix.above(value + margin) < number <= matrix.above(value - margin)
         # One step more than needed keeps this vector's error out of all that follow.
         if was_close and is_close and in_place:
             return value, vector
@@ -119,10 +151,12 @@ def leading_eigenpairs(matrix: np.ndarray, count: int) -> tuple[np.ndarray, np.n
         raise ValueError("The matrix has entries that are not finite.")
     values, vectors = [], np.empty((0, len(matrix)))
     if scale := np.abs(matrix).sum(axis=1).max(initial=0.0):
-        scaled, tolerance = matrix / scale, 8 * len(matrix) * _EPSILON
-        inertia = Inertia(scaled)
-        for _ in range(min(count, inertia.above(tolerance))):
-            value, vector = _next_eigenpair(scaled, inertia, vectors, tolerance)
+        reduced, tolerance = Tridiagonal(matrix / scale), 8 * len(matrix) * _EPSILON
+        for _ in range(min(count, reduced.above(tolerance))):
+            value, vector = _next_eigenpair(reduced, vectors, tolerance)
             values.append(value * scale)
-            vectors = np.vstack([vectors, vector * np.sign(vector[np.abs(vector).argmax()])])
+            vectors = np.vstack([vectors, vector])
+        vectors = reduced.restored(vectors)
+        largest = np.abs(vectors).argmax(axis=1, keepdims=True)
+        vectors *= np.sign(np.take_along_axis(vectors, largest, axis=1))
     return np.array(values), vectors

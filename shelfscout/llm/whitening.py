@@ -7,7 +7,7 @@ matrix of dimensions by dimensions, however many vectors there are; ``spectrum``
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -65,6 +65,12 @@ class Whitening:
     variances: np.ndarray
     total_variance: float
 
+    @classmethod
+    def of(cls, moments: Moments, components: int) -> Whitening:
+        """The whitening of vectors with these moments, with at most so many components."""
+        variances, axes = leading_eigenpairs(moments.covariance, components)
+        return cls(moments.count, moments.mean, axes, variances, moments.covariance.trace())
+
     @property
     def explained(self) -> np.ndarray:
         """Each component's share of the variance."""
@@ -96,23 +102,35 @@ def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[Moments]:
             yield Moments(count.as_py(), mean, scatter.reshape(len(mean), len(mean)))
 
 
-def moments_of(rows: DataFrame, vector: Column, dimensions: int) -> Moments:
-    """The moments of all vectors that have exactly ``dimensions`` finite entries."""
-
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matrices = (_usable_rows(batch[0], dimensions)[1] for batch in batches)
-        return _packed(map(Moments.of, filter(len, matrices)))
+def _merged_in_tree(parts: DataFrame) -> DataFrame:
+    """Rows of moments as one row, or none."""
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _packed(_unpacked(batches))
 
-    parts = rows.select(vector.alias("vector")).mapInArrow(summarise, _MOMENTS)
-    tasks = max(shuffle_partitions(rows.sparkSession), 2)
+    tasks = max(shuffle_partitions(parts.sparkSession), 2)
     while tasks > 1:
         tasks = -(-tasks // FAN_IN)
         parts = parts.repartition(tasks).mapInArrow(merge, _MOMENTS)
+    return parts
+
+
+def _summary(rows: DataFrame, vector: Column, dimensions: int) -> DataFrame:
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        matrices = (_usable_rows(batch[0], dimensions)[1] for batch in batches)
+        return _packed(map(Moments.of, filter(len, matrices)))
+
+    return _merged_in_tree(rows.select(vector.alias("vector")).mapInArrow(summarise, _MOMENTS))
+
+
+def _collected(summary: DataFrame, dimensions: int) -> Moments:
     nothing = Moments(0, np.zeros(dimensions), np.zeros((dimensions, dimensions)))
-    return next(_unpacked(parts.toArrow().to_batches()), nothing)
+    return next(_unpacked(summary.toArrow().to_batches()), nothing)
+
+
+def moments_of(rows: DataFrame, vector: Column, dimensions: int) -> Moments:
+    """The moments of all vectors that have exactly ``dimensions`` finite entries."""
+    return _collected(_summary(rows, vector, dimensions), dimensions)
 
 
 def is_finite(vector: Column) -> Column:
@@ -138,9 +156,26 @@ def fit_whitening(
     for a single vector or an empty table. Equal variances get orthogonal components.
     """
     dimensions = usual_dimensions(rows, column) if dimensions is None else dimensions
-    moments = moments_of(rows, F.col(column), dimensions)
-    variances, axes = leading_eigenpairs(moments.covariance, components)
-    return Whitening(moments.count, moments.mean, axes, variances, moments.covariance.trace())
+    return Whitening.of(moments_of(rows, F.col(column), dimensions), components)
+
+
+def save_moments(rows: DataFrame, path: str, dimensions: int, column: str = "embedding") -> None:
+    """Write all that a fit needs to know of one delivery of vectors to a new Parquet table.
+
+    The table has one row, or none if no vector is usable by the rules of ``fit_whitening``.
+    """
+    _summary(rows, F.col(column), dimensions).write.parquet(path)
+
+
+def fit_saved(spark: SparkSession, paths: Sequence[str], components: int = 16) -> Whitening:
+    """What ``fit_whitening`` gives on several deliveries together, from their saved moments alone.
+
+    A new delivery thus costs one pass over its own vectors, and an old one is simply left out.
+    """
+    parts = spark.read.schema(_MOMENTS).parquet(*paths)
+    if parts.select(F.length("mean")).distinct().count() > 1:
+        raise ValueError("The deliveries have vectors of different lengths.")
+    return Whitening.of(_collected(_merged_in_tree(parts), 0), components)
 
 
 def whitened(spark: SparkSession, model: Whitening, vector: Column) -> Column:

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfscout.llm import whitening
-from shelfscout.llm.spectrum import Inertia, leading_eigenpairs
+from shelfscout.llm.spectrum import Tridiagonal, leading_eigenpairs
 from shelfscout.llm.whitening import fit_whitening, identity_error, whiten
 
 SPECTRA = {
@@ -41,12 +41,23 @@ def test_eigenpairs_are_accurate_orthogonal_and_in_order(name):
         assert np.abs(vectors @ matrix - values[:, None] * vectors).max() < 1e-12 * wanted[0]
 
 
+@pytest.mark.parametrize(
+    "spectrum", [1 / np.arange(1, 201), np.repeat([3.0, 1.0], 60)], ids=["falling", "two_plateaus"]
+)
+def test_every_eigenpair_of_a_wide_matrix(spectrum):
+    matrix = _matrix(spectrum, 1)
+    values, vectors = leading_eigenpairs(matrix, len(spectrum))
+    assert values == pytest.approx(spectrum, abs=1e-12)
+    assert np.abs(vectors @ vectors.T - np.eye(len(spectrum))).max() < 1e-13
+    assert np.abs(vectors.T * values @ vectors - matrix).max() < 1e-12
+
+
 def test_inertia_counts_the_eigenvalues_above_a_shift():
     spectrum = np.linspace(-1, 1, 31)
-    inertia = Inertia(_matrix(spectrum, 1))
+    inertia = Tridiagonal(_matrix(spectrum, 1))
     for shift in np.random.default_rng(0).uniform(-1.2, 1.2, 200):
         assert inertia.above(shift) == (spectrum > shift).sum()
-    assert Inertia(np.array([[0.0, 1.0], [1.0, 0.0]])).above(0.0) == 1
+    assert Tridiagonal(np.array([[0.0, 1.0], [1.0, 0.0]])).above(0.0) == 1
 
 
 def _table(spark, vectors):
@@ -92,3 +103,22 @@ def test_only_directions_with_variance_become_components(spark, vectors, compone
     assert identity_error(rows, model) < 1e-12
     sizes = [len(row.embedding or []) for row in whiten(rows, model).collect()]
     assert sizes == [components] * len(vectors)
+
+
+def test_saved_moments_of_deliveries_give_the_fit_of_all_their_vectors(spark, tmp_path):
+    rng = np.random.default_rng(1)
+    first, second = rng.standard_normal((40, 5)) + 1e6, 3 * rng.standard_normal((70, 5)) + 1e6 + 4
+    deliveries = {"first": first.tolist(), "second": [None, *second.tolist()], "empty": []}
+    for name, vectors in deliveries.items():
+        whitening.save_moments(_table(spark, vectors), str(tmp_path / name), dimensions=5)
+    paths = [str(tmp_path / name) for name in deliveries]
+    model = whitening.fit_saved(spark, paths, components=3)
+
+    values, vectors = np.linalg.eigh(np.cov(np.vstack([first, second]).T, bias=True))
+    assert (model.count, model.variances) == (110, pytest.approx(values[:1:-1]))
+    assert np.abs(model.components @ vectors[:, :1:-1]) == pytest.approx(np.eye(3), abs=1e-7)
+    assert whitening.fit_saved(spark, paths[2:]).count == 0
+
+    whitening.save_moments(_table(spark, [[1.0]]), str(tmp_path / "narrow"), dimensions=1)
+    with pytest.raises(ValueError, match="different lengths"):
+        whitening.fit_saved(spark, [*paths, str(tmp_path / "narrow")])
