@@ -52,7 +52,7 @@ class PrefixTrie:
 
 
 def _digested(turns: DataFrame, tokens: Column | None) -> DataFrame:
-    """The turns without their texts, which no later step needs."""
+    """The turns of all conversations, each with its ``digest`` and its ``tokens``."""
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
     tokens = F.length(text) if tokens is None else F.coalesce(tokens, F.lit(0))
     return turns.select(
@@ -60,7 +60,9 @@ def _digested(turns: DataFrame, tokens: Column | None) -> DataFrame:
         "turn",
         F.unhex(F.sha2(F.concat_ws(":", F.octet_length(role), role, text), 256)).alias("digest"),
         tokens.cast("bigint").alias("tokens"),
-    )
+        role.alias("role"),
+        text.alias("text"),
+    ).dropna(subset="conv_id")
 
 
 def _paths(turns: DataFrame) -> DataFrame:
@@ -202,7 +204,7 @@ def build_prefix_trie(
     named = turns.limit(0) if conversations is None else conversations
     ids = named.select(F.col("conv_id").cast("bigint")).dropna()
     with Workspace(turns.sparkSession) as work:
-        digested = work.table(_digested(turns, tokens).dropna(subset="conv_id"))
+        digested = work.table(_digested(turns, tokens).drop("role", "text"))
         blocks = work.table(_blocks(digested, ids, block_turns))
         forks = work.table(_forks(blocks))
         branches = work.table(_branches(blocks, forks))
@@ -219,6 +221,30 @@ def build_prefix_trie(
         return PrefixTrie(stored(linked), stored(endings))
 
 
+def with_turns(trie: PrefixTrie, turns: DataFrame) -> DataFrame:
+    """The nodes with the ``role`` and ``text`` of their last turn; both are null only at the root.
+
+    ``turns`` is the table that the trie was built from. Each shared turn is there once, and going
+    from one of the ``endings`` through the parents gives a whole conversation back.
+    """
+    sliced = slice_groups(_digested(turns, None), ["conv_id"], ["turn", "digest"])
+    spoken = scan_groups(sliced, ["conv_id"]).withColumnRenamed("position", "depth")
+    node = ["conv_id", "depth"]
+    return trie.nodes.join(spoken.select(*node, "role", "text"), node, "left")
+
+
+def drop_contained(trie: PrefixTrie, turns: DataFrame) -> DataFrame:
+    """The rows, with all their columns, of the fewest conversations that hold every beginning.
+
+    A conversation goes if another one continues it, or equals it and has a smaller id. Logs that
+    store a chat again after every turn thus shrink to its last state. Rows without a ``conv_id``
+    belong to no conversation and go too.
+    """
+    leaves = trie.nodes.where("n_children = 0").select("conv_id")
+    keyed = turns.select(F.col("conv_id").cast("bigint"), F.struct("*").alias("row"))
+    return lookup(keyed, leaves, ["conv_id"], "semi").select("row.*")
+
+
 def _spell_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Join the ids of each node within a sorted batch; the first one orders such pieces."""
     for batch in filter(len, batches):

@@ -5,7 +5,12 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from shelfscout.llm.prefix_trie import build_prefix_trie, with_ending_digests
+from shelfscout.llm.prefix_trie import (
+    build_prefix_trie,
+    drop_contained,
+    with_ending_digests,
+    with_turns,
+)
 from tests.llm.plain_trie import COLUMNS, plain_nodes
 from tests.llm.samples import CLASHING, bag
 
@@ -88,5 +93,41 @@ def test_endings_tell_what_each_conversation_reuses(spark):
     assert trie.nodes.where("depth = 0").first().saved_tokens == 8
 
 
+def test_turns_stored_once_give_every_conversation_back_and_leaves_hold_them_all(spark):
+    conversations = {conv_id: turns for conv_id, turns in _branching(80).items() if turns}
+    conversations |= {5000: [("", "")] * 2, 5001: [("user", "x" * 300_000)]}
+    rows = [
+        (conv_id, None if conv_id == 5000 else number, role or None, text or None)
+        for conv_id, turns in conversations.items()
+        for number, (role, text) in enumerate(turns)
+    ]
+    table = _table(spark, [*rows, (None, 0, "user", "nobody's")])
+    trie = build_prefix_trie(table)
+
+    nodes = {(row.conv_id, row.depth): row for row in with_turns(trie, table).collect()}
+
+    def path(node):
+        if node.depth == 0:
+            return []
+        return [*path(nodes[node.parent_conv_id, node.depth - 1]), (node.role, node.text)]
+
+    ends = trie.endings.collect()
+    assert {it.conv_id: path(nodes[it.node_conv_id, it.depth]) for it in ends} == conversations
+    assert len(nodes) == len(plain_nodes(conversations)) < len(rows)
+
+    def is_contained(conv_id, turns):
+        return any(
+            others[: len(turns)] == turns and (len(others) > len(turns) or other_id < conv_id)
+            for other_id, others in conversations.items()
+        )
+
+    kept = drop_contained(trie, table)
+    expected = [row for row in rows if not is_contained(row[0], conversations[row[0]])]
+    assert kept.columns == table.columns
+    assert bag(kept.select(*table.columns[:4])) == bag(expected)
+
+
 def test_an_empty_table_has_no_nodes(spark):
-    assert not _nodes(build_prefix_trie(_table(spark, [])))
+    trie = build_prefix_trie(table := _table(spark, []))
+    assert not _nodes(trie)
+    assert with_turns(trie, table).isEmpty() and drop_contained(trie, table).isEmpty()
