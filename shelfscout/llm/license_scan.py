@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from functools import partial
 from typing import NamedTuple
 
@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from shelfscout.llm import arrays, corpus, license_terms
-from shelfscout.llm.license_terms import Category, MalformedExpressionError, Terms
+from shelfscout.llm.license_terms import Category, MalformedExpressionError, Policy, Terms
 
 # The three most common hints at a licence, as words, with their labels.
 BASE_NOTICES = {
@@ -81,7 +81,8 @@ CERTAINTY = {"tag": 0.99, "notice": 0.8, "malformed_tag": 0.5, "nested": 0.0}
 
 SCAN = (
     "n_words BIGINT, findings ARRAY<STRUCT<kind: STRING, phrase: STRING, labels: ARRAY<STRING>,"
-    " word: BIGINT, start: BIGINT, end: BIGINT>>, category STRING, licence STRING, score DOUBLE"
+    " word: BIGINT, start: BIGINT, end: BIGINT>>, category STRING, licence STRING, score DOUBLE,"
+    " usable BOOLEAN"
 )
 
 # Words are made of digits, letters and all that is not ASCII; every other byte becomes a space.
@@ -140,16 +141,18 @@ def _word_spans(text: str) -> np.ndarray:
     return np.flatnonzero(np.diff(folded != 0x20, prepend=False, append=False)).reshape(-1, 2)
 
 
-def _tag(text: str, word: int, start: int, expression_start: int) -> Finding:
+def _tag(text: str, word: int, start: int, expression_start: int, policy: Policy) -> Finding:
     tokens, end = license_terms.read_expression(text, expression_start)
     try:
-        kind, terms = "tag", license_terms.evaluate(tokens)
+        kind, terms = "tag", license_terms.evaluate(tokens, policy)
     except MalformedExpressionError:
         kind, terms = "malformed_tag", Terms(Category.UNKNOWN, " ".join(tokens))
     return Finding(kind, TAG, license_terms.licences_in(tokens), word, start, end, terms)
 
 
-def _findings(automaton: ahocorasick.Automaton, text: str, words: str) -> Iterator[Finding]:
+def _findings(
+    automaton: ahocorasick.Automaton, policy: Policy, text: str, words: str
+) -> Iterator[Finding]:
     spans, passed, passed_words = None, 0, 0
     for closing_space, (phrase, label) in automaton.iter(words):
         spans = _word_spans(text) if spans is None else spans
@@ -160,7 +163,7 @@ def _findings(automaton: ahocorasick.Automaton, text: str, words: str) -> Iterat
             terms = license_terms.terms_of(label)
             yield Finding("notice", phrase, [label], word, start, end, terms)
         elif colon := _COLON.match(text, end):
-            yield _tag(text, word, start, colon.end())
+            yield _tag(text, word, start, colon.end(), policy)
 
 
 def _with_nesting(findings: Iterator[Finding]) -> Iterator[Finding]:
@@ -171,59 +174,74 @@ def _with_nesting(findings: Iterator[Finding]) -> Iterator[Finding]:
         covered = max(covered, finding.end)
 
 
-def _scan(automaton: ahocorasick.Automaton, text: str) -> dict:
+def _scan(automaton: ahocorasick.Automaton, policy: Policy, text: str) -> dict:
     words = _words(text)
-    findings = list(_with_nesting(_findings(automaton, text, words)))
+    findings = list(_with_nesting(_findings(automaton, policy, text, words)))
     stated = {(it.kind, it.terms) for it in findings if it.kind != "nested"}
     binding = [terms for _, terms in stated]
     # Beside a licence, 'all rights reserved' is only the customary end of a copyright line.
-    strictest = max([it for it in binding if it.licence != "reserved"] or binding, default=None)
+    licences = [it for it in binding if it.licence != "reserved"]
+    strictest = max(licences or binding, key=policy.burden, default=None)
     return {
         "n_words": words.count(" ") - 1,
         "findings": [finding._asdict() for finding in findings],
         "category": strictest and strictest.category.name.lower(),
         "licence": strictest and strictest.licence,
         "score": 1.0 - math.prod(1 - CERTAINTY[kind] for kind, _ in stated),
+        "usable": strictest and policy.accepts(strictest),
     }
 
 
-def stated_terms(text: Column, notices: Mapping[str, str] | None = None) -> Column:
+def stated_terms(
+    text: Column, notices: Mapping[str, str] | None = None, policy: Policy = Policy()
+) -> Column:
     """A struct of what a text says about its terms; ``notices`` adds phrases with their labels.
 
     ``findings`` lists every place, overlapping ones too, with its ``kind``, ``phrase``, ``labels``,
     first ``word`` and span. All statements of a text bind at once, so ``category`` and ``licence``
-    are those of the strictest; both are null without any. ``score``, from 0 to 1, grows with the
-    evidence that the text states terms at all. Bytes that are not UTF-8 count as letters.
+    are those of the hardest under ``policy``, and ``usable`` tells whether that accepts it; all
+    three are null without any. ``score``, from 0 to 1, grows with the evidence that the text states
+    terms at all. Bytes that are not UTF-8 count as letters.
     """
     phrases = standard_notices() | dict(notices or {})
     result = to_arrow_type(StructType.fromDDL(SCAN))
 
     @F.arrow_udf(SCAN)
     def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        scan_one = partial(_scan, _automaton(phrases))
+        scan_one = partial(_scan, _automaton(phrases), policy)
         for texts in batches:
             yield pa.array([scan_one(value.as_py() or "") for value in texts], result)
 
     return scan(F.make_valid_utf8(text))
 
 
-def scan_licenses(docs: DataFrame, notices: Mapping[str, str] | None = None) -> DataFrame:
+def scan_licenses(
+    docs: DataFrame, notices: Mapping[str, str] | None = None, policy: Policy = Policy()
+) -> DataFrame:
     """For every row, repeated or not: ``doc_id`` and the fields of ``stated_terms``.
 
     A null or empty text has no words, no findings and a score of 0; a long one is read whole.
     Other columns are left out, and an empty table gives an empty result.
     """
-    scan = stated_terms(corpus.text(), notices).alias("scan")
+    scan = stated_terms(corpus.text(), notices, policy).alias("scan")
     return docs.select(corpus.doc_id(), scan).select("doc_id", "scan.*")
 
 
 def keep_usable(
-    docs: DataFrame, strictest: Category = Category.PERMISSIVE, keep_unstated: bool = True
+    docs: DataFrame,
+    strictest: Category = Category.PERMISSIVE,
+    keep_unstated: bool = True,
+    allowed: Collection[str] = (),
+    denied: Collection[str] = (),
 ) -> DataFrame:
-    """The rows, with all their columns, whose terms ask no more than ``strictest``."""
-    allowed = [category.name.lower() for category in Category if category <= strictest]
+    """The rows, with all their columns, whose terms ask no more than ``strictest``.
+
+    ``allowed`` and ``denied`` overrule that as in ``Policy``. Where a text offers a choice, one
+    acceptable way to comply is enough. A null or empty text states no terms.
+    """
+    terms = stated_terms(corpus.text(), policy=Policy(strictest, allowed, denied))
     return (
-        docs.select(F.struct("*").alias("row"), F.inline(F.array(stated_terms(corpus.text()))))
-        .where(F.coalesce(F.col("category").isin(allowed), F.lit(keep_unstated)))
+        docs.select(F.struct("*").alias("row"), F.inline(F.array(terms)))
+        .where(F.coalesce("usable", F.lit(keep_unstated)))
         .select("row.*")
     )

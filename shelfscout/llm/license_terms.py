@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
+from dataclasses import dataclass
 from enum import IntEnum
 from typing import NamedTuple
 
@@ -48,6 +49,7 @@ PRECEDENCE = {"or": 1, "and": 2, "with": 3}
 
 _CATEGORIES = {family: category for category in FAMILIES for family in FAMILIES[category]}
 _VERSION = re.compile(r"(-[0-9.]++)?(-only|-or-later|\+)?$")
+_EXCEPTION = re.compile(r" with [^ ]++$")
 _NAME = r"[a-z0-9]++(?:[.-][a-z0-9]++)*+"
 _TOKEN = re.compile(rf"[ \t]*+([()]|(?:documentref-{_NAME}:)?{_NAME}\+?)", re.ASCII | re.IGNORECASE)
 
@@ -68,6 +70,34 @@ def family(identifier: str) -> str:
     return identifier[: _VERSION.search(identifier).start()]
 
 
+@dataclass(frozen=True)
+class Policy:
+    """The terms that a team accepts: those up to ``strictest``, and some rulings of its own.
+
+    ``allowed`` and ``denied`` name, in any case, a family such as 'GPL', a licence such as
+    'GPL-2.0-only' or a licence 'WITH' its exception. The most specific ruling counts, and of two
+    equally specific ones the denial.
+    """
+
+    strictest: Category = Category.PERMISSIVE
+    allowed: Collection[str] = ()
+    denied: Collection[str] = ()
+
+    def accepts(self, terms: Terms) -> bool:
+        """Tell whether a text may be used on these terms."""
+        licence = _EXCEPTION.sub("", terms.licence)
+        for name in (terms.licence, licence, family(licence)):
+            if name in map(str.lower, self.denied):
+                return False
+            if name in map(str.lower, self.allowed):
+                return True
+        return terms.category <= self.strictest
+
+    def burden(self, terms: Terms) -> tuple[bool, Terms]:
+        """Orders terms from easy to hard; refused ones are harder than all others."""
+        return not self.accepts(terms), terms
+
+
 def terms_of(operand: str | Terms) -> Terms:
     """The terms of a licence; those of a part that is already evaluated stay as they are."""
     if isinstance(operand, Terms):
@@ -135,7 +165,7 @@ def _excepted(licence: str | Terms, exception: str | Terms) -> Terms:
     return Terms(category, f"{licence} with {exception}")
 
 
-def evaluate(tokens: Iterable[str]) -> Terms:
+def evaluate(tokens: Iterable[str], policy: Policy = Policy()) -> Terms:
     """OR leaves a choice, so the easier side counts; AND binds to both, so the harder one does."""
     operands: list[str | Terms] = []
     for token in postfix(tokens):
@@ -146,5 +176,6 @@ def evaluate(tokens: Iterable[str]) -> Terms:
         if token == "with":
             operands.append(_excepted(left, right))
         else:
-            operands.append((min if token == "or" else max)(terms_of(left), terms_of(right)))
+            choose = min if token == "or" else max
+            operands.append(choose(terms_of(left), terms_of(right), key=policy.burden))
     return terms_of(operands.pop())

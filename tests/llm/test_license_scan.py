@@ -10,6 +10,7 @@ from shelfscout.llm.license_scan import keep_usable, scan_licenses, standard_not
 from shelfscout.llm.license_terms import (
     Category,
     MalformedExpressionError,
+    Policy,
     evaluate,
     read_expression,
     terms_of,
@@ -125,3 +126,46 @@ def test_expressions_evaluate_like_the_trees_they_were_printed_from():
 def test_malformed_expressions_are_refused(expression):
     with pytest.raises(MalformedExpressionError):
         _category(expression)
+
+
+def _random_choice(rng, names, depth):
+    """A fully bracketed expression, and every set of licences that would satisfy it."""
+    if depth == 0 or rng.random() < 0.2:
+        return (name := rng.choice(names)), [{name}]
+    (left, ways), (right, others) = (_random_choice(rng, names, depth - 1) for _ in range(2))
+    if rng.random() < 0.5:
+        return f"({left} OR {right})", ways + others
+    return f"({left} AND {right})", [one | other for one in ways for other in others]
+
+
+def test_a_policy_accepts_an_expression_if_any_way_to_comply_is_allowed():
+    rng, names = random.Random(1), ["CC0-1.0", "MIT", "MPL-2.0", "GPL-3.0-only", "LicenseRef-a"]
+    for _ in range(500):
+        text, ways = _random_choice(rng, names, 3)
+        allowed = set(rng.sample(names, rng.randint(0, len(names))))
+        policy = Policy(allowed=allowed, denied=set(names) - allowed)
+        terms = evaluate(read_expression(text)[0], policy)
+        assert policy.accepts(terms) == any(way <= allowed for way in ways), (text, allowed)
+
+
+def test_the_most_specific_ruling_decides_which_documents_stay(spark):
+    rulings = {
+        "allowed": ["MPL", "GPL-2.0-only WITH Classpath-exception-2.0", "Zlib"],
+        "denied": ["MPL-1.1", "GPL", "Apache", "zlib"],
+    }
+    verdicts = {
+        f"{TAG} Apache-2.0 OR MPL-2.0": ("mpl-2.0", True),
+        f"{TAG} Apache-2.0 AND MPL-2.0": ("apache-2.0", False),
+        f"{TAG} MPL-1.1": ("mpl-1.1", False),
+        f"{TAG} {rulings['allowed'][1]}": (rulings["allowed"][1].lower(), True),
+        f"{TAG} Zlib": ("zlib", False),
+        f"{TAG} MPL-2.0 WITH x AND": ("mpl-2.0 with x and", False),
+        "Mozilla Public License 2.0, with parts under the Apache License": ("apache", False),
+        "MIT License": ("mit", True),
+        None: (None, None),
+    }
+    docs = documents(spark, list(enumerate(verdicts)))
+    scanned = scan_licenses(docs, policy=Policy(**rulings)).orderBy("doc_id")
+    assert scanned.select("licence", "usable").collect() == list(verdicts.values())
+    kept = {row.text for row in keep_usable(docs, **rulings).collect()}
+    assert kept == {text for text, (_, usable) in verdicts.items() if usable is not False}
