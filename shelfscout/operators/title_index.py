@@ -11,6 +11,8 @@ sign.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,9 @@ from shelfscout.sources.tables import single_row
 
 STEM_LENGTH = 6
 
+# Gives the entries that an inverted table holds under some keys.
+Index = Callable[[KeySet], DataFrame]
+
 # What decides whether a product competes with another.
 _RIVAL = ["title", "category", "platform"]
 
@@ -69,13 +74,13 @@ def word_stems(products: DataFrame) -> DataFrame:
     return listed.select(F.xxhash64("stem").alias("key"), "word", "copies")
 
 
-def stored_offers(listings: DataFrame, offers: DataFrame) -> DataFrame:
+def stored_offers(listings: DataFrame, offers: Index) -> DataFrame:
     """The offers among some listings that are in the catalogue, by its table of ``offer_keys``."""
-    found = KeySet(listings, F.xxhash64(*OFFER_KEY)).rows_of(offers, "key")
+    found = offers(KeySet(listings, F.xxhash64(*OFFER_KEY)))
     return _totals(found, *OFFER_KEY).drop("copies")
 
 
-def _telling_words(probes: DataFrame, stems: DataFrame) -> DataFrame:
+def _telling_words(probes: DataFrame, stems: Index) -> DataFrame:
     """The words that contain a probe's rarest term. Each of its matches has one of them."""
     asked = checkpointed(
         with_search(probes)
@@ -83,7 +88,7 @@ def _telling_words(probes: DataFrame, stems: DataFrame) -> DataFrame:
         .selectExpr("pattern", "explode(terms) AS term")
         .withColumn("key", F.expr(f"xxhash64(left(term, {STEM_LENGTH}))"))
     )
-    entries = KeySet(asked, "key").rows_of(stems, "key")
+    entries = stems(KeySet(asked, "key"))
     holders = entries.join(asked.select("key", "term").distinct(), "key")
     holders = holders.where("contains(word, term)")
     rarest = (
@@ -94,14 +99,14 @@ def _telling_words(probes: DataFrame, stems: DataFrame) -> DataFrame:
     return holders.join(rarest, "term", "left_semi").select("word")
 
 
-def possible_rivals(probes: DataFrame, titles: DataFrame, stems: DataFrame) -> DataFrame:
+def possible_rivals(probes: DataFrame, titles: Index, stems: Index) -> DataFrame:
     """A small stand-in for the catalogue in which every probe has the same number of matches.
 
     It is read from the tables of ``title_words`` and ``word_stems``. Titles that may match are
     there with their ``copies``. All others count under an empty title, for probes without terms.
     """
     words = _telling_words(probes, stems).union(single_row(probes.sparkSession, word=F.lit("")))
-    entries = KeySet(words, F.xxhash64("word")).rows_of(titles, "key")
+    entries = titles(KeySet(words, F.xxhash64("word")))
     # A title that is reached through several words has the same total under each.
     found = _totals(entries, "key", *_RIVAL).drop("key").distinct()
     own, taken_out = "struct(title, copies)", "struct('' AS title, -copies AS copies)"

@@ -3,15 +3,22 @@
 The first job that stores products builds ``offer_keys``, and the research streams build the other
 two. From then on, every job that adds or deletes products extends them in the same commit. One that
 has fallen behind, because the catalogue was changed in another way, is never read but built again.
+
+Each build partitions a table into ranges of keys, the more the larger the catalogue. A lookup opens
+only the ranges of its own keys, and what batches have appended since.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscout.operators import title_index
 from shelfscout.operators.matching import without_unrelated_titles
+from shelfscout.scaling.skipping import KeySet
+from shelfscout.sources.layouts import key_ranges_holding
 from shelfscout.sources.tables import as_table
 from shelfscout.sources.warehouse import Append, Change, Replace, Warehouse
 
@@ -22,6 +29,10 @@ INDEXES = {
 }
 TITLE_INDEXES = ("title_words", "word_stems")
 
+# A range of keys holds the entries of at most this many products, until there are 4,096 ranges.
+PRODUCTS_PER_KEY_RANGE = 250_000
+MAX_KEY_BITS = 12
+
 
 def is_current(warehouse: Warehouse, index: str) -> bool:
     """Tell whether an inverted table exists and covers the catalogue as it stands."""
@@ -32,10 +43,23 @@ def _entries(index: str, products: DataFrame, sign: int) -> DataFrame:
     return INDEXES[index](products.withColumn("copies", F.lit(sign)))
 
 
+def _rebuilt(index: str, products: DataFrame, product_count: int) -> Replace:
+    bits = (max(product_count - 1, 0) // PRODUCTS_PER_KEY_RANGE).bit_length()
+    return Replace(index, _entries(index, products, 1), key_bits=min(bits, MAX_KEY_BITS))
+
+
+def entries_under(warehouse: Warehouse, index: str, keys: KeySet) -> DataFrame:
+    """What an inverted table holds under some keys. Other ranges are neither listed nor opened."""
+    listed, stored = keys.listed, warehouse.folders(index).values()
+    ranges = None if listed is None else key_ranges_holding(listed, stored)
+    return keys.rows_of(warehouse.table(index, ranges), "key")
+
+
 def build_indexes(warehouse: Warehouse, *indexes: str) -> None:
     """Write inverted tables afresh, which also sums up the entries that batches have added."""
     products = warehouse.table("products")
-    tables = (Replace(index, _entries(index, products, 1)) for index in indexes)
+    product_count = products.count()
+    tables = (_rebuilt(index, products, product_count) for index in indexes)
     warehouse.commit(*tables, unchanged=["products"])
 
 
@@ -57,14 +81,14 @@ def adding(warehouse: Warehouse, products: DataFrame) -> list[Change]:
     changes = [Append("products", added), *index_changes(warehouse, added)]
     if not is_current(warehouse, "offer_keys"):
         grown = warehouse.table("products").union(added)
-        changes.append(Replace("offer_keys", _entries("offer_keys", grown, 1)))
+        changes.append(_rebuilt("offer_keys", grown, grown.count()))
     return changes
 
 
 def known_offers(warehouse: Warehouse, listings: DataFrame) -> DataFrame:
     """Stored titles and platforms, among them all that some listings name."""
     if is_current(warehouse, "offer_keys"):
-        return title_index.stored_offers(listings, warehouse.table("offer_keys"))
+        return title_index.stored_offers(listings, partial(entries_under, warehouse, "offer_keys"))
     return warehouse.table("products")
 
 
@@ -74,7 +98,8 @@ def stored_rivals(warehouse: Warehouse, probes: DataFrame) -> DataFrame:
     Without the inverted tables it is scanned, but unrelated titles still reach no shuffle.
     """
     if all(is_current(warehouse, index) for index in TITLE_INDEXES):
-        return title_index.possible_rivals(probes, *map(warehouse.table, TITLE_INDEXES))
+        titles, stems = (partial(entries_under, warehouse, index) for index in TITLE_INDEXES)
+        return title_index.possible_rivals(probes, titles, stems)
     return without_unrelated_titles(warehouse.table("products"), probes)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,6 +40,11 @@ class KeySet:
         self._keys = batch.select(key).toDF("_wanted").dropna().distinct()
         self._listed = self._keys.limit(MAX_LISTED_KEYS + 1).toArrow().sort_by("_wanted")
 
+    @property
+    def listed(self) -> np.ndarray | None:
+        """The keys in ascending order; None if they are too many to be collected."""
+        return None if len(self._listed) > MAX_LISTED_KEYS else self._listed["_wanted"].to_numpy()
+
     def rows_of(self, table: DataFrame, column: str) -> DataFrame:
         """The rows of a stored table whose ``column`` holds one of the keys.
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -72,11 +74,35 @@ def write_partitioned(rows: DataFrame, table: str, path: str) -> None:
     placed.write.partitionBy(label).parquet(path)
 
 
+def _by_key(rows: DataFrame, key: str) -> DataFrame:
+    # The rows of a hot key may fill many files.
+    return rows.repartitionByRange(key, F.hash(*rows.columns))
+
+
 def write_whole(rows: DataFrame, table: str, path: str) -> None:
     """Write rows to a new folder, sorted across its files if ``table`` is made for lookups."""
     if key := SORT_KEYS.get(table):
-        # The rows of a hot key may fill many files.
-        ranges = rows.repartitionByRange(key, F.hash(*rows.columns))
-        ranges.sortWithinPartitions(key).write.options(**LOOKUP_OPTIONS).parquet(path)
+        _by_key(rows, key).sortWithinPartitions(key).write.options(**LOOKUP_OPTIONS).parquet(path)
     else:
         rows.write.parquet(path)
+
+
+def write_key_ranges(rows: DataFrame, table: str, path: str, bits: int) -> None:
+    """Write a lookup table with one subfolder for each value of its hashed key's leading bits.
+
+    The partition ``5of8`` holds the keys whose first three bits make 5.
+    """
+    key = SORT_KEYS[table]
+    name = F.expr(f"shiftrightunsigned({key}, {64 - bits}) || 'of{1 << bits}'")
+    placed = _by_key(rows, key).withColumn("keys", name).sortWithinPartitions("keys", key)
+    placed.write.options(**LOOKUP_OPTIONS).partitionBy("keys").parquet(path)
+
+
+def key_ranges_holding(keys: np.ndarray, stored: Iterable[str | None]) -> list[str]:
+    """The partitions that some hashed keys belong in, given the names of those ``stored``."""
+    counts = {int(name.partition("of")[2]) for name in stored if name}
+    return [
+        f"{number}of{count}"
+        for count in counts
+        for number in np.unique(keys.view(np.uint64) // np.uint64(2**64 // count))
+    ]

@@ -24,7 +24,13 @@ from pyspark.sql import functions as F
 
 from shelfscout.session import session_settings, side_by_side
 from shelfscout.sources.files import Folder, draft_name
-from shelfscout.sources.layouts import PARTITIONINGS, partition_of, write_partitioned, write_whole
+from shelfscout.sources.layouts import (
+    PARTITIONINGS,
+    partition_of,
+    write_key_ranges,
+    write_partitioned,
+    write_whole,
+)
 from shelfscout.sources.schemas import FEED_SCHEMAS, ddl
 from shelfscout.sources.tables import SchemaMismatchError, as_table
 
@@ -51,13 +57,15 @@ class Append:
 class Replace:
     """Put rows in the place of a whole table, or of some of its ``partitions``.
 
-    ``news`` is what the table's followers are to learn of it.
+    ``news`` is what the table's followers are to learn of it. ``key_bits`` partitions a whole
+    lookup table by so many leading bits of its hashed key.
     """
 
     table: str
     rows: DataFrame
     partitions: Sequence[str] | None = None
     news: DataFrame | None = None
+    key_bits: int = 0
 
 
 Change = Append | Replace
@@ -101,14 +109,18 @@ class Warehouse:
         return manifest["tables"].get(table, {}).get("folders", {})
 
     def table(self, table: str, partitions: Sequence[str] | None = None) -> DataFrame:
-        """A table's rows, or those of some partitions. Later commits do not change them."""
+        """A table's rows, or those of some partitions. Later commits do not change them.
+
+        The ranges of a lookup table come with all rows that were appended since it was written.
+        """
         if not self.has(table):
             raise LookupError(f"The warehouse at {self.root} has no table {table!r}.")
         folders = self.folders(table)
         if partitions is None:
             return self._scan(table, folders)
-        wanted = [folder for folder, part in folders.items() if part is None or part in partitions]
-        return self._scan(table, wanted).where(partition_of(table).isin(*partitions))
+        wanted = {None, *partitions}
+        rows = self._scan(table, [folder for folder, part in folders.items() if part in wanted])
+        return rows.where(partition_of(table).isin(*partitions)) if table in PARTITIONINGS else rows
 
     def next_id(self, ids: Mapping[str, str]) -> int:
         """The lowest positive id above those that ``ids`` names, as one SQL expression per table.
@@ -243,14 +255,20 @@ class Warehouse:
         path = f"{self.root}/tables/{table}/{uuid.uuid4().hex}"
         if in_parts:
             write_partitioned(rows, table, path)
-            names = sorted(Folder(self.spark, path).names())
-            added = {f"{path}/{name}": name.partition("=")[2] for name in names}
+            added = self._partitions_below(path)
+        elif isinstance(change, Replace) and change.key_bits:
+            write_key_ranges(rows, table, path, change.key_bits)
+            added = self._partitions_below(path)
         else:
             write_whole(rows, table, path)
             added = {path: None}
         kept = {folder: part for folder, part in folders.items() if folder not in replaced}
         return {"schema": schema, "folders": kept | added}
 
+    def _partitions_below(self, path: str) -> dict[str, str]:
+        names = sorted(Folder(self.spark, path).names())
+        return {f"{path}/{name}": name.partition("=")[2] for name in names}
+
     def _small_folders(self, folders: Mapping[str, str | None]) -> Iterator[str]:
         """Of each crowded partition, the smaller half and any that those together outweigh."""
         for part, count in Counter(folders.values()).items():
