@@ -28,7 +28,7 @@ from shelfscout.session import build_session
 from shelfscout.sources.schemas import FEED_SCHEMAS, RESEARCH_TABLES
 from shelfscout.sources.tables import scan_checked
 from shelfscout.sources.warehouse import Replace, Warehouse
-from shelfscout.streaming import alerts, catalogue, scores, sightings
+from shelfscout.streaming import alerts, catalogue, memory, scores, sightings
 from shelfscout.streaming.feeds import Feed, own_feed
 
 Job = Callable[[Warehouse, Namespace], None]
@@ -267,6 +267,12 @@ def _clean(warehouse: Warehouse, args: Namespace) -> None:
     maintenance.apply_retention(warehouse, args.as_of, args.days)
 
 
+@_command("trim")
+def _trim(warehouse: Warehouse, args: Namespace) -> None:
+    """Let the streams forget deleted products and the scores that no longer wait."""
+    memory.trim_memories(warehouse).show(truncate=False)
+
+
 @_command("repair")
 def _repair(warehouse: Warehouse, args: Namespace) -> None:
     """Merge duplicate products and analyses."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,13 @@ from shelfscout.sources.warehouse import Append, Replace, Warehouse
 
 logger = logging.getLogger(__name__)
 
+# The tables that must not show a deleted product, each with the column that names it.
+_DELETED_TOGETHER = {
+    "products": "id",
+    "product_metrics": "product_id",
+    "current_scores": "product_id",
+}
+
 
 def _without(
     warehouse: Warehouse, table: str, column: str, expired: DataFrame, ids: KeySet
@@ -35,8 +43,8 @@ def _without(
 def apply_retention(warehouse: Warehouse, as_of: datetime, days: int = RETENTION_DAYS) -> int:
     """Delete old products that never won, with their analyses; return how many went.
 
-    Both tables change together, and ``deleted_products`` records what was removed. Only the days
-    on which such products were added or analysed are written again.
+    Their ``current_scores`` go too. All tables change together, and ``deleted_products`` records
+    what was removed. Only the partitions that name such products are written again.
     """
     products, metrics = warehouse.table("products"), warehouse.table("product_metrics")
     expired = checkpointed(catalogue.expired_products(products, metrics, as_of, days))
@@ -45,11 +53,12 @@ def apply_retention(warehouse: Warehouse, as_of: datetime, days: int = RETENTION
     if deleted:
         ids = KeySet(expired, "product_id")
         changes += index_changes(warehouse, ids.rows_of(products, "id"), sign=-1)
-        changes += side_by_side(
-            warehouse.spark,
-            lambda: _without(warehouse, "products", "id", expired, ids),
-            lambda: _without(warehouse, "product_metrics", "product_id", expired, ids),
+        removals = (
+            partial(_without, warehouse, table, column, expired, ids)
+            for table, column in _DELETED_TOGETHER.items()
+            if warehouse.has(table)
         )
+        changes += side_by_side(warehouse.spark, *removals)
     warehouse.commit(*changes)
     logger.info("Deleted %d products older than %d days", deleted, days)
     return deleted

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,12 +15,14 @@ from shelfscout.inference.dry_run import DRY_RUN_ADVISER, DRY_RUN_SCORER
 from shelfscout.inference.models import Model
 from shelfscout.operators import history
 from shelfscout.operators.alerts import best_alerts_per_hour
+from shelfscout.plans.maintenance import apply_retention
 from shelfscout.plans.setup import load_research_tables, next_id
 from shelfscout.queries.snapshot import AS_OF, Snapshot
 from shelfscout.scaling.scratch import scratch_folder
 from shelfscout.sources.schemas import ANALYSIS_KEY
 from shelfscout.streaming import alerts, catalogue, scores, sightings
 from shelfscout.streaming.feeds import Feed, clock_tick, in_batches, own_feed, replay
+from shelfscout.streaming.memory import trim_memories
 
 BATCHES = 3
 
@@ -134,6 +137,21 @@ def stream_reply_scoring(spark: SparkSession, folder: str, batches: int = BATCHE
     return scores.current_scores(warehouse)
 
 
+def stream_scores_with_cleanup(
+    spark: SparkSession, folder: str, as_of: datetime = AS_OF
+) -> DataFrame:
+    """The current scores when the clean-up runs halfway through the stream of replies."""
+    data = Snapshot(spark, folder)
+    warehouse = data.warehouse("products", "product_metrics")
+    start = partial(scores.stream_reply_scoring, warehouse=warehouse)
+    feed = _feed(data, "model_replies")
+    earlier, later = in_batches(data["model_replies"], "reply_id", 2)
+    replay(start, {feed: [earlier]})
+    apply_retention(warehouse, as_of)
+    replay(start, {feed: [later]})
+    return scores.current_scores(warehouse)
+
+
 def stream_upsert_metrics(spark: SparkSession, folder: str, batches: int = BATCHES) -> DataFrame:
     """The score history after a stream of finished analyses, with each row's outcome."""
     data = Snapshot(spark, folder)
@@ -170,6 +188,19 @@ def stream_backlog_alerts(spark: SparkSession, folder: str, batches: int = BATCH
     return warehouse.table("live_alert_outbox")
 
 
+def trim_alert_memory(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+    """What the alert stream may forget after the clean-up, if analyses came before products."""
+    data = Snapshot(spark, folder)
+    warehouse = data.warehouse("products", "product_metrics")
+    deliveries = {
+        _feed(data, "products"): [None, data["products"]],
+        _feed(data, "product_metrics"): [data["product_metrics"], None],
+    }
+    replay(partial(alerts.stream_alerts, warehouse=warehouse), deliveries)
+    apply_retention(warehouse, as_of)
+    return trim_memories(warehouse)
+
+
 def stream_rescore_alerts(spark: SparkSession, folder: str, batches: int = BATCHES) -> DataFrame:
     """The one alert of each product that an analysis or an update took to 8.0 in its first hour.
 

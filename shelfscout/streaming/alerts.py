@@ -2,7 +2,8 @@
 
 A watermark would drop what arrives behind it, such as a backlog of old pages. These streams instead
 join each batch with tables of what has come before. Those are sorted by product, so a batch reads
-only the pages that hold its own products, and a row counts however late it is.
+only the pages that hold its own products, and a row counts however late it is, unless the clean-up
+has deleted its product by then (see ``memory``).
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from shelfscout.scaling.skipping import KeySet
 from shelfscout.session import side_by_side
 from shelfscout.sources.tables import as_table
 from shelfscout.sources.warehouse import Append, Change, Replace, Warehouse
+from shelfscout.streaming.memory import without_deleted
 from shelfscout.streaming.sink import commit_batches
 
 LATENESS = timedelta(hours=1)
@@ -56,6 +58,7 @@ def _alerting(
     def changes_for(batch: DataFrame) -> list[Change]:
         is_high = F.col("opportunity_score") >= ALERT_SCORE
         batch = checkpointed(batch.where((F.col("kind") == "product") | is_high))
+        batch = without_deleted(warehouse, batch)
         described = ["title", "platform", "added_at"]
         added = batch.where("kind = 'product'").select("product_id", *described)
         scored = batch.dropna(subset=["product_id", "scored_at"]).drop("kind", *described)
@@ -164,7 +167,8 @@ def stream_unscored_products(
             lambda: KeySet(added, "product_id"),
             lambda: checkpointed(times.groupBy("kind").agg(F.max("time").alias("time"))),
         )
-        watched = _with_stored(warehouse, "unscored_pending", added).distinct()
+        pending = _with_stored(warehouse, "unscored_pending", added)
+        watched = without_deleted(warehouse, pending).distinct()
         scores = scored.union(_remembered(warehouse, "scoring_times", added_ids, scored))
         in_time = lookup(scores, watched, ["product_id"], "inner").where(
             in_first_hour("created_at", "scored_at")

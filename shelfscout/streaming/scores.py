@@ -21,6 +21,7 @@ from shelfscout.scaling.skipping import KeySet
 from shelfscout.session import side_by_side
 from shelfscout.sources.layouts import partitions_in
 from shelfscout.sources.warehouse import Append, Change, Replace, Warehouse
+from shelfscout.streaming.memory import without_deleted
 from shelfscout.streaming.sink import commit_batches
 
 # About this many products share a partition of ``current_scores``.
@@ -67,7 +68,8 @@ def stream_reply_scoring(
 
     The table ``current_scores`` has one row per product, and a batch rewrites only the ranges of
     ids that it touches. Competition and profit are worked out at the first start; call
-    ``refresh_market_positions`` after the catalogue has changed.
+    ``refresh_market_positions`` after the catalogue has changed. A product that the clean-up has
+    deleted is never scored again.
     """
     if not warehouse.has("market_positions"):
         refresh_market_positions(warehouse, rules)
@@ -75,7 +77,8 @@ def stream_reply_scoring(
     complete = latest_opinions(replies).dropna(subset=["trend_reply_id", "demand_reply_id"])
 
     def changes_for(changed: DataFrame) -> list[Change]:
-        opinions = checkpointed(changed).withColumn("id_range", F.expr(f"id DIV {width}"))
+        opinions = without_deleted(warehouse, checkpointed(changed), "id")
+        opinions = opinions.withColumn("id_range", F.expr(f"id DIV {width}"))
         positions = KeySet(opinions, "id").rows_of(warehouse.table("market_positions"), "id")
         scores = scoring.combine_components(positions.join(opinions, "id"), rules).selectExpr(
             "id AS product_id",
