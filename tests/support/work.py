@@ -16,7 +16,7 @@ from shelfscout.session import session_settings
 
 @contextmanager
 def measured(spark: SparkSession, scratch: Path) -> Iterator[Counter]:
-    """Afterwards the counter holds the ``bytes_read``, ``rows_read`` and ``rows_shuffled``."""
+    """Afterwards it holds ``bytes_read``, ``rows_read``, ``bytes_shuffled``, ``rows_shuffled``."""
     jvm, context, work = spark._jvm, spark._jsc.sc(), Counter()
     (folder := scratch / uuid.uuid4().hex).mkdir()
     settings = context.getConf().set("spark.eventLog.compress", "false")
@@ -44,3 +44,4 @@ def measured(spark: SparkSession, scratch: Path) -> Iterator[Counter]:
                 work["bytes_read"] += task["Input Metrics"]["Bytes Read"]
                 work["rows_read"] += task["Input Metrics"]["Records Read"]
                 work["rows_shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+                work["bytes_shuffled"] += task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
