@@ -71,16 +71,10 @@ def _collected(
 def _analyses(products: DataFrame, runs: DataFrame, rules: ScoringRules) -> DataFrame:
     """Every product scored at its own run, and at each run by which that analysis is stale."""
     all_runs = runs.agg(F.collect_list(F.struct("step", "run_at"))).scalar()
-    due_runs = F.filter(
-        "runs",
-        lambda run: (run.step == F.col("own")) | (F.col("created_at") < run.run_at - STALE_AFTER),
-    )
-    probes = products.withColumns({"runs": all_runs, "own": F.col("step")}).select(
-        *scoring.SCORING_INPUTS, F.inline(due_runs)
-    )
-    positioned = scoring.profit_potential(
-        competitor_counts_over_time(checkpointed(probes), products, rules), rules
-    )
+    is_due = (F.col("step") == F.col("own")) | (F.col("created_at") < F.col("run_at") - STALE_AFTER)
+    probes = products.selectExpr(*scoring.SCORING_INPUTS, "created_at", "step AS own")
+    counted = competitor_counts_over_time(probes, products, rules, calendar=all_runs)
+    positioned = scoring.profit_potential(counted.where(is_due), rules)
     return checkpointed(
         scoring.with_opinions(positioned, no_replies(products, OPINION_TASKS), rules)
         .withColumn("ai_recommendation", F.lit(None).cast("string"))
