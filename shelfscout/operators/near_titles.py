@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscout.functions.text import distinct_words
@@ -23,26 +23,28 @@ MIN_SIMILARITY = Decimal("0.7")
 # The most partners that one row meets under one join key.
 BLOCK_SIZE = 1000
 
-_SET_PAIR = ("word_set", "market", "other_word_set", "other_market")
+# The most keys with more partners than that which are broadcast. More take an ordinary join.
+MAX_BROADCAST_KEYS = 500_000
 
 
-def _rarest_first(titled: DataFrame) -> DataFrame:
-    """Every distinct ``word_set`` and ``market``, with its ``words`` ordered from rare to common.
+def _rarest_first(word_sets: DataFrame) -> DataFrame:
+    """Every ``set_id`` and ``market``, with its ``words`` ordered from rare to common.
 
     ``mask`` has one of 64 bits set per word. Two sets differ in at least as many words as their
     masks differ in bits, which rules out most candidates without looking at the words.
     """
-    word_sets = titled.drop("id").distinct()
-    occurrences = word_sets.withColumn("word", F.explode(F.split("word_set", " ")))
+    occurrences = word_sets.selectExpr("set_id", "market", "explode(split(word_set, ' ')) AS word")
     frequencies = occurrences.groupBy("word").agg(F.count("*").alias("frequency"))
     ranked = F.sort_array(F.collect_list(F.struct("frequency", "word")))
     return (
         lookup(occurrences, frequencies, ["word"])
-        .groupBy("word_set", "market")
+        .repartition("set_id")
+        .groupBy("set_id", "market")
         .agg(
-            ranked["word"].alias("words"), F.expr("bit_or(shiftleft(1L, hash(word) & 63)) AS mask")
+            F.array_join(ranked["word"], " ").alias("words"),
+            F.expr("bit_or(shiftleft(1L, hash(word) & 63)) AS mask"),
+            F.count("*").alias("size"),
         )
-        .withColumn("size", F.size("words"))
     )
 
 
@@ -53,30 +55,38 @@ def _signatures(word_sets: DataFrame, overlap: str) -> DataFrame:
     one of them come no earlier than the pair's ``second`` word.
     """
     return (
-        word_sets.selectExpr("*", f"slice(words, 1, int(size - {overlap} + 2)) AS prefix")
+        word_sets.withColumn("listed", F.split("words", " "))
+        .selectExpr("*", f"slice(listed, 1, int(size - {overlap} + 2)) AS prefix")
         .selectExpr("*", "posexplode(prefix) AS (second, second_word)")
         .selectExpr("*", "explode(slice(prefix, 1, second)) AS first_word")
         .withColumn("signature", F.xxhash64("first_word", "second_word"))
-        .select("signature", "word_set", "market", "size", "mask")
+        .select("signature", *word_sets.columns)
     )
 
 
 def _similar_sets(word_sets: DataFrame, threshold: Decimal) -> DataFrame:
-    """Each pair of different word sets on different markets that reach the threshold, once."""
+    """Each pair of different word sets on different markets that reach the threshold, once.
+
+    A pair may meet under several signatures. It counts only under its first two shared words, so
+    candidates are settled where they meet and are never shuffled.
+    """
     top, bottom = threshold.as_integer_ratio()
     as_larger = _signatures(word_sets, f"ceil(size * {top} / {bottom})")
     as_smaller = _signatures(word_sets, f"ceil(size * {2 * top} / {top + bottom})")
     needed = f"(size + other_size) * {top} / {top + bottom}"
-    shared = F.array_intersect(F.split("word_set", " "), F.split("other_word_set", " "))
+    shared = F.array_intersect(F.split("words", " "), F.split("other_words", " "))
+    is_first = "signature = xxhash64(get(shared, 0), get(shared, 1))"
     return (
         _join_blocked(as_larger, _as_other(as_smaller, "signature"), ["signature"])
         .where(f"(size + other_size - bit_count(mask ^ other_mask)) / 2 >= {needed}")
-        .where("size > other_size OR (size = other_size AND word_set > other_word_set)")
-        .selectExpr(*_SET_PAIR, "size + other_size AS both_sizes", f"{needed} AS needed")
-        .distinct()
-        .withColumn("shared", F.size(shared))
-        .transform(keep_where, "shared >= needed")
-        .selectExpr(*_SET_PAIR, "shared / (both_sizes - shared) AS similarity")
+        .where("size > other_size OR (size = other_size AND words > other_words)")
+        .withColumn("shared", shared)
+        .transform(keep_where, f"size(shared) >= {needed} AND {is_first}")
+        .selectExpr(
+            "set_id",
+            "other_set_id",
+            "size(shared) / (size + other_size - size(shared)) AS similarity",
+        )
     )
 
 
@@ -87,20 +97,32 @@ def _as_other(rows: DataFrame, *kept: str) -> DataFrame:
 def _join_blocked(rows: DataFrame, others: DataFrame, key: list[str]) -> DataFrame:
     """Join rows to the ``others`` with their key on another market, where both sides may be many.
 
-    Markets are settled before rows, so a flood of look-alikes on one platform is never paired with
-    itself. Many others of one key are cut into blocks, so their matches spread over many tasks.
+    Where a key has many others, markets are settled before rows, so a flood of look-alikes on one
+    platform is never paired with itself, and the others are cut into blocks, so their matches
+    spread over many tasks. The others of any other key are one block.
     """
-    group = key if "other_market" in key else [*key, "other_market"]
-    sizes = others.groupBy(*group).agg(F.ceil(F.count("*") / BLOCK_SIZE).alias("blocks"))
+    crowded = checkpointed(
+        others.groupBy(*key, F.col("other_market").alias("block_market"))
+        .count()
+        .withColumn("in_all", F.sum("count").over(Window.partitionBy(*key)))
+        .where(F.col("in_all") > BLOCK_SIZE)
+        .select(*key, "block_market", F.ceil(F.col("count") / BLOCK_SIZE).alias("blocks"))
+    )
+    if crowded.count() <= MAX_BROADCAST_KEYS:
+        crowded = F.broadcast(crowded)
     asking = (
-        lookup(rows, sizes, key, "inner")
-        .where("market != other_market")
-        .withColumn("block", F.explode(F.expr("sequence(0, blocks - 1)")))
+        lookup(rows, crowded, key)
+        .where("blocks IS NULL OR market != block_market")
+        .withColumn("block", F.explode_outer(F.expr("sequence(0, blocks - 1)")))
     )
-    blocked = lookup(others, sizes.where("blocks > 1"), group).withColumn(
-        "block", F.pmod(F.xxhash64(*others.columns), F.expr("nvl(blocks, 1)"))
+    own = crowded.withColumn("other_market", F.col("block_market"))
+    blocked = lookup(others, own, [*key, "other_market"]).withColumn(
+        "block", F.pmod(F.xxhash64(*others.columns), "blocks")
     )
-    return lookup(asking.drop("blocks"), blocked.drop("blocks"), [*group, "block"], "inner")
+    # Spark's size estimates ignore explosions, so it might otherwise broadcast a large side.
+    partners = blocked.drop("blocks").hint("merge")
+    pairs = lookup(asking.drop("blocks"), partners, [*key, "block_market", "block"], "inner")
+    return pairs.where("market != other_market")
 
 
 def near_title_matches(products: DataFrame, threshold: Decimal = MIN_SIMILARITY) -> DataFrame:
@@ -115,15 +137,18 @@ def near_title_matches(products: DataFrame, threshold: Decimal = MIN_SIMILARITY)
     titled = checkpointed(
         products.select("id", word_set.alias("word_set"), F.lower("platform").alias("market"))
     ).where("word_set != ''")
-    word_sets = checkpointed(_rarest_first(titled))
+    alike = ["word_set", "market"]
+    word_sets = checkpointed(
+        titled.select(*alike).distinct().withColumn("set_id", F.monotonically_increasing_id())
+    )
+    members = checkpointed(lookup(titled, word_sets, alike).drop("word_set"))
     equal_sets = (
-        word_sets.withColumn("other_word_set", F.col("word_set"))
-        .join(_as_other(word_sets), "other_word_set")
+        word_sets.join(_as_other(word_sets, "word_set"), "word_set")
         .where("market < other_market")
-        .select(*_SET_PAIR, F.lit(1.0))
+        .select("set_id", "other_set_id", F.lit(1.0))
     )
-    set_pairs = _similar_sets(word_sets, threshold).union(equal_sets)
-    asking = lookup(titled, set_pairs, ["word_set", "market"], "inner")
-    return _join_blocked(asking, _as_other(titled), ["other_word_set", "other_market"]).selectExpr(
+    set_pairs = _similar_sets(checkpointed(_rarest_first(word_sets)), threshold).union(equal_sets)
+    asking = lookup(members, set_pairs, ["set_id"], "inner")
+    return _join_blocked(asking, _as_other(members), ["other_set_id"]).selectExpr(
         "least(id, other_id) AS product_id", "greatest(id, other_id) AS other_id", "similarity"
     )
