@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -63,3 +64,12 @@ def test_titles_are_not_shuffled_once_per_match(spark, tmp_path):
     with session_settings(spark, no_broadcasts), measured(spark, tmp_path) as work:
         matches = _found(products).count()
     assert work["rows_shuffled"] < matches / 4
+
+
+def test_a_task_matches_a_bounded_number_of_titles_even_if_they_are_copies(spark, monkeypatch):
+    monkeypatch.setattr(matching, "TITLES_PER_TASK", 20)
+    mug = {"title": "Steel Mug", "category": "Home", "platform": "eBay"}
+    found = _found(frame(spark, "products", *({**mug, "id": key} for key in range(600))))
+    tasks = Counter(found.selectExpr("spark_partition_id()").collect())
+    assert tasks.total() == 600
+    assert max(tasks.values()) < 40
