@@ -16,10 +16,11 @@ from shelfscout.plans.indexing import index_changes
 from shelfscout.plans.setup import next_id
 from shelfscout.rules import DEFAULT_RULES, ScoringRules
 from shelfscout.scaling.scratch import checkpointed
-from shelfscout.scaling.skew import without_copies
-from shelfscout.scaling.skipping import KeySet
+from shelfscout.scaling.skew import broadcast_up_to, lookup, without_copies
+from shelfscout.scaling.skipping import MAX_LISTED_KEYS, KeySet
 from shelfscout.session import side_by_side
-from shelfscout.sources.layouts import partitions_in
+from shelfscout.sources.layouts import partition_of, partitions_in
+from shelfscout.sources.schemas import ANALYSIS_KEY
 from shelfscout.sources.warehouse import Append, Change, Replace, Warehouse
 from shelfscout.streaming.memory import without_deleted
 from shelfscout.streaming.sink import commit_batches
@@ -106,7 +107,8 @@ def _merge_changes(
     """The changes that add some analyses to the history and then merge a batch of updates in.
 
     ``merged_updates`` remembers which update holds each product and day. It is partitioned like the
-    history, so a batch reads the days that it names, however old, and no others.
+    history, so a batch reads the days that it names, however old, and no others. Only the analyses
+    that an update names are joined with it; the rest of their days is copied.
     """
     dated = updates.select("date_analyzed")
     if analyses is not None:
@@ -121,10 +123,15 @@ def _merge_changes(
     earlier = warehouse.table("merged_updates", days) if warehouse.has("merged_updates") else None
     winners = checkpointed(history.winners_after(updates, earlier))
     first_id = max(free_id, own_ids_from)
-    merged = history.upsert_metrics(stored.union(analyses), winners, first_id, own_ids_from)
+    key = F.xxhash64(*ANALYSIS_KEY)
+    named = broadcast_up_to(MAX_LISTED_KEYS, winners.select(key.alias("named")))
+    touched, others = (
+        stored.union(analyses).join(named, key == F.col("named"), how) for how in ("semi", "anti")
+    )
+    merged = history.upsert_metrics(checkpointed(touched), winners, first_id, own_ids_from)
     news = history.scorings(updates, merged).unionByName(analyses, allowMissingColumns=True)
     return [
-        Replace("product_metrics", merged, days, news),
+        Replace("product_metrics", merged.unionByName(others), days, news),
         Replace("merged_updates", winners.drop("result"), days),
     ]
 
@@ -147,10 +154,19 @@ def stream_upsert_metrics(
 
 
 def _unstored(warehouse: Warehouse, table: str, rows: DataFrame) -> DataFrame:
-    """Each row whose id a table lacks, once. A repeat has the same day as its original."""
-    stored = warehouse.table(table, partitions_in(rows, table))
-    known = KeySet(rows, "id").rows_of(stored, "id")
-    return checkpointed(without_copies(rows, ["id"]).join(known, "id", "left_anti"))
+    """Each row whose id a table lacks, once. A repeat has the same day as its original.
+
+    Repeats are found by the ids alone, so that no other row is sorted or shuffled whole.
+    """
+    ids = checkpointed(rows.select("id", partition_of(table).alias("day")))
+    stored = warehouse.table(table, [day for (day,) in ids.select("day").distinct().collect()])
+    known = KeySet(ids, "id").rows_of(stored, "id").select("id")
+    sightings = ids.select("id").union(known).groupBy("id").count()
+    repeated = broadcast_up_to(MAX_LISTED_KEYS, sightings.where("count > 1").select("id"))
+    if repeated.isEmpty():
+        return rows
+    once, again = (lookup(rows, repeated, ["id"], how) for how in ("anti", "semi"))
+    return once.unionByName(checkpointed(without_copies(again, ["id"]).join(known, "id", "anti")))
 
 
 def stream_store_scorings(
@@ -170,15 +186,16 @@ def stream_store_scorings(
         def part(table: str) -> DataFrame:
             return batch.dropna(subset=table).select(f"{table}.*")
 
-        added, analyses = side_by_side(
+        added, analyses, changed = side_by_side(
             warehouse.spark,
             lambda: _unstored(warehouse, "products", part("products")),
             lambda: _unstored(warehouse, "product_metrics", part("metrics")),
+            lambda: checkpointed(part("updates")),
         )
         changes = [Append("products", added), *index_changes(warehouse, added)]
-        if part("updates").isEmpty():
+        if changed.isEmpty():
             return [*changes, Append("product_metrics", analyses)]
-        return changes + _merge_changes(warehouse, part("updates"), FIRST_RESERVED_ID, analyses)
+        return changes + _merge_changes(warehouse, changed, FIRST_RESERVED_ID, analyses)
 
     arrivals = products.select(F.struct("*").alias("products"))
     for name, rows in {"metrics": metrics, "updates": updates}.items():
