@@ -16,7 +16,10 @@ from shelfscout.session import session_settings
 
 @contextmanager
 def measured(spark: SparkSession, scratch: Path) -> Iterator[Counter]:
-    """Afterwards it holds ``bytes_read``, ``rows_read``, ``bytes_shuffled``, ``rows_shuffled``."""
+    """Afterwards it holds ``bytes_read``, ``rows_read``, ``bytes_shuffled``, ``rows_shuffled``.
+
+    ``task_memory`` is the peak execution memory of the largest task, in bytes.
+    """
     jvm, context, work = spark._jvm, spark._jsc.sc(), Counter()
     (folder := scratch / uuid.uuid4().hex).mkdir()
     settings = context.getConf().set("spark.eventLog.compress", "false")
@@ -45,3 +48,4 @@ def measured(spark: SparkSession, scratch: Path) -> Iterator[Counter]:
                 work["rows_read"] += task["Input Metrics"]["Records Read"]
                 work["rows_shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
                 work["bytes_shuffled"] += task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+                work["task_memory"] = max(work["task_memory"], task["Peak Execution Memory"])
